@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, percent, total_or_zero
 from tillhouse.functions.times import moment
-from tillhouse.models.enriched import derived_columns
+from tillhouse.models.enriched import DERIVED_COLUMNS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
 
@@ -27,13 +27,12 @@ def revenue_bridge(raw_items: DataFrame, items: DataFrame, products: DataFrame,
         "user_id": users.select("user_id", F.lit(True).alias("has_user")),
         "product_id": products.select("product_id", F.lit(True).alias("has_product")),
     }
-    flags = derived_columns()
     outcome = (
         F.when(F.col("has_product").isNull(), "no_product")
         .when(F.col("has_user").isNull(), "no_user")
-        .when(flags["is_cancelled"], "cancelled")
-        .when(flags["is_returned"], "returned")
-        .when(flags["is_revenue_item"], "revenue")
+        .when(F.expr(DERIVED_COLUMNS["is_cancelled"]), "cancelled")
+        .when(F.expr(DERIVED_COLUMNS["is_returned"]), "returned")
+        .when(F.expr(DERIVED_COLUMNS["is_revenue_item"]), "revenue")
         .otherwise("no_status")
     )
     totals = F.count("*").alias("row_count"), F.sum(cents("sale_price")).alias("amount")

@@ -1 +1 @@
-"""Column expressions shared by all jobs. Each one is built from Spark's own functions."""
+"""Expressions shared by all jobs. Each one is built from Spark's own functions."""

@@ -1,10 +1,7 @@
-"""Cleaning of free text."""
+"""Cleaning of free text, as Spark SQL expressions for ``selectExpr`` or ``expr``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Every character with the Unicode property White_Space, in code point order.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680"
@@ -19,12 +16,12 @@ _WORD_BREAK = "([" + "".join(f"\\{mark}" for mark in WORD_PUNCTUATION) + WHITE_S
 _ALREADY_TIDY = r"\A[A-Z][a-z]*+(?:[ &/-]++[A-Z][a-z]*+)*+\z"
 
 
-def strip(column: str) -> Column:
+def strip(column: str) -> str:
     """Remove Unicode white space from both ends; Spark's plain ``trim`` removes only blanks."""
-    return F.btrim(column, F.lit(WHITE_SPACE))
+    return f"btrim({column}, '{WHITE_SPACE}')"
 
 
-def tidy(column: str, known: Sequence[str] = ()) -> Column:
+def tidy(column: str, known: Sequence[str] = ()) -> str:
     """Strip the text and capitalise each word, so that ``" word-of-MOUTH\\n"`` becomes ``"Word-Of-Mouth"``.
 
     ``initcap`` starts a word only after a blank, so every other word break is lent one for the duration of the call.
@@ -33,7 +30,7 @@ def tidy(column: str, known: Sequence[str] = ()) -> Column:
     Case mapping is costly and most values need none, so those that are plainly tidy skip it. Where a few tidy values
     make up most of the column, naming them in ``known`` makes that test cheaper still.
     """
-    value = F.col(column)
-    spaced = F.regexp_replace(strip(column), _WORD_BREAK, "$1 ")
-    capitalised = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
-    return F.when(value.isin(*known) if known else value.rlike(_ALREADY_TIDY), value).otherwise(capitalised)
+    listed = ", ".join(map(repr, known))
+    plainly_tidy = f"{column} IN ({listed})" if known else f"{column} RLIKE r'{_ALREADY_TIDY}'"
+    spaced = f"regexp_replace({strip(column)}, r'{_WORD_BREAK}', '$1 ')"
+    return f"if({plainly_tidy}, {column}, regexp_replace(initcap({spaced}), r'{_WORD_BREAK} ', '$1'))"

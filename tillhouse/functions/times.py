@@ -16,7 +16,7 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 def moment(time: datetime | None) -> Column:
     """A literal time without a zone; ``lit`` would read a ``datetime`` in the machine's zone."""
-    return F.lit(None if time is None else time.isoformat()).cast("timestamp_ntz")
+    return F.expr("CAST(NULL AS TIMESTAMP_NTZ)" if time is None else f"TIMESTAMP_NTZ '{time}'")
 
 
 def period_start(day: Column, grain: str) -> Column:

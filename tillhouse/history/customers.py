@@ -36,5 +36,5 @@ def customer_moves(history: DataFrame) -> DataFrame:
 
 def _places(history: DataFrame) -> DataFrame:
     """The history with a tidied ``place``, so that a new spelling is no move. Within a struct, null equals null."""
-    place = F.struct(*(tidy(part).alias(part) for part in ("city", "state", "country")))
+    place = F.struct(*(F.expr(tidy(part)).alias(part) for part in ("city", "state", "country")))
     return history.select(F.col("id").alias("user_id"), place.alias("place"), "valid_from", "valid_to")

@@ -12,6 +12,9 @@ from tillhouse.models.staging import STATUSES
 
 STUCK_AFTER_DAYS = 7
 
+# The history keeps values as the source has them.
+_STATUS = tidy("status", STATUSES)
+
 
 def hard_deletes(history: DataFrame) -> DataFrame:
     """Each time an order vanished from the source, with its last status and the time it came back, if it did."""
@@ -40,7 +43,7 @@ def stuck_processing(history: DataFrame, now: datetime, after_days: int = STUCK_
     waiting = whole_days(F.col("created_at"), moment(now))
     return (
         _open(history)
-        .where((tidy("status", STATUSES) == "Processing") & (waiting > after_days))
+        .where((F.expr(_STATUS) == "Processing") & (waiting > after_days))
         .select("order_id", "created_at", "updated_at", waiting.alias("days_waiting"))
     )
 
@@ -61,7 +64,7 @@ def time_in_status(history: DataFrame) -> DataFrame:
     still last, or that ended because the order vanished, are not counted.
     """
     in_order = Window.partitionBy("order_id").orderBy("valid_from")
-    versions = history.withColumn("status", tidy("status", STATUSES)).withColumns(
+    versions = history.withColumn("status", F.expr(_STATUS)).withColumns(
         {
             "follows_directly": F.lag("valid_to").over(in_order).eqNullSafe(F.col("valid_from")),
             "same_status": F.lag("status").over(in_order).eqNullSafe(F.col("status")),

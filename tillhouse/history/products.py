@@ -51,7 +51,7 @@ def cost_at_sale(history: DataFrame, items: DataFrame) -> DataFrame:
 def category_reclassification(history: DataFrame, items: DataFrame) -> DataFrame:
     """Sold items and revenue by the category their product had at the sale and the one it has now."""
     return (
-        _at_sale(history.withColumn("category_at_sale", tidy("category")), items, "category_at_sale")
+        _at_sale(history.withColumn("category_at_sale", F.expr(tidy("category"))), items, "category_at_sale")
         .groupBy(
             F.col("valid_from").isNotNull().alias("covered"),
             "category_at_sale",

@@ -2,11 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.money import cents
-from tillhouse.functions.times import moment, period_start
+from tillhouse.functions.money import MONEY
+from tillhouse.functions.times import moment
 from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.lookup import lookup
 
@@ -23,38 +22,30 @@ ITEM_COLUMNS = (
 PRODUCT_COLUMNS = ("product_name", "product_category", "brand", "department", "cost", "retail_price")
 USER_COLUMNS = ("acquisition_channel", "country", "city", "state", "gender", "age", "user_created_at")
 
-
-def derived_columns() -> dict[str, Column]:
-    """The one definition of an item's dates, margin and outcome.
-
-    An item is revenue unless it was cancelled or returned, so a status nobody has seen before counts as revenue until
-    it is classified here. A null status gives three null flags, and the item is neither revenue nor a return.
-    """
-    day = F.col("item_created_at").cast("date")
-    returned, cancelled = F.col("item_status") == "Returned", F.col("item_status") == "Cancelled"
-    return {
-        "order_month": period_start(day, "month"),
-        "order_date": day,
-        "item_margin": cents(F.col("sale_price") - F.col("cost")),
-        "is_revenue_item": ~(returned | cancelled),
-        "is_returned": returned,
-        "is_cancelled": cancelled,
-    }
+# The one definition of an item's dates, margin and outcome. An item is revenue unless it was cancelled or returned, so
+# a status nobody has seen before counts as revenue until it is classified here. A null status gives three null flags.
+DERIVED_COLUMNS = {
+    "order_month": "trunc(to_date(item_created_at), 'month')",
+    "order_date": "to_date(item_created_at)",
+    "item_margin": f"(sale_price - cost)::{MONEY}",
+    "is_revenue_item": "item_status NOT IN ('Cancelled', 'Returned')",
+    "is_returned": "item_status = 'Returned'",
+    "is_cancelled": "item_status = 'Cancelled'",
+}
 
 
 def enrich(items: DataFrame, products: DataFrame, users: DataFrame, run_at: datetime) -> DataFrame:
     """One row per staged item whose product and customer are both known, with their attributes."""
     # Users come first: they are the likelier to need a shuffle, which is cheaper before product names widen the rows.
     dimensions = {
-        "user_id": users.select("user_id", *USER_COLUMNS),
-        "product_id": products.select("product_id", *PRODUCT_COLUMNS),
+        "user_id": users.selectExpr("user_id", *USER_COLUMNS),
+        "product_id": products.selectExpr("product_id", *PRODUCT_COLUMNS),
     }
-    return lookup(items.select(*ITEM_COLUMNS), dimensions, spread_by="order_item_id").select(
-        *ITEM_COLUMNS,
-        *PRODUCT_COLUMNS,
-        *USER_COLUMNS,
-        *(column.alias(name) for name, column in derived_columns().items()),
-        moment(run_at).alias(WRITTEN_AT),
+    derived = (f"{sql} AS {name}" for name, sql in DERIVED_COLUMNS.items())
+    return (
+        lookup(items, dimensions, spread_by="order_item_id")
+        .selectExpr(*ITEM_COLUMNS, *PRODUCT_COLUMNS, *USER_COLUMNS, *derived)
+        .withColumn(WRITTEN_AT, moment(run_at))
     )
 
 

@@ -1,13 +1,12 @@
 """Staging: clean each raw table and keep one row per id. No row is dropped for a bad value; the checks report those."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents
+from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import strip, tidy
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedupe import first_per_key
@@ -17,6 +16,8 @@ STATUSES = ("Cancelled", "Complete", "Processing", "Returned", "Shipped")
 
 WRITTEN_AT = "warehouse_created_at"
 
+_MILESTONES = ("shipped_at", "delivered_at", "returned_at")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,16 +30,20 @@ class Feed:
 
     source: str
     key: str
-    clean: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
     ranked_by: str
     descending: bool = True
 
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """Every raw row as ``columns`` describes it, with its load time."""
+        return raw.selectExpr(*self.columns, "loaded_at")
+
     def pick(self, cleaned: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The winning row of each id, or of each id and value of the columns in ``per``."""
-        rank = F.desc(self.ranked_by) if self.descending else F.asc(self.ranked_by)
+        rank = f"{self.ranked_by} DESC" if self.descending else self.ranked_by
         settled = (self.key, self.ranked_by, "loaded_at")
-        ties = [F.asc_nulls_last(column) for column in cleaned.columns if column not in settled]
-        return first_per_key(cleaned, [self.key, *per], [rank, F.desc("loaded_at"), *ties])
+        ties = [f"{column} NULLS LAST" for column in cleaned.columns if column not in settled]
+        return first_per_key(cleaned, [self.key, *per], [rank, "loaded_at DESC", *ties])
 
     def keep_winners(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """Merge cleaned rows so that a stored row gives way only to one that outranks it."""
@@ -49,63 +54,62 @@ class Feed:
         return self.pick(self.clean(raw)).drop("loaded_at").withColumn(WRITTEN_AT, moment(run_at))
 
 
-def _clean_orders(raw: DataFrame) -> DataFrame:
-    return raw.select(
+ORDERS = Feed(
+    source="raw_orders",
+    key="order_id",
+    columns=(
         "order_id",
         "user_id",
-        tidy("status", STATUSES).alias("order_status"),
-        F.col("num_of_item").alias("item_count"),
-        F.col("created_at").alias("order_created_at"),
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-        "loaded_at",
-    )
-
-
-def _clean_items(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        F.col("id").alias("order_item_id"),
+        f"{tidy('status', STATUSES)} AS order_status",
+        "num_of_item AS item_count",
+        "created_at AS order_created_at",
+        *_MILESTONES,
+    ),
+    ranked_by="order_created_at",
+)
+
+ITEMS = Feed(
+    source="raw_order_items",
+    key="order_item_id",
+    columns=(
+        "id AS order_item_id",
         "order_id",
         "user_id",
         "product_id",
-        tidy("status", STATUSES).alias("item_status"),
-        cents("sale_price").alias("sale_price"),
-        F.col("created_at").alias("item_created_at"),
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-        "loaded_at",
-    )
-
-
-def _clean_users(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        F.col("id").alias("user_id"),
+        f"{tidy('status', STATUSES)} AS item_status",
+        f"sale_price::{MONEY} AS sale_price",
+        "created_at AS item_created_at",
+        *_MILESTONES,
+    ),
+    ranked_by="item_created_at",
+)
+
+USERS = Feed(
+    source="raw_users",
+    key="user_id",
+    columns=(
+        "id AS user_id",
         "age",
-        *(tidy(column).alias(column) for column in ("gender", "country", "city", "state")),
-        tidy("traffic_source").alias("acquisition_channel"),
-        F.col("created_at").alias("user_created_at"),
-        "loaded_at",
-    )
-
-
-def _clean_products(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        F.col("id").alias("product_id"),
-        strip("name").alias("product_name"),
-        tidy("brand").alias("brand"),
-        tidy("category").alias("product_category"),
-        tidy("department").alias("department"),
-        F.upper(strip("sku")).alias("sku"),
-        cents("cost").alias("cost"),
-        cents("retail_price").alias("retail_price"),
+        *(f"{tidy(column)} AS {column}" for column in ("gender", "country", "city", "state")),
+        f"{tidy('traffic_source')} AS acquisition_channel",
+        "created_at AS user_created_at",
+    ),
+    ranked_by="user_created_at",
+)
+
+PRODUCTS = Feed(
+    source="raw_products",
+    key="product_id",
+    columns=(
+        "id AS product_id",
+        f"{strip('name')} AS product_name",
+        f"{tidy('brand')} AS brand",
+        f"{tidy('category')} AS product_category",
+        f"{tidy('department')} AS department",
+        f"upper({strip('sku')}) AS sku",
+        *(f"{column}::{MONEY} AS {column}" for column in ("cost", "retail_price")),
         "distribution_center_id",
-        "loaded_at",
-    )
-
-
-ORDERS = Feed("raw_orders", "order_id", _clean_orders, ranked_by="order_created_at")
-ITEMS = Feed("raw_order_items", "order_item_id", _clean_items, ranked_by="item_created_at")
-USERS = Feed("raw_users", "user_id", _clean_users, ranked_by="user_created_at")
-PRODUCTS = Feed("raw_products", "product_id", _clean_products, ranked_by="sku", descending=False)
+    ),
+    ranked_by="sku",
+    descending=False,
+)

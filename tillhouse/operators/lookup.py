@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key that holds more than this share of the facts is spread over many tasks. There are at most 1 / share of them.
@@ -17,7 +17,7 @@ def lookup(
     dimensions: Mapping[str, DataFrame],
     spread_by: str,
     how: str = "inner",
-    condition: Column | None = None,
+    condition: str = "true",
 ) -> DataFrame:
     """Add to each fact the columns of its row in every dimension.
 
@@ -32,7 +32,7 @@ def lookup(
         spread_by: A column of the facts with many different values within a hot key, usually their id. The salt is
             its hash, so a retried task sends every row where the first attempt did.
         how: ``"inner"`` drops the facts without a match and ``"left"`` keeps them.
-        condition: A further condition that a matching row must meet.
+        condition: A further SQL condition that a matching row must meet.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is 'inner' or 'left', not {how!r}")
@@ -40,14 +40,13 @@ def lookup(
     hot = hot_keys(facts, shuffled, spread_by) if shuffled else {}
     for key, dimension in dimensions.items():
         dimension = dimension.withColumnRenamed(key, "_key")
-        matches = F.col(key) == F.col("_key")
+        matches = f"{key} = _key AND ({condition})"
         if key in shuffled:
             facts, dimension = _salt(facts, dimension, key, hot[key], spread_by)
-            matches &= F.col("_fact_salt") == F.col("_dimension_salt")
+            matches += " AND _fact_salt = _dimension_salt"
         else:
             dimension = F.broadcast(dimension)
-        joined = facts.join(dimension, matches if condition is None else matches & condition, how)
-        facts = joined.drop("_key", "_fact_salt", "_dimension_salt")
+        facts = facts.join(dimension, F.expr(matches), how).drop("_key", "_fact_salt", "_dimension_salt")
     return facts
 
 

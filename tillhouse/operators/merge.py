@@ -2,10 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
@@ -18,12 +16,12 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 def having_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return rows.alias("old").join(others.select(*key).alias("new"), _same(key), "left_semi")
+    return rows.alias("old").join(others.select(*key).alias("new"), F.expr(_same(key)), "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return rows.alias("old").join(others.select(*key).alias("new"), _same(key), "left_anti")
+    return rows.alias("old").join(others.select(*key).alias("new"), F.expr(_same(key)), "left_anti")
 
 
 def replace_groups(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,7 +36,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     in the rows that stay, and vanished columns are dropped.
     """
     paired = _pair(_conform(stored, batch), batch, key)
-    return paired.select(*(_newer(column) for column in batch.columns))
+    return paired.selectExpr(*map(_newer, batch.columns))
 
 
 def upsert_tracking_changes(
@@ -50,9 +48,10 @@ def upsert_tracking_changes(
     """
     stamped = batch.withColumn(CHANGED_AT, moment(now))
     paired = _pair(_conform(stored, stamped), stamped, key)
-    unchanged = F.col("old._present") & _same([column for column in batch.columns if column not in ignoring])
-    changed_at = F.when(unchanged, F.col(f"old.{CHANGED_AT}")).otherwise(_newer(CHANGED_AT))
-    return paired.select(*(_newer(column) for column in batch.columns), changed_at.alias(CHANGED_AT))
+    same = _same([column for column in batch.columns if column not in ignoring])
+    changed = f"new._present AND (old._present IS NULL OR NOT ({same}))"
+    changed_at = f"if({changed}, new.{CHANGED_AT}, old.{CHANGED_AT}) AS {CHANGED_AT}"
+    return paired.selectExpr(*map(_newer, batch.columns), changed_at)
 
 
 def add_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,13 +59,13 @@ def add_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     amounts = [field for field in batch.schema if field.name not in key]
     sums = [F.coalesce(F.sum(field.name), F.lit(0)).cast(field.dataType).alias(field.name) for field in amounts]
     added = stored.select(*batch.columns).unionByName(batch).groupBy(*key).agg(*sums)
-    return added.where(reduce(or_, (F.col(field.name) != 0 for field in amounts)))
+    return added.where(" OR ".join(f"{field.name} <> 0" for field in amounts))
 
 
 def count_differences(old: DataFrame, new: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:
     """One row that counts the added, removed, changed and unchanged keys, going by the columns of ``new``."""
     was, remains = F.col("old._present").isNotNull(), F.col("new._present").isNotNull()
-    same = _same([column for column in new.columns if column not in ignoring])
+    same = F.expr(_same([column for column in new.columns if column not in ignoring]))
     return _pair(_conform(old, new), new, key).agg(
         F.count_if(~was).alias("added_rows"),
         F.count_if(~remains).alias("removed_rows"),
@@ -90,12 +89,12 @@ def _conform(rows: DataFrame, model: DataFrame) -> DataFrame:
 def _pair(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key on either side; ``_present`` is null on the side that lacks it."""
     marked_old, marked_new = (side.withColumn("_present", F.lit(True)) for side in (old, new))
-    return marked_old.alias("old").join(marked_new.alias("new"), _same(key), "full_outer")
+    return marked_old.alias("old").join(marked_new.alias("new"), F.expr(_same(key)), "full_outer")
 
 
-def _same(columns: Sequence[str]) -> Column:
-    return reduce(and_, (F.expr(f"old.`{column}` <=> new.`{column}`") for column in columns))
+def _same(columns: Sequence[str]) -> str:
+    return " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in columns)
 
 
-def _newer(column: str) -> Column:
-    return F.expr(f"if(new._present, new.`{column}`, old.`{column}`)").alias(column)
+def _newer(column: str) -> str:
+    return f"if(new._present, new.`{column}`, old.`{column}`) AS `{column}`"

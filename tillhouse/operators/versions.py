@@ -64,7 +64,7 @@ def as_of(facts: DataFrame, history: DataFrame, key: str, time: str, spread_by:
     This is an equi-join on the key, so a fact meets only its own key's versions, of which there is at most one per
     extract. ``spread_by`` is as for :func:`~tillhouse.operators.lookup.lookup`.
     """
-    in_force = (F.col("valid_from") <= F.col(time)) & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
+    in_force = f"valid_from <= {time} AND (valid_to IS NULL OR {time} < valid_to)"
     return lookup(facts, {key: history}, spread_by, how="left", condition=in_force)
 
 

@@ -202,8 +202,7 @@ class QualityReport:
 def check_warehouse(warehouse: Warehouse, run: Run, default_severity: str = "error") -> QualityReport:
     """Run every check on the stored tables, whatever the others find, and store the results beside them."""
     graded = grade(count_failures(stored_tables(warehouse), warehouse_checks(run)), default_severity)
-    table = warehouse.table(CHECK_RESULTS)
-    results = table.read(table.publish(table.draft(graded), run.at))
+    results = warehouse.store(CHECK_RESULTS, graded, run.at)
     tally = Counter(check.status for check in results.select("status").collect())
     report = QualityReport(results, tally["fail"], tally["warn"])
     log.log(

@@ -18,6 +18,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A build runs a few hundred generated classes, the same ones in every run; Spark keeps only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # There is one session, so class loaders per session would only slow down the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time it takes to declare a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

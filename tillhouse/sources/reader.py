@@ -1,7 +1,6 @@
 """Reading the source tables, as batches or as streams."""
 
 import re
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,13 @@ class SourceSchemaError(Exception):
     """A source table lacks a declared column."""
 
 
-@dataclass(frozen=True)
 class Sources:
     """A folder in which each source table is a Parquet file or folder named ``<table>.parquet``."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        self._verified: set[str] = set()
 
     def read(self, table: str, loaded_through: datetime | None = None) -> DataFrame:
         """The declared columns of a table; of a raw table, optionally only the rows loaded up to a given time."""
@@ -37,13 +37,15 @@ class Sources:
         return reader.parquet(re.sub(r"parquet$", "{parquet}", self._path(table)))
 
     def _path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        return f"{self.folder}/{table}.parquet"
 
     def _verified_schema(self, table: str) -> StructType:
         """Spark fills a declared column that the files lack with nulls, so look at the files first."""
         declared = SCHEMAS[table]
-        present = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
-        missing = [name for name in declared.names if name not in present]
-        if missing:
-            raise SourceSchemaError(f"{self._path(table)} lacks the declared columns: {', '.join(missing)}")
+        if table not in self._verified:
+            present = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
+            missing = [name for name in declared.names if name not in present]
+            if missing:
+                raise SourceSchemaError(f"{self._path(table)} lacks the declared columns: {', '.join(missing)}")
+            self._verified.add(table)
         return declared

@@ -1,5 +1,7 @@
 """The warehouse: one folder per schema, so that access and retention can be set for each layer."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.folder import Folder
@@ -31,6 +33,11 @@ class Warehouse:
         """The table that ``spec`` describes, stored or not."""
         return Table(self.spark, self.root, spec, self._compaction_bytes)
 
+    def store(self, spec: TableSpec, rows: DataFrame, run_at: datetime) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return them as stored."""
+        table = self.table(spec)
+        return table.read(table.publish(table.draft(rows), run_at))
+
     def tables(self) -> list[Table]:
         """Every table that has a published version."""
         found = (

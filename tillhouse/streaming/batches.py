@@ -5,10 +5,11 @@ two rules. It publishes a table only after all tables that are computed from tha
 finds the same changes. And it does not add to a table that already carries the batch's id.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,6 +64,22 @@ def start(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the streams started within this block so many state stores.
+
+    A stream keeps the session's number of shuffle partitions for life and commits each store in every micro-batch,
+    which on a large cluster would be thousands of stores for a few rows.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table's current version was published by this micro-batch."""
     current = table.current()

@@ -9,11 +9,14 @@ from tillhouse.operators.merge import upsert
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import Pace, merge_once, start
+from tillhouse.streaming.batches import Pace, merge_once, start, state_partitions
 
 STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items", cluster_by="to_date(item_created_at)")
 LOAD_MONITOR = TableSpec(STREAMING_SCHEMA, "live_load_monitor")
 
+# Every task adds up its own rows per day first, so only those totals reach the state, however large the feed is.
+MONITOR_STATE_PARTITIONS = 2
+
 
 def start_staged_items(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the winning row of every item. Unlike a load by high-water mark, this sees late rows and status changes.
@@ -37,7 +40,8 @@ def start_load_monitor(sources: Sources, warehouse: Warehouse, pace: Pace = Pace
         table.publish(table.draft_merge(changed_days, ["load_date"], upsert), batch_id=batch_id)
 
     report = load_report(sources.stream(ITEMS.source, pace.files_per_batch))
-    return start(report, warehouse, LOAD_MONITOR, apply_batch, pace, output_mode="update")
+    with state_partitions(warehouse.spark, MONITOR_STATE_PARTITIONS):
+        return start(report, warehouse, LOAD_MONITOR, apply_batch, pace, output_mode="update")
 
 
 def load_report(raw_items: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import total_or_zero
-from tillhouse.models.enriched import derived_columns
+from tillhouse.models.enriched import DERIVED_COLUMNS
 from tillhouse.models.marts import describe_customers
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
@@ -80,7 +80,7 @@ def start_customer_value(sources: Sources, warehouse: Warehouse, run: Run, pace:
         items.publish(batch_id)
 
     booked = days.read() if days.current() else labels(warehouse.spark, [], _CUSTOMER_DAYS_SCHEMA)
-    mart.publish(mart.draft(describe_customers(users, _purchases(booked), run)), run.at)
+    warehouse.store(CUSTOMER_VALUE, describe_customers(users, _purchases(booked), run), run.at)
     return start(sources.stream(ITEMS.source, pace.files_per_batch), warehouse, CUSTOMER_VALUE, apply_batch, pace)
 
 
@@ -97,13 +97,12 @@ def _merge_items(warehouse: Warehouse, job: TableSpec, raw: DataFrame, dimension
     Each row is stored with the channel and margin it was counted with, so that exactly those are taken back later,
     even if its user or product has changed in between.
     """
-    arrived, derived = ITEMS.pick(ITEMS.clean(raw)), derived_columns()
-    valued = lookup(arrived, dimensions, spread_by=ITEMS.key, how="left").select(
+    arrived = ITEMS.pick(ITEMS.clean(raw))
+    valued = lookup(arrived, dimensions, spread_by=ITEMS.key, how="left").selectExpr(
         *arrived.columns,
         "acquisition_channel",
-        derived["order_date"].alias("order_date"),
-        derived["item_margin"].alias("item_margin"),
-        (derived["is_revenue_item"] & F.col("has_user") & F.col("has_product")).alias("is_sale"),
+        *(f"{DERIVED_COLUMNS[name]} AS {name}" for name in ("order_date", "item_margin")),
+        f"has_user AND has_product AND {DERIVED_COLUMNS['is_revenue_item']} AS is_sale",
     )
     table = warehouse.table(TableSpec(job.schema, f"{job.name}_items", cluster_by="order_date"))
     return merge_with_changes(table, valued, [ITEMS.key], ITEMS.keep_winners)
