@@ -5,18 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents
 from tillhouse.functions.times import GRAINS
-from tillhouse.metrics.definitions import (
-    CATEGORICAL_DIMENSIONS,
-    CUSTOMER_MEASURES,
-    ITEM_MEASURES,
-    METRICS,
-    timeless_metrics,
-)
-from tillhouse.metrics.request import break_down, query_metrics
-from tillhouse.operators.frames import stack
-from tillhouse.plans.tables import CUSTOMERS, ENRICHED, Tables, closing_tables
+from tillhouse.metrics.definitions import CUSTOMER_MEASURES, ITEM_MEASURES, METRICS, timeless_metrics
+from tillhouse.metrics.request import break_down, metric_catalog, query_metrics
+from tillhouse.plans.tables import CUSTOMERS, ENRICHED, closing_tables
 
 _GROWTH = ("revenue", "prior_revenue", "revenue_mom_growth")
 
@@ -125,18 +117,6 @@ def metric_mom_growth_one_channel(spark: SparkSession, source_dir: str, channel:
     return _monthly(spark, source_dir, _GROWTH, where={"acquisition_channel": channel})
 
 
-def metric_catalog(tables: Tables) -> DataFrame:
-    """One row per metric, categorical dimension and value, for a dashboard that lets people pick all three."""
-
-    def of_table(table: str) -> DataFrame:
-        metrics, labels = timeless_metrics(table), ["dimension_name", "dimension_value"]
-        wide = break_down(tables, metrics, CATEGORICAL_DIMENSIONS[table])
-        long = wide.unpivot(labels, metrics, "metric_name", "metric_value")
-        return long.select("metric_name", *labels, cents("metric_value").alias("metric_value"))
-
-    return stack(map(of_table, CATEGORICAL_DIMENSIONS))
-
-
 def _monthly(spark: SparkSession, source_dir: str, metrics: Sequence[str], **request) -> DataFrame:
     answer = query_metrics(closing_tables(spark, source_dir), metrics, grain="month", **request)
     return answer.withColumnRenamed("period_start", "order_month")

@@ -7,8 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import cents
 from tillhouse.functions.times import GRAINS
-from tillhouse.metrics.definitions import MEASURES, METRICS, TIME_DIMENSIONS, Metric
+from tillhouse.metrics.definitions import (
+    CATEGORICAL_DIMENSIONS,
+    MEASURES,
+    METRICS,
+    TIME_DIMENSIONS,
+    Metric,
+    timeless_metrics,
+)
 from tillhouse.metrics.dimensions import PERIOD, Dimension, MetricRequestError
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
@@ -77,6 +85,18 @@ def break_down(
     return _answer(tables, metrics, by_each, where or {}, by_one_at_a_time, ["dimension_name", "dimension_value"])
 
 
+def metric_catalog(tables: Tables) -> DataFrame:
+    """One row per metric, categorical dimension and value, for a dashboard that lets people pick all three."""
+
+    def of_table(table: str) -> DataFrame:
+        metrics, labels = timeless_metrics(table), ["dimension_name", "dimension_value"]
+        wide = break_down(tables, metrics, CATEGORICAL_DIMENSIONS[table])
+        long = wide.unpivot(labels, metrics, "metric_name", "metric_value")
+        return long.select("metric_name", *labels, cents("metric_value").alias("metric_value"))
+
+    return stack(map(of_table, CATEGORICAL_DIMENSIONS))
+
+
 def _answer(
     tables: Tables,
     names: Sequence[str],

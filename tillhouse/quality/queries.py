@@ -76,7 +76,7 @@ def dq_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_revenue_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the items of each status are flagged, and how many wrongly count as revenue."""
-    return flags_by_status(closing_tables(spark, source_dir)(ENRICHED))
+    return suite.flags_by_status(closing_tables(spark, source_dir)(ENRICHED))
 
 
 def dq_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,19 +126,5 @@ def dq_sale_price_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return suite.SALE_PRICE_BOUNDS.violations(closing_tables(spark, source_dir))
 
 
-def flags_by_status(items: DataFrame) -> DataFrame:
-    """Per status of the enriched items, how many carry each flag and how many break the revenue rules."""
-    unflagged = F.coalesce("is_revenue_item", "is_returned", "is_cancelled").isNull()
-    failing = F.expr(" OR ".join(check.violated for check in suite.NOT_IN_REVENUE))
-    return items.groupBy("item_status").agg(
-        F.count("*").alias("item_count"),
-        F.count_if("is_revenue_item").alias("revenue_items"),
-        F.count_if("is_returned").alias("returned_items"),
-        F.count_if("is_cancelled").alias("cancelled_items"),
-        F.count_if(unflagged).alias("unflagged_items"),
-        F.count_if(failing).alias("failing_rows"),
-    )
-
-
 def _built(spark: SparkSession, source_dir: str) -> Warehouse:
     return replay(Sources(spark, source_dir), [CLOSING_RUN])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.models.marts import CUSTOMER_STATUSES
 from tillhouse.models.staging import STATUSES
@@ -185,6 +186,32 @@ def warehouse_checks(run: Run) -> list[Check]:
     ]
 
 
+def find_check(run: Run, name: str, model: str | None = None, column: str | None = None) -> Check:
+    """The one check with this name and, where the name is not enough, this table and column."""
+    found = [
+        check
+        for check in warehouse_checks(run)
+        if check.name == name and model in (None, check.model) and column in (None, check.column)
+    ]
+    if len(found) != 1:
+        raise ValueError(f"{len(found)} checks match {name!r}; give a name, model and column that only one has")
+    return found[0]
+
+
+def flags_by_status(items: DataFrame) -> DataFrame:
+    """Per status of the enriched items, how many carry each flag and how many break the revenue rules."""
+    unflagged = F.coalesce("is_revenue_item", "is_returned", "is_cancelled").isNull()
+    failing = F.expr(" OR ".join(check.violated for check in NOT_IN_REVENUE))
+    return items.groupBy("item_status").agg(
+        F.count("*").alias("item_count"),
+        F.count_if("is_revenue_item").alias("revenue_items"),
+        F.count_if("is_returned").alias("returned_items"),
+        F.count_if("is_cancelled").alias("cancelled_items"),
+        F.count_if(unflagged).alias("unflagged_items"),
+        F.count_if(failing).alias("failing_rows"),
+    )
+
+
 @dataclass(frozen=True)
 class QualityReport:
     """The result of every check, and how many failed and warned."""
