@@ -1,16 +1,26 @@
-"""Comparing DataFrames with expected rows and with DuckDB SQL."""
+"""Making small DataFrames, and comparing them with expected rows and with DuckDB SQL."""
 
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+def make_frame(spark, schema, table_rows):
+    """A DataFrame of tuples. Arrow puts them into the plan, so no Python worker has to start."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in table_rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def rows(frame, *columns):
     """The rows as a bag of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         **LOCAL_DISK_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, which the optimizing compiler would only slow down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -25,8 +27,6 @@ def spark(tmp_path_factory):
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -47,8 +47,22 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """A warehouse that treats even tiny tables as it would huge ones: a merge rewrites only the files it touches."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), compaction_bytes=0)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@contextmanager
+def side_by_side(request, run_case):
+    """Start the selected cases that use the requesting fixture a few at a time: one small job leaves most cores idle.
+
+    Gives a function that waits for the case with the given parameters, and returns or raises what it did.
+    """
+    cases = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    futures = {frozenset(case.items()): pool.submit(run_case, **case) for case in cases}
+    try:
+        yield lambda **case: futures[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 @contextmanager

@@ -109,7 +109,8 @@ def odd_shop(seed):
         return {**place, **texts, "traffic_source": garbled("Email", "Radio/TV", ""), "created_at": time()}
 
     def a_product():
-        texts = {"name": garbled("Parka", "Scarf 🧵"), "brand": garbled("ø_lab", "A & B", ""), "sku": garbled("a", "é")}
+        texts = {"name": garbled("Parka", "Scarf 🧵"), "brand": garbled("ø_lab", "A & B", "")}
+        texts["sku"] = garbled("a", "é")
         classes = {"category": garbled("Outerwear", "sport (indoor)", "Socks"), "department": garbled("Men", "Women")}
         return {**texts, **classes, "cost": price(), "retail_price": price(), "distribution_center_id": pick(1, 2)}
 

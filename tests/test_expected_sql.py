@@ -1,11 +1,11 @@
 """Every query that has expected SQL returns exactly its rows and types, on ordinary, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.conftest import side_by_side
 
 
 def _stated_queries():
@@ -20,25 +20,22 @@ STATED = dict(_stated_queries())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, odd_dir, empty_dir):
-    """The selected comparisons, run a few at a time: one small query alone leaves most cores idle."""
+def comparison(request, spark, data_dir, odd_dir, empty_dir):
     folders = {"ordinary": str(data_dir / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
 
     def compare(name, tables):
         query, sql = STATED[name]
         assert_matches_sql(query(spark, folders[tables]), sql, folders[tables])
 
-    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, compare) as result:
+        yield result
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 87
+    assert len(STATED) == 93
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql(comparison, name, tables):
+    comparison(name=name, tables=tables)

@@ -32,7 +32,8 @@ def top_customers(customers: DataFrame, count: int = 100) -> DataFrame:
 
 def value_deciles(customers: DataFrame) -> DataFrame:
     """Exact tenths of the buyers by lifetime value, most valuable first, with each tenth's share of all value."""
-    buyers = customers.where("customer_status <> 'never_ordered'").select("user_id", "lifetime_value", "customer_status")
+    values = customers.select("user_id", "lifetime_value", "customer_status")
+    buyers = values.where("customer_status <> 'never_ordered'")
     deciles = (
         with_position(buyers, [F.desc("lifetime_value"), F.asc("user_id")])
         .groupBy(F.expr("1 + 10 * (position - 1) DIV positions").alias("decile"))
@@ -44,7 +45,8 @@ def value_deciles(customers: DataFrame) -> DataFrame:
             total("lifetime_value").alias("total_value"),
         )
     )
-    return deciles.withColumn("value_share_pct", percent("total_value", F.sum("total_value").over(Window.partitionBy())))
+    all_value = F.sum("total_value").over(Window.partitionBy())
+    return deciles.withColumn("value_share_pct", percent("total_value", all_value))
 
 
 def cohort_retention(items: DataFrame) -> DataFrame:

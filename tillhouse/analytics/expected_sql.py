@@ -1,6 +1,6 @@
 """What the ready-made analyses must return, and the true values behind the estimates, in DuckDB SQL."""
 
-from tillhouse.functions.expected_sql import cents, count_where, percent, ratio, total_or_zero, with_tables
+from tillhouse.functions.expected_sql import cents, count_where, percent, ratio, total_or_zero, whole_days, with_tables
 from tillhouse.models.expected_sql import WAREHOUSE
 
 _BY_VALUE = "row_number() OVER (ORDER BY lifetime_value DESC, user_id)"
@@ -31,7 +31,8 @@ TOP_CUSTOMERS_BY_LTV = _select(f"""
 
 CUSTOMER_VALUE_DECILES = _select(
     f"""SELECT decile, count(*) AS customers, {count_where("customer_status = 'active'")} AS active_customers,
-        min(lifetime_value) AS min_value, max(lifetime_value) AS max_value, {cents("sum(lifetime_value)")} AS total_value,
+        min(lifetime_value) AS min_value, max(lifetime_value) AS max_value,
+        {cents("sum(lifetime_value)")} AS total_value,
         {percent("sum(lifetime_value)", "SELECT sum(lifetime_value) FROM buyers")} AS value_share_pct
     FROM buyers GROUP BY decile""",
     buyers=f"""
@@ -99,6 +100,17 @@ RETURN_RATE_MATURITY = _select(
     horizons="SELECT *, unnest([7, 14, 30, 60, 90])::BIGINT AS horizon_days FROM items WHERE NOT is_cancelled",
 )
 
+LATE_ARRIVAL_PROFILE = _select(
+    f"""SELECT lag_days, count(*) AS item_count, {total_or_zero("sale_price")} AS amount,
+        {percent("sum(count(*)) OVER (ORDER BY lag_days)", "sum(count(*)) OVER ()")} AS cumulative_pct
+    FROM lags WHERE lag_days IS NOT NULL GROUP BY lag_days""",
+    lags=f"""
+        SELECT i.sale_price, {whole_days("item_created_at", "max(r.loaded_at)")} AS lag_days
+        FROM stg_order_items i JOIN raw_order_items r ON r.id = order_item_id AND r.created_at = item_created_at
+        GROUP BY order_item_id, item_created_at, i.sale_price
+        HAVING max(r.loaded_at) > (SELECT min(loaded_at) FROM raw_order_items)""",
+)
+
 PRODUCT_PAIR_AFFINITY = _select(
     "SELECT *, shared_orders * (SELECT count(DISTINCT order_id) FROM lines) / (orders_a * orders_b) AS lift FROM pairs",
     **_BASKETS,
@@ -116,7 +128,8 @@ COPURCHASE_PRODUCT_RANK = _select(
     """WITH RECURSIVE scores(iteration, product_id, score) AS (
         SELECT 0, product_id, 1 / (SELECT count(*) FROM nodes) FROM nodes
         UNION ALL
-        SELECT iteration + 1, neighbour, 0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(score * shared_orders / weight)
+        SELECT iteration + 1, neighbour,
+            0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(score * shared_orders / weight)
         FROM scores JOIN links USING (product_id) JOIN nodes USING (product_id) WHERE iteration < 20 GROUP BY 1, 2)
     SELECT product_id, neighbours, score FROM scores JOIN nodes USING (product_id) WHERE iteration = 20""",
     **_BASKETS,

@@ -45,6 +45,11 @@ def return_rate_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.return_rate_maturity(_items(spark, source_dir), CLOSING_RUN.at)
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long after an order the present state of its items arrives, and so how far a load should look back."""
+    return revenue.late_arrivals(closing_tables(spark, source_dir)("raw_order_items"))
+
+
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products that repeatedly sell in the same order."""
     return baskets.pair_affinity(_items(spark, source_dir))

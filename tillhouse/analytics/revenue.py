@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, percent, total_or_zero
-from tillhouse.functions.times import moment
+from tillhouse.functions.times import moment, whole_days
 from tillhouse.models.enriched import DERIVED_COLUMNS
+from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
 
@@ -76,7 +77,7 @@ def return_rate_maturity(
 ) -> DataFrame:
     """Each month's return rate within so many days of ordering, among the items that are at least that old.
 
-    A recent month's plain return rate is too low, because its returns are still to come. At one horizon, months compare.
+    A recent month's plain return rate is too low, since its returns are still to come. At one horizon, months compare.
     """
     deadline = F.col("item_created_at") + F.make_dt_interval(F.col("horizon_days").cast("int"))
     mature_items = F.count("*")
@@ -92,3 +93,21 @@ def return_rate_maturity(
             percent(returned_items, mature_items).alias("return_rate"),
         )
     )
+
+
+def late_arrivals(raw_items: DataFrame) -> DataFrame:
+    """How many full days after its creation each item's present state was loaded, to choose a lookback by.
+
+    ``cumulative_pct`` at a lag is the share of those states that a nightly load with such a lookback catches. The first
+    load brought all older rows at once, so it is left out.
+    """
+    first_load = raw_items.agg(F.min("loaded_at")).scalar()
+    histogram = (
+        ITEMS.pick(ITEMS.clean(raw_items))
+        .where((F.col("loaded_at") > first_load) & F.col("item_created_at").isNotNull())
+        .groupBy(whole_days(F.col("item_created_at"), F.col("loaded_at")).alias("lag_days"))
+        .agg(F.count("*").alias("item_count"), total_or_zero("sale_price").alias("amount"))
+    )
+    # The windows have one row per number of days.
+    so_far, overall = (F.sum("item_count").over(rows) for rows in (Window.orderBy("lag_days"), Window.partitionBy()))
+    return histogram.withColumn("cumulative_pct", percent(so_far, overall))

@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import GRAINS
-from tillhouse.history.snapshots import run_snapshots
+from tillhouse.history.products import price_history
+from tillhouse.history.snapshots import PRODUCTS, run_snapshots
 from tillhouse.learning import jobs
-from tillhouse.metrics import Between, query_metrics
+from tillhouse.metrics import Between, accumulate, query_metrics
 from tillhouse.metrics.definitions import METRICS
 from tillhouse.metrics.dimensions import dimension_names
 from tillhouse.plans.audit import current_versions, drift, inventory
 from tillhouse.plans.build import build
 from tillhouse.plans.tables import LAYERS, stored_tables
+from tillhouse.quality.audits import personal_data_report
 from tillhouse.quality.checks import SEVERITIES
 from tillhouse.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, source_freshness
 from tillhouse.quality.release import gated_build
@@ -27,6 +30,7 @@ from tillhouse.session import create_session
 from tillhouse.settings import ACTIVE_CUSTOMER_DAYS, Run
 from tillhouse.sources import Sources, SourceSchemaError
 from tillhouse.storage import TableNotStoredError, Warehouse
+from tillhouse.storage.scratch import Scratch
 from tillhouse.streaming import items, orders, sales
 from tillhouse.streaming.batches import Pace
 
@@ -93,9 +97,11 @@ class Job:
     def freshness(self) -> bool:
         """Report how old the newest row of each source is."""
         thresholds = self.options.warn_after_hours, self.options.error_after_hours
-        report = source_freshness(self.sources, self.run.at, *thresholds).cache()
-        self._deliver(report)
-        return report.where("status = 'error'").isEmpty()
+        return self._deliver_verdict(source_freshness(self.sources, self.run.at, *thresholds), "status = 'error'")
+
+    def privacy(self) -> bool:
+        """Search every stored table for personal data."""
+        return self._deliver_verdict(personal_data_report(self.warehouse), "failing_rows > 0")
 
     def snapshot(self) -> None:
         """Apply the new extracts to the order, user and product histories."""
@@ -103,10 +109,17 @@ class Job:
 
     def metrics(self) -> None:
         """Compute metrics for any slice of the stored warehouse."""
-        options, tables = self.options, stored_tables(self.warehouse)
-        answer = query_metrics(tables, options.names, options.by, options.grain, dict(options.where))
+        options, tables, where = self.options, stored_tables(self.warehouse), dict(self.options.where)
+        if options.to_date:
+            answer = accumulate(tables, options.names, options.grain or "day", options.to_date, options.by, where)
+        else:
+            answer = query_metrics(tables, options.names, options.by, options.grain, where)
         self._deliver(answer.orderBy(*answer.columns))
 
+    def prices(self) -> None:
+        """List the versions of one product in order."""
+        self._deliver(price_history(self.warehouse.table(PRODUCTS.spec).read(), self.options.product_id))
+
     def report(self) -> None:
         """Run a report on the stored warehouse."""
         self._deliver(run_report(self.options.name, self.warehouse, self.run, self.sources))
@@ -126,6 +139,18 @@ class Job:
         """Run Spark SQL on the stored tables."""
         self._deliver(self.warehouse.sql(self.options.statement))
 
+    def unused(self) -> None:
+        """Print the folders that no current table needs, for a retention job. Nothing is removed."""
+        for table in self.warehouse.tables():
+            for folder in table.unused_folders():
+                print(folder)
+
+    def _deliver_verdict(self, report: DataFrame, blocks: str) -> bool:
+        with Scratch(self.spark) as scratch:
+            report = scratch.materialize(report)
+            self._deliver(report)
+            return report.where(blocks).isEmpty()
+
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -140,7 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         passed = options.command(Job(options))
-    except (SourceSchemaError, TableNotStoredError, ValueError) as error:
+    except (AnalysisException, SourceSchemaError, TableNotStoredError, ValueError) as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 2
     return 1 if passed is False else 0
@@ -179,7 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--warn-after-hours", type=float, default=WARN_AFTER_HOURS)
     sub.add_argument("--error-after-hours", type=float, default=ERROR_AFTER_HOURS)
 
+    add(Job.privacy)
     add(Job.snapshot, source=True)
+    add(Job.prices).add_argument("product_id", type=int)
 
     sub = add(Job.metrics)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -187,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("names", nargs="+", metavar="METRIC")
     sub.add_argument("--by", nargs="+", default=[], metavar="DIMENSION", help=", ".join(dimension_names()))
     sub.add_argument("--grain", choices=GRAINS)
+    sub.add_argument("--to-date", choices=GRAINS, help="accumulate from the start of each such period")
     sub.add_argument("--where", nargs="+", type=_filter, default=[], help="DIMENSION=A, =A|B or =LEAST..GREATEST")
 
     sub = add(Job.report)
@@ -203,12 +231,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
 
     add(Job.sql).add_argument("statement")
+    add(Job.unused)
     return parser
 
 
 def _add_common_options(parser: argparse.ArgumentParser) -> None:
     now = datetime.now(UTC).isoformat(timespec="seconds")
-    parser.add_argument("--run-at", type=_time, default=now, help="run time, in UTC unless it has a zone (default: now)")
+    parser.add_argument("--run-at", type=_time, default=now, help="run time, UTC unless it has a zone (default: now)")
     parser.add_argument("--loaded-through", type=_time, help="ignore the rows loaded or extracted after this time")
     parser.add_argument("--active-days", type=int, default=ACTIVE_CUSTOMER_DAYS, help="how long a buyer stays active")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing it")

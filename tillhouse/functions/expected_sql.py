@@ -4,7 +4,7 @@ Each package's ``expected_sql`` module states in plain DuckDB SQL what its queri
 method rather than a scalable one. The tests compare the Spark jobs with those statements; no job uses them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 _SPACE = r"[\p{Z}\t\n\v\f\r\x{85}]"
@@ -16,7 +16,7 @@ def with_tables(tables: Mapping[str, str], select: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items()) + f"\nSELECT * FROM ({select})"
 
 
-def union_all(selects) -> str:
+def union_all(selects: Iterable[str]) -> str:
     """The rows of all the given statements."""
     return "\nUNION ALL ".join(f"({select})" for select in selects)
 
@@ -56,8 +56,8 @@ def count_where(condition: str) -> str:
 def ratio(dividend: str, divisor: str, factor: int = 1) -> str:
     """A quotient rounded half away from zero to two places, in whole numbers: DuckDB divides decimals as floats."""
     top, bottom = f"(({dividend}) * 100)::HUGEINT", f"nullif((({divisor}) * 100)::HUGEINT, 0)"
-    hundredths = f"sign({top}) * sign({bottom}) * ((abs({top}) * {200 * factor} + abs({bottom})) // (2 * abs({bottom})))"
-    return f"(({hundredths})::DECIMAL(18,0) * 0.01)::DECIMAL(18,2)"
+    hundredths = f"(abs({top}) * {200 * factor} + abs({bottom})) // (2 * abs({bottom}))"
+    return f"((sign({top}) * sign({bottom}) * ({hundredths}))::DECIMAL(18,0) * 0.01)::DECIMAL(18,2)"
 
 
 def percent(part: str, whole: str) -> str:

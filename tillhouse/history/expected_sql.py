@@ -43,7 +43,8 @@ def _in_force(time: str) -> str:
 
 
 def _moved(one: str, other: str) -> str:
-    return "(" + " OR ".join(f"{one}.{part} IS DISTINCT FROM {other}.{part}" for part in ("city", "state", "country")) + ")"
+    differs = (f"{one}.{part} IS DISTINCT FROM {other}.{part}" for part in ("city", "state", "country"))
+    return f"({' OR '.join(differs)})"
 
 
 _TABLES = {
@@ -128,6 +129,23 @@ SNAP_LOCATION_AT_ORDER = _select(f"""
     FROM stg_orders LEFT JOIN places v ON v.id = user_id AND {_in_force("order_created_at")}
     LEFT JOIN places latest ON latest.id = user_id AND latest.valid_to IS NULL""")
 SNAP_CUSTOMER_MOVES = _select(f"""
-    SELECT earlier.country AS from_country, v.country AS to_country, count(*) AS moves, count(DISTINCT v.id) AS customers
+    SELECT earlier.country AS from_country, v.country AS to_country, count(*) AS moves,
+        count(DISTINCT v.id) AS customers
     FROM places v ASOF JOIN places earlier ON earlier.id = v.id AND earlier.valid_from < v.valid_from
     WHERE {_moved("v", "earlier")} GROUP BY 1, 2""")
+SNAP_ORDER_BACKLOG = _select(f"""
+    SELECT as_of, status, count(*) AS order_count
+    FROM (SELECT valid_from AS as_of FROM statuses UNION SELECT valid_to FROM statuses)
+    JOIN statuses v ON {_in_force("as_of")} GROUP BY 1, 2""")
+SNAP_PRICE_CHANGE_RESPONSE = _select(f"""
+    SELECT id, changed_at, old_price, new_price, {count_where("order_date < changed_on")} AS items_before,
+        {count_where("order_date >= changed_on")} AS items_after,
+        {total_or_zero("if(order_date < changed_on, sale_price, 0)")} AS revenue_before,
+        {total_or_zero("if(order_date >= changed_on, sale_price, 0)")} AS revenue_after
+    FROM (
+        SELECT v.id, v.valid_from AS changed_at, v.valid_from::DATE AS changed_on, earlier.retail_price AS old_price,
+            v.retail_price AS new_price
+        FROM snp_products v ASOF JOIN snp_products earlier ON earlier.id = v.id AND earlier.valid_from < v.valid_from
+        WHERE old_price <> new_price
+    ) LEFT JOIN sales ON product_id = id AND order_date >= changed_on - 28 AND order_date < changed_on + 28
+    GROUP BY 1, 2, 3, 4""")

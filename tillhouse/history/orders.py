@@ -84,5 +84,19 @@ def time_in_status(history: DataFrame) -> DataFrame:
     )
 
 
+def backlog(history: DataFrame) -> DataFrame:
+    """How many orders stood in each status at each time at which an extract changed anything."""
+    spans = history.groupBy(F.expr(_STATUS).alias("status"), "valid_from", "valid_to").agg(F.count("*").alias("orders"))
+    # There is one time per extract, and one span per status and pair of times.
+    starts, ends = (F.collect_set(time).over(Window.partitionBy()) for time in ("valid_from", "valid_to"))
+    return (
+        spans.withColumn("times", F.array_union(starts, ends))
+        .withColumn("as_of", F.explode("times"))
+        .where("valid_from <= as_of AND (valid_to IS NULL OR as_of < valid_to)")
+        .groupBy("as_of", "status")
+        .agg(F.sum("orders").alias("order_count"))
+    )
+
+
 def _open(history: DataFrame) -> DataFrame:
     return history.where("valid_to IS NULL")

@@ -8,6 +8,8 @@ from tillhouse.functions.text import tidy
 from tillhouse.models.enriched import sold
 from tillhouse.operators.versions import as_of
 
+RESPONSE_DAYS = 28
+
 
 def price_history(history: DataFrame, product_id: int | None = None) -> DataFrame:
     """The numbered versions of all products, or of one in order, each with the change of the list price."""
@@ -34,6 +36,33 @@ def price_increases(history: DataFrame) -> DataFrame:
     )
 
 
+def price_change_response(history: DataFrame, items: DataFrame, days: int = RESPONSE_DAYS) -> DataFrame:
+    """Every change of a list price, with the product's sales in the days before it and in as many from its date on.
+
+    The date is that of the extract that first showed the new price. Items are added up per product and day before the
+    join, so a best seller brings no more rows to it than any product that sells daily.
+    """
+    changes = (
+        history.withColumn("old_price", F.lag("retail_price").over(_in_order()))
+        .where("retail_price <> old_price")
+        .selectExpr("id", "valid_from AS changed_at", "old_price", "retail_price AS new_price")
+    )
+    daily = sold(items).groupBy("product_id", "order_date")
+    sales = daily.agg(F.count("*").alias("items"), F.sum("sale_price").alias("revenue"))
+    day = F.datediff("order_date", F.col("changed_at").cast("date"))
+    before, after = day < 0, day >= 0
+    return (
+        changes.join(sales, (F.col("product_id") == F.col("id")) & day.between(-days, days - 1), "left")
+        .groupBy(*changes.columns)
+        .agg(
+            F.sum(F.when(before, F.col("items")).otherwise(0)).alias("items_before"),
+            F.sum(F.when(after, F.col("items")).otherwise(0)).alias("items_after"),
+            total_or_zero(F.when(before, F.col("revenue"))).alias("revenue_before"),
+            total_or_zero(F.when(after, F.col("revenue"))).alias("revenue_after"),
+        )
+    )
+
+
 def cost_at_sale(history: DataFrame, items: DataFrame) -> DataFrame:
     """Every sold item's margin at the cost that held when it was ordered, beside its margin at today's cost."""
     return _at_sale(history.withColumn("cost_at_sale", cents("cost")), items, "cost_at_sale").select(

@@ -55,6 +55,11 @@ def snap_return_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.return_lag(_derived(spark, source_dir, ORDERS))
 
 
+def snap_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of orders in each status, extract by extract."""
+    return orders.backlog(_derived(spark, source_dir, ORDERS))
+
+
 def snap_price_history(spark: SparkSession, source_dir: str, product_id: int | None = None) -> DataFrame:
     """Cost and list price of every version of every product, or of one product in order."""
     return products.price_history(_derived(spark, source_dir, PRODUCTS), product_id)
@@ -65,6 +70,12 @@ def snap_price_increases(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.price_increases(_derived(spark, source_dir, PRODUCTS))
 
 
+def snap_price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product sold in the four weeks before and after a change of its list price."""
+    items = closing_tables(spark, source_dir)(ENRICHED)
+    return products.price_change_response(_derived(spark, source_dir, PRODUCTS), items)
+
+
 def snap_cost_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sold item's margin at the cost of its day."""
     return products.cost_at_sale(_derived(spark, source_dir, PRODUCTS), closing_tables(spark, source_dir)(ENRICHED))

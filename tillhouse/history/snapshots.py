@@ -14,6 +14,7 @@ from tillhouse.operators.versions import apply_extracts, changes_per_run
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
+from tillhouse.storage.table import NO_MONTH
 from tillhouse.storage.warehouse import SNAPSHOTS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ class Snapshot:
     @property
     def spec(self) -> TableSpec:
         """Closed versions never change again. Filed apart from the open ones, they are not rewritten either."""
-        return TableSpec(SNAPSHOTS_SCHEMA, self.name, cluster_by="valid_to")
+        return TableSpec(SNAPSHOTS_SCHEMA, self.name, by_month_of="valid_to")
 
 
 ORDERS = Snapshot("snp_orders", "order_extracts", "order_id", ("status", "shipped_at", "delivered_at", "returned_at"))
@@ -45,10 +46,12 @@ def run_snapshots(sources: Sources, warehouse: Warehouse, through: datetime | No
 
     def run(snapshot: Snapshot) -> DataFrame:
         extracts = sources.read(snapshot.source)
-        times = extract_times(extracts, through=through)
-        pending = [[time] for time in times if time > (last_applied(warehouse, snapshot) or datetime.min)]
-        for one_time in pending or [[]]:
-            _apply(warehouse, snapshot, extracts, one_time)
+        times, applied = extract_times(extracts, through=through), last_applied(warehouse, snapshot)
+        if not times:
+            _apply(warehouse, snapshot, extracts, [])
+        for time in times:
+            if applied is None or time > applied:
+                _apply(warehouse, snapshot, extracts, [time])
         changes = changes_per_run(warehouse.table(snapshot.spec).read(), times, snapshot.key)
         return changes.select(F.lit(snapshot.name).alias("snapshot_name"), "*")
 
@@ -101,8 +104,8 @@ def _apply(warehouse: Warehouse, snapshot: Snapshot, extracts: DataFrame, times:
     if current and not times:
         return
     first, last = min(times, default=None), max(times, default=None)
-    part = current and table.part_holding(current, lambda versions: versions.where("valid_to IS NULL"))
+    still_open = current and current.only([NO_MONTH])
     due = extracts.where(F.col("extracted_at").between(moment(first), moment(last)))
-    versions = apply_extracts(part and table.read(part), due, times, snapshot.key, snapshot.tracked)
-    table.publish(table.draft(versions, replacing=part), run_at=last)
+    versions = apply_extracts(still_open and table.read(still_open), due, times, snapshot.key, snapshot.tracked)
+    table.publish(table.draft(versions, replacing=still_open), run_at=last)
     log.info("applied %d extracts to %s, up to %s", len(times), snapshot.name, last)

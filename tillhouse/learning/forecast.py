@@ -1,4 +1,4 @@
-"""Daily revenue per category for the coming weeks: the recent level, carried on by the trend, times a weekday factor."""
+"""Daily revenue per category for the coming weeks: the recent level plus the trend, times a weekday factor."""
 
 from datetime import date
 

@@ -42,11 +42,15 @@ TIME_DIMENSIONS = {
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over the rows of one table in a slice, or in the same slice ``months_back`` months earlier."""
+    """An aggregate over the rows of one table in a slice, or in the same slice ``months_back`` months earlier.
+
+    The values of an ``additive`` measure in two periods add up to its value in both together.
+    """
 
     table: str
     aggregate: Callable[[], Column]
     months_back: int = 0
+    additive: bool = True
 
 
 @dataclass(frozen=True)
@@ -77,8 +81,8 @@ ITEM_MEASURES = {
     "total_items_sold": Measure(ENRICHED, lambda: F.count_if("is_revenue_item")),
     "total_items_returned": Measure(ENRICHED, lambda: F.count_if("is_returned")),
     "total_non_cancelled_items": Measure(ENRICHED, lambda: F.count_if(~F.col("is_cancelled"))),
-    "order_count": Measure(ENRICHED, _distinct_sold("order_id")),
-    "customer_count": Measure(ENRICHED, _distinct_sold("user_id")),
+    "order_count": Measure(ENRICHED, _distinct_sold("order_id"), additive=False),
+    "customer_count": Measure(ENRICHED, _distinct_sold("user_id"), additive=False),
     "gross_revenue_all": Measure(ENRICHED, lambda: total("sale_price")),
     "returned_revenue": Measure(ENRICHED, lambda: total_if(F.col("is_returned"), "sale_price")),
 }
@@ -87,8 +91,8 @@ CUSTOMER_MEASURES = {
     "total_customers": Measure(CUSTOMERS, lambda: F.count("user_id")),
     "active_customers": Measure(CUSTOMERS, lambda: F.count_if(F.col("customer_status") == "active")),
     "total_lifetime_value": Measure(CUSTOMERS, lambda: total("lifetime_value")),
-    "avg_lifetime_value": Measure(CUSTOMERS, _mean("lifetime_value")),
-    "avg_customer_tenure": Measure(CUSTOMERS, _mean("customer_tenure_days")),
+    "avg_lifetime_value": Measure(CUSTOMERS, _mean("lifetime_value"), additive=False),
+    "avg_customer_tenure": Measure(CUSTOMERS, _mean("customer_tenure_days"), additive=False),
 }
 
 MEASURES = {

@@ -85,7 +85,8 @@ METRIC_REVENUE_BY_CUSTOMER_STATUS = _select(f"""
     SELECT customer_status, count(*) AS item_count, {_REVENUE} AS revenue, {_ORDERS} AS orders, {_BUYERS} AS customers
     FROM items JOIN customers USING (user_id) GROUP BY 1""")
 METRIC_CHANNEL_SCORECARD = _select(f"""
-    SELECT c.acquisition_channel, c.country, revenue, orders, return_rate, active_customer_count, customer_lifetime_value
+    SELECT c.acquisition_channel, c.country, revenue, orders, return_rate,
+        active_customer_count, customer_lifetime_value
     FROM (SELECT acquisition_channel, country, {_CUSTOMER_COLUMNS} FROM customers GROUP BY 1, 2) c
     LEFT JOIN (SELECT acquisition_channel, country, {_ITEM_COLUMNS} FROM items GROUP BY 1, 2) i
         ON i.acquisition_channel IS NOT DISTINCT FROM c.acquisition_channel AND i.country IS NOT DISTINCT FROM c.country
@@ -110,8 +111,8 @@ METRIC_RETURN_RATE_BY_CATEGORY_COUNTRY_GENDER = _select(
 )
 METRIC_RETURN_RATE_FILTERED = _select(f"""
     SELECT {_RETURN_COLUMNS} FROM items
-    WHERE gender = 'Female' AND country = 'Germany' AND product_category = 'Outerwear' AND month(order_date) IN (7, 8, 9)
-    """)
+    WHERE gender = 'Female' AND country = 'Germany' AND product_category = 'Outerwear'
+        AND month(order_date) IN (7, 8, 9)""")
 METRIC_ACTIVE_CUSTOMERS_BY_QUARTER = _select(f"""
     SELECT date_trunc('quarter', first_order_date)::DATE AS first_order_quarter, {_ACTIVE} AS active_customer_count,
         count(*) AS total_customers
@@ -122,3 +123,9 @@ METRIC_MOM_GROWTH_BY_MONTH_CHANNEL = _select(
 METRIC_MOM_GROWTH_ONE_CHANNEL = _select(
     "SELECT order_month, revenue, prior_revenue, revenue_mom_growth FROM growth WHERE acquisition_channel = 'Email'"
 )
+METRIC_YEAR_TO_DATE_BY_CHANNEL = _select(f"""
+    SELECT m.order_month, m.acquisition_channel, {_REVENUE} AS revenue, {_ITEM_METRICS["margin_rate"]} AS margin_rate,
+        {_ITEM_METRICS["return_rate"]} AS return_rate
+    FROM monthly m JOIN items i ON i.acquisition_channel IS NOT DISTINCT FROM m.acquisition_channel
+        AND year(i.order_month) = year(m.order_month) AND i.order_month <= m.order_month
+    GROUP BY 1, 2""")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import GRAINS
 from tillhouse.metrics.definitions import CUSTOMER_MEASURES, ITEM_MEASURES, METRICS, timeless_metrics
-from tillhouse.metrics.request import break_down, metric_catalog, query_metrics
+from tillhouse.metrics.request import accumulate, break_down, metric_catalog, query_metrics
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, closing_tables
 
 _GROWTH = ("revenue", "prior_revenue", "revenue_mom_growth")
@@ -117,6 +117,13 @@ def metric_mom_growth_one_channel(spark: SparkSession, source_dir: str, channel:
     return _monthly(spark, source_dir, _GROWTH, where={"acquisition_channel": channel})
 
 
+def metric_year_to_date_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each channel's revenue, margin rate and return rate from the start of the year to the end of each month."""
+    metrics = ["revenue", "margin_rate", "return_rate"]
+    answer = accumulate(closing_tables(spark, source_dir), metrics, "month", by=["acquisition_channel"])
+    return answer.withColumnRenamed("period_start", "order_month")
+
+
 def _monthly(spark: SparkSession, source_dir: str, metrics: Sequence[str], **request) -> DataFrame:
     answer = query_metrics(closing_tables(spark, source_dir), metrics, grain="month", **request)
     return answer.withColumnRenamed("period_start", "order_month")

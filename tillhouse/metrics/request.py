@@ -4,11 +4,11 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents
-from tillhouse.functions.times import GRAINS
+from tillhouse.functions.times import GRAINS, period_start
 from tillhouse.metrics.definitions import (
     CATEGORICAL_DIMENSIONS,
     MEASURES,
@@ -85,6 +85,36 @@ def break_down(
     return _answer(tables, metrics, by_each, where or {}, by_one_at_a_time, ["dimension_name", "dimension_value"])
 
 
+def accumulate(
+    tables: Tables,
+    metrics: Sequence[str],
+    grain: str,
+    within: str | None = "year",
+    by: Sequence[str] = (),
+    where: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Like :func:`query_metrics`, but each period's row covers everything since the start of its year, or ``within``.
+
+    With ``within=None`` it covers all earlier time. The measures are accumulated and the formulas applied afterwards,
+    so a rate to date is weighted rightly. Rows without a date belong to no period and are left out.
+
+    Raises:
+        MetricRequestError: A metric needs a distinct count or a mean, which cannot be added up over periods.
+    """
+    if within is not None and within not in GRAINS:
+        raise MetricRequestError(f"unknown time grain {within!r}; known: {', '.join(GRAINS)}")
+    definitions, measures = _resolve(metrics)
+    refused = [measure for measure in measures if not MEASURES[measure].additive]
+    if refused:
+        raise MetricRequestError(f"these measures cannot be accumulated: {', '.join(refused)}")
+    periods = query_metrics(tables, measures, by, grain, where).where("period_start IS NOT NULL")
+    restart = [period_start(F.col("period_start"), within)] if within else []
+    # The window has one row per period.
+    so_far = Window.partitionBy(*by, *restart).orderBy("period_start")
+    running = {name: F.sum(name).over(so_far).cast(periods.schema[name].dataType) for name in measures}
+    return periods.withColumns(running).select("period_start", *by, *_values(definitions))
+
+
 def metric_catalog(tables: Tables) -> DataFrame:
     """One row per metric, categorical dimension and value, for a dashboard that lets people pick all three."""
 
@@ -105,10 +135,7 @@ def _answer(
     group: Grouping,
     slice_columns: list[str],
 ) -> DataFrame:
-    if not names:
-        raise MetricRequestError("a request needs at least one metric")
-    metrics = {name: _metric(name) for name in names}
-    measures = list(dict.fromkeys(measure for metric in metrics.values() for measure in metric.measures))
+    metrics, measures = _resolve(names)
     by_origin = defaultdict(list)
     for measure in measures:
         by_origin[MEASURES[measure].table, MEASURES[measure].months_back].append(measure)
@@ -129,8 +156,19 @@ def _answer(
         # Each part has at most one row per slice, so grouping their union lines them up, null labels included.
         lined_up = [F.max(column).alias(column) for column in ("_occurs", *measures)]
         slices = stack(parts).groupBy(*slice_columns).agg(*lined_up).where("_occurs")
-    values = [metric.formula(*map(F.col, metric.measures)).alias(name) for name, metric in metrics.items()]
-    return slices.select(*slice_columns, *values)
+    return slices.select(*slice_columns, *_values(metrics))
+
+
+def _resolve(names: Sequence[str]) -> tuple[dict[str, Metric], list[str]]:
+    """The named metrics, and the measures that they need."""
+    if not names:
+        raise MetricRequestError("a request needs at least one metric")
+    metrics = {name: _metric(name) for name in names}
+    return metrics, list(dict.fromkeys(measure for metric in metrics.values() for measure in metric.measures))
+
+
+def _values(metrics: Mapping[str, Metric]) -> list[Column]:
+    return [metric.formula(*map(F.col, metric.measures)).alias(name) for name, metric in metrics.items()]
 
 
 def _metric(name: str) -> Metric:
@@ -141,7 +179,9 @@ def _metric(name: str) -> Metric:
     raise MetricRequestError(f"unknown metric {name!r}; known: {', '.join(METRICS)}")
 
 
-def _rows(tables: Tables, table: str, months_back: int, sliced: list[Dimension], filtered: list[Dimension]) -> DataFrame:
+def _rows(
+    tables: Tables, table: str, months_back: int, sliced: list[Dimension], filtered: list[Dimension]
+) -> DataFrame:
     """The rows of a table, with the columns of the given dimensions and moved forward by ``months_back`` months."""
     rows = tables(table)
     if months_back:

@@ -11,6 +11,9 @@ HOT_SHARE = 0.005
 # Hot keys are told from this share of the facts. The estimate only steers the partitioning: every fact is joined.
 PROFILED_SHARE = 0.01
 
+# Salts are hashed to partitions. With only one for each, some partitions would get several and others none.
+SALTS_PER_PARTITION = 8
+
 
 def lookup(
     facts: DataFrame,
@@ -21,7 +24,7 @@ def lookup(
 ) -> DataFrame:
     """Add to each fact the columns of its row in every dimension.
 
-    A dimension within Spark's broadcast threshold is broadcast, so the facts do not move. A larger one is shuffled.
+    Spark broadcasts a dimension that is within its threshold, so the facts do not move. A larger one is shuffled.
     The facts of hot keys then get a salt that spreads them over all shuffle partitions, and only those keys'
     dimension rows are repeated for each salt. Since the salt is part of the join key, no later step inherits a
     partitioning by the bare key, and adaptive execution stays free to split whatever skew is left.
@@ -44,8 +47,6 @@ def lookup(
         if key in shuffled:
             facts, dimension = _salt(facts, dimension, key, hot[key], spread_by)
             matches += " AND _fact_salt = _dimension_salt"
-        else:
-            dimension = F.broadcast(dimension)
         facts = facts.join(dimension, F.expr(matches), how).drop("_key", "_fact_salt", "_dimension_salt")
     return facts
 
@@ -68,7 +69,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str,
 
 
 def _salt(facts: DataFrame, dimension: DataFrame, key: str, hot: list, spread_by: str) -> tuple[DataFrame, DataFrame]:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Null keys match nothing, but a left join keeps them and would send them all to one task.
     spread = F.col(key).isin(hot) | F.col(key).isNull()
     fact_salt = F.when(spread, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0).cast("int")

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillhouse.functions.times import moment
 
@@ -24,19 +25,13 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("old").join(others.select(*key).alias("new"), F.expr(_same(key)), "left_anti")
 
 
-def replace_groups(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace all stored rows of each key in ``batch`` by all its rows in ``batch``."""
-    return without_keys(stored, batch, key).unionByName(batch)
-
-
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each row of ``batch`` replace the stored row of its key or be added. Nothing is deleted.
+    """Let the rows of ``batch`` replace the stored rows of their keys or be added. No key is deleted.
 
-    Both sides have one row per key. The result has the columns of the batch, even an empty one: new columns are null
-    in the rows that stay, and vanished columns are dropped.
+    The result has the columns of the batch, even an empty one: new columns are null in the rows that stay, and vanished
+    columns are dropped. The batch is read twice; if its keys are few, the stored rows are not shuffled.
     """
-    paired = _pair(_conform(stored, batch), batch, key)
-    return paired.selectExpr(*map(_newer, batch.columns))
+    return without_keys(_conform(stored, batch), batch, key).unionByName(batch)
 
 
 def upsert_tracking_changes(
@@ -44,7 +39,8 @@ def upsert_tracking_changes(
 ) -> DataFrame:
     """Like :func:`upsert`, and keep in ``changed_at`` the time when each row was added or last got new values.
 
-    Columns in ``ignoring``, such as a load stamp, are replaced without counting as a change.
+    Both sides have one row per key. Columns in ``ignoring``, such as a load stamp, are replaced without counting as a
+    change.
     """
     stamped = batch.withColumn(CHANGED_AT, moment(now))
     paired = _pair(_conform(stored, stamped), stamped, key)
@@ -55,10 +51,15 @@ def upsert_tracking_changes(
 
 
 def add_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the amounts in ``batch``, which may be negative, to those of its keys. A key left with only zeros goes."""
-    amounts = [field for field in batch.schema if field.name not in key]
+    """Add the amounts in ``batch``, which may be negative, to those of its keys. A key left with only zeros goes.
+
+    A column that is neither key nor number, such as a load time, keeps its greatest value.
+    """
+    values = [field for field in batch.schema if field.name not in key]
+    amounts = [field for field in values if isinstance(field.dataType, NumericType)]
     sums = [F.coalesce(F.sum(field.name), F.lit(0)).cast(field.dataType).alias(field.name) for field in amounts]
-    added = stored.select(*batch.columns).unionByName(batch).groupBy(*key).agg(*sums)
+    latest = [F.max(field.name).alias(field.name) for field in values if field not in amounts]
+    added = stored.select(*batch.columns).unionByName(batch).groupBy(*key).agg(*sums, *latest)
     return added.where(" OR ".join(f"{field.name} <> 0" for field in amounts))
 
 

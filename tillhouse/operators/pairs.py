@@ -23,7 +23,7 @@ BLOCK_ITEMS = 256
 def repeated_pairs(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The pairs ``item_a < item_b`` with their ``shared`` baskets, at least two, and each item's number of baskets.
 
-    ``lines`` holds distinct, non-null rows of ``basket`` and ``item``. It is read several times, so it should be stored.
+    ``lines`` holds distinct, non-null rows of ``basket`` and ``item``. It is read several times, so store it first.
     """
     candidates = _meetings(_prefixes(lines), block_items)
 

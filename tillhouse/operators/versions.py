@@ -15,9 +15,9 @@ from tillhouse.operators.lookup import lookup
 
 
 def apply_extracts(
-    history: DataFrame | None, extracts: DataFrame, times: Sequence[datetime], key: str, tracked: Sequence[str]
+    open_versions: DataFrame | None, extracts: DataFrame, times: Sequence[datetime], key: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """The history after the given extracts, exactly as if they were applied one by one.
+    """The versions after the given extracts, exactly as if they were applied one by one.
 
     An extract opens a version for each key that has no open one or differs from it in a tracked column, and closes the
     versions that it replaces or whose key it lacks. Other columns keep the values they had when the version opened.
@@ -26,7 +26,8 @@ def apply_extracts(
     the windows below however the rows are distributed.
 
     Args:
-        history: The versions so far, or ``None`` to start a history.
+        open_versions: The open versions so far, or ``None`` to start a history. The result takes their place; closed
+            versions never change, so they are not needed.
         extracts: Rows with ``extracted_at``. Those of one key and time must be copies of each other.
         times: The times of the extracts, ascending, and later than anything in the history.
     """
@@ -35,9 +36,9 @@ def apply_extracts(
     sightings = extracts.distinct().select(
         *values, F.col("extracted_at").alias("valid_from"), _following("extracted_at", times).alias("_until")
     )
-    if history is not None:
-        open_versions = history.where("valid_to IS NULL").drop("scd_id", "updated_at", "valid_to")
-        sightings = stack([sightings, open_versions.withColumn("_until", moment(min(times, default=None)))])
+    if open_versions is not None:
+        known = open_versions.drop("scd_id", "updated_at", "valid_to")
+        sightings = stack([sightings, known.withColumn("_until", moment(min(times, default=None)))])
 
     in_order = Window.partitionBy(key).orderBy("valid_from")
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -48,14 +49,13 @@ def apply_extracts(
     ).where("NOT _continues")
 
     # A version ends with its last sighting: the one just before the next opening, or else the key's very last.
-    versions = openings.select(
+    return openings.select(
         *(column for column in sightings.columns if column not in ("valid_from", "_until")),
         F.md5(F.concat_ws("|", key, "valid_from")).alias("scd_id"),
         F.col("valid_from").alias("updated_at"),
         "valid_from",
         F.coalesce(F.lead("_previous_until").over(in_order), "_last_until").alias("valid_to"),
     )
-    return versions if history is None else stack([versions, history.where("valid_to IS NOT NULL")])
 
 
 def as_of(facts: DataFrame, history: DataFrame, key: str, time: str, spread_by: str) -> DataFrame:

@@ -70,28 +70,28 @@ def mart_customer_lifetime_value_60d(spark: SparkSession, source_dir: str, activ
 
 def inc_stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders, when every run loads only those created since the run before."""
-    return replay_table(spark, source_dir, "stg_orders")
+    return _replay_table(spark, source_dir, "stg_orders")
 
 
 def inc_stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged items, when every run loads only those created since the run before."""
-    return replay_table(spark, source_dir, "stg_order_items")
+    return _replay_table(spark, source_dir, "stg_order_items")
 
 
 def inc_stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged users, when every run loads only those who registered since the run before."""
-    return replay_table(spark, source_dir, "stg_users")
+    return _replay_table(spark, source_dir, "stg_users")
 
 
 def inc_stg_order_items_lookback(spark: SparkSession, source_dir: str, lookback_days: int = 30) -> DataFrame:
     """Staged items, when every run also reloads the last days to catch late rows, cancellations and returns."""
     runs = [replace(run, lookback_days=lookback_days) for run in MONTHLY_RUNS]
-    return replay_table(spark, source_dir, "stg_order_items", runs)
+    return _replay_table(spark, source_dir, "stg_order_items", runs)
 
 
 def merge_stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalog merged in whole by every run, with the time each product last changed."""
-    return replay_table(spark, source_dir, "stg_products")
+    return _replay_table(spark, source_dir, "stg_products")
 
 
 def inc_int_order_items_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,22 +102,22 @@ def inc_int_order_items_enriched(spark: SparkSession, source_dir: str) -> DataFr
 
 def inc_mart_order_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly mart, when every run rewrites only the recent months."""
-    return replay_table(spark, source_dir, "mart_order_performance")
+    return _replay_table(spark, source_dir, "mart_order_performance")
 
 
 def merge_mart_customer_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
     """The channel mart recomputed and merged by every run, with the time each channel last changed."""
-    return replay_table(spark, source_dir, "mart_customer_acquisition")
+    return _replay_table(spark, source_dir, "mart_customer_acquisition")
 
 
 def merge_mart_product_category_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category mart recomputed and merged by every run, with the time each category last changed."""
-    return replay_table(spark, source_dir, "mart_product_category_returns")
+    return _replay_table(spark, source_dir, "mart_product_category_returns")
 
 
 def merge_mart_customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer mart recomputed and merged by every run, with the time each customer last changed."""
-    return replay_table(spark, source_dir, CUSTOMERS)
+    return _replay_table(spark, source_dir, CUSTOMERS)
 
 
 def warehouse_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,14 +159,6 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.drift(warehouse, merged, build(sources, warehouse, CLOSING_RUN, full_refresh=True))
 
 
-def replay_table(spark: SparkSession, source_dir: str, name: str, runs: Iterable[Run] = MONTHLY_RUNS) -> DataFrame:
-    """One table as stored after the given runs. Its inputs are derived afresh from the sources in each run."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
-    for run in runs:
-        update(warehouse, MODELS[name], derived_tables(sources, run), run)
-    return stored_tables(warehouse)(name)
-
-
 def replay(sources: Sources, runs: Iterable[Run], select: tuple[str, ...] = tuple(LAYERS)) -> Warehouse:
     """A temporary warehouse after the given runs."""
     warehouse = Warehouse.temporary(sources.spark)
@@ -175,5 +167,13 @@ def replay(sources: Sources, runs: Iterable[Run], select: tuple[str, ...] = tupl
     return warehouse
 
 
+def _replay_table(spark: SparkSession, source_dir: str, name: str, runs: Iterable[Run] = MONTHLY_RUNS) -> DataFrame:
+    """One table as stored after the given runs. Its inputs are derived afresh from the sources in each run."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    for run in runs:
+        update(warehouse, MODELS[name], derived_tables(sources, run), run)
+    return stored_tables(warehouse)(name)
+
+
 def _built_once(spark: SparkSession, source_dir: str, name: str, run: Run = CLOSING_RUN) -> DataFrame:
-    return replay_table(spark, source_dir, name, [run]).drop(CHANGED_AT)
+    return _replay_table(spark, source_dir, name, [run]).drop(CHANGED_AT)

@@ -3,17 +3,17 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.models.staging import WRITTEN_AT
-from tillhouse.operators.merge import CHANGED_AT, upsert_tracking_changes
+from tillhouse.operators.merge import CHANGED_AT, upsert, upsert_tracking_changes
 from tillhouse.settings import Run
 from tillhouse.storage import Table, Version
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +42,7 @@ class NewRows(Refresh):
     stored_column: str
 
     def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
-        mark = high_water_mark(table, self.stored_column)
+        mark = table.latest(self.stored_column)
         if mark is not None:
             source = source.where(F.col(self.source_column) > moment(mark - timedelta(days=run.lookback_days)))
         return table.draft_merge(transform(source), [key])
@@ -55,16 +55,17 @@ class RecentMonths(Refresh):
     months: int
 
     def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
-        newest = high_water_mark(table, key)
+        newest = table.latest(key)
         if newest is None:
             return table.draft_merge(transform(source), [key])
         month, start = F.col(key), F.add_months(F.lit(newest), -self.months)
-        # The oldest rewritten month is compared with its predecessor, so one month more is read. Only if that month
-        # had no sales can the predecessor lie anywhere in the past.
-        candidates = materialize(transform(source.where(month >= F.add_months(start, -1))))
-        if candidates.where(month < start).isEmpty():
-            candidates = transform(source)
-        return table.draft_merge(candidates.where(month >= start), [key])
+        with Scratch(table.spark) as scratch:
+            # The oldest rewritten month is compared with its predecessor, so one month more is read. Only if that
+            # month had no sales can the predecessor lie anywhere in the past.
+            candidates = scratch.materialize(transform(source.where(month >= F.add_months(start, -1))))
+            if candidates.where(month < start).isEmpty():
+                candidates = scratch.materialize(transform(source))
+            return table.draft(upsert(table.read(), candidates.where(month >= start), [key]))
 
 
 @dataclass(frozen=True)
@@ -75,10 +76,4 @@ class Recompute(Refresh):
         return rows.withColumn(CHANGED_AT, moment(run.at))
 
     def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
-        # The batch holds nearly every key, so looking for files that it does not touch would be wasted work.
         return table.draft(upsert_tracking_changes(table.read(), transform(source), [key], run.at, [WRITTEN_AT]))
-
-
-def high_water_mark(table: Table, column: str) -> datetime | date | None:
-    """The greatest stored value of a column, or ``None`` if it has no value."""
-    return table.read().agg(F.max(column)).first()[0]

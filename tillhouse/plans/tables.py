@@ -1,6 +1,6 @@
 """The nine warehouse tables: what each is built from, where it is stored and how it is kept up to date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -12,6 +12,7 @@ from tillhouse.plans.refresh import NewRows, RecentMonths, Recompute, Refresh
 from tillhouse.settings import CLOSING_RUN, Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import MARTS_SCHEMA, STAGING_SCHEMA
 
 # Gives the rows of a table by its name. Checks, metrics and reports take one, and so work on stored tables,
@@ -34,6 +35,8 @@ class Model:
         inputs: The source tables and tables of earlier layers that it reads. The refresh rule narrows the first.
         rows: Makes the table's rows from the run and one DataFrame per input.
         control: A numeric column whose total is reported after a build, to reconcile with other systems.
+        by_month_of: The time by which a table of events is partitioned. Dimensions and marts are far smaller, and
+            nearly all their rows are read in every run.
     """
 
     name: str
@@ -43,32 +46,40 @@ class Model:
     rows: Callable[..., DataFrame]
     refresh: Refresh
     control: str
-    cluster_by: str | None = None
+    by_month_of: str | None = None
 
     @property
     def spec(self) -> TableSpec:
         """Where and how the table is stored."""
-        return TableSpec(LAYERS[self.layer], self.name, self.cluster_by)
+        return TableSpec(LAYERS[self.layer], self.name, self.by_month_of)
 
 
-def _staged(name: str, feed: staging.Feed, control: str, refresh: Refresh, cluster_by: str | None = None) -> Model:
+def _staged(name: str, feed: staging.Feed, refresh: Refresh, control: str, by_month_of: str | None = None) -> Model:
     def rows(run: Run, raw: DataFrame) -> DataFrame:
         return feed.stage(raw, run.at)
 
-    return Model(name, "staging", feed.key, (feed.source,), rows, refresh, control, cluster_by)
-
-
-def _staged_by_creation(name: str, feed: staging.Feed, control: str) -> Model:
-    return _staged(name, feed, control, NewRows("created_at", feed.ranked_by), f"to_date({feed.ranked_by})")
+    return Model(name, "staging", feed.key, (feed.source,), rows, refresh, control, by_month_of)
 
 
 MODELS = {
     model.name: model
     for model in (
-        _staged_by_creation("stg_orders", staging.ORDERS, control="item_count"),
-        _staged_by_creation("stg_order_items", staging.ITEMS, control="sale_price"),
-        _staged_by_creation("stg_users", staging.USERS, control="age"),
-        _staged("stg_products", staging.PRODUCTS, control="cost", refresh=Recompute()),
+        _staged(
+            "stg_orders",
+            staging.ORDERS,
+            refresh=NewRows("created_at", "order_created_at"),
+            control="item_count",
+            by_month_of="order_created_at",
+        ),
+        _staged(
+            "stg_order_items",
+            staging.ITEMS,
+            refresh=NewRows("created_at", "item_created_at"),
+            control="sale_price",
+            by_month_of="item_created_at",
+        ),
+        _staged("stg_users", staging.USERS, refresh=NewRows("created_at", "user_created_at"), control="age"),
+        _staged("stg_products", staging.PRODUCTS, refresh=Recompute(), control="cost"),
         Model(
             ENRICHED,
             "intermediate",
@@ -77,7 +88,7 @@ MODELS = {
             rows=lambda run, items, products, users: enrich(items, products, users, run.at),
             refresh=NewRows("item_created_at", "item_created_at"),
             control="item_margin",
-            cluster_by="order_date",
+            by_month_of="item_created_at",
         ),
         Model(
             "mart_order_performance",
@@ -124,15 +135,21 @@ def stored_tables(warehouse: Warehouse) -> Tables:
     return cache(lambda name: warehouse.table(MODELS[name].spec).read())
 
 
-def derived_tables(sources: Sources, run: Run) -> Tables:
-    """The source tables, and the warehouse tables as views that a full build would make of them. Nothing is stored."""
+def derived_tables(sources: Sources, run: Run, computed_once: Sequence[str] = ()) -> Tables:
+    """The source tables, and the warehouse tables as views that a full build would make of them.
+
+    Within one query Spark shares the work on a view. Name in ``computed_once`` the tables that several queries read.
+    """
 
     @cache
     def table(name: str) -> DataFrame:
         if name not in MODELS:
             return sources.read(name, run.loaded_through)
-        return MODELS[name].rows(run, *map(table, MODELS[name].inputs))
+        rows = MODELS[name].rows(run, *map(table, MODELS[name].inputs))
+        return materialize(rows) if name in computed_once else rows
 
+    for shared in computed_once:
+        table(shared)
     return table
 
 

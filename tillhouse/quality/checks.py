@@ -152,6 +152,8 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
     All row checks of a table share one scan of it, and all value checks share one shuffle.
     """
+    if not checks:
+        raise ValueError("there is nothing to check")
     row_checks, value_checks, counts = defaultdict(dict), {}, []
     for check_id, check in enumerate(checks):
         if isinstance(check, RowCheck):

@@ -1,9 +1,11 @@
 """What the ready-made data checks must return, in DuckDB SQL with one statement per check."""
 
 from tillhouse.functions.expected_sql import count_where, percent, ratio, timestamp, union_all, with_tables
+from tillhouse.history.expected_sql import SNP_USERS
 from tillhouse.models.expected_sql import WAREHOUSE, full_build
 from tillhouse.plans import expected_sql as runs
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS
+from tillhouse.quality.audits import PERSONAL_TEXT
 from tillhouse.quality.suite import ACCEPTED_VALUES, FOREIGN_KEYS, REQUIRED_COLUMNS
 from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
 
@@ -86,12 +88,34 @@ def _decision(name: str, severity: str) -> str:
 
 def _reconciliation(mode: str, monthly: str, channels: str) -> str:
     return f"""
-        SELECT '{mode}' AS build_mode, *, abs(order_performance_revenue - channel_revenue)::DECIMAL(18,2) AS discrepancy,
+        SELECT '{mode}' AS build_mode, *,
+            abs(order_performance_revenue - channel_revenue)::DECIMAL(18,2) AS discrepancy,
             if(discrepancy <= 0.01, 'pass', 'fail') AS status
         FROM (SELECT (SELECT sum(gross_revenue) FROM ({monthly}))::DECIMAL(18,2) AS order_performance_revenue,
             (SELECT sum(total_revenue) FROM ({channels}))::DECIMAL(18,2) AS channel_revenue)"""
 
 
+def _timeline(model: str, status: str, created_at: str) -> list[str]:
+    rules = [
+        ("in_sequence", "shipped_at", f"shipped_at >= {created_at}"),
+        ("in_sequence", "delivered_at", "delivered_at >= shipped_at"),
+        ("in_sequence", "returned_at", "returned_at >= delivered_at"),
+        ("fits_status", "shipped_at", f"if({status} = 'Shipped', shipped_at IS NOT NULL, NULL)"),
+        ("fits_status", "delivered_at", f"if({status} = 'Complete', delivered_at IS NOT NULL, NULL)"),
+    ]
+    return [
+        f"SELECT '{name}' AS check_name, * FROM ({_counts(model, column, holds, count_where(f'NOT ({holds})'))})"
+        for name, column, holds in rules
+    ]
+
+
+def _personal_data(model: str) -> str:
+    return f"""
+        SELECT '{model}' AS model, count(*) AS checked_rows,
+            {count_where(f"regexp_matches(concat_ws(chr(10), *COLUMNS(*)), '{PERSONAL_TEXT}')")} AS failing_rows
+        FROM {model}"""
+
+
 _BY_COLUMN = {
     "unique": union_all(_repeats(name, model.key) for name, model in MODELS.items()),
     "not_null": union_all(
@@ -111,7 +135,8 @@ _BY_COLUMN = {
 }
 
 _RETURNS_WITHOUT_TIME = """
-    SELECT order_item_id, item_status, returned_at, item_created_at FROM items WHERE is_returned AND returned_at IS NULL"""
+    SELECT order_item_id, item_status, returned_at, item_created_at FROM items
+    WHERE is_returned AND returned_at IS NULL"""
 _FUTURE_ITEMS = f"""
     SELECT order_item_id, order_id, item_created_at, {_NOW} AS checked_at FROM stg_order_items
     WHERE item_created_at > checked_at"""
@@ -134,7 +159,10 @@ _BY_VIOLATION = (
 
 _FAILURES = union_all(
     [
-        *(f"SELECT '{name}' AS check_name, model, column_name, failing_rows FROM ({sql})" for name, sql in _BY_COLUMN.items()),
+        *(
+            f"SELECT '{name}' AS check_name, model, column_name, failing_rows FROM ({sql})"
+            for name, sql in _BY_COLUMN.items()
+        ),
         *(f"SELECT '{name}', '{model}', '', count(*) FROM ({sql})" for name, model, sql in _BY_VIOLATION),
         *(f"SELECT check_name, '{CUSTOMERS}', '', failing_rows FROM ({sql})" for sql in _status_checks("2026-01-01")),
     ]
@@ -177,3 +205,13 @@ DQ_REVENUE_RECONCILIATION = union_all(
         _reconciliation("incremental", runs.INC_MART_ORDER_PERFORMANCE, runs.MERGE_MART_CUSTOMER_ACQUISITION),
     ]
 )
+DQ_PII_ABSENT = with_tables(
+    WAREHOUSE | {"snp_users": SNP_USERS}, union_all(map(_personal_data, [*MODELS, "snp_users"]))
+)
+DQ_FULFILMENT_TIMELINE = with_tables(
+    WAREHOUSE,
+    union_all(
+        _timeline("stg_orders", "order_status", "order_created_at")
+        + _timeline("stg_order_items", "item_status", "item_created_at")
+    ),
+)

@@ -10,14 +10,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.history.snapshots import USERS, catch_up
 from tillhouse.operators.frames import stack
-from tillhouse.plans.queries import replay, replay_table
-from tillhouse.plans.tables import ENRICHED, MODELS, Tables, closing_tables, stored_tables
-from tillhouse.quality import freshness, suite
+from tillhouse.plans.build import update
+from tillhouse.plans.queries import replay
+from tillhouse.plans.tables import ENRICHED, MODELS, closing_tables, derived_tables, stored_tables
+from tillhouse.quality import audits, freshness, suite
 from tillhouse.quality.checks import Unique, count_failures
 from tillhouse.quality.release import prepare, release
 from tillhouse.session import concurrently
-from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
+from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN, MONTHLY_RUNS
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import RAW_SCHEMAS
 from tillhouse.storage import Warehouse
@@ -81,10 +83,12 @@ def dq_revenue_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether revenue by month and revenue by channel agree, when rebuilt and when merged run after run."""
-    check = suite.REVENUE_RECONCILIATION
-    marts = (check.model, check.other_model)
-    merged = dict(zip(marts, concurrently(spark, lambda name: replay_table(spark, source_dir, name), marts)))
-    modes: dict[str, Tables] = {"full": closing_tables(spark, source_dir), "incremental": merged.__getitem__}
+    check, sources, warehouse = suite.REVENUE_RECONCILIATION, Sources(spark, source_dir), Warehouse.temporary(spark)
+    marts = [MODELS[check.model], MODELS[check.other_model]]
+    for run in MONTHLY_RUNS:
+        rebuilt = derived_tables(sources, run, computed_once=[ENRICHED])
+        concurrently(spark, lambda mart: update(warehouse, mart, rebuilt, run), marts)
+    modes = {"full": rebuilt, "incremental": stored_tables(warehouse)}
     return stack(
         check.compare(tables).select(
             F.lit(mode).alias("build_mode"),
@@ -126,5 +130,17 @@ def dq_sale_price_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return suite.SALE_PRICE_BOUNDS.violations(closing_tables(spark, source_dir))
 
 
+def dq_pii_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with personal data, by column or by content, in the nine stored tables and the user history."""
+    warehouse = _built(spark, source_dir)
+    catch_up(Sources(spark, source_dir), warehouse, USERS)
+    return audits.personal_data_report(warehouse)
+
+
+def dq_fulfilment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and items whose times are out of sequence, or lack the one that their status implies."""
+    return count_failures(closing_tables(spark, source_dir), audits.TIMELINES).select("check_name", *_COUNTS)
+
+
 def _built(spark: SparkSession, source_dir: str) -> Warehouse:
     return replay(Sources(spark, source_dir), [CLOSING_RUN])

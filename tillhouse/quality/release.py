@@ -93,7 +93,7 @@ def release(warehouse: Warehouse, candidates: Candidates, default_severity: str
 def _publish(warehouse: Warehouse, name: str, candidates: Candidates) -> None:
     table, candidate = warehouse.table(MODELS[name].spec), candidates.drafts[name]
     current = table.current()
-    if current is None or current.files != candidate.files:
+    if current is None or current.folders != candidate.folders:
         table.publish(candidate, candidates.run.at)
 
 

@@ -11,6 +11,8 @@ from tillhouse.history import orders, products
 from tillhouse.history.snapshots import SNAPSHOTS
 from tillhouse.metrics.request import metric_catalog
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS, Tables, stored_tables
+from tillhouse.quality.audits import TIMELINES
+from tillhouse.quality.checks import count_failures
 from tillhouse.quality.suite import flags_by_status
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
@@ -29,6 +31,8 @@ REPORTS: dict[str, Callable[[Tables, Run], DataFrame]] = {
     "status-matrix": lambda table, run: revenue.status_matrix(table("stg_order_items"), table("stg_orders")),
     "status-flags": lambda table, run: flags_by_status(table(ENRICHED)),
     "return-maturity": lambda table, run: revenue.return_rate_maturity(table(ENRICHED), run.at),
+    "late-arrivals": lambda table, run: revenue.late_arrivals(table("raw_order_items")),
+    "timeline-faults": lambda table, run: count_failures(table, TIMELINES).drop("severity", "failing_values"),
     "metric-catalog": lambda table, run: metric_catalog(table),
     "product-pairs": lambda table, run: baskets.pair_affinity(table(ENRICHED)),
     "product-groups": lambda table, run: baskets.product_groups(
@@ -45,8 +49,10 @@ REPORTS: dict[str, Callable[[Tables, Run], DataFrame]] = {
     "stuck-orders": lambda table, run: orders.stuck_processing(table("snp_orders"), run.at),
     "time-in-status": lambda table, run: orders.time_in_status(table("snp_orders")),
     "return-lag": lambda table, run: orders.return_lag(table("snp_orders")),
+    "order-backlog": lambda table, run: orders.backlog(table("snp_orders")),
     "price-history": lambda table, run: products.price_history(table("snp_products")),
     "price-increases": lambda table, run: products.price_increases(table("snp_products")),
+    "price-response": lambda table, run: products.price_change_response(table("snp_products"), table(ENRICHED)),
     "cost-at-sale": lambda table, run: products.cost_at_sale(table("snp_products"), table(ENRICHED)),
     "reclassification": lambda table, run: products.category_reclassification(table("snp_products"), table(ENRICHED)),
     "location-at-order": lambda table, run: moves.location_at_order(table("snp_users"), table("stg_orders")),

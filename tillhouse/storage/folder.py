@@ -20,11 +20,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """Size in bytes of each file whose name matches a glob pattern."""
-        entries = self._file_system.globStatus(self._child(pattern)) or []
-        return {entry.getPath().getName(): entry.getLen() for entry in entries}
-
     def read_text(self, name: str) -> str:
         """Content of a small file."""
         stream = self._file_system.open(self._child(name))
@@ -44,12 +39,22 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(hidden, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends, and return its path."""
-        folder = self._file_system.makeQualified(self._child(f"{prefix}-{uuid4().hex}"))
-        self._file_system.mkdirs(folder)
-        self._file_system.deleteOnExit(folder)
-        return folder.toString()
-
     def _child(self, name: str):
         return self._hadoop_path(self._folder, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name. It is removed at the end of its ``with`` block, or else of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tillhouse-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)

@@ -1,26 +1,33 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.folder import Folder
+from tillhouse.storage.folder import TemporaryFolder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_temporary_folder("tillhouse")
+class Scratch(TemporaryFolder):
+    """A folder of its own under ``spark.checkpoint.dir``."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, _shared_folder(spark))
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back.
+
+        Unlike a cache this cuts the lineage and survives lost executors. Unlike ``checkpoint`` it gives the optimizer
+        the true size of the result, and lets later steps read only the columns they need.
+        """
+        path = f"{self.path}/{uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back.
-
-    Unlike a cache this cuts the lineage and survives lost executors. Unlike ``checkpoint`` it gives the optimizer the
-    true size of the result, and lets later steps read only the columns they need.
-    """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once, and keep them for as long as the application runs."""
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 def _shared_folder(spark: SparkSession) -> str:

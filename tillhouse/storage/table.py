@@ -1,35 +1,32 @@
-"""A Parquet table that changes all at once or not at all.
+"""A Parquet table in versioned folders, so that it changes all at once or not at all.
 
 Spark can neither ``MERGE`` into plain Parquet nor overwrite a folder that it is reading. So every write goes to a new
-folder, and a small numbered JSON file then names the files that make up the table::
+folder, and a small numbered file then lists the folders that make up the table::
 
+    analytics_staging/stg_orders/<one folder per write>/month=202511/part-*.parquet
     analytics_staging/stg_orders/_versions/00000002.json
-    analytics_staging/stg_orders/<one folder per write>/part-*.parquet
 
 Until that file appears the write is a *draft*: it can be read and checked, but readers of the table do not see it, and
-a job that dies leaves the last published version intact. Files are never changed or removed.
+a job that dies leaves the last published version intact.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
-from itertools import accumulate
-from posixpath import basename
+from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.merge import Combine, having_keys, upsert
 from tillhouse.sources.schemas import PERSONAL_DATA
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch
 
-# A merge also rewrites the smallest files, up to this many bytes in all, so that frequent small merges do not leave
-# a trail of small files. A table below this size is simply rewritten.
-COMPACTION_BYTES = 64 * 1024 * 1024
+# The partition of the rows whose time is null.
+NO_MONTH = 0
 
 
 class TableNotStoredError(Exception):
@@ -44,25 +41,33 @@ class PersonalDataError(Exception):
 class TableSpec:
     """Where a table lives and how its rows are laid out.
 
-    ``cluster_by`` is a SQL expression, such as the day of creation, whose equal values are kept in the same files.
-    Filters on it then skip the other files by their Parquet statistics, and a merge of recent rows touches few files.
+    ``by_month_of`` names a date or time column by whose calendar month a large table is partitioned. A merge then
+    rewrites only the months that it changes, and filters on the column skip the files of other months.
     """
 
     schema: str
     name: str
-    cluster_by: str | None = None
+    by_month_of: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns, its files with their sizes, and the run or micro-batch that made it."""
+    """One state of a table: its columns, its folders, and the run or micro-batch that made it."""
 
     number: int
     columns: StructType
-    files: Mapping[str, int]
+    folders: Sequence[str]
     run_at: datetime | None = None
     batch_id: int | None = None
 
+    def months(self) -> set[int]:
+        """The months, such as 202511, in which a partitioned table has rows."""
+        return set(map(_month_in, self.folders))
+
+    def only(self, months: Collection[int]) -> "Version":
+        """The part of a partitioned table that lies in the given months."""
+        return replace(self, folders=[folder for folder in self.folders if _month_in(folder) in months])
+
     def to_json(self) -> str:
         """The text of this version's file."""
         run_at = self.run_at and self.run_at.isoformat()
@@ -79,99 +84,105 @@ class Version:
 class Table:
     """A stored table with one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compaction_bytes: int = COMPACTION_BYTES):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.schema}/{spec.name}"
-        self._compaction_bytes = compaction_bytes
-        self._log = Folder(spark, f"{self.path}/_versions")
+        self._versions = self._folder("_versions")
 
     def current(self) -> Version | None:
         """The version that readers see, or ``None`` if the table is not stored yet."""
-        names = self._log.names()
-        return Version.from_json(self._log.read_text(names[-1])) if names else None
+        names = self._versions.names()
+        return Version.from_json(self._versions.read_text(names[-1])) if names else None
 
     def versions(self) -> list[Version]:
         """Every published version, oldest first."""
-        return [Version.from_json(self._log.read_text(name)) for name in self._log.names()]
+        return [Version.from_json(self._versions.read_text(name)) for name in self._versions.names()]
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current version, or of the given version or draft. Later writes do not affect them."""
-        version = version or self.current()
-        if version is None:
-            raise TableNotStoredError(f"{self.spec.schema}.{self.spec.name} is not stored at {self.path}")
-        if not version.files:
+        """The rows of the current version, or of the given version, draft or part. Later writes do not affect them."""
+        version = version or self._stored()
+        if not version.folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.columns]
             return self.spark.range(0).select(*nulls).where("false")
-        return self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{file}" for file in version.files))
+        return self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{name}" for name in version.folders))
+
+    def latest(self, column: str) -> datetime | date | None:
+        """The greatest stored time in a column, if it has any. Of the partition column, only one month is read."""
+        version = self._stored()
+        if column == self.spec.by_month_of:
+            version = version.only(sorted(version.months() - {NO_MONTH})[-1:])
+        return self.read(version).agg(F.max(column)).first()[0]
 
     def draft(self, rows: DataFrame, replacing: Version | None = None) -> Version:
-        """Write ``rows`` to take the place of the whole table, or of a part that :meth:`part_holding` found."""
+        """Write ``rows`` to take the place of the whole table, or of a part of its current version."""
         personal = [column for column in rows.columns if column.lower() in PERSONAL_DATA]
         if personal:
             raise PersonalDataError(f"{self.spec.name} must not store {', '.join(personal)}")
-        current = self.current()
-        files = self._write(rows)
-        if replacing is None:
-            return Version(current.number + 1 if current else 1, rows.schema, files)
-        kept = {file: size for file, size in current.files.items() if file not in replacing.files} if current else {}
-        return Version(replacing.number + 1, rows.schema, kept | files)
+        current = self.current() or Version(0, rows.schema, [])
+        replacing = replacing or current
+        kept = [folder for folder in current.folders if folder not in replacing.folders]
+        return Version(replacing.number + 1, rows.schema, kept + self._write(rows))
 
     def draft_merge(self, batch: DataFrame, key: Sequence[str], combine: Combine = upsert) -> Version:
-        """Merge ``batch`` by key, rewriting only the files that hold one of its keys.
+        """Merge ``batch`` by key, rewriting only the months that hold one of its keys.
 
-        ``combine(stored, batch, key)`` gets the rows of those files and returns the rows that take their place. If it
-        changes the table's columns, every file is rewritten, so that a dropped column is really gone.
-        """
-        part = self.current() or Version(0, batch.schema, {})
-        if not self._is_small(part):
-            no_rows = self.read(replace(part, files={}))
-            if combine(no_rows, batch, key).dtypes == no_rows.dtypes:
-                batch = materialize(batch)
-                part = self.part_holding(part, lambda stored: having_keys(stored, batch, key))
-        return self.draft(combine(self.read(part), batch, key), replacing=part)
-
-    def part_holding(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> Version:
-        """The files of a version to rewrite in order to change the rows that ``select`` keeps.
-
-        The search reads only the columns that ``select`` looks at, and brings back one name per file.
+        ``combine(stored, batch, key)`` gets the rows of those months and returns the rows that take their place. If it
+        changes the table's columns, all months are rewritten, so that a dropped column is really gone.
         """
-        if self._is_small(version):
+        current = self.current()
+        if current is None:
+            return self.draft(combine(batch.where("false"), batch, key))
+        with Scratch(self.spark) as scratch:
+            batch, no_rows = scratch.materialize(batch), self.read(replace(current, folders=[]))
+            same_columns = combine(no_rows, batch, key).dtypes == no_rows.dtypes
+            part = self.part_holding(current, batch, key) if same_columns else current
+            return self.draft(combine(self.read(part), batch, key), replacing=part)
+
+    def part_holding(self, version: Version, batch: DataFrame, key: Sequence[str]) -> Version:
+        """The months of a version in which a key of ``batch`` occurs. The search reads only keys and times."""
+        if self.spec.by_month_of is None:
             return version
-        located = select(self.read(version).withColumn("_file", F.col("_metadata.file_name")))
-        holding = {row["_file"] for row in located.select("_file").distinct().collect()}
-        smallest = self._smallest_files(version)
-        files = {file: size for file, size in version.files.items() if basename(file) in holding or file in smallest}
-        return replace(version, files=files)
+        months = having_keys(self.read(version), batch, key).select(self._month()).distinct()
+        return version.only({row.month for row in months.collect()})
 
     def publish(self, draft: Version, run_at: datetime | None = None, batch_id: int | None = None) -> Version:
         """Show a draft to readers. Raises ``FileExistsError`` if another version was published since it was begun."""
         version = replace(draft, run_at=run_at, batch_id=batch_id)
-        self._log.create_text(f"{version.number:08d}.json", version.to_json())
+        self._versions.create_text(f"{version.number:08d}.json", version.to_json())
         return version
 
-    def unused_files(self) -> list[str]:
-        """Data files outside the current version, for a retention job to remove once no reader or draft needs them."""
+    def unused_folders(self) -> list[str]:
+        """Folders outside the current version, for a retention job to remove once no reader or draft needs them."""
+        used, unused = set(self._stored().folders), []
+        for write in sorted(set(self._folder("").names()) - used):
+            months = {f"{write}/{month}" for month in self._folder(write).names()}
+            unused += sorted(months - used) if months & used else [write]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _stored(self) -> Version:
         current = self.current()
-        written = (f"{write}/{name}" for write in self._folder().names() for name in self._folder(write).names())
-        return [f"{self.path}/{file}" for file in written if current is None or file not in current.files]
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        if self.spec.cluster_by:
-            # Rebalancing splits a busy cluster over several files and packs quiet ones together.
-            clustered = rows.withColumn("_cluster", F.expr(self.spec.cluster_by)).hint("rebalance", "_cluster")
-            rows = clustered.sortWithinPartitions("_cluster").drop("_cluster")
-        write = uuid4().hex
-        rows.write.parquet(f"{self.path}/{write}")
-        return {f"{write}/{name}": size for name, size in self._folder(write).sizes("*.parquet").items()}
+        if current is None:
+            raise TableNotStoredError(f"{self.spec.schema}.{self.spec.name} is not stored at {self.path}")
+        return current
 
-    def _folder(self, name: str = "") -> Folder:
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = uuid4().hex
+        if self.spec.by_month_of is None:
+            rows.write.parquet(f"{self.path}/{write}")
+            return [write]
+        # Rebalancing spreads a busy month over many tasks, and keeps each task from opening a file in every month.
+        by_month = rows.select("*", self._month()).hint("rebalance", "month")
+        by_month.write.partitionBy("month").parquet(f"{self.path}/{write}")
+        return [f"{write}/{month}" for month in self._folder(write).names()]
+
+    def _month(self) -> Column:
+        day = f"CAST({self.spec.by_month_of} AS DATE)"
+        return F.expr(f"coalesce(100 * year({day}) + month({day}), {NO_MONTH}) AS month")
+
+    def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _is_small(self, version: Version) -> bool:
-        return sum(version.files.values()) <= self._compaction_bytes
 
-    def _smallest_files(self, version: Version) -> set[str]:
-        by_size = sorted(version.files, key=version.files.get)
-        running_totals = accumulate(version.files[file] for file in by_size)
-        return {file for file, total in zip(by_size, running_totals) if total <= self._compaction_bytes}
+def _month_in(folder: str) -> int:
+    return int(folder.rpartition("month=")[2])

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import COMPACTION_BYTES, Table, TableSpec
+from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.table import Table, TableSpec
 
 STAGING_SCHEMA = "analytics_staging"
 MARTS_SCHEMA = "analytics_marts"
@@ -19,19 +19,18 @@ PREDICTIONS_SCHEMA = "analytics_predictions"
 class Warehouse:
     """All tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, compaction_bytes: int = COMPACTION_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._compaction_bytes = compaction_bytes
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared checkpoint folder, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, Scratch(spark).path)
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` describes, stored or not."""
-        return Table(self.spark, self.root, spec, self._compaction_bytes)
+        return Table(self.spark, self.root, spec)
 
     def store(self, spec: TableSpec, rows: DataFrame, run_at: datetime) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
@@ -39,7 +38,7 @@ class Warehouse:
         return table.read(table.publish(table.draft(rows), run_at))
 
     def tables(self) -> list[Table]:
-        """Every table that has a published version."""
+        """Every table that has a published version, for reading."""
         found = (
             self.table(TableSpec(schema, name))
             for schema in Folder(self.spark, self.root).names()

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import Combine, having_keys, without_keys
+from tillhouse.operators.merge import Combine, having_keys, upsert, without_keys
 from tillhouse.storage import Table, TableSpec, Version, Warehouse
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -40,24 +40,61 @@ class PendingMerge:
     draft: Version
     changes: DataFrame
 
-    def publish(self, batch_id: int) -> None:
-        """Show the merged table to readers."""
-        self.table.publish(self.draft, batch_id=batch_id)
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """One attempt at a micro-batch: its id, and room for intermediate results that is freed when it ends."""
+
+    id: int
+    scratch: Scratch
+
+    def reached(self, table: Table) -> bool:
+        """Whether an earlier attempt at this batch already published the table."""
+        current = table.current()
+        return current is not None and current.batch_id == self.id
+
+    def merge(self, table: Table, rows: DataFrame, key: Sequence[str], combine: Combine = upsert) -> None:
+        """Merge and publish, unless an earlier attempt already did."""
+        if not self.reached(table):
+            table.publish(table.draft_merge(rows, key, combine), batch_id=self.id)
+
+    def prepare_merge(self, table: Table, rows: DataFrame, key: Sequence[str], combine: Combine) -> PendingMerge:
+        """Write a merge of one row per key, and tell what it changes, so that totals can follow it."""
+        current = table.current()
+        if current is None:
+            draft = table.draft(rows)
+            return PendingMerge(table, draft, _weighted(table.read(draft), 1))
+        rows = self.scratch.materialize(rows)
+        part = table.part_holding(current, rows, key)
+        stored = table.read(part)
+        old = having_keys(stored, rows, key)
+        changes = self.scratch.materialize(_weighted(combine(old, rows, key), 1).unionByName(_weighted(old, -1)))
+        merged = without_keys(stored, rows, key).unionByName(changes.where("weight = 1").drop("weight"))
+        return PendingMerge(table, table.draft(merged, replacing=part), changes)
+
+    def publish(self, merge: PendingMerge) -> None:
+        """Show a prepared merge to readers."""
+        merge.table.publish(merge.draft, batch_id=self.id)
 
 
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     target: TableSpec,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: Callable[[DataFrame, MicroBatch], None],
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the job that keeps ``target``, or resume it. Its checkpoint lies beside the tables it belongs to."""
+
+    def in_scratch_space(rows: DataFrame, batch_id: int) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            apply_batch(rows, MicroBatch(batch_id, scratch))
+
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        .foreachBatch(in_scratch_space)
         .option("checkpointLocation", f"{warehouse.table(target).path}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -80,29 +117,5 @@ def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table's current version was published by this micro-batch."""
-    current = table.current()
-    return current is not None and current.batch_id == batch_id
-
-
-def merge_once(table: Table, batch: DataFrame, key: Sequence[str], combine: Combine, batch_id: int) -> None:
-    """Merge and publish, unless an earlier attempt at the same micro-batch already did."""
-    if not has_batch(table, batch_id):
-        table.publish(table.draft_merge(batch, key, combine), batch_id=batch_id)
-
-
-def merge_with_changes(table: Table, batch: DataFrame, key: Sequence[str], combine: Combine) -> PendingMerge:
-    """Prepare a merge of a batch with one row per key, and tell what it changes, so that totals can follow it."""
-    current = table.current()
-    if current is None:
-        draft = table.draft(batch)
-        return PendingMerge(table, draft, table.read(draft).withColumn("weight", F.lit(1)))
-    batch = materialize(batch)
-    part = table.part_holding(current, lambda stored: having_keys(stored, batch, key))
-    stored = table.read(part)
-    old = having_keys(stored, batch, key)
-    new = combine(old, batch, key)
-    changes = materialize(new.withColumn("weight", F.lit(1)).unionByName(old.withColumn("weight", F.lit(-1))))
-    merged = without_keys(stored, batch, key).unionByName(changes.where("weight = 1").drop("weight"))
-    return PendingMerge(table, table.draft(merged, replacing=part), changes)
+def _weighted(rows: DataFrame, weight: int) -> DataFrame:
+    return rows.withColumn("weight", F.lit(weight))

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.staging import ITEMS, STATUSES
-from tillhouse.operators.merge import upsert
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import Pace, merge_once, start, state_partitions
+from tillhouse.streaming.batches import MicroBatch, Pace, start, state_partitions
 
-STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items", cluster_by="to_date(item_created_at)")
+STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items", by_month_of="item_created_at")
 LOAD_MONITOR = TableSpec(STREAMING_SCHEMA, "live_load_monitor")
 
 # Every task adds up its own rows per day first, so only those totals reach the state, however large the feed is.
@@ -25,8 +24,8 @@ def start_staged_items(sources: Sources, warehouse: Warehouse, pace: Pace = Pace
     """
     table = warehouse.table(STAGED_ITEMS)
 
-    def apply_batch(raw: DataFrame, batch_id: int) -> None:
-        merge_once(table, ITEMS.pick(ITEMS.clean(raw)), [ITEMS.key], ITEMS.keep_winners, batch_id)
+    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
+        batch.merge(table, ITEMS.pick(ITEMS.clean(raw)), [ITEMS.key], ITEMS.keep_winners)
 
     return start(sources.stream(ITEMS.source, pace.files_per_batch), warehouse, STAGED_ITEMS, apply_batch, pace)
 
@@ -35,9 +34,9 @@ def start_load_monitor(sources: Sources, warehouse: Warehouse, pace: Pace = Pace
     """Keep :func:`load_report` current. The state is one row per day, and only the days that changed are merged."""
     table = warehouse.table(LOAD_MONITOR)
 
-    def apply_batch(changed_days: DataFrame, batch_id: int) -> None:
+    def apply_batch(changed_days: DataFrame, batch: MicroBatch) -> None:
         # Replacing rows is safe to repeat, and Spark needs a repeated batch to be read in order to restore its state.
-        table.publish(table.draft_merge(changed_days, ["load_date"], upsert), batch_id=batch_id)
+        table.publish(table.draft_merge(changed_days, ["load_date"]), batch_id=batch.id)
 
     report = load_report(sources.stream(ITEMS.source, pace.files_per_batch))
     with state_partitions(warehouse.spark, MONITOR_STATE_PARTITIONS):

@@ -6,20 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.staging import ITEMS, ORDERS, Feed
 from tillhouse.operators.frames import stack
-from tillhouse.operators.merge import add_up, having_keys, replace_groups
+from tillhouse.operators.merge import add_up, having_keys
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import Pace, PendingMerge, merge_once, merge_with_changes, start
+from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, start
 
-# Ids are handed out in sequence, so the orders that still change lie in a few ranges of them.
-_ID_RANGE = "order_id DIV 1000000"
+ORDER_HISTORY = TableSpec(STREAMING_SCHEMA, "live_order_history", by_month_of="valid_from")
+ORDER_COMPLETENESS = TableSpec(STREAMING_SCHEMA, "live_order_completeness", by_month_of="last_loaded_at")
 
-ORDER_HISTORY = TableSpec(STREAMING_SCHEMA, "live_order_history", cluster_by=_ID_RANGE)
-ORDER_COMPLETENESS = TableSpec(STREAMING_SCHEMA, "live_order_completeness", cluster_by=_ID_RANGE)
-
-_ORDER_LOADS = TableSpec(STREAMING_SCHEMA, "live_order_history_loads", cluster_by=_ID_RANGE)
+_ORDER_LOADS = TableSpec(STREAMING_SCHEMA, "live_order_history_loads", by_month_of="loaded_at")
 
 TRACKED = ("order_status", "shipped_at", "delivered_at", "returned_at")
 
@@ -32,12 +29,12 @@ def start_order_history(sources: Sources, warehouse: Warehouse, pace: Pace = Pac
     """
     loads, history = warehouse.table(_ORDER_LOADS), warehouse.table(ORDER_HISTORY)
 
-    def apply_batch(raw: DataFrame, batch_id: int) -> None:
+    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
         arrived = ORDERS.pick(ORDERS.clean(raw), per=["loaded_at"])
-        merged = merge_with_changes(loads, arrived, ["order_id", "loaded_at"], ORDERS.keep_winners)
+        merged = batch.prepare_merge(loads, arrived, ["order_id", "loaded_at"], ORDERS.keep_winners)
         affected = having_keys(loads.read(merged.draft), merged.changes, ["order_id"])
-        merge_once(history, versions_from_loads(affected), ["order_id"], replace_groups, batch_id)
-        merged.publish(batch_id)
+        batch.merge(history, versions_from_loads(affected), ["order_id"])
+        batch.publish(merged)
 
     return start(sources.stream(ORDERS.source, pace.files_per_batch), warehouse, ORDER_HISTORY, apply_batch, pace)
 
@@ -47,9 +44,8 @@ def versions_from_loads(loads: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("order_id").orderBy("loaded_at")
     state = F.struct(*TRACKED)
     openings = loads.withColumn("repeats", F.lag(state).over(in_order).eqNullSafe(state)).where("NOT repeats")
-    return openings.select(
-        "order_id", *TRACKED, F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_order).alias("valid_to")
-    )
+    valid_from, valid_to = F.col("loaded_at"), F.lead("loaded_at").over(in_order)
+    return openings.select("order_id", *TRACKED, valid_from.alias("valid_from"), valid_to.alias("valid_to"))
 
 
 def start_order_completeness(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
@@ -60,16 +56,16 @@ def start_order_completeness(sources: Sources, warehouse: Warehouse, pace: Pace
     """
     table = warehouse.table(ORDER_COMPLETENESS)
 
-    def apply_batch(raw: DataFrame, batch_id: int) -> None:
+    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
         def merge_winners(feed: Feed) -> PendingMerge:
-            spec = TableSpec(STREAMING_SCHEMA, f"{ORDER_COMPLETENESS.name}_{feed.source}", f"to_date({feed.ranked_by})")
+            spec = TableSpec(STREAMING_SCHEMA, f"{ORDER_COMPLETENESS.name}_{feed.source}", by_month_of="loaded_at")
             arrived = feed.pick(feed.clean(raw.where(F.col("feed") == feed.source)))
-            return merge_with_changes(warehouse.table(spec), arrived, [feed.key], feed.keep_winners)
+            return batch.prepare_merge(warehouse.table(spec), arrived, [feed.key], feed.keep_winners)
 
         orders, items = concurrently(warehouse.spark, merge_winners, (ORDERS, ITEMS))
-        merge_once(table, _count_differences(orders.changes, items.changes), ["order_id"], _add_and_match, batch_id)
-        orders.publish(batch_id)
-        items.publish(batch_id)
+        batch.merge(table, _count_differences(orders.changes, items.changes), ["order_id"], _add_and_match)
+        batch.publish(orders)
+        batch.publish(items)
 
     both = stack(
         sources.stream(feed.source, pace.files_per_batch).withColumn("feed", F.lit(feed.source))
@@ -80,18 +76,16 @@ def start_order_completeness(sources: Sources, warehouse: Warehouse, pace: Pace
 
 def _count_differences(order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
     """Per order id, the change in its order rows, in those that announce a number, in that number, and in its items."""
-    entries = stack(
-        [
-            order_changes.selectExpr(
-                "order_id",
-                "weight AS orders",
-                "if(item_count IS NULL, 0, weight) AS announcements",
-                "weight * item_count AS announced_items",
-            ),
-            item_changes.where("order_id IS NOT NULL").selectExpr("order_id", "weight AS received_items"),
-        ]
+    of_orders = order_changes.selectExpr(
+        "order_id",
+        "loaded_at",
+        "weight AS orders",
+        "if(item_count IS NULL, 0, weight) AS announcements",
+        "weight * item_count AS announced_items",
     )
-    return entries.groupBy("order_id").agg(*(F.sum(column).alias(column) for column in entries.columns[1:]))
+    of_items = item_changes.selectExpr("order_id", "loaded_at", "weight AS received_items").dropna(subset="order_id")
+    sums = (F.sum(column).alias(column) for column in ("orders", "announcements", "announced_items", "received_items"))
+    return stack([of_orders, of_items]).groupBy("order_id").agg(*sums, F.max("loaded_at").alias("last_loaded_at"))
 
 
 def _add_and_match(stored: DataFrame, differences: DataFrame, key: list[str]) -> DataFrame:

@@ -14,19 +14,19 @@ from tillhouse.models.marts import describe_customers
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import add_up, having_keys, upsert
+from tillhouse.operators.merge import add_up, having_keys
 from tillhouse.plans.tables import Tables, stored_tables
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import Pace, PendingMerge, has_batch, merge_once, merge_with_changes, start
+from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, start
 
 DAILY_REVENUE = TableSpec(STREAMING_SCHEMA, "live_daily_revenue")
-CUSTOMER_VALUE = TableSpec(STREAMING_SCHEMA, "live_customer_value", cluster_by="last_order_date")
+CUSTOMER_VALUE = TableSpec(STREAMING_SCHEMA, "live_customer_value")
 
-_CUSTOMER_ORDERS = TableSpec(STREAMING_SCHEMA, "live_customer_value_orders", cluster_by="order_id DIV 1000000")
-_CUSTOMER_DAYS = TableSpec(STREAMING_SCHEMA, "live_customer_value_days", cluster_by="order_date")
+_CUSTOMER_ORDERS = TableSpec(STREAMING_SCHEMA, "live_customer_value_orders", by_month_of="last_loaded_at")
+_CUSTOMER_DAYS = TableSpec(STREAMING_SCHEMA, "live_customer_value_days", by_month_of="order_date")
 _CUSTOMER_DAYS_SCHEMA = (
     "user_id bigint, order_date date, orders bigint, items bigint, priced_items bigint,"
     " revenue decimal(18,2), margin decimal(18,2)"
@@ -38,8 +38,8 @@ def start_daily_revenue(sources: Sources, warehouse: Warehouse, pace: Pace = Pac
     table, dimensions = warehouse.table(DAILY_REVENUE), _dimensions(stored_tables(warehouse))
     key = ["order_date", "acquisition_channel"]
 
-    def apply_batch(raw: DataFrame, batch_id: int) -> None:
-        items = _merge_items(warehouse, DAILY_REVENUE, raw, dimensions)
+    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
+        items = _merge_items(batch, warehouse, DAILY_REVENUE, _valued(raw, dimensions))
         differences = (
             items.changes.where("is_sale")
             .groupBy(*key)
@@ -49,8 +49,8 @@ def start_daily_revenue(sources: Sources, warehouse: Warehouse, pace: Pace = Pac
                 _weighted("item_margin").alias("gross_margin"),
             )
         )
-        merge_once(table, differences, key, add_up, batch_id)
-        items.publish(batch_id)
+        batch.merge(table, differences, key, add_up)
+        batch.publish(items)
 
     return start(sources.stream(ITEMS.source, pace.files_per_batch), warehouse, DAILY_REVENUE, apply_batch, pace)
 
@@ -67,17 +67,17 @@ def start_customer_value(sources: Sources, warehouse: Warehouse, run: Run, pace:
     users, dimensions = staged("stg_users"), _dimensions(staged)
     mart, orders, days = map(warehouse.table, (CUSTOMER_VALUE, _CUSTOMER_ORDERS, _CUSTOMER_DAYS))
 
-    def apply_batch(raw: DataFrame, batch_id: int) -> None:
-        items = _merge_items(warehouse, CUSTOMER_VALUE, raw, dimensions)
+    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
+        items = _merge_items(batch, warehouse, CUSTOMER_VALUE, _valued(raw, dimensions))
         sales = items.changes.where("is_sale")
-        if not has_batch(orders, batch_id):
-            counted = merge_with_changes(orders, _order_differences(sales), ["user_id", "order_id"], add_up)
-            merge_once(days, _day_differences(sales, counted.changes), ["user_id", "order_date"], add_up, batch_id)
-            counted.publish(batch_id)
+        if not batch.reached(orders):
+            counted = batch.prepare_merge(orders, _order_differences(sales), ["user_id", "order_id"], add_up)
+            batch.merge(days, _day_differences(sales, counted.changes), ["user_id", "order_date"], add_up)
+            batch.publish(counted)
         affected = sales.select("user_id").distinct()
         their_users, their_days = (having_keys(rows, affected, ["user_id"]) for rows in (users, days.read()))
-        merge_once(mart, describe_customers(their_users, _purchases(their_days), run), ["user_id"], upsert, batch_id)
-        items.publish(batch_id)
+        batch.merge(mart, describe_customers(their_users, _purchases(their_days), run), ["user_id"])
+        batch.publish(items)
 
     booked = days.read() if days.current() else labels(warehouse.spark, [], _CUSTOMER_DAYS_SCHEMA)
     warehouse.store(CUSTOMER_VALUE, describe_customers(users, _purchases(booked), run), run.at)
@@ -91,25 +91,30 @@ def _dimensions(staged: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _merge_items(warehouse: Warehouse, job: TableSpec, raw: DataFrame, dimensions: dict[str, DataFrame]) -> PendingMerge:
-    """Merge raw rows into the job's own table of winning item rows.
-
-    Each row is stored with the channel and margin it was counted with, so that exactly those are taken back later,
-    even if its user or product has changed in between.
-    """
+def _valued(raw: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The winning row of each item in a batch, with what it adds to the totals."""
     arrived = ITEMS.pick(ITEMS.clean(raw))
-    valued = lookup(arrived, dimensions, spread_by=ITEMS.key, how="left").selectExpr(
+    return lookup(arrived, dimensions, spread_by=ITEMS.key, how="left").selectExpr(
         *arrived.columns,
         "acquisition_channel",
         *(f"{DERIVED_COLUMNS[name]} AS {name}" for name in ("order_date", "item_margin")),
         f"has_user AND has_product AND {DERIVED_COLUMNS['is_revenue_item']} AS is_sale",
     )
-    table = warehouse.table(TableSpec(job.schema, f"{job.name}_items", cluster_by="order_date"))
-    return merge_with_changes(table, valued, [ITEMS.key], ITEMS.keep_winners)
+
+
+def _merge_items(batch: MicroBatch, warehouse: Warehouse, job: TableSpec, valued: DataFrame) -> PendingMerge:
+    """Merge item rows into the job's own table of winners.
+
+    Each row is stored with the channel and margin it was counted with, so that exactly those are taken back later,
+    even if its user or product has changed in between.
+    """
+    table = warehouse.table(TableSpec(job.schema, f"{job.name}_items", by_month_of="loaded_at"))
+    return batch.prepare_merge(table, valued, [ITEMS.key], ITEMS.keep_winners)
 
 
 def _order_differences(sales: DataFrame) -> DataFrame:
-    return sales.where("order_id IS NOT NULL").groupBy("user_id", "order_id").agg(F.sum("weight").alias("items"))
+    per_order = sales.where("order_id IS NOT NULL").groupBy("user_id", "order_id")
+    return per_order.agg(F.sum("weight").alias("items"), F.max("loaded_at").alias("last_loaded_at"))
 
 
 def _day_differences(sales: DataFrame, order_changes: DataFrame) -> DataFrame:
