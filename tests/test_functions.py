@@ -25,7 +25,8 @@ def test_tidy_and_strip_agree_with_python_on_random_text(spark):
     rng = random.Random(1)
     alphabet = "abABéÉжЖ市'`=19" * 4 + WHITE_SPACE + WORD_PUNCTUATION
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(9))) for _ in range(3000)]
-    texts += ["Pants & Capris", "A-B c", "Shipped", "shipped\n", " word-of-MOUTH", "o'neill", "a-  b " * 5000]
+    texts += ["Pants & Capris", "A-B c", "Shipped", "shipped\n", " word-of-MOUTH", "o'neill", "O'Neill", "AB", "A "]
+    texts += ["Île-De-France", "Île-de-France", "北市 2", "1A", "a-  b " * 5000, "A-B " * 5000 + "C"]
     frame = make_frame(spark, "text string", [(text,) for text in [*texts, None]])
     cleaned = frame.selectExpr("text", strip("text"), tidy("text"), tidy("text", known=["Shipped"]))
     expected = [(text, text.strip(WHITE_SPACE), tidied_by_hand(text), tidied_by_hand(text)) for text in texts]

@@ -12,8 +12,12 @@ WHITE_SPACE = (
 # Punctuation after which a new word starts. The apostrophe is not among it.
 WORD_PUNCTUATION = r'[](){}/|\<>!?@"^#$&~_,.:;*%+-'
 
-_WORD_BREAK = "([" + "".join(f"\\{mark}" for mark in WORD_PUNCTUATION) + WHITE_SPACE.replace(" ", "") + "])"
-_ALREADY_TIDY = r"\A[A-Z][a-z]*+(?:[ &/-]++[A-Z][a-z]*+)*+\z"
+_PUNCTUATION = "".join(f"\\{mark}" for mark in WORD_PUNCTUATION)
+_WORD_BREAK = rf"([{_PUNCTUATION}\p{{IsWhite_Space}}&&[^ ]])"
+
+# A capital and then small letters or apostrophes (\x27); digits and letters without case may stand anywhere.
+_TIDY_WORD = r"[\p{Lu}\p{Lo}\d][\p{Ll}\p{Lo}\d\x27]*+"
+_ALREADY_TIDY = rf"\A(?:{_TIDY_WORD}(?:[ {_PUNCTUATION}]++|\z))++(?<! )\z"
 
 
 def strip(column: str) -> str:

@@ -32,7 +32,7 @@ class Snapshot:
     @property
     def spec(self) -> TableSpec:
         """Closed versions never change again. Filed apart from the open ones, they are not rewritten either."""
-        return TableSpec(SNAPSHOTS_SCHEMA, self.name, by_month_of="valid_to")
+        return TableSpec(SNAPSHOTS_SCHEMA, self.name, by_month_of="valid_to", few_months_per_write=True)
 
 
 ORDERS = Snapshot("snp_orders", "order_extracts", "order_id", ("status", "shipped_at", "delivered_at", "returned_at"))

@@ -43,11 +43,15 @@ class TableSpec:
 
     ``by_month_of`` names a date or time column by whose calendar month a large table is partitioned. A merge then
     rewrites only the months that it changes, and filters on the column skip the files of other months.
+
+    Rows are shuffled by month before they are written, so that no task opens a file in every month. Where a write
+    holds just a few months anyway, as when they are those of the load, ``few_months_per_write`` saves that shuffle.
     """
 
     schema: str
     name: str
     by_month_of: str | None = None
+    few_months_per_write: bool = False
 
 
 @dataclass(frozen=True)
@@ -171,8 +175,9 @@ class Table:
         if self.spec.by_month_of is None:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        # Rebalancing spreads a busy month over many tasks, and keeps each task from opening a file in every month.
-        by_month = rows.select("*", self._month()).hint("rebalance", "month")
+        dated = rows.select("*", self._month())
+        # Unlike repartitioning, rebalancing splits a busy month over many tasks.
+        by_month = dated if self.spec.few_months_per_write else dated.hint("rebalance", "month")
         by_month.write.partitionBy("month").parquet(f"{self.path}/{write}")
         return [f"{write}/{month}" for month in self._folder(write).names()]
 

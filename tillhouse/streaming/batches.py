@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.merge import Combine, having_keys, upsert, without_keys
 from tillhouse.storage import Table, TableSpec, Version, Warehouse
 from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.warehouse import STREAMING_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,11 @@ class MicroBatch:
         merge.table.publish(merge.draft, batch_id=self.id)
 
 
+def filed_by_load(name: str, load_time: str = "loaded_at") -> TableSpec:
+    """A table of a streaming job, partitioned by load time, so that rows which no longer change are left alone."""
+    return TableSpec(STREAMING_SCHEMA, name, by_month_of=load_time, few_months_per_write=True)
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -8,9 +8,9 @@ from tillhouse.models.staging import ITEMS, STATUSES
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import MicroBatch, Pace, start, state_partitions
+from tillhouse.streaming.batches import MicroBatch, Pace, filed_by_load, start, state_partitions
 
-STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items", by_month_of="item_created_at")
+STAGED_ITEMS = filed_by_load("live_order_items")
 LOAD_MONITOR = TableSpec(STREAMING_SCHEMA, "live_load_monitor")
 
 # Every task adds up its own rows per day first, so only those totals reach the state, however large the feed is.

@@ -9,14 +9,13 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import add_up, having_keys
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
-from tillhouse.storage import TableSpec, Warehouse
-from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, start
+from tillhouse.storage import Warehouse
+from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, filed_by_load, start
 
-ORDER_HISTORY = TableSpec(STREAMING_SCHEMA, "live_order_history", by_month_of="valid_from")
-ORDER_COMPLETENESS = TableSpec(STREAMING_SCHEMA, "live_order_completeness", by_month_of="last_loaded_at")
+ORDER_HISTORY = filed_by_load("live_order_history", "valid_from")
+ORDER_COMPLETENESS = filed_by_load("live_order_completeness", "last_loaded_at")
 
-_ORDER_LOADS = TableSpec(STREAMING_SCHEMA, "live_order_history_loads", by_month_of="loaded_at")
+_ORDER_LOADS = filed_by_load("live_order_history_loads")
 
 TRACKED = ("order_status", "shipped_at", "delivered_at", "returned_at")
 
@@ -58,9 +57,9 @@ def start_order_completeness(sources: Sources, warehouse: Warehouse, pace: Pace
 
     def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
         def merge_winners(feed: Feed) -> PendingMerge:
-            spec = TableSpec(STREAMING_SCHEMA, f"{ORDER_COMPLETENESS.name}_{feed.source}", by_month_of="loaded_at")
+            winners = warehouse.table(filed_by_load(f"{ORDER_COMPLETENESS.name}_{feed.source}"))
             arrived = feed.pick(feed.clean(raw.where(F.col("feed") == feed.source)))
-            return batch.prepare_merge(warehouse.table(spec), arrived, [feed.key], feed.keep_winners)
+            return batch.prepare_merge(winners, arrived, [feed.key], feed.keep_winners)
 
         orders, items = concurrently(warehouse.spark, merge_winners, (ORDERS, ITEMS))
         batch.merge(table, _count_differences(orders.changes, items.changes), ["order_id"], _add_and_match)

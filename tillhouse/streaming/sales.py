@@ -20,12 +20,12 @@ from tillhouse.settings import Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, start
+from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, filed_by_load, start
 
 DAILY_REVENUE = TableSpec(STREAMING_SCHEMA, "live_daily_revenue")
 CUSTOMER_VALUE = TableSpec(STREAMING_SCHEMA, "live_customer_value")
 
-_CUSTOMER_ORDERS = TableSpec(STREAMING_SCHEMA, "live_customer_value_orders", by_month_of="last_loaded_at")
+_CUSTOMER_ORDERS = filed_by_load("live_customer_value_orders", "last_loaded_at")
 _CUSTOMER_DAYS = TableSpec(STREAMING_SCHEMA, "live_customer_value_days", by_month_of="order_date")
 _CUSTOMER_DAYS_SCHEMA = (
     "user_id bigint, order_date date, orders bigint, items bigint, priced_items bigint,"
@@ -108,7 +108,7 @@ def _merge_items(batch: MicroBatch, warehouse: Warehouse, job: TableSpec, valued
     Each row is stored with the channel and margin it was counted with, so that exactly those are taken back later,
     even if its user or product has changed in between.
     """
-    table = warehouse.table(TableSpec(job.schema, f"{job.name}_items", by_month_of="loaded_at"))
+    table = warehouse.table(filed_by_load(f"{job.name}_items"))
     return batch.prepare_merge(table, valued, [ITEMS.key], ITEMS.keep_winners)
 
 
