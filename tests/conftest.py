@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         **LOCAL_DISK_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, which the optimizing compiler would only slow down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

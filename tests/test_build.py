@@ -13,18 +13,21 @@ from tests.compare import bag, rows
 from tests.conftest import side_by_side
 from tests.faults import FailingWarehouse, Stopped
 from tests.shop import append_rows, at, item, product, user, write_shop
+from tillhouse.models.staging import WRITTEN_AT
+from tillhouse.operators.merge import CHANGED_AT
 from tillhouse.plans.audit import current_versions
 from tillhouse.plans.build import build, update
+from tillhouse.plans.loads import follow_loads
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS, derived_tables, stored_tables
 from tillhouse.session import concurrently
-from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
+from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN, NOVEMBER_RUN
 from tillhouse.sources import Sources, SourceSchemaError
 from tillhouse.storage import TableNotStoredError, Warehouse
 
 
-def contents(warehouse):
+def contents(warehouse, without=()):
     tables = stored_tables(warehouse)
-    return dict(zip(MODELS, concurrently(warehouse.spark, lambda name: rows(tables(name)), MODELS)))
+    return dict(zip(MODELS, concurrently(warehouse.spark, lambda name: rows(tables(name).drop(*without)), MODELS)))
 
 
 def test_a_missing_source_column_fails_before_anything_is_written(spark, warehouse, tmp_path):
@@ -43,7 +46,9 @@ def test_a_layer_needs_its_inputs_stored(spark, warehouse, empty_dir):
         build(Sources(spark, empty_dir), warehouse, CLOSING_RUN, select=["gold"])
 
 
-@pytest.mark.parametrize(("lookback_days", "status", "ids"), [(0, "Shipped", {1, 2, 5}), (30, "Returned", {1, 2, 3, 5})])
+@pytest.mark.parametrize(
+    ("lookback_days", "status", "ids"), [(0, "Shipped", {1, 2, 5}), (30, "Returned", {1, 2, 3, 5})]
+)
 def test_only_a_lookback_catches_late_rows_and_changes(spark, warehouse, tmp_path, lookback_days, status, ids):
     first = [item(1, created_at="2025-11-20", status="Shipped"), item(2, created_at="2025-11-30")]
     later = [item(1, created_at="2025-11-20", status="Returned"), item(3, created_at="2025-11-30")]
@@ -70,6 +75,17 @@ def test_the_oldest_refreshed_month_is_compared_across_a_gap_and_older_months_st
     )
 
 
+def test_following_the_loads_heals_a_merged_warehouse_and_keeps_it_equal_to_a_full_build(spark, odd_dir, tmp_path):
+    sources, followed, rebuilt = Sources(spark, odd_dir), *(Warehouse(spark, tmp_path / name) for name in "ab")
+    for run in (NOVEMBER_RUN, DECEMBER_RUN):
+        build(sources, followed, run, select=["staging"])
+    for run in (DECEMBER_RUN, CLOSING_RUN):
+        follow_loads(sources, followed, run)
+    build(sources, rebuilt, CLOSING_RUN)
+    stamps = ("loaded_at", WRITTEN_AT, CHANGED_AT)
+    assert contents(followed, without=stamps) == contents(rebuilt, without=stamps)
+
+
 @pytest.fixture(scope="module")
 def restart(request, spark, odd_dir, tmp_path_factory):
     """Copies of December's warehouse, each taken through a closing run that stops before it publishes some table."""

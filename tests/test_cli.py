@@ -52,6 +52,8 @@ def test_the_exit_status_tells_whether_a_check_blocks(target, odd_dir):
         ("prices 3", "price_change"),
         ("report stuck-orders", "days_waiting"),
         ("learn revenue-forecast", "absolute_error"),
+        ("profile", "decimal(18,2)"),
+        ("register", "analytics_snapshots.snp_orders"),
         ("unused", "month=0"),
     ],
 )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, make_frame, physical_plan, rows
 from tests.shop import at
-from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
 from tillhouse.operators.graph import connected_components, pagerank
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import add_up, count_differences, upsert, upsert_tracking_changes
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import with_position
-from tillhouse.operators.versions import apply_extracts, as_of
+from tillhouse.operators.versions import EXTRACTS_PER_MASK, apply_extracts, as_of
 
 FACTS = 30_000
 
@@ -43,10 +44,25 @@ def test_a_small_dimension_is_broadcast_and_not_salted(spark, facts):
     assert "BroadcastHashJoin" in plan and "salt" not in plan
 
 
-def test_copies_of_a_key_are_thinned_out_before_the_shuffle(facts):
-    first = first_per_key(facts, ["key"], ["id DESC"])
+@pytest.mark.parametrize(("first_per_key", "step"), [(first_by_ranking, "Partial"), (first_by_minimum, "partial_min")])
+def test_copies_of_a_key_are_thinned_out_before_the_shuffle(facts, first_per_key, step):
+    first = first_per_key(facts.withColumn("rank", -facts.id), ["key"], ["id"], Precedence(smallest=("rank",)))
     assert rows(first, "key", "id") == rows(facts.groupBy("key").max("id"))
-    assert "Partial" in physical_plan(first)
+    assert step in physical_plan(first)
+
+
+@pytest.mark.parametrize("first_per_key", [first_by_ranking, first_by_minimum])
+def test_null_wins_as_smallest_but_loses_as_latest_and_in_ties(spark, first_per_key):
+    first, last, nearly_last = at("0001-01-01"), at("9999-12-31 23:59:59.999999"), at("9999-12-31 23:59:59.999998")
+    candidates = [
+        *[(1, "a", last, 1), (1, None, first, 2)],
+        *[(2, "a", None, 1), (2, "a", first, 2)],
+        *[(3, "a", first, 1), (3, "a", last, 2), (3, "a", nearly_last, 0)],
+        *[(4, None, None, None), (4, None, None, 9), (4, None, None, 8)],
+    ]
+    frame = make_frame(spark, "key bigint, code string, time timestamp_ntz, value bigint", candidates)
+    winners = first_per_key(frame, ["key"], ["value"], Precedence(smallest=("code",), latest=("time",)))
+    assert rows(winners) == bag((1, 2), (2, 2), (3, 2), (4, 8))
 
 
 def test_upsert_matches_null_keys_and_takes_the_columns_of_the_batch(spark):
@@ -135,3 +151,23 @@ def test_versions_close_on_change_and_deletion_and_reopen_on_return(spark):
     events = make_frame(spark, "event bigint, id bigint, time timestamp_ntz", [(1, 3, t1), (2, 3, t2), (3, 2, t3)])
     in_force = as_of(events, history, "id", "time", spread_by="event")
     assert rows(in_force, "event", "valid_from") == bag((1, t1), (2, None), (3, t3))
+
+
+def test_a_long_backfill_equals_applying_the_extracts_one_by_one(spark):
+    rng = random.Random(5)
+    times = [at("2025-01-01") + timedelta(days=day) for day in range(2 * EXTRACTS_PER_MASK + 5)]
+    sightings, expected = [], []
+    for key, changes_often in enumerate([0, 0.01, 0.05, 0.05, 0.5]):
+        state, version = ("a", 0), None
+        for time in times:
+            state = rng.choice([None, ("a", 0), ("a", 1), ("b", 0)]) if rng.random() < changes_often else state
+            if version and (state is None or state[0] != version[1]):
+                expected.append((*version, time))
+                version = None
+            if state:
+                sightings += [(key, *state, time)] * rng.choice([1, 2])
+                version = version or (key, *state, time)
+        expected += [(*version, None)] if version else []
+    extracts = make_frame(spark, "id bigint, value string, note bigint, extracted_at timestamp_ntz", sightings)
+    history = apply_extracts(None, extracts, times, "id", ["value"])
+    assert rows(history, "id", "value", "note", "valid_from", "valid_to") == bag(*expected)

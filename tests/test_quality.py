@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, make_frame, rows
 from tests.shop import append_rows, at, item, order, product, user, write_shop
+from tillhouse.history.snapshots import SNAPSHOTS
 from tillhouse.plans.audit import current_versions
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, stored_tables
 from tillhouse.quality import suite
 from tillhouse.quality.audits import no_personal_data
 from tillhouse.quality.checks import count_failures
 from tillhouse.quality.freshness import source_freshness
+from tillhouse.quality.histories import history_integrity
 from tillhouse.quality.release import gated_build
 from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
 from tillhouse.sources import Sources
@@ -70,7 +72,8 @@ def test_a_failed_table_keeps_its_state_and_blocks_nothing_that_is_not_built_fro
     sources, warehouse = released
     release = gated_build(sources, warehouse, CLOSING_RUN)
     assert not release.passed
-    assert {one.model: one.outcome for one in release.decisions if one.outcome != "released"} == {"stg_orders": "failed"}
+    held_back = {one.model: one.outcome for one in release.decisions if one.outcome != "released"}
+    assert held_back == {"stg_orders": "failed"}
     stale = [name for name, version in current_versions(warehouse).items() if version.run_at != CLOSING_RUN.at]
     assert stale == ["stg_orders"]
 
@@ -94,3 +97,21 @@ def test_personal_data_is_found_by_column_and_by_content(spark):
     people = [(1, "Bonn", None), (2, "a.b@example.org", None), (3, "point(7.1 50.7)", None), (4, "Sale @ 5.00", 7.1)]
     table = make_frame(spark, "user_id bigint, city string, longitude double", [*people, (5, "Sale @ 5.00", None)])
     assert rows(no_personal_data("users", table).violations(lambda name: table)) == bag((2,), (3,), (4,))
+
+
+def test_faults_in_a_history_are_found(spark):
+    t1, t2, t3 = (at(f"2025-01-0{day}") for day in (1, 2, 3))
+    versions = [
+        *[(1, "a", t1, t2), (1, "b", t2, None), (2, "a", t1, t2), (2, "a", t3, None)],
+        *[(3, "a", t1, None), (3, "b", t2, None), (4, "a", t1, t3), (4, "b", t2, None)],
+        *[(5, None, t1, t2), (5, None, t2, None), (6, "a", t2, t2)],
+    ]
+    frame = make_frame(spark, "key bigint, value string, valid_from timestamp_ntz, valid_to timestamp_ntz", versions)
+
+    def history(name):
+        snapshot = SNAPSHOTS[name]
+        return frame.withColumns({snapshot.key: F.col("key"), **dict.fromkeys(snapshot.tracked, F.col("value"))})
+
+    faults = {"ends_after_start": 1, "no_overlap": 2, "opens_on_change": 1}
+    expected = ((rule, name, len(versions), count) for name in SNAPSHOTS for rule, count in faults.items())
+    assert rows(history_integrity(history)) == bag(*expected)

@@ -57,6 +57,23 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     assert rows(table.read()) == bag(*FIRST_ROWS)
 
 
+def test_catalog_views_show_the_version_that_was_current_when_they_were_registered(spark, warehouse, table):
+    assert warehouse.register() == ["shop.events"]
+    table.publish(table.draft_merge(make_frame(spark, SCHEMA, [(2, MARCH)]), ["id"]))
+    assert rows(spark.sql("SELECT * FROM shop.events")) == bag(*FIRST_ROWS)
+    warehouse.register()
+    assert rows(spark.table("shop.events")) == rows(table.read()) != bag(*FIRST_ROWS)
+
+    table.publish(table.draft(make_frame(spark, SCHEMA, [])))
+    warehouse.register()
+    assert spark.table("shop.events").isEmpty() and spark.table("shop.events").dtypes == table.read().dtypes
+
+
+def test_a_root_without_tables_is_refused(warehouse):
+    with pytest.raises(TableNotStoredError, match="no table is stored"):
+        warehouse.register()
+
+
 def test_personal_data_is_never_written(spark, warehouse):
     table = warehouse.table(TableSpec("shop", "people"))
     with pytest.raises(PersonalDataError, match="Email"):

@@ -55,7 +55,7 @@ def cohort_retention(items: DataFrame) -> DataFrame:
     Items are first added up per customer and month, so every window holds at most one row per calendar month.
     """
     dated = sold(items).where("order_month IS NOT NULL")
-    customer_months = dated.groupBy("user_id", "order_month").agg(F.sum("sale_price").alias("spent"))
+    customer_months = dated.groupBy("user_id", "order_month").agg(total("sale_price").alias("spent"))
     cells = (
         customer_months.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("user_id")))
         .groupBy("cohort_month", calendar_months(F.col("cohort_month"), F.col("order_month")).alias("months_since"))

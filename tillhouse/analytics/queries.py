@@ -42,7 +42,7 @@ def order_item_status_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def return_rate_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly return rates at equal age."""
-    return revenue.return_rate_maturity(_items(spark, source_dir), CLOSING_RUN.at)
+    return revenue.return_rate_maturity(closing_tables(spark, source_dir, milestones=True)(ENRICHED), CLOSING_RUN.at)
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, percent, total_or_zero
+from tillhouse.functions.money import percent, total, total_or_zero
 from tillhouse.functions.times import moment, whole_days
 from tillhouse.models.enriched import DERIVED_COLUMNS
 from tillhouse.models.staging import ITEMS
@@ -36,7 +36,7 @@ def revenue_bridge(raw_items: DataFrame, items: DataFrame, products: DataFrame,
         .when(F.expr(DERIVED_COLUMNS["is_revenue_item"]), "revenue")
         .otherwise("no_status")
     )
-    totals = F.count("*").alias("row_count"), F.sum(cents("sale_price")).alias("amount")
+    totals = F.count("*").alias("row_count"), total("sale_price").alias("amount")
     kept = lookup(items, known, spread_by="order_item_id", how="left").groupBy(outcome.alias("kept_as")).agg(*totals)
     entries = [
         labels(items.sparkSession, ({"outcome": name} for name in OUTCOMES), "outcome string"),
@@ -59,7 +59,7 @@ def status_matrix(items: DataFrame, orders: DataFrame) -> DataFrame:
     up per order and status before the join, so a huge order, or the items without one, are a handful of rows there.
     """
     per_order = items.groupBy("order_id", "item_status").agg(
-        F.count("*").alias("item_count"), F.sum("sale_price").alias("amount")
+        F.count("*").alias("item_count"), total("sale_price").alias("amount")
     )
     return (
         per_order.join(orders.select("order_id", "order_status", F.lit(True).alias("found")), "order_id", "left")
@@ -103,7 +103,7 @@ def late_arrivals(raw_items: DataFrame) -> DataFrame:
     """
     first_load = raw_items.agg(F.min("loaded_at")).scalar()
     histogram = (
-        ITEMS.pick(ITEMS.clean(raw_items))
+        ITEMS.pick(ITEMS.without_milestones().clean(raw_items))
         .where((F.col("loaded_at") > first_load) & F.col("item_created_at").isNotNull())
         .groupBy(whole_days(F.col("item_created_at"), F.col("loaded_at")).alias("lag_days"))
         .agg(F.count("*").alias("item_count"), total_or_zero("sale_price").alias("amount"))

@@ -17,8 +17,9 @@ from tillhouse.learning import jobs
 from tillhouse.metrics import Between, accumulate, query_metrics
 from tillhouse.metrics.definitions import METRICS
 from tillhouse.metrics.dimensions import dimension_names
-from tillhouse.plans.audit import current_versions, drift, inventory
+from tillhouse.plans.audit import column_profile, current_versions, drift, inventory
 from tillhouse.plans.build import build
+from tillhouse.plans.loads import follow_loads
 from tillhouse.plans.tables import LAYERS, stored_tables
 from tillhouse.quality.audits import personal_data_report
 from tillhouse.quality.checks import SEVERITIES
@@ -77,6 +78,11 @@ class Job:
         after = build(self.sources, self.warehouse, self.run, options.select, options.full_refresh, options.resume)
         self._deliver(drift(self.warehouse, before, after) if options.drift and after else inventory(self.warehouse))
 
+    def follow(self) -> None:
+        """Bring the warehouse up to date by load time, which misses no late row or change."""
+        follow_loads(self.sources, self.warehouse, self.run)
+        self._deliver(inventory(self.warehouse))
+
     def release(self) -> bool:
         """Rebuild and check the warehouse, and release the tables that pass."""
         release = gated_build(self.sources, self.warehouse, self.run, self.options.default_severity)
@@ -139,6 +145,14 @@ class Job:
         """Run Spark SQL on the stored tables."""
         self._deliver(self.warehouse.sql(self.options.statement))
 
+    def profile(self) -> None:
+        """List every stored column with its type, its gaps and the range of its values."""
+        self._deliver(column_profile(self.warehouse))
+
+    def register(self) -> None:
+        """Show the current tables to SQL clients, as views in the session's catalog."""
+        print(*self.warehouse.register(), sep="\n")
+
     def unused(self) -> None:
         """Print the folders that no current table needs, for a retention job. Nothing is removed."""
         for table in self.warehouse.tables():
@@ -192,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--lookback-days", type=int, default=0, help="also reload so many days before the newest row")
     sub.add_argument("--drift", action="store_true", help="report the rows that changed instead of the table sizes")
 
+    add(Job.follow, source=True)
+
     for sub in (add(Job.release, source=True), add(Job.check)):
         sub.add_argument("--default-severity", choices=SEVERITIES, default="error", help="whether failures block")
 
@@ -231,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
 
     add(Job.sql).add_argument("statement")
+    add(Job.profile)
+    add(Job.register)
     add(Job.unused)
     return parser
 

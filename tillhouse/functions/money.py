@@ -1,9 +1,12 @@
 """Exact arithmetic on amounts and ratios, all of which are reported with two decimals."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+CENT = Decimal("0.01")
 
 
 def cents(value: Column | str) -> Column:
@@ -12,13 +15,17 @@ def cents(value: Column | str) -> Column:
 
 
 def total(value: Column | str) -> Column:
-    """Sum that skips nulls and is null without any value."""
-    return cents(F.sum(value))
+    """Sum of amounts in cents that skips nulls and is null without any value.
+
+    The cents are added up as whole numbers. Spark would keep a sum of decimals in 28 digits, which do not fit a machine
+    word and take several times as long to add.
+    """
+    return cents(F.sum((cents(value) * 100).cast("bigint")) * CENT)
 
 
 def total_or_zero(value: Column | str) -> Column:
-    """Sum that skips nulls and is zero without any value."""
-    return cents(F.coalesce(F.sum(value), F.lit(0)))
+    """Like :func:`total`, but zero without any value."""
+    return F.coalesce(total(value), F.lit(0))
 
 
 def total_if(condition: Column, column: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, total_or_zero
+from tillhouse.functions.money import cents, total, total_or_zero
 from tillhouse.functions.text import tidy
 from tillhouse.models.enriched import sold
 from tillhouse.operators.versions import as_of
@@ -48,7 +48,7 @@ def price_change_response(history: DataFrame, items: DataFrame, days: int = RESP
         .selectExpr("id", "valid_from AS changed_at", "old_price", "retail_price AS new_price")
     )
     daily = sold(items).groupBy("product_id", "order_date")
-    sales = daily.agg(F.count("*").alias("items"), F.sum("sale_price").alias("revenue"))
+    sales = daily.agg(F.count("*").alias("items"), total("sale_price").alias("revenue"))
     day = F.datediff("order_date", F.col("changed_at").cast("date"))
     before, after = day < 0, day >= 0
     return (

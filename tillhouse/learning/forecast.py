@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total_or_zero
+from tillhouse.functions.money import total, total_or_zero
 from tillhouse.models.enriched import sold
 from tillhouse.operators.frames import stack
 from tillhouse.storage.scratch import materialize
@@ -30,7 +30,7 @@ def revenue_forecast(items: DataFrame, start: date, horizon_days: int = HORIZON_
         sold(items)
         .where("order_date IS NOT NULL")
         .groupBy("product_category", F.datediff("order_date", F.lit(start)).alias("day"))
-        .agg(F.sum("sale_price").alias("revenue"))
+        .agg(total("sale_price").alias("revenue"))
     )
     # Days without sales are observations too, from a category's first sale on.
     calendar = (

@@ -68,7 +68,7 @@ def query_metrics(
 def break_down(
     tables: Tables, metrics: Sequence[str], by_each: Sequence[str], where: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """The metrics by each of several dimensions on its own, in one scan and with exact distinct counts.
+    """The metrics by each of several dimensions on its own, all dimensions at once and with exact distinct counts.
 
     Rows are told apart by ``dimension_name`` and ``dimension_value``, which is text. See :func:`query_metrics`.
     """
@@ -76,13 +76,17 @@ def break_down(
         raise MetricRequestError("a breakdown needs at least one dimension")
 
     def by_one_at_a_time(rows: DataFrame, resolved: dict[str, Dimension]) -> GroupedData:
-        slices = [
-            F.struct(F.lit(name).alias("dimension_name"), dimension.label().cast("string").alias("dimension_value"))
-            for name, dimension in resolved.items()
-        ]
-        return rows.select("*", F.inline(F.array(*slices))).groupBy("dimension_name", "dimension_value")
+        # Dates alone can share an array as they are, which saves formatting one for every row.
+        kind = "date" if all(dimension.time_part in GRAINS for dimension in resolved.values()) else "string"
+        values = F.array(*(resolved[name].label().cast(kind) for name in by_each))
+        return rows.select("*", F.posexplode(values).alias("_dimension", "_value")).groupBy("_dimension", "_value")
 
-    return _answer(tables, metrics, by_each, where or {}, by_one_at_a_time, ["dimension_name", "dimension_value"])
+    answer = _answer(tables, metrics, by_each, where or {}, by_one_at_a_time, ["_dimension", "_value"], fans_out=True)
+    return answer.select(
+        F.lit(list(by_each))[F.col("_dimension")].alias("dimension_name"),
+        F.col("_value").cast("string").alias("dimension_value"),
+        *metrics,
+    )
 
 
 def accumulate(
@@ -134,15 +138,11 @@ def _answer(
     where: Mapping[str, object],
     group: Grouping,
     slice_columns: list[str],
+    fans_out: bool = False,
 ) -> DataFrame:
     metrics, measures = _resolve(names)
-    by_origin = defaultdict(list)
-    for measure in measures:
-        by_origin[MEASURES[measure].table, MEASURES[measure].months_back].append(measure)
-        by_origin.setdefault((MEASURES[measure].table, 0), [])
-
     parts = []
-    for (table, months_back), of_origin in by_origin.items():
+    for (table, months_back, _), of_origin in _by_origin(measures, fans_out).items():
         dimensions = {name: Dimension.named(name, table) for name in by}
         filters = [(Dimension.named(name, table), wanted) for name, wanted in where.items()]
         rows = _rows(tables, table, months_back, list(dimensions.values()), [dimension for dimension, _ in filters])
@@ -159,6 +159,21 @@ def _answer(
     return slices.select(*slice_columns, *_values(metrics))
 
 
+def _by_origin(measures: Sequence[str], fans_out: bool) -> dict[tuple[str, int, str | None], list[str]]:
+    """The measures that share an aggregate: those of one table and one month.
+
+    For several distinct counts in one aggregate, Spark copies each row once per count. Where rows already fan out to
+    many slices, every count after the first gets an aggregate of its own instead.
+    """
+    apart = [name for name in measures if not MEASURES[name].additive][1:] if fans_out else []
+    origins = defaultdict(list)
+    for name in measures:
+        measure = MEASURES[name]
+        origins[measure.table, measure.months_back, name if name in apart else None].append(name)
+        origins.setdefault((measure.table, 0, None), [])
+    return origins
+
+
 def _resolve(names: Sequence[str]) -> tuple[dict[str, Metric], list[str]]:
     """The named metrics, and the measures that they need."""
     if not names:

@@ -9,16 +9,6 @@ from tillhouse.functions.times import moment
 from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.lookup import lookup
 
-ITEM_COLUMNS = (
-    "order_item_id",
-    "order_id",
-    "user_id",
-    "product_id",
-    "item_status",
-    "sale_price",
-    "item_created_at",
-    "returned_at",
-)
 PRODUCT_COLUMNS = ("product_name", "product_category", "brand", "department", "cost", "retail_price")
 USER_COLUMNS = ("acquisition_channel", "country", "city", "state", "gender", "age", "user_created_at")
 
@@ -36,6 +26,7 @@ DERIVED_COLUMNS = {
 
 def enrich(items: DataFrame, products: DataFrame, users: DataFrame, run_at: datetime) -> DataFrame:
     """One row per staged item whose product and customer are both known, with their attributes."""
+    items = items.drop("shipped_at", "delivered_at", "loaded_at", WRITTEN_AT)
     # Users come first: they are the likelier to need a shuffle, which is cheaper before product names widen the rows.
     dimensions = {
         "user_id": users.selectExpr("user_id", *USER_COLUMNS),
@@ -44,7 +35,7 @@ def enrich(items: DataFrame, products: DataFrame, users: DataFrame, run_at: date
     derived = (f"{sql} AS {name}" for name, sql in DERIVED_COLUMNS.items())
     return (
         lookup(items, dimensions, spread_by="order_item_id")
-        .selectExpr(*ITEM_COLUMNS, *PRODUCT_COLUMNS, *USER_COLUMNS, *derived)
+        .selectExpr(*items.columns, *PRODUCT_COLUMNS, *USER_COLUMNS, *derived)
         .withColumn(WRITTEN_AT, moment(run_at))
     )
 

@@ -92,8 +92,8 @@ def purchases_per_customer(items: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("orders"),
             F.count("*").alias("items"),
             F.count("sale_price").alias("priced_items"),
-            F.sum("sale_price").alias("revenue"),
-            F.sum("item_margin").alias("margin"),
+            total("sale_price").alias("revenue"),
+            total("item_margin").alias("margin"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )

@@ -1,7 +1,7 @@
 """Staging: clean each raw table and keep one row per id. No row is dropped for a bad value; the checks report those."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,30 +9,30 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import strip, tidy
 from tillhouse.functions.times import moment
-from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
 
 # The statuses that an order or an item is expected to have.
 STATUSES = ("Cancelled", "Complete", "Processing", "Returned", "Shipped")
 
 WRITTEN_AT = "warehouse_created_at"
 
-_MILESTONES = ("shipped_at", "delivered_at", "returned_at")
+# The times at which an order or an item reaches each later stage.
+MILESTONES = ("shipped_at", "delivered_at", "returned_at")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """How the rows of a raw table are cleaned, and which of an id's rows counts.
-
-    The row with the greatest ``ranked_by`` wins, or with the smallest if ``descending`` is false; a null counts as
-    smallest. Then the latest load wins. Then the other cleaned columns decide in turn, smallest first and null last,
-    so that the winner never depends on the order in which rows are read.
-    """
+    """How the rows of a raw table are cleaned, and which of an id's rows counts."""
 
     source: str
     key: str
     columns: tuple[str, ...]
-    ranked_by: str
-    descending: bool = True
+    precedence: Precedence
+    first_per_key: Callable[..., DataFrame] = first_by_ranking
+
+    def without_milestones(self) -> "Feed":
+        """The same feed without :data:`MILESTONES`. They break only the last ties, so no other value changes."""
+        return replace(self, columns=tuple(column for column in self.columns if column not in MILESTONES))
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Every raw row as ``columns`` describes it, with its load time."""
@@ -40,10 +40,7 @@ class Feed:
 
     def pick(self, cleaned: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The winning row of each id, or of each id and value of the columns in ``per``."""
-        rank = f"{self.ranked_by} DESC" if self.descending else self.ranked_by
-        settled = (self.key, self.ranked_by, "loaded_at")
-        ties = [f"{column} NULLS LAST" for column in cleaned.columns if column not in settled]
-        return first_per_key(cleaned, [self.key, *per], [rank, "loaded_at DESC", *ties])
+        return self._winners(cleaned, [self.key, *per], cleaned.columns)
 
     def keep_winners(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """Merge cleaned rows so that a stored row gives way only to one that outranks it."""
@@ -51,7 +48,13 @@ class Feed:
 
     def stage(self, raw: DataFrame, run_at: datetime) -> DataFrame:
         """The staging table of these raw rows, stamped with the run time."""
-        return self.pick(self.clean(raw)).drop("loaded_at").withColumn(WRITTEN_AT, moment(run_at))
+        cleaned = self.clean(raw)
+        staged = [column for column in cleaned.columns if column != "loaded_at"]
+        return self._winners(cleaned, [self.key], staged).withColumn(WRITTEN_AT, moment(run_at))
+
+    def _winners(self, cleaned: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        values = [column for column in columns if column not in key]
+        return self.first_per_key(cleaned, key, values, self.precedence)
 
 
 ORDERS = Feed(
@@ -63,9 +66,9 @@ ORDERS = Feed(
         f"{tidy('status', STATUSES)} AS order_status",
         "num_of_item AS item_count",
         "created_at AS order_created_at",
-        *_MILESTONES,
+        *MILESTONES,
     ),
-    ranked_by="order_created_at",
+    precedence=Precedence(latest=("order_created_at", "loaded_at")),
 )
 
 ITEMS = Feed(
@@ -79,9 +82,9 @@ ITEMS = Feed(
         f"{tidy('status', STATUSES)} AS item_status",
         f"sale_price::{MONEY} AS sale_price",
         "created_at AS item_created_at",
-        *_MILESTONES,
+        *MILESTONES,
     ),
-    ranked_by="item_created_at",
+    precedence=Precedence(latest=("item_created_at", "loaded_at")),
 )
 
 USERS = Feed(
@@ -94,7 +97,8 @@ USERS = Feed(
         f"{tidy('traffic_source')} AS acquisition_channel",
         "created_at AS user_created_at",
     ),
-    ranked_by="user_created_at",
+    precedence=Precedence(latest=("user_created_at", "loaded_at")),
+    first_per_key=first_by_minimum,
 )
 
 PRODUCTS = Feed(
@@ -110,6 +114,6 @@ PRODUCTS = Feed(
         *(f"{column}::{MONEY} AS {column}" for column in ("cost", "retail_price")),
         "distribution_center_id",
     ),
-    ranked_by="sku",
-    descending=False,
+    precedence=Precedence(smallest=("sku",), latest=("loaded_at",)),
+    first_per_key=first_by_minimum,
 )

@@ -1,15 +1,45 @@
 """Keeping one row per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in the given order, whose terms are SQL such as ``"loaded_at DESC"``.
+@dataclass(frozen=True)
+class Precedence:
+    """Which of a key's rows comes first.
+
+    The ``smallest`` columns decide first, with null before any value, and then the ``latest`` times, with null last.
+    Ties go to the row whose kept values are smallest in turn, again with null last, so that the winner never depends on
+    the order in which rows are read.
+    """
+
+    smallest: tuple[str, ...] = ()
+    latest: tuple[str, ...] = ()
+
+
+def first_by_ranking(rows: DataFrame, key: Sequence[str], values: Sequence[str], precedence: Precedence) -> DataFrame:
+    """The key and the ``values`` of each key's first row.
 
     Spark applies the limit of one row before the shuffle as well as after it. A key with a great many copies
-    therefore sends one row per input partition to its reducer, not all of them.
+    therefore sends one row per task to its reducer, not all of them.
     """
+    order = [*precedence.smallest, *(f"{time} DESC" for time in precedence.latest)]
+    order += [f"{value} NULLS LAST" for value in values if value not in precedence.smallest + precedence.latest]
     position = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{position} AS _position").where("_position = 1").drop("_position")
+    return rows.selectExpr(*key, *values, f"{position} AS _position").where("_position = 1").drop("_position")
+
+
+def first_by_minimum(rows: DataFrame, key: Sequence[str], values: Sequence[str], precedence: Precedence) -> DataFrame:
+    """The same rows as :func:`first_by_ranking`, as an aggregate, which also thins out copies before the shuffle.
+
+    It is a little slower, but where a query asks only whether a key exists, Spark drops the aggregate and with it the
+    reading and cleaning of all other columns. That suits dimensions.
+    """
+    order = [f"{column} AS _{column}" for column in precedence.smallest]
+    order += [f"{time} IS NULL, TIMESTAMP_NTZ '1970-01-01' - {time}" for time in precedence.latest]
+    order += [f"{value} IS NULL, {value}" for value in values]
+    firsts = rows.groupBy(*key).agg(F.expr(f"min(struct({', '.join(order)})) AS _first"))
+    return firsts.selectExpr(*key, *(f"_first.{value}" for value in values))

@@ -75,6 +75,20 @@ def count_differences(old: DataFrame, new: DataFrame, key: Sequence[str], ignori
     )
 
 
+def count_mismatches(copy: DataFrame, original: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each other column of ``original``, the keys that the copy lacks, has in surplus, shares, and has wrong."""
+    in_copy, in_original = "old._present IS NOT NULL", "new._present IS NOT NULL"
+    lines = (
+        f"""struct('{column}' AS column_name,
+            count_if(NOT {in_copy}) AS missing_rows, count_if(NOT {in_original}) AS surplus_rows,
+            count_if({in_copy} AND {in_original}) AS compared_rows,
+            count_if({in_copy} AND {in_original} AND NOT {_same([column])}) AS differing_rows)"""
+        for column in original.columns
+        if column not in key
+    )
+    return _pair(copy, original, key).selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
+
+
 def _conform(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Give ``rows`` the columns and types of ``model``."""
     if rows.dtypes == model.dtypes:

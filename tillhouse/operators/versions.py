@@ -13,6 +13,9 @@ from tillhouse.functions.times import moment
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
 
+# The bits of a bigint, less its sign and one for a carry.
+EXTRACTS_PER_MASK = 62
+
 
 def apply_extracts(
     open_versions: DataFrame | None, extracts: DataFrame, times: Sequence[datetime], key: str, tracked: Sequence[str]
@@ -22,8 +25,8 @@ def apply_extracts(
     An extract opens a version for each key that has no open one or differs from it in a tracked column, and closes the
     versions that it replaces or whose key it lacks. Other columns keep the values they had when the version opened.
 
-    All extracts are handled in one pass. Once copies are removed, a key has at most one row per extract, which bounds
-    the windows below however the rows are distributed.
+    All extracts are handled in one pass. Copies and unchanged rows are folded together first, which leaves a key at
+    most one row per extract and so bounds the windows below however the rows are distributed.
 
     Args:
         open_versions: The open versions so far, or ``None`` to start a history. The result takes their place; closed
@@ -31,11 +34,7 @@ def apply_extracts(
         extracts: Rows with ``extracted_at``. Those of one key and time must be copies of each other.
         times: The times of the extracts, ascending, and later than anything in the history.
     """
-    values = [column for column in extracts.columns if column != "extracted_at"]
-    # A sighting says that a key had these values from one time until the next extract, if there is one.
-    sightings = extracts.distinct().select(
-        *values, F.col("extracted_at").alias("valid_from"), _following("extracted_at", times).alias("_until")
-    )
+    sightings = _sightings(extracts, times)
     if open_versions is not None:
         known = open_versions.drop("scd_id", "updated_at", "valid_to")
         sightings = stack([sightings, known.withColumn("_until", moment(min(times, default=None)))])
@@ -90,10 +89,26 @@ def changes_per_run(history: DataFrame, times: Sequence[datetime], key: str) ->
     )
 
 
-def _following(column: str, times: Sequence[datetime]) -> Column:
-    """The element of ``times`` after the column's value, or null after the last."""
+def _sightings(extracts: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """Each row that consecutive extracts repeat, ``valid_from`` the first of them ``_until`` the next one, if any.
+
+    Most rows are the same in every extract. One aggregate notes in a bit mask which extracts hold a row, and each
+    series of set bits becomes a sighting.
+    """
+    values = [column for column in extracts.columns if column != "extracted_at"]
     schedule = F.lit([time.isoformat() for time in times]).cast("array<timestamp_ntz>")
-    return F.get(schedule, F.array_position(schedule, F.col(column)).cast("int"))
+    masks = (
+        extracts.withColumn("_number", F.array_position(schedule, F.col("extracted_at")).cast("int") - 1)
+        .groupBy(*values, F.expr(f"_number - _number % {EXTRACTS_PER_MASK} AS _offset"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, _number % {EXTRACTS_PER_MASK})) AS _seen"))
+    )
+    bits = F.explode(F.sequence(F.lit(0), F.lit(min(len(times), EXTRACTS_PER_MASK))))
+    starts = masks.withColumn("_bit", bits).where("getbit(_seen & ~shiftleft(_seen, 1), _bit) = 1")
+    # Adding the first bit of a series carries through the whole series, and clears just its bits.
+    first, length = F.expr("_offset + _bit"), F.expr("bit_count(_seen & ~(_seen + shiftleft(1L, _bit)))")
+    return starts.select(
+        *values, F.get(schedule, first).alias("valid_from"), F.get(schedule, first + length).alias("_until")
+    )
 
 
 def _sums(*columns: str) -> list[Column]:

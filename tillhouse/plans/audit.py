@@ -9,7 +9,7 @@ from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.merge import CHANGED_AT, count_differences
 from tillhouse.plans.tables import MODELS
-from tillhouse.storage import Version, Warehouse
+from tillhouse.storage import Table, Version, Warehouse
 
 
 def current_versions(warehouse: Warehouse) -> dict[str, Version]:
@@ -69,3 +69,24 @@ def drift(warehouse: Warehouse, old: Mapping[str, Version], new: Mapping[str, Ve
         return counts.select(F.lit(name).alias("model"), "*")
 
     return stack(map(differences, new))
+
+
+def column_profile(warehouse: Warehouse) -> DataFrame:
+    """For each column of every stored table: its type, its null and empty values, and its least and greatest value.
+
+    This is the data dictionary as the data stands. Each table is scanned once, and only one row per task is shuffled.
+    """
+
+    def figures(column: str, data_type: str) -> str:
+        empty = f"`{column}` = ''" if data_type == "string" else "false"
+        return f"""struct(
+            '{column}' AS column_name, '{data_type}' AS data_type, count(*) AS row_count,
+            count(*) - count(`{column}`) AS null_rows, count_if({empty}) AS empty_rows,
+            string(min(`{column}`)) AS min_value, string(max(`{column}`)) AS max_value)"""
+
+    def profile(table: Table) -> DataFrame:
+        rows = table.read()
+        columns = rows.selectExpr(f"array({', '.join(figures(*column) for column in rows.dtypes)}) AS columns")
+        return columns.select(F.lit(table.spec.name).alias("model"), F.inline("columns"))
+
+    return stack(map(profile, warehouse.tables()))

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from tillhouse.functions.expected_sql import timestamp, union_all, with_tables
+from tillhouse.functions.expected_sql import count_where, timestamp, union_all, with_tables
 from tillhouse.models import expected_sql as models
 from tillhouse.models.expected_sql import WAREHOUSE, full_build, seen
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS
@@ -103,6 +103,28 @@ def _drift(name: str) -> str:
             {count(key, name, "INTERSECT", f"{name}_3")} - {unchanged} AS changed_rows, {unchanged} AS unchanged_rows"""
 
 
+def _rebuilt_size(name: str, number: int) -> str:
+    before = f"(SELECT count(*) FROM {name}_{number - 1})" if number > 1 else "0"
+    return f"""
+        SELECT {timestamp(_RUNS[number].at)} AS run_at, '{name}' AS model, row_count,
+            row_count - {before} AS added_rows, control_total
+        FROM (SELECT {_size(name)} FROM {name}_{number})"""
+
+
+def _profile(name: str) -> str:
+    stored = f"({_merged(name, None, name, CLOSING_RUN)})"
+    return f"""
+        SELECT '{name}' AS model, column_name,
+            replace(replace(lower(column_type), 'varchar', 'string'), 'timestamp', 'timestamp_ntz') AS data_type,
+            count AS row_count, count - coalesce(filled, 0) AS null_rows, coalesce(blank, 0) AS empty_rows,
+            min AS min_value, max AS max_value
+        FROM (SUMMARIZE FROM {stored}) LEFT JOIN (
+            SELECT column_name, count(*) AS filled, {count_where("text = ''")} AS blank
+            FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {stored}) ON COLUMNS(*) INTO NAME column_name VALUE text)
+            GROUP BY column_name
+        ) USING (column_name)"""
+
+
 _INCREMENTAL = _kept_incrementally()
 _LAYER_BY_LAYER = {
     **full_build(DECEMBER_RUN, "_december"),
@@ -154,3 +176,8 @@ WAREHOUSE_LAYER_RUN = with_tables(
 )
 WAREHOUSE_RESTART_AFTER_STOP = with_tables(_INCREMENTAL, f"SELECT * EXCLUDE (changed_at) FROM {CUSTOMERS}_3")
 WAREHOUSE_FULL_REFRESH = with_tables(WAREHOUSE | _INCREMENTAL, union_all(map(_drift, MODELS)))
+WAREHOUSE_RUNS_BY_LOAD_TIME = with_tables(
+    {name: sql for number, run in _RUNS.items() for name, sql in full_build(run, f"_{number}").items()},
+    union_all(_rebuilt_size(name, number) for number in _RUNS for name in MODELS),
+)
+WAREHOUSE_COLUMN_PROFILE = with_tables(WAREHOUSE, union_all(map(_profile, MODELS)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.merge import CHANGED_AT
 from tillhouse.plans import audit
 from tillhouse.plans.build import build, draft, update
+from tillhouse.plans.loads import follow_loads
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, LAYERS, MODELS, derived_tables, stored_tables
 from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN, MONTHLY_RUNS, NOVEMBER_RUN, Run
 from tillhouse.sources import Sources
@@ -130,6 +131,19 @@ def warehouse_incremental_runs(spark: SparkSession, source_dir: str) -> DataFram
     return audit.run_history(replay(Sources(spark, source_dir), MONTHLY_RUNS))
 
 
+def warehouse_runs_by_load_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep all nine tables free of drift by following the load time, and list the size of each after every run."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    for run in MONTHLY_RUNS:
+        follow_loads(sources, warehouse, run)
+    return audit.run_history(warehouse)
+
+
+def warehouse_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all nine tables, and list every column with its type, its gaps and the range of its values."""
+    return audit.column_profile(replay(Sources(spark, source_dir), [CLOSING_RUN]))
+
+
 def warehouse_layer_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild staging and then the marts of December's warehouse, but not its fact table, and list the tables."""
     sources = Sources(spark, source_dir)
@@ -169,9 +183,9 @@ def replay(sources: Sources, runs: Iterable[Run], select: tuple[str, ...] = tupl
 
 def _replay_table(spark: SparkSession, source_dir: str, name: str, runs: Iterable[Run] = MONTHLY_RUNS) -> DataFrame:
     """One table as stored after the given runs. Its inputs are derived afresh from the sources in each run."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    sources, warehouse, model = Sources(spark, source_dir), Warehouse.temporary(spark), MODELS[name]
     for run in runs:
-        update(warehouse, MODELS[name], derived_tables(sources, run), run)
+        update(warehouse, model, derived_tables(sources, run, milestones=model.layer != "marts"), run)
     return stored_tables(warehouse)(name)
 
 

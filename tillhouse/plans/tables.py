@@ -25,6 +25,14 @@ LAYERS = {"staging": STAGING_SCHEMA, "intermediate": STAGING_SCHEMA, "marts": MA
 ENRICHED = "int_order_items_enriched"
 CUSTOMERS = "mart_customer_lifetime_value"
 
+# The feed behind each staging table.
+FEEDS = {
+    "stg_orders": staging.ORDERS,
+    "stg_order_items": staging.ITEMS,
+    "stg_users": staging.USERS,
+    "stg_products": staging.PRODUCTS,
+}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -54,7 +62,9 @@ class Model:
         return TableSpec(LAYERS[self.layer], self.name, self.by_month_of)
 
 
-def _staged(name: str, feed: staging.Feed, refresh: Refresh, control: str, by_month_of: str | None = None) -> Model:
+def _staged(name: str, refresh: Refresh, control: str, by_month_of: str | None = None) -> Model:
+    feed = FEEDS[name]
+
     def rows(run: Run, raw: DataFrame) -> DataFrame:
         return feed.stage(raw, run.at)
 
@@ -66,20 +76,18 @@ MODELS = {
     for model in (
         _staged(
             "stg_orders",
-            staging.ORDERS,
             refresh=NewRows("created_at", "order_created_at"),
             control="item_count",
             by_month_of="order_created_at",
         ),
         _staged(
             "stg_order_items",
-            staging.ITEMS,
             refresh=NewRows("created_at", "item_created_at"),
             control="sale_price",
             by_month_of="item_created_at",
         ),
-        _staged("stg_users", staging.USERS, refresh=NewRows("created_at", "user_created_at"), control="age"),
-        _staged("stg_products", staging.PRODUCTS, refresh=Recompute(), control="cost"),
+        _staged("stg_users", refresh=NewRows("created_at", "user_created_at"), control="age"),
+        _staged("stg_products", refresh=Recompute(), control="cost"),
         Model(
             ENRICHED,
             "intermediate",
@@ -135,17 +143,22 @@ def stored_tables(warehouse: Warehouse) -> Tables:
     return cache(lambda name: warehouse.table(MODELS[name].spec).read())
 
 
-def derived_tables(sources: Sources, run: Run, computed_once: Sequence[str] = ()) -> Tables:
+def derived_tables(sources: Sources, run: Run, computed_once: Sequence[str] = (), milestones: bool = True) -> Tables:
     """The source tables, and the warehouse tables as views that a full build would make of them.
 
-    Within one query Spark shares the work on a view. Name in ``computed_once`` the tables that several queries read.
+    Args:
+        computed_once: The tables that several queries read. Within one query, Spark shares the work on a view.
+        milestones: Whether orders and items have their shipping, delivery and return times. Few reports need them, but
+            Spark cannot prune columns that take part in picking a row.
     """
 
     @cache
     def table(name: str) -> DataFrame:
         if name not in MODELS:
             return sources.read(name, run.loaded_through)
-        rows = MODELS[name].rows(run, *map(table, MODELS[name].inputs))
+        inputs = map(table, MODELS[name].inputs)
+        lean = name in FEEDS and not milestones
+        rows = FEEDS[name].without_milestones().stage(*inputs, run.at) if lean else MODELS[name].rows(run, *inputs)
         return materialize(rows) if name in computed_once else rows
 
     for shared in computed_once:
@@ -153,6 +166,6 @@ def derived_tables(sources: Sources, run: Run, computed_once: Sequence[str] = ()
     return table
 
 
-def closing_tables(spark: SparkSession, source_dir: str) -> Tables:
+def closing_tables(spark: SparkSession, source_dir: str, milestones: bool = False) -> Tables:
     """The derived tables that the ready-made queries report on."""
-    return derived_tables(Sources(spark, source_dir), CLOSING_RUN)
+    return derived_tables(Sources(spark, source_dir), CLOSING_RUN, milestones=milestones)

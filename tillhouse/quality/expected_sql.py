@@ -1,8 +1,10 @@
 """What the ready-made data checks must return, in DuckDB SQL with one statement per check."""
 
 from tillhouse.functions.expected_sql import count_where, percent, ratio, timestamp, union_all, with_tables
-from tillhouse.history.expected_sql import SNP_USERS
-from tillhouse.models.expected_sql import WAREHOUSE, full_build
+from tillhouse.history.expected_sql import SNP_ORDERS, SNP_PRODUCTS, SNP_USERS
+from tillhouse.history.snapshots import SNAPSHOTS, Snapshot
+from tillhouse.models.expected_sql import WAREHOUSE, full_build, staged_orders, staged_products, staged_users
+from tillhouse.models.staging import MILESTONES
 from tillhouse.plans import expected_sql as runs
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS
 from tillhouse.quality.audits import PERSONAL_TEXT
@@ -11,6 +13,12 @@ from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
 
 _NOW = timestamp(CLOSING_RUN.at)
 
+_EXTRACTED_COLUMNS = {
+    "stg_orders": ("user_id", "order_status", "item_count", "order_created_at", *MILESTONES),
+    "stg_users": ("age", "gender", "country", "city", "state", "acquisition_channel", "user_created_at"),
+    "stg_products": ("product_name", "brand", "product_category", "department", "sku", "cost", "retail_price"),
+}
+
 _RANGES = {
     ">= 0": (
         ("stg_products", "cost"),
@@ -95,6 +103,39 @@ def _reconciliation(mode: str, monthly: str, channels: str) -> str:
             (SELECT sum(total_revenue) FROM ({channels}))::DECIMAL(18,2) AS channel_revenue)"""
 
 
+def _history_faults(snapshot: Snapshot) -> list[str]:
+    earlier = f"EXISTS (FROM {snapshot.name} e WHERE e.{snapshot.key} = v.{snapshot.key} AND e.valid_from < v.valid_from"
+    unchanged = " AND ".join(f"e.{column} IS NOT DISTINCT FROM v.{column}" for column in snapshot.tracked)
+    faults = {
+        "ends_after_start": "valid_to <= valid_from",
+        "no_overlap": f"{earlier} AND coalesce(e.valid_to > v.valid_from, true))",
+        "opens_on_change": f"{earlier} AND e.valid_to = v.valid_from AND {unchanged})",
+    }
+    return [
+        f"""SELECT '{rule}' AS check_name, '{snapshot.name}' AS model, count(*) AS checked_rows,
+            {count_where(fault)} AS failing_rows FROM {snapshot.name} v"""
+        for rule, fault in faults.items()
+    ]
+
+
+def _latest_extract(table: str) -> str:
+    return f"""(SELECT *, extracted_at AS loaded_at, NULL AS distribution_center_id FROM {table}
+        QUALIFY extracted_at = max(extracted_at) OVER ())"""
+
+
+def _mismatches(model: str, column: str) -> str:
+    def count(join: str, condition: str = "true") -> str:
+        return f"(SELECT count(*) FROM {join} USING ({MODELS[model].key}) WHERE {condition})"
+
+    staged, extracted = f"{model} s", f"{model}_extracted e"
+    return f"""
+        SELECT '{model}' AS model, '{column}' AS column_name,
+            {count(f"{extracted} ANTI JOIN {staged}")} AS missing_rows,
+            {count(f"{staged} ANTI JOIN {extracted}")} AS surplus_rows,
+            {count(f"{staged} JOIN {extracted}")} AS compared_rows,
+            {count(f"{staged} JOIN {extracted}", f"s.{column} IS DISTINCT FROM e.{column}")} AS differing_rows"""
+
+
 def _timeline(model: str, status: str, created_at: str) -> list[str]:
     rules = [
         ("in_sequence", "shipped_at", f"shipped_at >= {created_at}"),
@@ -215,3 +256,16 @@ DQ_FULFILMENT_TIMELINE = with_tables(
         + _timeline("stg_order_items", "item_status", "item_created_at")
     ),
 )
+DQ_HISTORY_INTEGRITY = with_tables(
+    {"snp_orders": SNP_ORDERS, "snp_users": SNP_USERS, "snp_products": SNP_PRODUCTS},
+    union_all(sql for snapshot in SNAPSHOTS.values() for sql in _history_faults(snapshot)),
+)
+DQ_STAGING_AGAINST_EXTRACTS = with_tables(
+    {
+        **WAREHOUSE,
+        "stg_orders_extracted": staged_orders(_latest_extract("order_extracts"), CLOSING_RUN),
+        "stg_users_extracted": staged_users(_latest_extract("user_extracts"), CLOSING_RUN),
+        "stg_products_extracted": staged_products(_latest_extract("product_extracts"), CLOSING_RUN),
+    },
+    union_all(_mismatches(model, column) for model, columns in _EXTRACTED_COLUMNS.items() for column in columns),
+)

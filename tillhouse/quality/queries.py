@@ -10,12 +10,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.history.snapshots import USERS, catch_up
+from tillhouse.history.snapshots import SNAPSHOTS, USERS, catch_up
 from tillhouse.operators.frames import stack
 from tillhouse.plans.build import update
 from tillhouse.plans.queries import replay
 from tillhouse.plans.tables import ENRICHED, MODELS, closing_tables, derived_tables, stored_tables
-from tillhouse.quality import audits, freshness, suite
+from tillhouse.quality import audits, freshness, histories, suite
 from tillhouse.quality.checks import Unique, count_failures
 from tillhouse.quality.release import prepare, release
 from tillhouse.session import concurrently
@@ -86,7 +86,7 @@ def dq_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     check, sources, warehouse = suite.REVENUE_RECONCILIATION, Sources(spark, source_dir), Warehouse.temporary(spark)
     marts = [MODELS[check.model], MODELS[check.other_model]]
     for run in MONTHLY_RUNS:
-        rebuilt = derived_tables(sources, run, computed_once=[ENRICHED])
+        rebuilt = derived_tables(sources, run, computed_once=[ENRICHED], milestones=False)
         concurrently(spark, lambda mart: update(warehouse, mart, rebuilt, run), marts)
     modes = {"full": rebuilt, "incremental": stored_tables(warehouse)}
     return stack(
@@ -117,7 +117,7 @@ def dq_customer_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_returned_has_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned items without the time of their return. They are a warning and block nothing."""
-    return suite.RETURNED_HAS_DATE.violations(closing_tables(spark, source_dir))
+    return suite.RETURNED_HAS_DATE.violations(closing_tables(spark, source_dir, milestones=True))
 
 
 def dq_no_future_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +139,20 @@ def dq_pii_absent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_fulfilment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and items whose times are out of sequence, or lack the one that their status implies."""
-    return count_failures(closing_tables(spark, source_dir), audits.TIMELINES).select("check_name", *_COUNTS)
+    tables = closing_tables(spark, source_dir, milestones=True)
+    return count_failures(tables, audits.TIMELINES).select("check_name", *_COUNTS)
+
+
+def dq_history_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions in the three stored histories that overlap, end before they start, or record no change."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    concurrently(spark, lambda snapshot: catch_up(sources, warehouse, snapshot), SNAPSHOTS.values())
+    return histories.history_integrity(lambda name: warehouse.table(SNAPSHOTS[name].spec).read())
+
+
+def dq_staging_against_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders, users and products that the source has since deleted or changed, and those that never came."""
+    return histories.staging_against_extracts(closing_tables(spark, source_dir, milestones=True))
 
 
 def _built(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -13,6 +13,7 @@ from tillhouse.metrics.request import metric_catalog
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS, Tables, stored_tables
 from tillhouse.quality.audits import TIMELINES
 from tillhouse.quality.checks import count_failures
+from tillhouse.quality.histories import history_integrity, staging_against_extracts
 from tillhouse.quality.suite import flags_by_status
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
@@ -33,6 +34,8 @@ REPORTS: dict[str, Callable[[Tables, Run], DataFrame]] = {
     "return-maturity": lambda table, run: revenue.return_rate_maturity(table(ENRICHED), run.at),
     "late-arrivals": lambda table, run: revenue.late_arrivals(table("raw_order_items")),
     "timeline-faults": lambda table, run: count_failures(table, TIMELINES).drop("severity", "failing_values"),
+    "history-faults": lambda table, run: history_integrity(table),
+    "staging-against-extracts": lambda table, run: staging_against_extracts(table),
     "metric-catalog": lambda table, run: metric_catalog(table),
     "product-pairs": lambda table, run: baskets.pair_affinity(table(ENRICHED)),
     "product-groups": lambda table, run: baskets.product_groups(

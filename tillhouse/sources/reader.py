@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import moment
-from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.schemas import RAW_SCHEMAS, SCHEMAS
 
 
 class SourceSchemaError(Exception):
@@ -24,9 +24,10 @@ class Sources:
         self._verified: set[str] = set()
 
     def read(self, table: str, loaded_through: datetime | None = None) -> DataFrame:
-        """The declared columns of a table; of a raw table, optionally only the rows loaded up to a given time."""
+        """The declared columns of a table, optionally only of the rows loaded or extracted up to a given time."""
         rows = self.spark.read.schema(self._verified_schema(table)).parquet(self._path(table))
-        return rows if loaded_through is None else rows.where(F.col("loaded_at") <= moment(loaded_through))
+        stamp = F.col("loaded_at" if table in RAW_SCHEMAS else "extracted_at")
+        return rows if loaded_through is None else rows.where(stamp <= moment(loaded_through))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The declared columns of a table, as a stream of the files that arrive in it."""

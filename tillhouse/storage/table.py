@@ -107,10 +107,18 @@ class Table:
         """The rows of the current version, or of the given version, draft or part. Later writes do not affect them."""
         version = version or self._stored()
         if not version.folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.columns]
-            return self.spark.range(0).select(*nulls).where("false")
+            return self.spark.sql(self.as_sql(version))
         return self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{name}" for name in version.folders))
 
+    def as_sql(self, version: Version | None = None) -> str:
+        """A query for the same rows as :meth:`read`, which any Spark session can run without this library."""
+        version = version or self._stored()
+        if not version.folders:
+            nulls = (f"NULL::{field.dataType.simpleString()} AS `{field.name}`" for field in version.columns)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        columns = ", ".join(f"`{name}`" for name in version.columns.names)
+        return f"SELECT {columns} FROM parquet.`{self.path}/{{{','.join(version.folders)}}}`"
+
     def latest(self, column: str) -> datetime | date | None:
         """The greatest stored time in a column, if it has any. Of the partition column, only one month is read."""
         version = self._stored()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import Scratch
-from tillhouse.storage.table import Table, TableSpec
+from tillhouse.storage.table import Table, TableNotStoredError, TableSpec
 
 STAGING_SCHEMA = "analytics_staging"
 MARTS_SCHEMA = "analytics_marts"
@@ -38,13 +38,29 @@ class Warehouse:
         return table.read(table.publish(table.draft(rows), run_at))
 
     def tables(self) -> list[Table]:
-        """Every table that has a published version, for reading."""
+        """Every table that has a published version, for reading. Finding none is an error: the root may be wrong."""
         found = (
             self.table(TableSpec(schema, name))
             for schema in Folder(self.spark, self.root).names()
             for name in Folder(self.spark, f"{self.root}/{schema}").names()
         )
-        return [table for table in found if table.current()]
+        stored = [table for table in found if table.current()]
+        if not stored:
+            raise TableNotStoredError(f"no table is stored in {self.root}")
+        return stored
+
+    def register(self) -> list[str]:
+        """Give each stored table a view ``schema.table`` in the session's catalog, and return the views' names.
+
+        With a shared metastore, this is how SQL clients and dashboards reach the warehouse. A view shows the version
+        that was current when it was made, so call this at the end of every run.
+        """
+        views = []
+        for table in self.tables():
+            views.append(f"{table.spec.schema}.{table.spec.name}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.spec.schema}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {table.as_sql()}")
+        return views
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which every stored table is a temporary view under its own name."""
