@@ -12,7 +12,7 @@ from tests.compare import bag, make_frame, physical_plan, rows
 from tests.shop import at
 from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
 from tillhouse.operators.graph import connected_components, pagerank
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import hot_keys, lookup
 from tillhouse.operators.merge import add_up, count_differences, upsert, upsert_tracking_changes
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import with_position
@@ -39,6 +39,12 @@ def test_a_shuffled_lookup_is_a_plain_join_with_hot_and_null_keys_spread(spark,
     assert largest_partition(joined) < FACTS / 6
 
 
+def test_only_the_hot_values_of_each_key_are_salted(spark):
+    facts = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS a", "if(id % 2 = 0, NULL, id) AS b")
+    assert hot_keys(facts, ["a", "b"], spread_by="id") == {"a": [-1], "b": []}
+    assert hot_keys(facts.where("false"), ["a"], spread_by="id") == {"a": []}
+
+
 def test_a_small_dimension_is_broadcast_and_not_salted(spark, facts):
     plan = physical_plan(lookup(facts, {"key": spark.range(900).toDF("key")}, spread_by="id"))
     assert "BroadcastHashJoin" in plan and "salt" not in plan

@@ -36,6 +36,16 @@ def test_a_merge_rewrites_only_the_months_of_its_keys_and_shows_only_when_publis
     assert table.latest("created_at") == MARCH
 
 
+def test_a_month_that_only_gains_rows_is_not_rewritten_until_it_is_scattered(spark, table, monkeypatch):
+    monkeypatch.setattr("tillhouse.storage.table.FOLDERS_PER_MONTH", 3)
+    folders = []
+    for number in (5, 6, 7):
+        version = table.publish(table.draft_merge(make_frame(spark, SCHEMA, [(number, JANUARY)]), ["id"]))
+        folders.append(len(version.only([202501]).folders))
+    assert folders == [2, 3, 1]
+    assert rows(table.read()) == bag(*FIRST_ROWS, (5, JANUARY), (6, JANUARY), (7, JANUARY))
+
+
 def test_changed_columns_reach_every_month_even_with_an_empty_batch(spark, table):
     table.publish(table.draft_merge(make_frame(spark, f"{SCHEMA}, note string", []), ["id"]))
     assert rows(table.read()) == bag(*((*row, None) for row in FIRST_ROWS))

@@ -13,13 +13,14 @@ from tillhouse.plans.build import build
 from tillhouse.settings import CLOSING_RUN
 from tillhouse.sources import Sources
 from tillhouse.streaming import expected_sql, items, orders, sales
+from tillhouse.streaming.batches import Pace
 
 STREAMED = ("raw_orders", "raw_order_items")
 DELIVERIES = 3
 
 
-def start_customer_value(sources, warehouse):
-    return sales.start_customer_value(sources, warehouse, CLOSING_RUN)
+def start_customer_value(sources, warehouse, pace):
+    return sales.start_customer_value(sources, warehouse, CLOSING_RUN, pace)
 
 
 # How each job is started, the table that it keeps, the columns that it only needs itself, and what the rest must be.
@@ -62,7 +63,7 @@ def rough_run(request, spark, tmp_path_factory):
         for delivery in range(DELIVERIES):
             for table, feed in feeds.items():
                 append_rows(source_dir, table, feed[delivery::DELIVERIES])
-            work_off(lambda: start(sources, warehouse))
+            work_off(lambda: start(sources, warehouse, Pace(batches_per_compaction=DELIVERIES - 1)))
         assert stops == {table.spec.name for table in warehouse.tables() if table.spec.schema == spec.schema}
         assert_matches_sql(warehouse.table(spec).read().drop(*internal), sql, source_dir)
 

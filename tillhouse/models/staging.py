@@ -44,7 +44,7 @@ class Feed:
 
     def keep_winners(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """Merge cleaned rows so that a stored row gives way only to one that outranks it."""
-        return self.pick(stored.unionByName(batch), per=[column for column in key if column != self.key])
+        return self._winners(stored.unionByName(batch), key, batch.columns)
 
     def stage(self, raw: DataFrame, run_at: datetime) -> DataFrame:
         """The staging table of these raw rows, stamped with the run time."""

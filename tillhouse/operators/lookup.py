@@ -58,14 +58,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, list]:
-    """For each key column, at most ``1 / HOT_SHARE`` values, among them the hot ones.
+    """For each key column, the values that hold more than :data:`HOT_SHARE` of the profiled facts.
 
     The profiled facts are chosen by a hash of ``spread_by``. Unlike ``sample``, that is a filter which Spark pushes
     below the steps that made the facts, so they are not all computed a second time.
     """
     profiled = facts.where(F.xxhash64(spread_by, F.lit("profile")) > int(2**63 * (1 - 2 * PROFILED_SHARE)))
-    frequent = profiled.freqItems(list(keys), support=HOT_SHARE).first()
-    return {key: [value for value in values if value is not None] for key, values in zip(keys, frequent)}
+    counts = profiled.groupingSets([[], *([key] for key in keys)], *keys).agg(F.count("*").alias("facts"))
+    # The overall count comes first, and no more values than this can be hot.
+    largest = counts.orderBy(F.desc("facts")).take(1 + int(len(keys) / HOT_SHARE))
+    hot = [row for row in largest if row.facts > HOT_SHARE * largest[0].facts]
+    return {key: [row[key] for row in hot if row[key] is not None] for key in keys}
 
 
 def _salt(facts: DataFrame, dimension: DataFrame, key: str, hot: list, spread_by: str) -> tuple[DataFrame, DataFrame]:

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
+from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.times import moment
 
 CHANGED_AT = "changed_at"
@@ -51,16 +52,25 @@ def upsert_tracking_changes(
 
 
 def add_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the amounts in ``batch``, which may be negative, to those of its keys. A key left with only zeros goes.
+    """Add the amounts in ``batch`` to the stored ones of its keys, as :func:`net` does."""
+    return net(stored.select(*batch.columns).unionByName(batch), key)
+
+
+def net(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add up each key's amounts, which may be negative or null. A key left with only zeros goes.
 
     A column that is neither key nor number, such as a load time, keeps its greatest value.
     """
-    values = [field for field in batch.schema if field.name not in key]
+
+    def added(field: StructField) -> Column:
+        amount = total(field.name) if field.dataType.simpleString() == MONEY else F.sum(field.name)
+        return F.coalesce(amount, F.lit(0)).cast(field.dataType).alias(field.name)
+
+    values = [field for field in entries.schema if field.name not in key]
     amounts = [field for field in values if isinstance(field.dataType, NumericType)]
-    sums = [F.coalesce(F.sum(field.name), F.lit(0)).cast(field.dataType).alias(field.name) for field in amounts]
     latest = [F.max(field.name).alias(field.name) for field in values if field not in amounts]
-    added = stored.select(*batch.columns).unionByName(batch).groupBy(*key).agg(*sums, *latest)
-    return added.where(" OR ".join(f"{field.name} <> 0" for field in amounts))
+    netted = entries.groupBy(*key).agg(*map(added, amounts), *latest)
+    return netted.where(" OR ".join(f"{field.name} <> 0" for field in amounts))
 
 
 def count_differences(old: DataFrame, new: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import marts, staging
 from tillhouse.models.enriched import enrich
 from tillhouse.plans.refresh import NewRows, RecentMonths, Recompute, Refresh
+from tillhouse.session import concurrently
 from tillhouse.settings import CLOSING_RUN, Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
@@ -156,7 +157,7 @@ def derived_tables(sources: Sources, run: Run, computed_once: Sequence[str] = ()
     def table(name: str) -> DataFrame:
         if name not in MODELS:
             return sources.read(name, run.loaded_through)
-        inputs = map(table, MODELS[name].inputs)
+        inputs = concurrently(sources.spark, table, MODELS[name].inputs)
         lean = name in FEEDS and not milestones
         rows = FEEDS[name].without_milestones().stage(*inputs, run.at) if lean else MODELS[name].rows(run, *inputs)
         return materialize(rows) if name in computed_once else rows

@@ -11,6 +11,7 @@ a job that dies leaves the last published version intact.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -28,6 +29,9 @@ from tillhouse.storage.scratch import Scratch
 # The partition of the rows whose time is null.
 NO_MONTH = 0
 
+# A merge that only adds rows to a month gives it one more folder. At this many, the month is rewritten as one.
+FOLDERS_PER_MONTH = 16
+
 
 class TableNotStoredError(Exception):
     """A table was asked for before any version of it was published."""
@@ -136,6 +140,11 @@ class Table:
         kept = [folder for folder in current.folders if folder not in replacing.folders]
         return Version(replacing.number + 1, rows.schema, kept + self._write(rows))
 
+    def draft_append(self, rows: DataFrame) -> Version:
+        """Write ``rows`` to stand beside the stored ones. Their folders come last in the version."""
+        current = self.current()
+        return self.draft(rows, replacing=current and replace(current, folders=[]))
+
     def draft_merge(self, batch: DataFrame, key: Sequence[str], combine: Combine = upsert) -> Version:
         """Merge ``batch`` by key, rewriting only the months that hold one of its keys.
 
@@ -148,16 +157,9 @@ class Table:
         with Scratch(self.spark) as scratch:
             batch, no_rows = scratch.materialize(batch), self.read(replace(current, folders=[]))
             same_columns = combine(no_rows, batch, key).dtypes == no_rows.dtypes
-            part = self.part_holding(current, batch, key) if same_columns else current
+            part = self._part_holding(current, batch, key) if same_columns else current
             return self.draft(combine(self.read(part), batch, key), replacing=part)
 
-    def part_holding(self, version: Version, batch: DataFrame, key: Sequence[str]) -> Version:
-        """The months of a version in which a key of ``batch`` occurs. The search reads only keys and times."""
-        if self.spec.by_month_of is None:
-            return version
-        months = having_keys(self.read(version), batch, key).select(self._month()).distinct()
-        return version.only({row.month for row in months.collect()})
-
     def publish(self, draft: Version, run_at: datetime | None = None, batch_id: int | None = None) -> Version:
         """Show a draft to readers. Raises ``FileExistsError`` if another version was published since it was begun."""
         version = replace(draft, run_at=run_at, batch_id=batch_id)
@@ -178,6 +180,18 @@ class Table:
             raise TableNotStoredError(f"{self.spec.schema}.{self.spec.name} is not stored at {self.path}")
         return current
 
+    def _part_holding(self, version: Version, batch: DataFrame, key: Sequence[str]) -> Version:
+        """The months in which a key of ``batch`` occurs, and those that earlier merges left in too many folders.
+
+        The search reads only keys and times.
+        """
+        if self.spec.by_month_of is None:
+            return version
+        months = having_keys(self.read(version), batch, key).select(self._month()).distinct()
+        folders = Counter(map(_month_in, version.folders))
+        scattered = {month for month in folders if folders[month] >= FOLDERS_PER_MONTH}
+        return version.only({row.month for row in months.collect()} | scattered)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = uuid4().hex
         if self.spec.by_month_of is None:

@@ -1,20 +1,18 @@
 """Running a stream through a function of micro-batches, and applying each batch exactly once.
 
-After a stop, Spark delivers the unfinished batch again under the same id. A job with several tables survives that by
-two rules. It publishes a table only after all tables that are computed from that table's changes, so a repeated batch
-finds the same changes. And it does not add to a table that already carries the batch's id.
+After a stop, Spark delivers the unfinished batch again under the same id. Every version of a table carries the id of
+the batch that made it, so a repeated batch skips the tables it has reached and finishes the others.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import Combine, having_keys, upsert, without_keys
-from tillhouse.storage import Table, TableSpec, Version, Warehouse
+from tillhouse.operators.merge import Combine, having_keys, upsert
+from tillhouse.storage import TableSpec, Version, Warehouse
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
 
@@ -27,55 +25,80 @@ class Pace:
         files_per_batch: The most source files in one micro-batch; the others wait for the next.
         interval: Keep running and look for files this often, as in ``"5 minutes"``. With ``None`` the job works off
             what has arrived and stops.
+        batches_per_compaction: How many micro-batches append to a :class:`Ledger` before it is rewritten.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    batches_per_compaction: int = 30
 
 
 @dataclass(frozen=True)
-class PendingMerge:
-    """An unpublished merge. ``changes`` has its keys' old rows with ``weight`` -1 and their new rows with +1."""
+class Ledger:
+    """What a job remembers about each key. A batch only appends its entries, so it writes no more than it brings.
 
-    table: Table
-    draft: Version
-    changes: DataFrame
+    ``settle`` folds entries into the rows that count, such as an id's winning row or a customer's totals. It must give
+    the same result whether or not some of the entries were settled before.
+    """
+
+    name: str
+    key: Sequence[str]
+    settle: Callable[[DataFrame], DataFrame]
+
+    @property
+    def spec(self) -> TableSpec:
+        """Where the entries are stored."""
+        return TableSpec(STREAMING_SCHEMA, self.name)
+
+
+@dataclass(frozen=True)
+class Booking:
+    """A batch's entries in a ledger, and the settled rows of their keys before and after them."""
+
+    entries: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+    @property
+    def changes(self) -> DataFrame:
+        """The old rows with ``weight`` -1 and the new ones with +1, so that totals can follow the ledger."""
+        return self.after.selectExpr("*", "1L AS weight").unionByName(self.before.selectExpr("*", "-1L AS weight"))
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One attempt at a micro-batch: its id, and room for intermediate results that is freed when it ends."""
+    """One attempt at a micro-batch, with room for intermediate results that is freed when it ends."""
 
     id: int
+    warehouse: Warehouse
     scratch: Scratch
+    pace: Pace
 
-    def reached(self, table: Table) -> bool:
-        """Whether an earlier attempt at this batch already published the table."""
-        current = table.current()
-        return current is not None and current.batch_id == self.id
-
-    def merge(self, table: Table, rows: DataFrame, key: Sequence[str], combine: Combine = upsert) -> None:
+    def merge(self, target: TableSpec, rows: DataFrame, key: Sequence[str], combine: Combine = upsert) -> None:
         """Merge and publish, unless an earlier attempt already did."""
-        if not self.reached(table):
+        table = self.warehouse.table(target)
+        if not self._made(table.current()):
             table.publish(table.draft_merge(rows, key, combine), batch_id=self.id)
 
-    def prepare_merge(self, table: Table, rows: DataFrame, key: Sequence[str], combine: Combine) -> PendingMerge:
-        """Write a merge of one row per key, and tell what it changes, so that totals can follow it."""
-        current = table.current()
-        if current is None:
-            draft = table.draft(rows)
-            return PendingMerge(table, draft, _weighted(table.read(draft), 1))
-        rows = self.scratch.materialize(rows)
-        part = table.part_holding(current, rows, key)
-        stored = table.read(part)
-        old = having_keys(stored, rows, key)
-        changes = self.scratch.materialize(_weighted(combine(old, rows, key), 1).unionByName(_weighted(old, -1)))
-        merged = without_keys(stored, rows, key).unionByName(changes.where("weight = 1").drop("weight"))
-        return PendingMerge(table, table.draft(merged, replacing=part), changes)
-
-    def publish(self, merge: PendingMerge) -> None:
-        """Show a prepared merge to readers."""
-        merge.table.publish(merge.draft, batch_id=self.id)
+    def book(self, ledger: Ledger, entries: DataFrame) -> Booking:
+        """Append settled entries to a ledger, unless an earlier attempt already did, and tell what they change."""
+        table = self.warehouse.table(ledger.spec)
+        version = table.current()
+        if not self._made(version):
+            if version and len(version.folders) >= self.pace.batches_per_compaction:
+                table.publish(table.draft(ledger.settle(table.read(version))), batch_id=version.batch_id)
+            version = table.publish(table.draft_append(entries), batch_id=self.id)
+
+        *earlier, latest = version.folders
+        entries = table.read(replace(version, folders=[latest]))
+        if not earlier:
+            return Booking(entries, entries.where("false"), entries)
+        of_same_keys = having_keys(table.read(replace(version, folders=earlier)), entries, ledger.key)
+        before = self.scratch.materialize(ledger.settle(of_same_keys))
+        return Booking(entries, before, ledger.settle(before.unionByName(entries)))
+
+    def _made(self, version: Version | None) -> bool:
+        return version is not None and version.batch_id == self.id
 
 
 def filed_by_load(name: str, load_time: str = "loaded_at") -> TableSpec:
@@ -95,7 +118,7 @@ def start(
 
     def in_scratch_space(rows: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            apply_batch(rows, MicroBatch(batch_id, scratch))
+            apply_batch(rows, MicroBatch(batch_id, warehouse, scratch, pace))
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (
@@ -121,7 +144,3 @@ def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
-
-
-def _weighted(rows: DataFrame, weight: int) -> DataFrame:
-    return rows.withColumn("weight", F.lit(weight))

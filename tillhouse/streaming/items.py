@@ -8,9 +8,9 @@ from tillhouse.models.staging import ITEMS, STATUSES
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import MicroBatch, Pace, filed_by_load, start, state_partitions
+from tillhouse.streaming.batches import MicroBatch, Pace, start, state_partitions
 
-STAGED_ITEMS = filed_by_load("live_order_items")
+STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items", by_month_of="item_created_at")
 LOAD_MONITOR = TableSpec(STREAMING_SCHEMA, "live_load_monitor")
 
 # Every task adds up its own rows per day first, so only those totals reach the state, however large the feed is.
@@ -22,10 +22,9 @@ def start_staged_items(sources: Sources, warehouse: Warehouse, pace: Pace = Pace
 
     The table keeps ``loaded_at``, by which later arrivals are ranked against it.
     """
-    table = warehouse.table(STAGED_ITEMS)
 
     def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
-        batch.merge(table, ITEMS.pick(ITEMS.clean(raw)), [ITEMS.key], ITEMS.keep_winners)
+        batch.merge(STAGED_ITEMS, ITEMS.pick(ITEMS.clean(raw)), [ITEMS.key], ITEMS.keep_winners)
 
     return start(sources.stream(ITEMS.source, pace.files_per_batch), warehouse, STAGED_ITEMS, apply_batch, pace)
 

@@ -1,21 +1,23 @@
 """Jobs on the order feed: the status history between extracts, and matching orders with their items."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.models.staging import ITEMS, ORDERS, Feed
+from tillhouse.models.staging import ITEMS, MILESTONES, ORDERS, Feed
 from tillhouse.operators.frames import stack
-from tillhouse.operators.merge import add_up, having_keys
+from tillhouse.operators.merge import add_up, net
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
 from tillhouse.storage import Warehouse
-from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, filed_by_load, start
+from tillhouse.streaming.batches import Ledger, MicroBatch, Pace, filed_by_load, start
 
 ORDER_HISTORY = filed_by_load("live_order_history", "valid_from")
 ORDER_COMPLETENESS = filed_by_load("live_order_completeness", "last_loaded_at")
 
-_ORDER_LOADS = filed_by_load("live_order_history_loads")
+_ORDER_LOADS = Ledger("live_order_history_loads", ["order_id"], partial(ORDERS.pick, per=["loaded_at"]))
 
 TRACKED = ("order_status", "shipped_at", "delivered_at", "returned_at")
 
@@ -26,14 +28,10 @@ def start_order_history(sources: Sources, warehouse: Warehouse, pace: Pace = Pac
     A late row can split or join versions anywhere in the past. So the job keeps each order's state at every load, and
     derives the whole history anew for the orders in a batch.
     """
-    loads, history = warehouse.table(_ORDER_LOADS), warehouse.table(ORDER_HISTORY)
 
     def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
-        arrived = ORDERS.pick(ORDERS.clean(raw), per=["loaded_at"])
-        merged = batch.prepare_merge(loads, arrived, ["order_id", "loaded_at"], ORDERS.keep_winners)
-        affected = having_keys(loads.read(merged.draft), merged.changes, ["order_id"])
-        batch.merge(history, versions_from_loads(affected), ["order_id"])
-        batch.publish(merged)
+        loads = batch.book(_ORDER_LOADS, _ORDER_LOADS.settle(ORDERS.clean(raw)))
+        batch.merge(ORDER_HISTORY, versions_from_loads(loads.after), ["order_id"])
 
     return start(sources.stream(ORDERS.source, pace.files_per_batch), warehouse, ORDER_HISTORY, apply_batch, pace)
 
@@ -53,21 +51,18 @@ def start_order_completeness(sources: Sources, warehouse: Warehouse, pace: Pace
     The two streams are united rather than joined: a join of streams cannot take back a match when an item moves to
     another order, and could emit an unmatched row only after a watermark.
     """
-    table = warehouse.table(ORDER_COMPLETENESS)
 
     def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
-        def merge_winners(feed: Feed) -> PendingMerge:
-            winners = warehouse.table(filed_by_load(f"{ORDER_COMPLETENESS.name}_{feed.source}"))
-            arrived = feed.pick(feed.clean(raw.where(F.col("feed") == feed.source)))
-            return batch.prepare_merge(winners, arrived, [feed.key], feed.keep_winners)
+        def changes(feed: Feed) -> DataFrame:
+            winners = Ledger(f"{ORDER_COMPLETENESS.name}_{feed.source}", [feed.key], feed.pick)
+            arrived = feed.without_milestones().clean(raw.where(F.col("feed") == feed.source))
+            return batch.book(winners, feed.pick(arrived)).changes
 
-        orders, items = concurrently(warehouse.spark, merge_winners, (ORDERS, ITEMS))
-        batch.merge(table, _count_differences(orders.changes, items.changes), ["order_id"], _add_and_match)
-        batch.publish(orders)
-        batch.publish(items)
+        differences = _count_differences(*concurrently(warehouse.spark, changes, (ORDERS, ITEMS)))
+        batch.merge(ORDER_COMPLETENESS, differences, ["order_id"], _add_and_match)
 
     both = stack(
-        sources.stream(feed.source, pace.files_per_batch).withColumn("feed", F.lit(feed.source))
+        sources.stream(feed.source, pace.files_per_batch).drop(*MILESTONES).withColumn("feed", F.lit(feed.source))
         for feed in (ORDERS, ITEMS)
     )
     return start(both, warehouse, ORDER_COMPLETENESS, apply_batch, pace)
@@ -83,8 +78,7 @@ def _count_differences(order_changes: DataFrame, item_changes: DataFrame) -> Dat
         "weight * item_count AS announced_items",
     )
     of_items = item_changes.selectExpr("order_id", "loaded_at", "weight AS received_items").dropna(subset="order_id")
-    sums = (F.sum(column).alias(column) for column in ("orders", "announcements", "announced_items", "received_items"))
-    return stack([of_orders, of_items]).groupBy("order_id").agg(*sums, F.max("loaded_at").alias("last_loaded_at"))
+    return net(stack([of_orders, of_items]).withColumnRenamed("loaded_at", "last_loaded_at"), ["order_id"])
 
 
 def _add_and_match(stored: DataFrame, differences: DataFrame, key: list[str]) -> DataFrame:

@@ -4,84 +4,76 @@ A micro-batch only adds differences to stored totals. No customer's or day's ite
 costs no more for touching the guest account.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.money import total_or_zero
+from tillhouse.functions.money import MONEY, total
 from tillhouse.models.enriched import DERIVED_COLUMNS
 from tillhouse.models.marts import describe_customers
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import add_up, having_keys
+from tillhouse.operators.merge import add_up, having_keys, net
 from tillhouse.plans.tables import Tables, stored_tables
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import MicroBatch, Pace, PendingMerge, filed_by_load, start
+from tillhouse.streaming.batches import Ledger, MicroBatch, Pace, start
 
 DAILY_REVENUE = TableSpec(STREAMING_SCHEMA, "live_daily_revenue")
 CUSTOMER_VALUE = TableSpec(STREAMING_SCHEMA, "live_customer_value")
 
-_CUSTOMER_ORDERS = filed_by_load("live_customer_value_orders", "last_loaded_at")
-_CUSTOMER_DAYS = TableSpec(STREAMING_SCHEMA, "live_customer_value_days", by_month_of="order_date")
-_CUSTOMER_DAYS_SCHEMA = (
+_ORDERS = Ledger("live_customer_value_orders", ["user_id", "order_id"], partial(net, key=["user_id", "order_id"]))
+_DAYS = Ledger("live_customer_value_days", ["user_id"], partial(net, key=["user_id", "order_date"]))
+_DAYS_SCHEMA = (
     "user_id bigint, order_date date, orders bigint, items bigint, priced_items bigint,"
-    " revenue decimal(18,2), margin decimal(18,2)"
+    f" revenue {MONEY}, margin {MONEY}"
 )
 
 
 def start_daily_revenue(sources: Sources, warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep items sold, revenue and margin per day and channel. Staged users and products must be stored."""
-    table, dimensions = warehouse.table(DAILY_REVENUE), _dimensions(stored_tables(warehouse))
-    key = ["order_date", "acquisition_channel"]
-
-    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
-        items = _merge_items(batch, warehouse, DAILY_REVENUE, _valued(raw, dimensions))
-        differences = (
-            items.changes.where("is_sale")
-            .groupBy(*key)
-            .agg(
-                F.sum("weight").alias("items_sold"),
-                _weighted("sale_price").alias("revenue"),
-                _weighted("item_margin").alias("gross_margin"),
-            )
-        )
-        batch.merge(table, differences, key, add_up)
-        batch.publish(items)
-
-    return start(sources.stream(ITEMS.source, pace.files_per_batch), warehouse, DAILY_REVENUE, apply_batch, pace)
+    dimensions, key = _dimensions(stored_tables(warehouse)), ["order_date", "acquisition_channel"]
+    amounts = ["weight AS items_sold", _weighted("sale_price", "revenue"), _weighted("item_margin", "gross_margin")]
+
+    def apply_batch(items: DataFrame, batch: MicroBatch) -> None:
+        sales = _changed_sales(batch, DAILY_REVENUE, items, dimensions)
+        batch.merge(DAILY_REVENUE, net(sales.selectExpr(*key, *amounts), key), key, add_up)
+
+    return start(_cleaned_items(sources, pace), warehouse, DAILY_REVENUE, apply_batch, pace)
 
 
 def start_customer_value(sources: Sources, warehouse: Warehouse, run: Run, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the customer mart as of the run's date. Staged users and products must be stored.
 
-    Distinct orders and first and last dates cannot be corrected by a difference, so two ledgers stand between the
+    Distinct orders and first and last dates cannot be corrected by a difference, so two more ledgers stand between the
     items and the mart. One counts the items of each customer's orders, and so tells when an order starts or stops
     counting. The other has each customer's totals per day, from which the customers in a batch are described anew.
     Starting the job describes all customers once, which brings in new users and a new date.
     """
     staged = stored_tables(warehouse)
     users, dimensions = staged("stg_users"), _dimensions(staged)
-    mart, orders, days = map(warehouse.table, (CUSTOMER_VALUE, _CUSTOMER_ORDERS, _CUSTOMER_DAYS))
-
-    def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
-        items = _merge_items(batch, warehouse, CUSTOMER_VALUE, _valued(raw, dimensions))
-        sales = items.changes.where("is_sale")
-        if not batch.reached(orders):
-            counted = batch.prepare_merge(orders, _order_differences(sales), ["user_id", "order_id"], add_up)
-            batch.merge(days, _day_differences(sales, counted.changes), ["user_id", "order_date"], add_up)
-            batch.publish(counted)
-        affected = sales.select("user_id").distinct()
-        their_users, their_days = (having_keys(rows, affected, ["user_id"]) for rows in (users, days.read()))
-        batch.merge(mart, describe_customers(their_users, _purchases(their_days), run), ["user_id"])
-        batch.publish(items)
-
-    booked = days.read() if days.current() else labels(warehouse.spark, [], _CUSTOMER_DAYS_SCHEMA)
+
+    def apply_batch(items: DataFrame, batch: MicroBatch) -> None:
+        sales = _changed_sales(batch, CUSTOMER_VALUE, items, dimensions)
+        orders = batch.book(_ORDERS, _order_entries(sales))
+        days = batch.book(_DAYS, _day_entries(sales, orders.changes))
+        affected = having_keys(users, days.entries.select("user_id").distinct(), ["user_id"])
+        batch.merge(CUSTOMER_VALUE, describe_customers(affected, _purchases(days.after), run), ["user_id"])
+
+    ledger = warehouse.table(_DAYS.spec)
+    booked = _DAYS.settle(ledger.read()) if ledger.current() else labels(warehouse.spark, [], _DAYS_SCHEMA)
     warehouse.store(CUSTOMER_VALUE, describe_customers(users, _purchases(booked), run), run.at)
-    return start(sources.stream(ITEMS.source, pace.files_per_batch), warehouse, CUSTOMER_VALUE, apply_batch, pace)
+    return start(_cleaned_items(sources, pace), warehouse, CUSTOMER_VALUE, apply_batch, pace)
+
+
+def _cleaned_items(sources: Sources, pace: Pace) -> DataFrame:
+    """Spark does not prune columns across the start of a micro-batch, so the stream has only those that are needed."""
+    return ITEMS.without_milestones().clean(sources.stream(ITEMS.source, pace.files_per_batch))
 
 
 def _dimensions(staged: Tables) -> dict[str, DataFrame]:
@@ -91,51 +83,46 @@ def _dimensions(staged: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _valued(raw: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """The winning row of each item in a batch, with what it adds to the totals."""
-    arrived = ITEMS.pick(ITEMS.clean(raw))
-    return lookup(arrived, dimensions, spread_by=ITEMS.key, how="left").selectExpr(
-        *arrived.columns,
-        "acquisition_channel",
-        *(f"{DERIVED_COLUMNS[name]} AS {name}" for name in ("order_date", "item_margin")),
-        f"has_user AND has_product AND {DERIVED_COLUMNS['is_revenue_item']} AS is_sale",
-    )
-
-
-def _merge_items(batch: MicroBatch, warehouse: Warehouse, job: TableSpec, valued: DataFrame) -> PendingMerge:
-    """Merge item rows into the job's own table of winners.
+def _changed_sales(batch: MicroBatch, job: TableSpec, items: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Book item rows in the job's own ledger of winners, and return the sales that this adds and takes back.
 
     Each row is stored with the channel and margin it was counted with, so that exactly those are taken back later,
     even if its user or product has changed in between.
     """
-    table = warehouse.table(filed_by_load(f"{job.name}_items"))
-    return batch.prepare_merge(table, valued, [ITEMS.key], ITEMS.keep_winners)
+    valued = lookup(ITEMS.pick(items), dimensions, spread_by=ITEMS.key, how="left").selectExpr(
+        *items.columns,
+        "acquisition_channel",
+        *(f"{DERIVED_COLUMNS[name]} AS {name}" for name in ("order_date", "item_margin")),
+        f"has_user AND has_product AND {DERIVED_COLUMNS['is_revenue_item']} AS is_sale",
+    )
+    return batch.book(Ledger(f"{job.name}_items", [ITEMS.key], ITEMS.pick), valued).changes.where("is_sale")
 
 
-def _order_differences(sales: DataFrame) -> DataFrame:
-    per_order = sales.where("order_id IS NOT NULL").groupBy("user_id", "order_id")
-    return per_order.agg(F.sum("weight").alias("items"), F.max("loaded_at").alias("last_loaded_at"))
+def _order_entries(sales: DataFrame) -> DataFrame:
+    return _ORDERS.settle(sales.where("order_id IS NOT NULL").selectExpr("user_id", "order_id", "weight AS items"))
 
 
-def _day_differences(sales: DataFrame, order_changes: DataFrame) -> DataFrame:
+def _day_entries(sales: DataFrame, order_changes: DataFrame) -> DataFrame:
     """An order may span several days, so the count of orders is booked on the customer's row without a date."""
-    entries = stack([sales, order_changes.selectExpr("user_id", "weight AS orders")])
-    return entries.groupBy("user_id", "order_date").agg(
-        F.sum("orders").alias("orders"),
-        F.sum("weight").alias("items"),
-        F.sum(F.when(F.col("sale_price").isNotNull(), F.col("weight"))).alias("priced_items"),
-        _weighted("sale_price").alias("revenue"),
-        _weighted("item_margin").alias("margin"),
+    of_items = sales.selectExpr(
+        "user_id",
+        "order_date",
+        "weight AS items",
+        "if(sale_price IS NULL, 0, weight) AS priced_items",
+        _weighted("sale_price", "revenue"),
+        _weighted("item_margin", "margin"),
     )
+    return _DAYS.settle(stack([of_items, order_changes.selectExpr("user_id", "weight AS orders")]))
 
 
 def _purchases(days: DataFrame) -> DataFrame:
     return days.groupBy("user_id").agg(
-        *(F.sum(column).alias(column) for column in ("orders", "items", "priced_items", "revenue", "margin")),
+        *(F.sum(count).alias(count) for count in ("orders", "items", "priced_items")),
+        *(total(amount).alias(amount) for amount in ("revenue", "margin")),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
 
 
-def _weighted(amount: str) -> Column:
-    return total_or_zero(F.col("weight") * F.col(amount))
+def _weighted(amount: str, name: str) -> str:
+    return f"if(weight > 0, {amount}, -{amount}) AS {name}"
