@@ -38,6 +38,7 @@ def test_sql_reads_the_stored_tables(spark, target, odd_dir, tmp_path):
 
 def test_the_exit_status_tells_whether_a_check_blocks(target, odd_dir):
     assert run("check", "--target", target) == 1
+    assert run("check", "--target", target, "--select", "stg_users", "--default-severity", "warn") == 0
     assert run("freshness", "--source", odd_dir) == 0
     assert run("freshness", "--source", odd_dir, "--run-at", "2026-02-01") == 1
     assert run("privacy", "--target", target) == 0

@@ -1,5 +1,6 @@
 """The checks find faults that a sound build never has, and the verdicts follow them. All personal data is made up."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -67,6 +68,10 @@ def test_faults_in_the_logic_of_a_build_are_found(released):
     )
     assert rows(repeats.violations(tables)) == bag((1, 1), (2, 1))
 
+    broken["stg_users"] = sound("stg_users").where("user_id = 2")
+    orphans = suite.find_check(CLOSING_RUN, "relationships", "stg_order_items", "user_id")
+    assert rows(orphans.violations(tables)) == bag((1, 3)) and orphans.violations(sound).isEmpty()
+
 
 def test_a_failed_table_keeps_its_state_and_blocks_nothing_that_is_not_built_from_it(released):
     sources, warehouse = released
@@ -78,6 +83,25 @@ def test_a_failed_table_keeps_its_state_and_blocks_nothing_that_is_not_built_fro
     assert stale == ["stg_orders"]
 
 
+def test_a_merge_that_was_held_back_is_taken_again_once_it_passes(released, tmp_path):
+    spark = released[0].spark
+    sources = Sources(spark, shutil.copytree(released[0].folder, tmp_path / "shop"))
+    warehouse = Warehouse(spark, shutil.copytree(released[1].root, tmp_path / "warehouse"))
+    new = {"created_at": "2025-12-20", "loaded_at": "2025-12-21"}
+    append_rows(sources.folder, "raw_orders", [order(3, user_id=3, **new)])
+    assert not gated_build(sources, warehouse, CLOSING_RUN, full_refresh=False).passed
+    assert rows(stored_tables(warehouse)("stg_orders"), "order_id") == bag((1,))
+
+    append_rows(sources.folder, "raw_users", [user(3, **new)])
+    assert gated_build(sources, warehouse, CLOSING_RUN, full_refresh=False).passed
+    assert rows(stored_tables(warehouse)("stg_orders"), "order_id") == bag((1,), (3,))
+
+
+def test_checks_can_be_limited_to_some_tables(released):
+    report = suite.check_warehouse(released[1], CLOSING_RUN, select=["stg_users"])
+    assert rows(report.results, "model", "status") == bag(*[("stg_users", "pass")] * 3)
+
+
 def test_freshness_goes_by_the_unrounded_age(spark, tmp_path):
     shop = {
         "raw_orders": [order(1, created_at="2025-12-31 22:00")],

@@ -1,5 +1,6 @@
 """Stored tables change all at once, and a merge touches only what it must."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -61,6 +62,12 @@ def test_the_second_of_two_overlapping_writers_is_refused(spark, table):
     assert table.latest("created_at") is None
 
 
+def test_the_current_version_is_the_last_of_many(table):
+    for number in range(2, 14):
+        table.publish(replace(table.current(), number=number))
+        assert table.current().number == number
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="broken"):
         table.draft(table.read().selectExpr("if(id = 3, raise_error('broken'), id) AS id", "created_at"))

@@ -84,14 +84,15 @@ class Job:
         self._deliver(inventory(self.warehouse))
 
     def release(self) -> bool:
-        """Rebuild and check the warehouse, and release the tables that pass."""
-        release = gated_build(self.sources, self.warehouse, self.run, self.options.default_severity)
+        """Build and check the warehouse, and release the tables that pass."""
+        options = self.options
+        release = gated_build(self.sources, self.warehouse, self.run, options.default_severity, not options.merge)
         self._deliver(release.report)
         return release.passed
 
     def check(self) -> bool:
         """Run every data check on the stored warehouse."""
-        report = check_warehouse(self.warehouse, self.run, self.options.default_severity)
+        report = check_warehouse(self.warehouse, self.run, self.options.default_severity, self.options.select)
         self._deliver(report.results.orderBy("failing_rows", ascending=False))
         return report.passed
 
@@ -189,42 +190,38 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, source: bool = False, target: bool = True) -> argparse.ArgumentParser:
+    def add(command: Callable, *shared: str) -> argparse.ArgumentParser:
         sub = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command, source=None, lookback_days=0)
-        if source:
-            sub.add_argument("--source", required=True, help="folder of the source tables")
-        if target:
-            sub.add_argument("--target", required=True, help="root folder of the warehouse")
-        _add_common_options(sub)
+        sub.set_defaults(command=command, loaded_through=None, active_days=ACTIVE_CUSTOMER_DAYS, lookback_days=0)
+        for option in (*shared, "--run-at", "--output", "--show"):
+            sub.add_argument(option, **_shared_options()[option])
         return sub
 
-    sub = add(Job.build, source=True)
-    sub.add_argument("--select", nargs="+", default=list(LAYERS), help="layers or tables to build (default: all)")
+    sub = add(Job.build, "--source", "--target", "--loaded-through", "--active-days", "--select")
     sub.add_argument("--full-refresh", action="store_true", help="replace the tables instead of merging into them")
     sub.add_argument("--resume", action="store_true", help="skip the tables already published at this run time")
     sub.add_argument("--lookback-days", type=int, default=0, help="also reload so many days before the newest row")
     sub.add_argument("--drift", action="store_true", help="report the rows that changed instead of the table sizes")
 
-    add(Job.follow, source=True)
+    add(Job.follow, "--source", "--target", "--loaded-through", "--active-days")
+    add(Job.check, "--target", "--active-days", "--select", "--default-severity")
 
-    for sub in (add(Job.release, source=True), add(Job.check)):
-        sub.add_argument("--default-severity", choices=SEVERITIES, default="error", help="whether failures block")
+    sub = add(Job.release, "--source", "--target", "--loaded-through", "--active-days", "--default-severity")
+    sub.add_argument("--merge", action="store_true", help="merge into the stored tables instead of rebuilding them")
 
-    sub = add(Job.violations)
+    sub = add(Job.violations, "--target", "--active-days")
     sub.add_argument("name", help="check_name, as the check command lists it")
     sub.add_argument("--model", help="the table, if several have a check of that name")
     sub.add_argument("--column", help="the column, if several have a check of that name")
 
-    sub = add(Job.freshness, source=True, target=False)
+    sub = add(Job.freshness, "--source")
     sub.add_argument("--warn-after-hours", type=float, default=WARN_AFTER_HOURS)
     sub.add_argument("--error-after-hours", type=float, default=ERROR_AFTER_HOURS)
 
-    add(Job.privacy)
-    add(Job.snapshot, source=True)
-    add(Job.prices).add_argument("product_id", type=int)
+    add(Job.snapshot, "--source", "--target", "--loaded-through")
+    add(Job.prices, "--target").add_argument("product_id", type=int)
 
-    sub = add(Job.metrics)
+    sub = add(Job.metrics, "--target")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "metrics:\n" + "\n".join(f"  {name:24} {metric.description}" for name, metric in METRICS.items())
     sub.add_argument("names", nargs="+", metavar="METRIC")
@@ -233,33 +230,38 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--to-date", choices=GRAINS, help="accumulate from the start of each such period")
     sub.add_argument("--where", nargs="+", type=_filter, default=[], help="DIMENSION=A, =A|B or =LEAST..GREATEST")
 
-    sub = add(Job.report)
+    sub = add(Job.report, "--target", "--loaded-through", "--active-days")
     sub.add_argument("name", choices=REPORTS, metavar="REPORT", help=", ".join(REPORTS))
     sub.add_argument("--source", help="folder of the source tables, for the reports that look at raw rows")
 
-    sub = add(Job.learn)
+    sub = add(Job.learn, "--target", "--active-days")
     sub.add_argument("name", choices=LEARNERS)
     sub.add_argument("--cutoff", type=date.fromisoformat, help="learn from before this date and assess after it")
 
-    sub = add(Job.stream, source=True)
+    sub = add(Job.stream, "--source", "--target", "--active-days")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--interval", help="keep running, as in '5 minutes' (default: work off what has arrived)")
     sub.add_argument("--files-per-batch", type=int)
 
-    add(Job.sql).add_argument("statement")
-    add(Job.profile)
-    add(Job.register)
-    add(Job.unused)
+    add(Job.sql, "--target").add_argument("statement")
+    for command in (Job.privacy, Job.profile, Job.register, Job.unused):
+        add(command, "--target")
     return parser
 
 
-def _add_common_options(parser: argparse.ArgumentParser) -> None:
+def _shared_options() -> dict[str, dict]:
     now = datetime.now(UTC).isoformat(timespec="seconds")
-    parser.add_argument("--run-at", type=_time, default=now, help="run time, UTC unless it has a zone (default: now)")
-    parser.add_argument("--loaded-through", type=_time, help="ignore the rows loaded or extracted after this time")
-    parser.add_argument("--active-days", type=int, default=ACTIVE_CUSTOMER_DAYS, help="how long a buyer stays active")
-    parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing it")
-    parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print")
+    return {
+        "--source": {"required": True, "help": "folder of the source tables"},
+        "--target": {"required": True, "help": "root folder of the warehouse"},
+        "--run-at": {"type": _time, "default": now, "help": "run time, UTC unless it has a zone (default: now)"},
+        "--loaded-through": {"type": _time, "help": "ignore the source rows loaded or extracted after this time"},
+        "--active-days": {"type": int, "help": "how long a buyer stays active (default: %(default)s)"},
+        "--select": {"nargs": "+", "default": list(LAYERS), "help": "layers or tables (default: all)"},
+        "--default-severity": {"choices": SEVERITIES, "default": "error", "help": "whether failures block"},
+        "--output": {"help": "write the result as Parquet to this new folder instead of printing it"},
+        "--show": {"type": int, "default": 100, "metavar": "ROWS", "help": "how many rows to print"},
+    }
 
 
 def _time(text: str) -> datetime:

@@ -86,16 +86,19 @@ def time_in_status(history: DataFrame) -> DataFrame:
 
 def backlog(history: DataFrame) -> DataFrame:
     """How many orders stood in each status at each time at which an extract changed anything."""
-    spans = history.groupBy(F.expr(_STATUS).alias("status"), "valid_from", "valid_to").agg(F.count("*").alias("orders"))
-    # There is one time per extract, and one span per status and pair of times.
-    starts, ends = (F.collect_set(time).over(Window.partitionBy()) for time in ("valid_from", "valid_to"))
-    return (
-        spans.withColumn("times", F.array_union(starts, ends))
-        .withColumn("as_of", F.explode("times"))
-        .where("valid_from <= as_of AND (valid_to IS NULL OR as_of < valid_to)")
-        .groupBy("as_of", "status")
-        .agg(F.sum("orders").alias("order_count"))
+    moves = history.selectExpr(f"{_STATUS} AS status", "stack(2, valid_from, 1, valid_to, -1) AS (since, change)")
+    changes = moves.where("since IS NOT NULL").groupBy("status", "since").agg(F.sum("change").alias("change"))
+    # The windows have one row per status and extract.
+    in_order = Window.partitionBy("status").orderBy("since")
+    levels = changes.withColumns(
+        {
+            "order_count": F.sum("change").over(in_order),
+            "until": F.lead("since").over(in_order),
+            "times": F.collect_set("since").over(Window.partitionBy()),
+        }
     )
+    while_it_holds = "explode(filter(times, t -> t >= since AND (until IS NULL OR t < until))) AS as_of"
+    return levels.where("order_count > 0").selectExpr(while_it_holds, "status", "order_count")
 
 
 def _open(history: DataFrame) -> DataFrame:

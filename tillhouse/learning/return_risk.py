@@ -29,16 +29,17 @@ def return_risk(items: DataFrame, cutoff: date) -> DataFrame:
     The model learns from the earlier items that were completed or returned. Items with the same traits are counted up
     first, so the cost of an iteration does not grow with the number of items.
     """
-    described = items.selectExpr(
-        "order_item_id",
-        "order_date",
-        "is_cancelled",
-        "CASE item_status WHEN 'Returned' THEN true WHEN 'Complete' THEN false END AS was_returned",
-        *(f"{sql} AS {name}" for name, sql in TRAITS.items()),
+    described = materialize(
+        items.where("NOT is_cancelled").selectExpr(
+            "order_item_id",
+            "order_date",
+            "CASE item_status WHEN 'Returned' THEN true WHEN 'Complete' THEN false END AS was_returned",
+            *(f"{sql} AS {name}" for name, sql in TRAITS.items()),
+        )
     )
     settled = described.where((F.col("order_date") < cutoff) & F.col("was_returned").isNotNull())
     examples = settled.groupBy(*TRAITS, F.col("was_returned").alias("label")).agg(F.count("*").alias("weight"))
-    recent = described.where((F.col("order_date") >= cutoff) & ~F.col("is_cancelled"))
+    recent = described.where(F.col("order_date") >= cutoff)
 
     hashed = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES).transform
     scored = with_probability(hashed(materialize(examples)), hashed(recent), "return_probability", PENALTY)

@@ -15,7 +15,7 @@ from tillhouse.plans.tables import Tables
 
 SEVERITIES = ("error", "warn")
 
-_ANY_NUMBER = 2**62
+_ANY_NUMBER = str(2**62)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -55,23 +55,29 @@ class RowCheck(Check):
         return tables(self.model).where(self.violated).selectExpr(*self.show)
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """What each row of a table says about its value: that it occurs ``rows`` times, and may ``allowed`` times."""
+
+    table: str
+    rows: int = 1
+    allowed: str = "0"
+
+
 @dataclass(frozen=True, kw_only=True)
 class ValueCheck(Check):
     """A rule about how often each value of a column may occur. Nulls are not looked at."""
 
     @abstractmethod
-    def evidence(self, tables: Tables) -> DataFrame:
-        """Rows of ``value``, ``rows`` and ``allowed``. A value's rows beyond its greatest allowance fail."""
+    def evidence(self) -> list[Evidence]:
+        """The tables to look at. A value's rows beyond its greatest allowance fail."""
 
     def violations(self, tables: Tables) -> DataFrame:
-        per_value = _failures_per_value(self.evidence(tables), ["value"])
-        return per_value.where("failing_rows > 0").select(F.col("value").alias(self.column), "failing_rows")
-
-    def _values(self, table: DataFrame, rows: int, allowed: Column | int) -> DataFrame:
-        value = F.col(self.column)
-        return table.where(value.isNotNull()).select(
-            value.alias("value"), F.lit(rows).alias("rows"), F.lit(allowed).cast("bigint").alias("allowed")
+        evidence = stack(
+            tables(piece.table).selectExpr(self.column, f"{piece.rows} AS rows", f"{piece.allowed} AS allowed")
+            for piece in self.evidence()
         )
+        return _failures_per_value(evidence.dropna(), [self.column]).where("failing_rows > 0").drop("rows")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -80,8 +86,8 @@ class Unique(ValueCheck):
 
     name: str = "unique"
 
-    def evidence(self, tables: Tables) -> DataFrame:
-        return self._values(tables(self.model), rows=1, allowed=1)
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.model, allowed="1")]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -91,9 +97,9 @@ class AcceptedValues(ValueCheck):
     name: str = "accepted_values"
     accepted: tuple[str, ...]
 
-    def evidence(self, tables: Tables) -> DataFrame:
-        allowed = F.when(F.col(self.column).isin(*self.accepted), _ANY_NUMBER).otherwise(0)
-        return self._values(tables(self.model), rows=1, allowed=allowed)
+    def evidence(self) -> list[Evidence]:
+        listed = ", ".join(map(repr, self.accepted))
+        return [Evidence(self.model, allowed=f"if({self.column} IN ({listed}), {_ANY_NUMBER}, 0)")]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -106,9 +112,8 @@ class ForeignKey(ValueCheck):
     name: str = "relationships"
     parent: str
 
-    def evidence(self, tables: Tables) -> DataFrame:
-        children = self._values(tables(self.model), rows=1, allowed=0)
-        return children.unionByName(self._values(tables(self.parent), rows=0, allowed=_ANY_NUMBER))
+    def evidence(self) -> list[Evidence]:
+        return [Evidence(self.model), Evidence(self.parent, rows=0, allowed=_ANY_NUMBER)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -150,7 +155,7 @@ def accepted_range(model: str, column: str, least: int, greatest: int | None = N
 def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with ``checked_rows``, ``failing_rows`` and, for value checks, ``failing_values``.
 
-    All row checks of a table share one scan of it, and all value checks share one shuffle.
+    A table is scanned once for all its row checks and once for its value checks, which all share one shuffle.
     """
     if not checks:
         raise ValueError("there is nothing to check")
@@ -200,14 +205,12 @@ def _count_row_failures(table: DataFrame, checks: dict[int, RowCheck]) -> DataFr
 
 
 def _count_value_failures(tables: Tables, checks: dict[int, ValueCheck]) -> DataFrame:
-    def evidence(check_id: int, check: ValueCheck) -> DataFrame:
-        rows = check.evidence(tables)
-        # Ids, which are most of the values, go through the shuffle as numbers.
-        number, text = ("value", "NULL") if dict(rows.dtypes)["value"] == "bigint" else ("NULL", "value")
-        typed = f"CAST({number} AS BIGINT) AS number", f"CAST({text} AS STRING) AS text"
-        return rows.selectExpr(f"{check_id} AS check_id", *typed, "rows", "allowed")
-
-    per_value = _failures_per_value(stack(evidence(*entry) for entry in checks.items()), ["check_id", "number", "text"])
+    by_table = defaultdict(list)
+    for check_id, check in checks.items():
+        for piece in check.evidence():
+            by_table[piece.table].append((check_id, check.column, piece))
+    evidence = stack(_gather(tables(name), pieces) for name, pieces in by_table.items())
+    per_value = _failures_per_value(evidence, ["check_id", "number", "text"])
     return per_value.groupBy("check_id").agg(
         F.sum("rows").alias("checked_rows"),
         F.sum("failing_rows").alias("failing_rows"),
@@ -215,6 +218,16 @@ def _count_value_failures(tables: Tables, checks: dict[int, ValueCheck]) -> Data
     )
 
 
+def _gather(table: DataFrame, pieces: Sequence[tuple[int, str, Evidence]]) -> DataFrame:
+    """All evidence from one table. Ids, which are most of the values, go through the shuffle as numbers."""
+    types, entries = dict(table.dtypes), []
+    for check_id, column, piece in pieces:
+        number, text = (column, "NULL") if types[column] == "bigint" else ("NULL", column)
+        entries.append(f"{check_id}, bigint({number}), string({text}), {piece.rows}, bigint({piece.allowed})")
+    gathered = table.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
+    return gathered.toDF("check_id", "number", "text", "rows", "allowed").dropna("all", subset=["number", "text"])
+
+
 def _failures_per_value(evidence: DataFrame, value: list[str]) -> DataFrame:
     excess = F.greatest(F.sum("rows") - F.max("allowed"), F.lit(0))
     return evidence.groupBy(*value).agg(F.sum("rows").alias("rows"), excess.alias("failing_rows"))

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Candidates:
-    """A full build that readers cannot see yet, and the number of failing rows of every check on it."""
+    """A build that readers cannot see yet, and the number of failing rows of every check on it."""
 
     run: Run
     drafts: dict[str, Version]
@@ -53,17 +53,23 @@ class Release:
         return all(decision.outcome == "released" for decision in self.decisions)
 
 
-def gated_build(sources: Sources, warehouse: Warehouse, run: Run, default_severity: str = "error") -> Release:
-    """Rebuild the warehouse, check it, and release the tables that no failed check stands against."""
-    return release(warehouse, prepare(sources, warehouse, run), default_severity)
+def gated_build(
+    sources: Sources, warehouse: Warehouse, run: Run, default_severity: str = "error", full_refresh: bool = True
+) -> Release:
+    """Build the warehouse, check it, and release the tables that no failed check stands against."""
+    return release(warehouse, prepare(sources, warehouse, run, full_refresh), default_severity)
 
 
-def prepare(sources: Sources, warehouse: Warehouse, run: Run) -> Candidates:
-    """Build all tables in full, each layer from the candidates of the layers before it, and run the checks."""
+def prepare(sources: Sources, warehouse: Warehouse, run: Run, full_refresh: bool = True) -> Candidates:
+    """Build all tables, each layer from the candidates of the layers before it, and run the checks.
+
+    Without ``full_refresh`` the candidates are merges into the stored tables. One that is held back leaves its table's
+    high-water mark where it was, so the next run takes its rows again.
+    """
     frames = read_sources(sources, MODELS.values(), run)
     tables, drafts = frames.__getitem__, {}
     for layer in in_layers(MODELS.values()):
-        written = concurrently(warehouse.spark, lambda m: draft(warehouse, m, tables, run, full_refresh=True), layer)
+        written = concurrently(warehouse.spark, lambda m: draft(warehouse, m, tables, run, full_refresh), layer)
         for model, version in zip(layer, written):
             drafts[model.name] = version
             frames[model.name] = warehouse.table(model.spec).read(version)

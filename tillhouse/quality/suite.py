@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.marts import CUSTOMER_STATUSES
 from tillhouse.models.staging import STATUSES
-from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS, stored_tables
+from tillhouse.plans.build import selected_models
+from tillhouse.plans.tables import CUSTOMERS, ENRICHED, LAYERS, MODELS, stored_tables
 from tillhouse.quality.checks import (
     AcceptedValues,
     Check,
@@ -226,9 +228,13 @@ class QualityReport:
         return self.failed_checks == 0
 
 
-def check_warehouse(warehouse: Warehouse, run: Run, default_severity: str = "error") -> QualityReport:
-    """Run every check on the stored tables, whatever the others find, and store the results beside them."""
-    graded = grade(count_failures(stored_tables(warehouse), warehouse_checks(run)), default_severity)
+def check_warehouse(
+    warehouse: Warehouse, run: Run, default_severity: str = "error", select: Collection[str] = tuple(LAYERS)
+) -> QualityReport:
+    """Run every check on the selected layers or tables, whatever the others find, and store the results."""
+    selected = {model.name for model in selected_models(select)}
+    checks = [check for check in warehouse_checks(run) if check.model in selected]
+    graded = grade(count_failures(stored_tables(warehouse), checks), default_severity)
     results = warehouse.store(CHECK_RESULTS, graded, run.at)
     tally = Counter(check.status for check in results.select("status").collect())
     report = QualityReport(results, tally["fail"], tally["warn"])

@@ -20,6 +20,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. Only that name leaves the JVM, however many there are."""
+        in_order = self._file_system.globStatus(self._child(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         """Content of a small file."""
         stream = self._file_system.open(self._child(name))

@@ -100,8 +100,8 @@ class Table:
 
     def current(self) -> Version | None:
         """The version that readers see, or ``None`` if the table is not stored yet."""
-        names = self._versions.names()
-        return Version.from_json(self._versions.read_text(names[-1])) if names else None
+        name = self._versions.last_name("*.json")
+        return Version.from_json(self._versions.read_text(name)) if name else None
 
     def versions(self) -> list[Version]:
         """Every published version, oldest first."""
