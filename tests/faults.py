@@ -1,8 +1,19 @@
 """A warehouse in which jobs die at chosen moments, to test what a restart makes of it."""
 
+import shutil
+from pathlib import Path
+
 from tillhouse.storage import Table, Warehouse
 
 
+def on_disk(address):
+    return Path(address.removeprefix("file:"))
+
+
+def copy_of(warehouse, folder):
+    return shutil.copytree(on_disk(warehouse.root), folder, dirs_exist_ok=True)
+
+
 class Stopped(Exception):
     """Stands for a lost machine."""
 

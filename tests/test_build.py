@@ -1,6 +1,5 @@
 """The warehouse build: what it refuses, what it leaves alone, and what a restart makes of a stopped run."""
 
-import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,7 +10,7 @@ import pytest
 
 from tests.compare import bag, rows
 from tests.conftest import side_by_side
-from tests.faults import FailingWarehouse, Stopped
+from tests.faults import FailingWarehouse, Stopped, copy_of, on_disk
 from tests.shop import append_rows, at, item, product, user, write_shop
 from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.merge import CHANGED_AT
@@ -36,7 +35,7 @@ def test_a_missing_source_column_fails_before_anything_is_written(spark, warehou
     pq.write_table(pa.table({"id": [1]}), only_file)
     with pytest.raises(SourceSchemaError, match="retail_price"):
         build(Sources(spark, folder), warehouse, CLOSING_RUN)
-    assert not Path(warehouse.root).exists()
+    assert not on_disk(warehouse.root).exists()
 
 
 def test_a_layer_needs_its_inputs_stored(spark, warehouse, empty_dir):
@@ -92,14 +91,14 @@ def restart(request, spark, odd_dir, tmp_path_factory):
     sources, folder = Sources(spark, odd_dir), tmp_path_factory.mktemp("restarts")
     december = Warehouse(spark, folder / "december")
     build(sources, december, DECEMBER_RUN)
-    undisturbed = Warehouse(spark, shutil.copytree(december.root, folder / "undisturbed"))
+    undisturbed = Warehouse(spark, copy_of(december, folder / "undisturbed"))
     build(sources, undisturbed, CLOSING_RUN)
     expected = contents(undisturbed)
 
     def stop_and_restart(stop_at, resume):
-        root = shutil.copytree(december.root, folder / f"{stop_at}-{resume}")
+        root = copy_of(december, folder / f"{stop_at}-{resume}")
         if stop_at is None:
-            shutil.copytree(undisturbed.root, root, dirs_exist_ok=True)
+            copy_of(undisturbed, root)
         else:
             with pytest.raises(Stopped):
                 build(sources, FailingWarehouse(spark, root, before=lambda name, _: name == stop_at), CLOSING_RUN)

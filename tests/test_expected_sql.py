@@ -32,7 +32,7 @@ def comparison(request, spark, data_dir, odd_dir, empty_dir):
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 97
+    assert len(STATED) == 100
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "odd", "empty"])

@@ -110,7 +110,10 @@ def check_forecast(learn, source_dir):
     assert Counter(row[:3] for row in forecasts) == Counter(expected)
     assert all(0 <= row.forecast_revenue < float("inf") for row in forecasts)
     if sum(sale["order_date"] < start for sale in sales) >= 5000:
-        actual, estimated = (np.array([sum(float(r[at]) for r in forecasts if r[1] == d) for d in days]) for at in (2, 3))
+        actual, estimated = (
+            np.array([sum(float(row[column]) for row in forecasts if row.forecast_date == day) for day in days])
+            for column in ("actual_revenue", "forecast_revenue")
+        )
         mean = float(sum(amount for (_, day), amount in revenue.items() if 0 < (start - day).days <= 364)) / 364
         assert prediction.quality["absolute_error"] == pytest.approx(abs(estimated - actual).sum())
         assert abs(estimated - actual).sum() < abs(mean - actual).sum()
@@ -158,7 +161,9 @@ PREDICTIONS = {
 def with_other_outcomes(request, tables_of):
     items, later = tables_of("odd")[0](ENRICHED), F.col("order_date") >= CUTOFF
     all_returned = {"item_status": "Returned", "is_returned": True, "is_revenue_item": False}
-    altered = items.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in all_returned.items()})
+    altered = items.withColumns(
+        {name: F.when(later, value).otherwise(F.col(name)) for name, value in all_returned.items()}
+    )
 
     def predict_from_both(model):
         return [sorted(PREDICTIONS[model](rows).collect(), key=lambda row: repr(row[:-1])) for rows in (items, altered)]

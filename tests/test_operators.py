@@ -114,7 +114,8 @@ def test_repeated_pairs_equal_brute_force_with_huge_baskets_and_a_best_seller(sp
     shared = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     holding = Counter(item for _, item in lines)
     expected = ((a, b, count, holding[a], holding[b]) for (a, b), count in shared.items() if count >= 2)
-    assert rows(repeated_pairs(make_frame(spark, "basket bigint, item bigint", lines), block_items=16)) == bag(*expected)
+    pairs = repeated_pairs(make_frame(spark, "basket bigint, item bigint", lines), block_items=16)
+    assert rows(pairs) == bag(*expected)
 
 
 def test_components_follow_a_long_chain_to_its_end(spark):

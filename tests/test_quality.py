@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag, make_frame, rows
+from tests.faults import copy_of
 from tests.shop import append_rows, at, item, order, product, user, write_shop
 from tillhouse.history.snapshots import SNAPSHOTS
 from tillhouse.plans.audit import current_versions
@@ -86,7 +87,7 @@ def test_a_failed_table_keeps_its_state_and_blocks_nothing_that_is_not_built_fro
 def test_a_merge_that_was_held_back_is_taken_again_once_it_passes(released, tmp_path):
     spark = released[0].spark
     sources = Sources(spark, shutil.copytree(released[0].folder, tmp_path / "shop"))
-    warehouse = Warehouse(spark, shutil.copytree(released[1].root, tmp_path / "warehouse"))
+    warehouse = Warehouse(spark, copy_of(released[1], tmp_path / "warehouse"))
     new = {"created_at": "2025-12-20", "loaded_at": "2025-12-21"}
     append_rows(sources.folder, "raw_orders", [order(3, user_id=3, **new)])
     assert not gated_build(sources, warehouse, CLOSING_RUN, full_refresh=False).passed

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import bag, make_frame, rows
+from tests.faults import on_disk
 from tests.shop import at
 from tillhouse.storage import PersonalDataError, TableNotStoredError, TableSpec
 from tillhouse.storage.scratch import Scratch
@@ -97,7 +98,7 @@ def test_personal_data_is_never_written(spark, warehouse):
         table.draft(spark.range(1).selectExpr("id", "'' AS Email"))
     with pytest.raises(TableNotStoredError):
         table.read()
-    assert not Path(table.path).exists()
+    assert not on_disk(table.path).exists()
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):

@@ -1,5 +1,6 @@
 """Who the valuable customers are, and how customers come, stay and go."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ from tillhouse.models.marts import customer_status
 from tillhouse.operators.ranking import with_position
 from tillhouse.settings import ACTIVE_CUSTOMER_DAYS
 
+CONVERSION_HORIZON_DAYS = (7, 30, 90, 365)
+
 
 def top_customers(customers: DataFrame, count: int = 100) -> DataFrame:
     """The customers of the customer mart with the highest lifetime value; ties go to the smaller id."""
@@ -104,3 +107,26 @@ def status_by_month(
         .agg(F.count("*").alias("customers"))
         .where("customer_status <> 'new'")
     )
+
+
+def conversion_maturity(
+    customers: DataFrame, users: DataFrame, today: date, horizon_days: Sequence[int] = CONVERSION_HORIZON_DAYS
+) -> DataFrame:
+    """Each channel's share of customers who first bought within so many days of registering.
+
+    Only those who have had all these days count. The channel mart's plain conversion rate favours old channels, whose
+    customers have had longer to buy. ``customers`` is the customer mart and ``users`` the staging table.
+    """
+    deadline = F.date_add(F.to_date("user_created_at"), F.col("horizon_days").cast("int"))
+    mature, converted = F.count("*"), F.count_if(F.col("first_order_date") <= deadline)
+    return (
+        customers.join(users.select("user_id", "user_created_at"), "user_id")
+        .withColumn("horizon_days", F.explode(F.lit(list(horizon_days)).cast("array<bigint>")))
+        .where(deadline < today)
+        .groupBy("acquisition_channel", "horizon_days")
+        .agg(
+            mature.alias("mature_customers"),
+            converted.alias("converted_customers"),
+            percent(converted, mature).alias("conversion_rate_pct"),
+        )
+    )

@@ -1,6 +1,15 @@
 """What the ready-made analyses must return, and the true values behind the estimates, in DuckDB SQL."""
 
-from tillhouse.functions.expected_sql import cents, count_where, percent, ratio, total_or_zero, whole_days, with_tables
+from tillhouse.functions.expected_sql import (
+    cents,
+    count_where,
+    percent,
+    ratio,
+    tidy,
+    total_or_zero,
+    whole_days,
+    with_tables,
+)
 from tillhouse.models.expected_sql import WAREHOUSE
 
 _BY_VALUE = "row_number() OVER (ORDER BY lifetime_value DESC, user_id)"
@@ -111,6 +120,49 @@ LATE_ARRIVAL_PROFILE = _select(
         HAVING max(r.loaded_at) > (SELECT min(loaded_at) FROM raw_order_items)""",
 )
 
+REVENUE_RESTATEMENTS = _select(
+    f"""SELECT order_month, load_month, items - lag(items, 1, 0) OVER loads AS item_change,
+        {cents("revenue - lag(revenue, 1, 0) OVER loads")} AS revenue_change, revenue AS reported_revenue
+    FROM reported WINDOW loads AS (PARTITION BY order_month ORDER BY load_month)
+    QUALIFY item_change <> 0 OR revenue_change <> 0""",
+    known=f"""
+        SELECT id, order_id, user_id, product_id, {tidy("status")} AS item_status, {cents("sale_price")} AS price,
+            created_at, loaded_at,
+            unnest((SELECT list(DISTINCT date_trunc('month', loaded_at)::DATE) FROM raw_order_items)) AS load_month
+        FROM raw_order_items""",
+    judged="""
+        SELECT *, item_status NOT IN ('Cancelled', 'Returned')
+            AND user_id IN (SELECT user_id FROM stg_users) AND product_id IN (SELECT product_id FROM stg_products)
+            AND 1 = row_number() OVER (PARTITION BY id, load_month
+                ORDER BY created_at DESC, loaded_at DESC, order_id, user_id, product_id, item_status, price) AS counts
+        FROM known WHERE loaded_at < load_month + INTERVAL 1 MONTH""",
+    reported=f"""
+        SELECT date_trunc('month', created_at)::DATE AS order_month, load_month, {count_where("counts")} AS items,
+            {total_or_zero("if(counts, price, 0)")} AS revenue
+        FROM judged GROUP BY 1, 2""",
+)
+
+DISCOUNT_BANDS_BY_CATEGORY = _select(f"""
+    SELECT product_category,
+        list_max(list_filter(range(0, 100, 10), lambda pct: 100 * sale_price <= (100 - pct) * retail_price))
+            AS discount_from_pct,
+        count(*) AS item_count, {percent(count_where("is_returned"), "count(*)")} AS return_rate,
+        {cents("sum(if(is_returned, 0, sale_price))")} AS revenue,
+        {cents("sum(if(is_returned, 0, retail_price - sale_price))")} AS discount,
+        {cents("sum(if(is_returned, 0, item_margin))")} AS gross_margin
+    FROM items WHERE NOT is_cancelled AND sale_price > 0 AND retail_price > 0 GROUP BY 1, 2""")
+
+CHANNEL_CONVERSION_MATURITY = _select(
+    f"""SELECT acquisition_channel, horizon_days, count(*) AS mature_customers,
+        {count_where("converted")} AS converted_customers,
+        {percent(count_where("converted"), "count(*)")} AS conversion_rate_pct
+    FROM (
+        SELECT *, EXISTS (FROM sales s WHERE s.user_id = h.user_id AND order_date - day <= horizon_days) AS converted
+        FROM horizons h WHERE DATE '2026-01-01' - day > horizon_days)
+    GROUP BY 1, 2""",
+    horizons="SELECT *, user_created_at::DATE AS day, unnest([7, 30, 90, 365])::BIGINT AS horizon_days FROM stg_users",
+)
+
 PRODUCT_PAIR_AFFINITY = _select(
     "SELECT *, shared_orders * (SELECT count(DISTINCT order_id) FROM lines) / (orders_a * orders_b) AS lift FROM pairs",
     **_BASKETS,

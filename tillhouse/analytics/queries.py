@@ -28,6 +28,12 @@ def customer_status_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.status_by_month(tables(ENRICHED), tables("stg_users"), last=CLOSING_RUN.day)
 
 
+def channel_conversion_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each channel's conversion rate at equal time since registration."""
+    tables = closing_tables(spark, source_dir)
+    return customers.conversion_maturity(tables(CUSTOMERS), tables("stg_users"), CLOSING_RUN.day)
+
+
 def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The way from the total of the raw item feed down to reported revenue."""
     tables = closing_tables(spark, source_dir)
@@ -50,6 +56,17 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.late_arrivals(closing_tables(spark, source_dir)("raw_order_items"))
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the revenue reported for each month moved as later loads came in."""
+    tables = closing_tables(spark, source_dir)
+    return revenue.revenue_restatements(*map(tables, ("raw_order_items", "stg_products", "stg_users")))
+
+
+def discount_bands_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, margin and returns of each category by the depth of the discount."""
+    return revenue.discount_bands(_items(spark, source_dir))
+
+
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products that repeatedly sell in the same order."""
     return baskets.pair_affinity(_items(spark, source_dir))

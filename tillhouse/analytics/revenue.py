@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import percent, total, total_or_zero
+from tillhouse.functions.money import cents, percent, total, total_if, total_or_zero
 from tillhouse.functions.times import moment, whole_days
 from tillhouse.models.enriched import DERIVED_COLUMNS
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.merge import net
 
 OUTCOMES = ("superseded", "no_product", "no_user", "no_status", "cancelled", "returned", "revenue")
 
@@ -111,3 +112,50 @@ def late_arrivals(raw_items: DataFrame) -> DataFrame:
     # The windows have one row per number of days.
     so_far, overall = (F.sum("item_count").over(rows) for rows in (Window.orderBy("lag_days"), Window.partitionBy()))
     return histogram.withColumn("cumulative_pct", percent(so_far, overall))
+
+
+def revenue_restatements(raw_items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """How each month's loads changed the revenue of each order month, and what was then reported for it.
+
+    This is why two reports on the same month disagree: late items add to it, and returns take from it. ``products`` and
+    ``users`` are the staging tables as they are now, so the last figure of each order month is that of the mart.
+    """
+    cleaned = ITEMS.without_milestones().clean(raw_items)
+    monthly = ITEMS.pick(cleaned.withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month")), per=["load_month"])
+    # The window has one row per month. A later load takes over unless it brings an earlier creation time.
+    so_far = Window.partitionBy(ITEMS.key).orderBy("load_month")
+    reigns = (
+        monthly.withColumn("newest", F.max("item_created_at").over(so_far))
+        .where("item_created_at <=> newest")
+        .withColumn("until", F.lead("load_month").over(so_far))
+    )
+    known = {"user_id": users.select("user_id"), "product_id": products.select("product_id")}
+    entries = lookup(reigns.where(DERIVED_COLUMNS["is_revenue_item"]), known, spread_by=ITEMS.key).selectExpr(
+        f"{DERIVED_COLUMNS['order_month']} AS order_month",
+        "stack(2, load_month, 1L, sale_price, until, -1L, -sale_price) AS (load_month, item_change, revenue_change)",
+    )
+    changes = net(entries.where("load_month IS NOT NULL"), ["order_month", "load_month"])
+    reported = F.sum("revenue_change").over(Window.partitionBy("order_month").orderBy("load_month"))
+    return changes.withColumn("reported_revenue", cents(reported))
+
+
+def discount_bands(items: DataFrame) -> DataFrame:
+    """What discounts cost in each category, in steps of ten percent off the list price, and how often they come back.
+
+    ``discount_from_pct`` is the lower end of the step, or null for items sold above the list price. Cancelled items and
+    those without a positive sale and list price are left out; the amounts are those of the items that were kept.
+    """
+    step = "if(sale_price <= retail_price, 10 * (10 * (retail_price - sale_price) DIV retail_price), NULL)"
+    kept, item_count = F.col("is_revenue_item"), F.count("*")
+    return (
+        items.where("NOT is_cancelled AND sale_price > 0 AND retail_price > 0")
+        .withColumn("discount", F.col("retail_price") - F.col("sale_price"))
+        .groupBy("product_category", F.expr(step).alias("discount_from_pct"))
+        .agg(
+            item_count.alias("item_count"),
+            percent(F.count_if("is_returned"), item_count).alias("return_rate"),
+            total_if(kept, "sale_price").alias("revenue"),
+            total_if(kept, "discount").alias("discount"),
+            total_if(kept, "item_margin").alias("gross_margin"),
+        )
+    )

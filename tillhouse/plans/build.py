@@ -1,6 +1,5 @@
 """Building the warehouse and keeping it up to date."""
 
-import logging
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,6 @@ from tillhouse.settings import Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableNotStoredError, Version, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def build(
     sources: Sources,
@@ -56,9 +53,7 @@ def build(
 
 def update(warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_refresh: bool = False) -> Version:
     """Bring one table up to date from the given inputs."""
-    version = warehouse.table(model.spec).publish(draft(warehouse, model, tables, run, full_refresh), run.at)
-    log.info("published version %d of %s for the run at %s", version.number, model.name, run.at)
-    return version
+    return warehouse.table(model.spec).publish(draft(warehouse, model, tables, run, full_refresh), run.at)
 
 
 def draft(warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_refresh: bool = False) -> Version:

@@ -104,7 +104,8 @@ def _reconciliation(mode: str, monthly: str, channels: str) -> str:
 
 
 def _history_faults(snapshot: Snapshot) -> list[str]:
-    earlier = f"EXISTS (FROM {snapshot.name} e WHERE e.{snapshot.key} = v.{snapshot.key} AND e.valid_from < v.valid_from"
+    same_key = f"e.{snapshot.key} = v.{snapshot.key}"
+    earlier = f"EXISTS (FROM {snapshot.name} e WHERE {same_key} AND e.valid_from < v.valid_from"
     unchanged = " AND ".join(f"e.{column} IS NOT DISTINCT FROM v.{column}" for column in snapshot.tracked)
     faults = {
         "ends_after_start": "valid_to <= valid_from",

@@ -26,9 +26,16 @@ REPORTS: dict[str, Callable[[Tables, Run], DataFrame]] = {
     "status-by-month": lambda table, run: customers.status_by_month(
         table(ENRICHED), table("stg_users"), run.day, active_days=run.active_days
     ),
+    "conversion-maturity": lambda table, run: customers.conversion_maturity(
+        table(CUSTOMERS), table("stg_users"), run.day
+    ),
     "revenue-bridge": lambda table, run: revenue.revenue_bridge(
         table("raw_order_items"), table("stg_order_items"), table("stg_products"), table("stg_users")
     ),
+    "restatements": lambda table, run: revenue.revenue_restatements(
+        table("raw_order_items"), table("stg_products"), table("stg_users")
+    ),
+    "discount-bands": lambda table, run: revenue.discount_bands(table(ENRICHED)),
     "status-matrix": lambda table, run: revenue.status_matrix(table("stg_order_items"), table("stg_orders")),
     "status-flags": lambda table, run: flags_by_status(table(ENRICHED)),
     "return-maturity": lambda table, run: revenue.return_rate_maturity(table(ENRICHED), run.at),

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a shuffled dimension turns out to be this small, hash it instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.ui.enabled": "false",
     # A build runs a few hundred generated classes, the same ones in every run; Spark keeps only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",

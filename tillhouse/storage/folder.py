@@ -13,6 +13,10 @@ class Folder:
         self._folder = self._hadoop_path(path)
         self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The full path with its file system, which means the same folder in any other session."""
+        return self._file_system.makeQualified(self._folder).toString().rstrip("/")
+
     def names(self) -> list[str]:
         """Names of the entries, without the hidden ones that Spark also skips."""
         if not self._file_system.exists(self._folder):

@@ -11,6 +11,7 @@ a job that dies leaves the last published version intact.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ from tillhouse.sources.schemas import PERSONAL_DATA
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # The partition of the rows whose time is null.
 NO_MONTH = 0
 
@@ -164,6 +167,7 @@ class Table:
         """Show a draft to readers. Raises ``FileExistsError`` if another version was published since it was begun."""
         version = replace(draft, run_at=run_at, batch_id=batch_id)
         self._versions.create_text(f"{version.number:08d}.json", version.to_json())
+        log.info("published version %d of %s.%s", version.number, self.spec.schema, self.spec.name)
         return version
 
     def unused_folders(self) -> list[str]:

@@ -21,7 +21,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, str(root)).address()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
