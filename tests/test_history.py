@@ -6,7 +6,15 @@ from tests.compare import assert_matches_sql, rows
 from tests.faults import FailingWarehouse, Stopped
 from tests.shop import at
 from tillhouse.history import expected_sql, queries
-from tillhouse.history.snapshots import PRODUCTS, apply_extract, catch_up, extract_times, last_applied
+from tillhouse.history.snapshots import (
+    PRODUCTS,
+    SNAPSHOTS,
+    apply_extract,
+    catch_up,
+    extract_times,
+    last_applied,
+    run_snapshots,
+)
 from tillhouse.sources import Sources
 from tillhouse.storage.table import NO_MONTH
 
@@ -42,6 +50,12 @@ def test_a_history_continues_after_a_stop_and_never_rewrites_closed_versions(spa
     assert table.read().where("valid_to IS NULL").isEmpty()
 
 
+def test_extracts_applied_one_by_one_give_the_whole_histories(spark, warehouse, odd_dir):
+    run_snapshots(Sources(spark, odd_dir), warehouse)
+    for name, snapshot in SNAPSHOTS.items():
+        assert_matches_sql(warehouse.table(snapshot.spec).read(), getattr(expected_sql, name.upper()), odd_dir)
+
+
 def test_the_price_history_of_one_product_comes_in_order(spark, odd_dir):
     versions = queries.snap_price_history(spark, odd_dir, product_id=3).collect()
     assert [(row.id, row.version_no) for row in versions] == [(3, place + 1) for place in range(len(versions))]

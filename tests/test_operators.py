@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, make_frame, physical_plan, rows
 from tests.shop import at
+from tillhouse.functions.times import moment
 from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
 from tillhouse.operators.graph import connected_components, pagerank
 from tillhouse.operators.lookup import hot_keys, lookup
@@ -17,6 +18,7 @@ from tillhouse.operators.merge import add_up, count_differences, upsert, upsert_
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.versions import EXTRACTS_PER_MASK, apply_extracts, as_of
+from tillhouse.storage.scratch import materialize
 
 FACTS = 30_000
 
@@ -155,6 +157,13 @@ def test_versions_close_on_change_and_deletion_and_reopen_on_return(spark):
         *[(2, None, 0, t1, t3), (2, "a", 0, t3, t4), (2, "A", 0, t4, None)],
         *[(3, "a", 0, t1, t2), (3, "a", 1, t3, t4)],
     )
+    closed, still_open = Counter(), None
+    for time in times:
+        extract = extracts.where(extracts.extracted_at == moment(time))
+        versions = materialize(apply_extracts(still_open, extract, [time], "id", ["value"]))
+        closed, still_open = closed + rows(versions.where("valid_to IS NOT NULL")), versions.where("valid_to IS NULL")
+    assert closed + rows(still_open) == rows(history)
+
     events = make_frame(spark, "event bigint, id bigint, time timestamp_ntz", [(1, 3, t1), (2, 3, t2), (3, 2, t3)])
     in_force = as_of(events, history, "id", "time", spread_by="event")
     assert rows(in_force, "event", "valid_from") == bag((1, t1), (2, None), (3, t3))

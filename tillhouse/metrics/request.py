@@ -163,9 +163,10 @@ def _by_origin(measures: Sequence[str], fans_out: bool) -> dict[tuple[str, int,
     """The measures that share an aggregate: those of one table and one month.
 
     For several distinct counts in one aggregate, Spark copies each row once per count. Where rows already fan out to
-    many slices, every count after the first gets an aggregate of its own instead.
+    many slices, each of them gets a narrow aggregate of its own instead.
     """
-    apart = [name for name in measures if not MEASURES[name].additive][1:] if fans_out else []
+    counts = [name for name in measures if not MEASURES[name].additive]
+    apart = counts if fans_out and len(counts) > 1 else []
     origins = defaultdict(list)
     for name in measures:
         measure = MEASURES[name]

@@ -25,35 +25,26 @@ def apply_extracts(
     An extract opens a version for each key that has no open one or differs from it in a tracked column, and closes the
     versions that it replaces or whose key it lacks. Other columns keep the values they had when the version opened.
 
-    All extracts are handled in one pass. Copies and unchanged rows are folded together first, which leaves a key at
-    most one row per extract and so bounds the windows below however the rows are distributed.
-
     Args:
         open_versions: The open versions so far, or ``None`` to start a history. The result takes their place; closed
             versions never change, so they are not needed.
         extracts: Rows with ``extracted_at``. Those of one key and time must be copies of each other.
         times: The times of the extracts, ascending, and later than anything in the history.
     """
-    sightings = _sightings(extracts, times)
-    if open_versions is not None:
-        known = open_versions.drop("scd_id", "updated_at", "valid_to")
-        sightings = stack([sightings, known.withColumn("_until", moment(min(times, default=None)))])
-
-    in_order = Window.partitionBy(key).orderBy("valid_from")
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state, previous_until = F.struct(*tracked), F.lag("_until").over(in_order)
-    continues = previous_until.eqNullSafe(F.col("valid_from")) & F.lag(state).over(in_order).eqNullSafe(state)
-    openings = sightings.withColumns(
-        {"_continues": continues, "_previous_until": previous_until, "_last_until": F.last("_until").over(whole_key)}
-    ).where("NOT _continues")
-
-    # A version ends with its last sighting: the one just before the next opening, or else the key's very last.
-    return openings.select(
-        *(column for column in sightings.columns if column not in ("valid_from", "_until")),
+    values = [column for column in extracts.columns if column != "extracted_at"]
+    known = [open_versions.drop("scd_id", "updated_at", "valid_to")] if open_versions is not None else []
+    if len(times) == 1:
+        versions = _after_one(known, extracts, times[0], key, tracked)
+    else:
+        versions = _after_many(known, extracts, times, key, tracked)
+    dropped_since = [column for column in versions.columns if column not in (*values, "valid_from", "valid_to")]
+    return versions.select(
+        *values,
+        *dropped_since,
         F.md5(F.concat_ws("|", key, "valid_from")).alias("scd_id"),
         F.col("valid_from").alias("updated_at"),
         "valid_from",
-        F.coalesce(F.lead("_previous_until").over(in_order), "_last_until").alias("valid_to"),
+        "valid_to",
     )
 
 
@@ -89,6 +80,39 @@ def changes_per_run(history: DataFrame, times: Sequence[datetime], key: str) ->
     )
 
 
+def _after_one(
+    known: Sequence[DataFrame], extract: DataFrame, time: datetime, key: str, tracked: Sequence[str]
+) -> DataFrame:
+    """The daily case, in one aggregate: a row and an open version with the same tracked values fall into one group.
+
+    The group keeps the values of its earliest member, and ends now unless the extract has a row in it.
+    """
+    rows = stack([extract.withColumnRenamed("extracted_at", "valid_from"), *known])
+    others = [F.min_by(column, "valid_from").alias(column) for column in rows.columns if column not in (key, *tracked)]
+    valid_to = F.when(F.max("valid_from") < moment(time), moment(time))
+    return rows.groupBy(key, *tracked).agg(*others, valid_to.alias("valid_to"))
+
+
+def _after_many(
+    known: Sequence[DataFrame], extracts: DataFrame, times: Sequence[datetime], key: str, tracked: Sequence[str]
+) -> DataFrame:
+    """A backfill, in one pass. A key has at most one sighting per extract, which bounds the windows."""
+    first = moment(min(times, default=None))
+    sightings = stack([_sightings(extracts, times), *(versions.withColumn("_until", first) for versions in known)])
+
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state, previous_until = F.struct(*tracked), F.lag("_until").over(in_order)
+    continues = previous_until.eqNullSafe(F.col("valid_from")) & F.lag(state).over(in_order).eqNullSafe(state)
+    openings = sightings.withColumns(
+        {"_continues": continues, "_previous_until": previous_until, "_last_until": F.last("_until").over(whole_key)}
+    ).where("NOT _continues")
+
+    # A version ends with its last sighting: the one just before the next opening, or else the key's very last.
+    valid_to = F.coalesce(F.lead("_previous_until").over(in_order), "_last_until")
+    return openings.select(*(column for column in sightings.columns if column != "_until"), valid_to.alias("valid_to"))
+
+
 def _sightings(extracts: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """Each row that consecutive extracts repeat, ``valid_from`` the first of them ``_until`` the next one, if any.
 
