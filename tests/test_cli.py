@@ -44,6 +44,16 @@ def test_the_exit_status_tells_whether_a_check_blocks(target, odd_dir):
     assert run("privacy", "--target", target) == 0
 
 
+@pytest.mark.parametrize(
+    ("arguments", "status", "stored"),
+    [("follow", 0, 9), ("release --merge", 1, 8), ("stream load-monitor --files-per-batch 1", 0, 1)],
+)
+def test_commands_store_their_tables(spark, empty_dir, tmp_path, arguments, status, stored):
+    """Without any revenue there is nothing to reconcile, so a release holds back the monthly mart."""
+    assert run(*arguments.split(), "--source", empty_dir, "--target", tmp_path) == status
+    assert len(Warehouse(spark, tmp_path).tables()) == stored
+
+
 @pytest.mark.parametrize(
     ("arguments", "printed"),
     [

@@ -32,6 +32,11 @@ def test_the_customer_mart_reads_no_personal_data_and_stays_in_the_jvm(spark, da
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_request_on_the_sources_reads_no_attributes_or_times_that_it_does_not_need(spark, odd_dir, full_plans):
+    plan = physical_plan(query_metrics(closing_tables(spark, odd_dir), ["revenue"], grain="month"))
+    assert plan.count("ReadSchema: struct<id:bigint>") == 2 and "shipped_at" not in plan
+
+
 def test_the_load_time_and_the_high_water_mark_reach_the_scan(spark, odd_dir, full_plans):
     raw = Sources(spark, odd_dir).read(ITEMS.source, DECEMBER_RUN.loaded_through)
     plan = physical_plan(ITEMS.stage(raw.where(raw.created_at > moment(at("2025-11-01"))), DECEMBER_RUN.at))

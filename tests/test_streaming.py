@@ -1,19 +1,22 @@
 """Each stream ends up with the batch result, when rows arrive in any order and the job dies after every write."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, bag, make_frame, rows
 from tests.conftest import side_by_side
 from tests.faults import FailingWarehouse
-from tests.shop import append_rows, odd_shop, write_shop
+from tests.shop import append_rows, item, odd_shop, write_shop
+from tillhouse.operators.merge import net
 from tillhouse.plans.build import build
 from tillhouse.settings import CLOSING_RUN
 from tillhouse.sources import Sources
+from tillhouse.storage.scratch import Scratch
 from tillhouse.streaming import expected_sql, items, orders, sales
-from tillhouse.streaming.batches import Pace
+from tillhouse.streaming.batches import Ledger, MicroBatch, Pace
 
 STREAMED = ("raw_orders", "raw_order_items")
 DELIVERIES = 3
@@ -83,3 +86,31 @@ def work_off(start):
 @pytest.mark.parametrize("job", JOBS)
 def test_arrival_order_and_restarts_do_not_change_the_result(rough_run, job):
     rough_run(job=job)
+
+
+def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, warehouse, tmp_path):
+    folder = write_shop(tmp_path / "shop", raw_order_items=[item(1, status="Shipped")])
+    table, pace = warehouse.table(items.STAGED_ITEMS), Pace(files_per_batch=1, interval="100 milliseconds")
+    stream = items.start_staged_items(Sources(spark, folder), warehouse, pace)
+    try:
+        stream.processAllAvailable()
+        assert rows(table.read(), "order_item_id", "item_status") == bag((1, "Shipped"))
+        append_rows(folder, "raw_order_items", [item(1, status="Returned", loaded_at="2025-09-01")])
+        append_rows(folder, "raw_order_items", [item(1, loaded_at="2025-08-01"), item(2)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(table.read(), "order_item_id", "item_status") == bag((1, "Returned"), (2, "Complete"))
+    assert [version.batch_id for version in table.versions()] == [0, 1, 2]
+
+
+def test_a_ledger_is_appended_to_once_per_batch_and_compacted_in_between(spark, warehouse):
+    ledger, folders = Ledger("stock", ["key"], partial(net, key=["key"])), []
+    with Scratch(spark) as scratch:
+        for batch_id, amount in [(0, 5), (1, 2), (2, -7), (2, -7)]:
+            entries = make_frame(spark, "key bigint, amount bigint", [(1, amount), (10 + batch_id, 1)])
+            booking = MicroBatch(batch_id, warehouse, scratch, Pace(batches_per_compaction=2)).book(ledger, entries)
+            folders.append(warehouse.table(ledger.spec).current().folders)
+        assert rows(booking.changes) == bag((1, 7, -1), (12, 1, 1))
+    assert folders[1][:1] == folders[0] and not set(folders[1]) & set(folders[2]) and folders[3] == folders[2]
+    assert rows(ledger.settle(warehouse.table(ledger.spec).read())) == bag((10, 1), (11, 1), (12, 1))

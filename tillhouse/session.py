@@ -1,6 +1,6 @@
 """The Spark session, and submitting independent Spark jobs to it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -45,11 +45,13 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Apply ``action`` to all items at once, so that one job's last tasks do not leave the cluster idle.
 
     Results come in the order of the items. If an action fails, the others finish before its error is raised.
     """
+    if len(items) < 2:
+        return list(map(action, items))
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

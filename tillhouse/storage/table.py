@@ -49,7 +49,7 @@ class TableSpec:
     """Where a table lives and how its rows are laid out.
 
     ``by_month_of`` names a date or time column by whose calendar month a large table is partitioned. A merge then
-    rewrites only the months that it changes, and filters on the column skip the files of other months.
+    rewrites only the months that it changes, and a filter on the column skips other months by their file statistics.
 
     Rows are shuffled by month before they are written, so that no task opens a file in every month. Where a write
     holds just a few months anyway, as when they are those of the load, ``few_months_per_write`` saves that shuffle.
