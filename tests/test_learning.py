@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import run_sql
+from tests.compare import rows, run_sql
 from tests.conftest import side_by_side
 from tillhouse.learning import forecast, jobs, lapse, recommendations, return_risk
+from tillhouse.learning.segments import value_segments
 from tillhouse.plans import expected_sql
-from tillhouse.plans.tables import ENRICHED, derived_tables
+from tillhouse.plans.tables import CUSTOMERS, ENRICHED, derived_tables
 from tillhouse.settings import CLOSING_RUN
 from tillhouse.sources import Sources
 from tillhouse.storage import Warehouse
@@ -146,6 +147,12 @@ def test_rows_are_right_and_quality_holds_on_held_out_rows(checked, check, table
     checked(check=check, tables=tables)
 
 
+def test_segments_do_not_depend_on_the_partitioning(tables_of):
+    customers = tables_of("small")[0](CUSTOMERS)
+    few, many = (rows(value_segments(customers.repartition(count), CLOSING_RUN.day)) for count in (1, 7))
+    assert few == many
+
+
 CUTOFF = date(2025, 10, 3)
 
 # Each model's output, without the columns that tell what really happened.
@@ -166,7 +173,7 @@ def with_other_outcomes(request, tables_of):
     )
 
     def predict_from_both(model):
-        return [sorted(PREDICTIONS[model](rows).collect(), key=lambda row: repr(row[:-1])) for rows in (items, altered)]
+        return [sorted(PREDICTIONS[model](seen).collect(), key=lambda row: repr(row[:-1])) for seen in (items, altered)]
 
     with side_by_side(request, predict_from_both) as result:
         yield result

@@ -1,20 +1,28 @@
 """Customer segments by recency, number of orders and lifetime value."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import concurrently
 from tillhouse.storage.scratch import materialize
 
 SEGMENTS = 5
 TRAITS = ("recency_days", "total_orders", "lifetime_value")
 
-# In standard deviations: the clustering stops when no centre moves further than this.
+# In standard deviations: the width of a grid cell, and the least move of a centre that keeps the clustering going.
+CELL_WIDTH = 0.1
 TOLERANCE = 0.01
-SEED = 7
+
+# K-means can settle in a poor optimum, so it is started once with each seed and the best fit is kept.
+SEEDS = (1, 2, 3)
+
+# The starting centres depend on how the cells are partitioned. Fixing that gives the same segments on any cluster.
+CELL_PARTITIONS = 4
 
 
 def value_segments(customers: DataFrame, today: date, segments: int = SEGMENTS) -> DataFrame:
@@ -36,7 +44,7 @@ def value_segments(customers: DataFrame, today: date, segments: int = SEGMENTS)
         return buyers.withColumn("segment", F.lit(0).cast("bigint"))
     scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(_logs(), moments)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=SEED, tol=TOLERANCE).fit(points)
+    model = _fit(buyers, scaled, segments)
 
     values = [centre[TRAITS.index("lifetime_value")] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
@@ -59,5 +67,19 @@ def assess(segmented: DataFrame) -> DataFrame:
     return traits.agg(F.max("segments").alias("segments"), F.avg("share").alias("unexplained_share"))
 
 
+def _fit(buyers: DataFrame, scaled: Sequence[Column], segments: int) -> KMeansModel:
+    """Customers are counted up in the cells of a fine grid first, so an iteration costs no more for more customers."""
+    cell = F.array(*(F.rint(trait / CELL_WIDTH) * CELL_WIDTH for trait in scaled)).alias("cell")
+    cells = (
+        materialize(buyers.groupBy(cell).agg(F.count("*").alias("customers")))
+        .repartition(CELL_PARTITIONS, "cell")
+        .sortWithinPartitions("cell")
+        .select(array_to_vector(F.col("cell")).alias("features"), "customers")
+    )
+    starts = [KMeans(k=segments, seed=seed, tol=TOLERANCE, weightCol="customers") for seed in SEEDS]
+    models = concurrently(buyers.sparkSession, lambda kmeans: kmeans.fit(cells), starts)
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _logs() -> list[Column]:
     return [F.log1p(F.greatest(trait, F.lit(0))) for trait in TRAITS]
