@@ -4,11 +4,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag, make_frame, physical_plan, rows
+from tests.conftest import configured
 from tests.shop import at
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
@@ -43,8 +45,15 @@ def test_a_shuffled_lookup_is_a_plain_join_with_hot_and_null_keys_spread(spark,
 
 def test_only_the_hot_values_of_each_key_are_salted(spark):
     facts = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS a", "if(id % 2 = 0, NULL, id) AS b")
-    assert hot_keys(facts, ["a", "b"], spread_by="id") == {"a": [-1], "b": []}
-    assert hot_keys(facts.where("false"), ["a"], spread_by="id") == {"a": []}
+    assert hot_keys(facts, ["a", "b"], spread_by="id") == {"a": {-1: pytest.approx(8 / 3, rel=0.1)}, "b": {}}
+    assert hot_keys(facts.where("false"), ["a"], spread_by="id") == {"a": {}}
+
+
+def test_the_more_partitions_there_are_the_smaller_a_hot_key_may_be(spark):
+    facts = spark.range(3_000_000).selectExpr("id", "if(id % 500 = 0, -1, id) AS key")
+    assert hot_keys(facts, ["key"], spread_by="id") == {"key": {}}
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert hot_keys(facts, ["key"], spread_by="id") == {"key": {-1: pytest.approx(4, rel=0.4)}}
 
 
 def test_a_small_dimension_is_broadcast_and_not_salted(spark, facts):
@@ -128,6 +137,15 @@ def test_components_follow_a_long_chain_to_its_end(spark):
     assert rows(found, "node", "component", "size") == bag(*expected, (5, 5, 2), (7, 5, 2))
 
 
+def test_graph_passes_leave_nothing_on_disk_but_the_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    edges = make_frame(spark, "a bigint, b bigint, weight bigint", [(node, node + 1, 1) for node in range(20)])
+    results = connected_components(edges), pagerank(edges, iterations=11)
+    assert len(set(shared.glob("*/*")) - before) == 2
+    assert [result.count() for result in results] == [21, 21]
+
+
 def test_pagerank_equals_the_plain_iteration_when_a_hub_is_sharded(spark):
     edges = [(0, spoke, 1 + spoke % 4) for spoke in range(1, 30)] + [(3, 4, 9), (40, 41, 2)]
     links = defaultdict(dict)

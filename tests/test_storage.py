@@ -10,7 +10,7 @@ from tests.compare import bag, make_frame, rows
 from tests.faults import on_disk
 from tests.shop import at
 from tillhouse.storage import PersonalDataError, TableNotStoredError, TableSpec
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import Scratch, materialize, scratch_scope
 from tillhouse.storage.table import NO_MONTH
 
 SCHEMA = "id bigint, created_at timestamp_ntz"
@@ -110,7 +110,17 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == others
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_scope_removes_what_was_materialized_in_it_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside = materialize(spark.range(3))
+    others = set(shared.iterdir())
+    with scratch_scope(spark):
+        assert materialize(outside).count() == 3
+    assert set(shared.iterdir()) == others and outside.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Scratch(SimpleNamespace(sparkContext=cluster, conf={}))

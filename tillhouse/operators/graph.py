@@ -4,41 +4,62 @@ Iterations are written to the shared checkpoint folder, so a lost executor costs
 No step gathers a node's neighbours in one task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch, materialize
 
 # The links of a node are spread over tasks in shards of about this many.
 LINKS_PER_SHARD = 100_000
 
+# A graph that shrinks from pass to pass is given one task, and one file, for about this many edges.
+EDGES_PER_TASK = 250_000
+
 ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge, the smallest node of its ``component`` and that component's ``size``.
+    """For each ``node`` with an edge, the smallest node of its ``component`` and that component's ``size``."""
+    members = component_leaders(edges)
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, {"leader": components}, spread_by="node").drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """For each ``node`` with an edge, a ``leader``: some node of its component, the same for all of them.
 
     Each pass gives the nodes a fresh pseudo-random order, merges each node into the first among itself and its
     neighbours, and goes on with the smaller graph. That shrinks every component by a constant factor on average, so
-    the number of passes is logarithmic even for long chains. It runs until no edge is left.
+    the number of passes is logarithmic even for long chains. It runs until no edge is left. Only the result stays
+    on disk; every pass is removed once the next one is written.
 
     See Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
     """
-    edges = materialize(edges.select("a", "b"))
-    merges = []
-    while not merges or not edges.isEmpty():
-        first = F.min(F.least(_shuffled("node", len(merges)), _shuffled("neighbour", len(merges))))
-        merges.append(materialize(_links(edges).groupBy("node").agg(first["node"].alias("leader"))))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    # Going back from the last and smallest graph to the first keeps all joins but the last ones small.
-    members = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup(earlier, {"leader": members.toDF("leader", "root")}, spread_by="node", how="left")
-        members = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
-    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, {"leader": components}, spread_by="node").drop("leader")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.materialize(edges.select("a", "b"))
+        passes = []
+        while remaining := edges.count():
+            tasks = math.ceil(remaining / EDGES_PER_TASK)
+            first = F.min(F.least(_shuffled("node", len(passes)), _shuffled("neighbour", len(passes))))
+            merged = _links(edges).groupBy("node").agg(first["node"].alias("leader"))
+            merged = scratch.materialize(merged.coalesce(tasks))
+            passes.append((merged, tasks))
+            larger, edges = edges, scratch.materialize(_contract(edges, merged).coalesce(tasks))
+            scratch.free(larger)
+        if not passes:
+            return materialize(edges.toDF("node", "leader"))
+
+        # Going back from the last and smallest graph to the first keeps all joins but the last ones small.
+        members, _ = passes.pop()
+        for earlier, tasks in reversed(passes):
+            followed = lookup(earlier, {"leader": members.toDF("leader", "root")}, spread_by="node", how="left")
+            followed = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+            later, members = members, scratch.materialize(followed.coalesce(tasks))
+            scratch.free(earlier, later)
+        return materialize(members)
 
 
 def pagerank(
@@ -49,27 +70,30 @@ def pagerank(
     All nodes start equal. In each iteration a node hands its score to its neighbours in proportion to the edges'
     positive ``weight``.
     """
-    links = _links(materialize(edges.select("a", "b", "weight")))
-    about_node = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-    nodes = materialize(links.groupBy("node").agg(*about_node))
-    even_share = 1 / max(nodes.count(), 1)
-
-    shards = F.ceil(F.col("neighbours") / links_per_shard)
-    sharded = lookup(links, {"node": nodes}, spread_by="neighbour").select(
-        *links.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard")
-    )
-    offer = (F.col("score") / F.col("strength")).alias("per_weight")
-    to_each_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-    new_score = ((1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("per_weight"))).alias("score")
-
-    scores = nodes.withColumn("score", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        received = sharded.join(scores.select("node", offer, to_each_shard), ["node", "shard"])
-        # Every link runs both ways, so the links that a node receives by also tell its neighbours and strength.
-        scores = received.groupBy(F.col("neighbour").alias("node")).agg(*about_node, new_score)
-        if iteration % ITERATIONS_PER_WRITE == 0 and iteration < iterations:
-            scores = materialize(scores)
-    return scores.drop("strength")
+    with Scratch(edges.sparkSession) as scratch:
+        links = _links(scratch.materialize(edges.select("a", "b", "weight")))
+        about_node = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+        nodes = scratch.materialize(links.groupBy("node").agg(*about_node))
+        even_share = 1 / max(nodes.count(), 1)
+
+        shards = F.ceil(F.col("neighbours") / links_per_shard)
+        sharded = lookup(links, {"node": nodes}, spread_by="neighbour").select(
+            *links.columns, F.pmod(F.xxhash64("neighbour"), shards).alias("shard")
+        )
+        offer = (F.col("score") / F.col("strength")).alias("per_weight")
+        to_each_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+        new_score = ((1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("per_weight"))).alias("score")
+
+        scores, written = nodes.withColumn("score", F.lit(even_share)), []
+        for iteration in range(1, iterations + 1):
+            received = sharded.join(scores.select("node", offer, to_each_shard), ["node", "shard"])
+            # Every link runs both ways, so the links that a node receives by also tell its neighbours and strength.
+            scores = received.groupBy(F.col("neighbour").alias("node")).agg(*about_node, new_score)
+            if iteration % ITERATIONS_PER_WRITE == 0 and iteration < iterations:
+                scores = scratch.materialize(scores)
+                scratch.free(*written)
+                written = [scores]
+        return materialize(scores.drop("strength"))
 
 
 def _links(edges: DataFrame) -> DataFrame:

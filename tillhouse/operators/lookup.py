@@ -1,16 +1,23 @@
 """Joining facts to dimensions when a few keys, such as the guest account, hold a large share of the facts."""
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key that holds more than this share of the facts is spread over many tasks. There are at most 1 / share of them.
-HOT_SHARE = 0.005
+from tillhouse.session import shuffle_partitions
+
+# A key is hot if its facts alone would fill this much of a shuffle partition. So at most two per partition are hot.
+HOT_FILL = 0.5
 
 # Hot keys are told from this share of the facts. The estimate only steers the partitioning: every fact is joined.
 PROFILED_SHARE = 0.01
 
+# A key with fewer profiled facts is too small to matter, whatever its share.
+LEAST_PROFILED = 3
+
 # Salts are hashed to partitions. With only one for each, some partitions would get several and others none.
 SALTS_PER_PARTITION = 8
 
@@ -25,9 +32,9 @@ def lookup(
     """Add to each fact the columns of its row in every dimension.
 
     Spark broadcasts a dimension that is within its threshold, so the facts do not move. A larger one is shuffled.
-    The facts of hot keys then get a salt that spreads them over all shuffle partitions, and only those keys'
-    dimension rows are repeated for each salt. Since the salt is part of the join key, no later step inherits a
-    partitioning by the bare key, and adaptive execution stays free to split whatever skew is left.
+    The facts of hot keys then get salts in proportion to their number, and only those keys' dimension rows are
+    repeated for each salt. Since the salt is part of the join key, no later step inherits a partitioning by the bare
+    key, and adaptive execution stays free to split whatever skew is left.
 
     Args:
         facts: The large side.
@@ -57,27 +64,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, list]:
-    """For each key column, the values that hold more than :data:`HOT_SHARE` of the profiled facts.
+def hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, dict[object, float]]:
+    """For each key column, its hot values and how many shuffle partitions the facts of each would fill.
 
     The profiled facts are chosen by a hash of ``spread_by``. Unlike ``sample``, that is a filter which Spark pushes
     below the steps that made the facts, so they are not all computed a second time.
     """
+    partitions = shuffle_partitions(facts.sparkSession)
     profiled = facts.where(F.xxhash64(spread_by, F.lit("profile")) > int(2**63 * (1 - 2 * PROFILED_SHARE)))
     counts = profiled.groupingSets([[], *([key] for key in keys)], *keys).agg(F.count("*").alias("facts"))
     # The overall count comes first, and no more values than this can be hot.
-    largest = counts.orderBy(F.desc("facts")).take(1 + int(len(keys) / HOT_SHARE))
-    hot = [row for row in largest if row.facts > HOT_SHARE * largest[0].facts]
-    return {key: [row[key] for row in hot if row[key] is not None] for key in keys}
+    most = 1 + int(len(keys) * partitions / HOT_FILL)
+    largest = counts.where(F.col("facts") >= LEAST_PROFILED).orderBy(F.desc("facts")).take(most)
+    fills = [(row, partitions * row.facts / largest[0].facts) for row in largest]
+    return {key: {row[key]: fill for row, fill in fills if fill > HOT_FILL and row[key] is not None} for key in keys}
 
 
-def _salt(facts: DataFrame, dimension: DataFrame, key: str, hot: list, spread_by: str) -> tuple[DataFrame, DataFrame]:
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salt(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: Mapping[object, float], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
     # Null keys match nothing, but a left join keeps them and would send them all to one task.
-    spread = F.col(key).isin(hot) | F.col(key).isNull()
-    fact_salt = F.when(spread, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0).cast("int")
-    last_salt = F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)
+    everywhere = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = F.when(F.col(key).isNull(), everywhere).otherwise(_salts(key, hot))
     return (
-        facts.withColumn("_fact_salt", fact_salt),
-        dimension.withColumn("_dimension_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        facts.withColumn("_fact_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int")),
+        dimension.withColumn("_dimension_salt", F.explode(F.sequence(F.lit(0), _salts("_key", hot) - 1))),
     )
+
+
+def _salts(key: str, hot: Mapping[object, float]) -> Column:
+    """A key's number of salts. It is rounded up to a power of two, so that a few set lookups tell it for any key."""
+    tiers = defaultdict(list)
+    for value, fill in hot.items():
+        tiers[2 ** math.ceil(math.log2(SALTS_PER_PARTITION * fill))].append(value)
+    return F.coalesce(*(F.when(F.col(key).isin(values), salts) for salts, values in tiers.items()), F.lit(1))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 # A basket's items are split into blocks of about this many, and each pair of blocks is matched by a task of its own.
@@ -64,7 +65,6 @@ def _meetings(prefixes: DataFrame, block_items: int) -> DataFrame:
     )
     tile = ["basket", "block_a", "block_b"]
     # Tiles are small but may yield many rows. A stated number of partitions keeps Spark from merging them by size.
-    partitions = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = spread.toDF("basket", "a", "block_a", "block_b").repartition(partitions, *tile)
+    left = spread.toDF("basket", "a", "block_a", "block_b").repartition(shuffle_partitions(spread.sparkSession), *tile)
     right = spread.toDF("basket", "b", "block_b", "block_a")
     return left.join(right, tile).where("a.item < b.item").groupBy("a", "b").agg(F.count("*").alias("meetings"))

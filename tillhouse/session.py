@@ -45,6 +45,11 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Apply ``action`` to all items at once, so that one job's last tasks do not leave the cluster idle.
 

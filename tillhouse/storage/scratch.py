@@ -1,6 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,7 @@ class Scratch(TemporaryFolder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, _shared_folder(spark))
+        self._names: dict[DataFrame, str] = {}
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back.
@@ -20,14 +25,35 @@ class Scratch(TemporaryFolder):
         Unlike a cache this cuts the lineage and survives lost executors. Unlike ``checkpoint`` it gives the optimizer
         the true size of the result, and lets later steps read only the columns they need.
         """
-        path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        name = uuid4().hex
+        rows.write.parquet(f"{self.path}/{name}")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        self._names[stored] = name
+        return stored
+
+    def free(self, *stored: DataFrame) -> None:
+        """Remove results of :meth:`materialize` that nothing will read again."""
+        for rows in stored:
+            self._file_system.delete(self._child(self._names.pop(rows)), True)
+
+
+_scope: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and keep them for as long as the application runs."""
-    return Scratch(rows.sparkSession).materialize(rows)
+    """Compute ``rows`` once, and keep them until the enclosing :func:`scratch_scope` ends, or else the application."""
+    return (_scope.get() or Scratch(rows.sparkSession)).materialize(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove all that :func:`materialize` stored in it. Write lasting results before then."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,7 +61,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    # All of Spark runs in one process here, so every folder is shared.
+    return tempfile.gettempdir()
