@@ -3,13 +3,14 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows, run_sql
+from tests.compare import make_frame, rows, run_sql
 from tests.conftest import side_by_side
 from tillhouse.learning import forecast, jobs, lapse, recommendations, return_risk
 from tillhouse.learning.segments import value_segments
@@ -155,6 +156,43 @@ def test_segments_do_not_depend_on_the_partitioning(tables_of):
 
 CUTOFF = date(2025, 10, 3)
 
+
+def test_a_sale_from_years_ago_moves_the_forecast(spark):
+    def predicted(old_price):
+        sales = [("Socks", CUTOFF - timedelta(days=ago), 100) for ago in range(1, 800)]
+        sales.append(("Socks", CUTOFF - timedelta(days=800), old_price))
+        items = make_frame(spark, "product_category string, order_date date, sale_price decimal(18,2)", sales)
+        days = forecast.revenue_forecast(items.withColumn("is_revenue_item", F.lit(True)), CUTOFF)
+        return days.agg(F.sum("forecast_revenue")).first()[0]
+
+    assert predicted(100) == pytest.approx(2800) and predicted(20_000) < 2790
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_offers_equal_a_ranking_of_all_products_with_nothing_pruned(tables_of, tables):
+    warehouse_tables, source_dir = tables_of(tables)
+    past, owned = [sale for sale in dated_sales(source_dir) if sale["order_date"] < CUTOFF], defaultdict(set)
+    for sale in past:
+        owned[sale["user_id"]].add(sale["product_id"])
+    buyers, neighbours = Counter(product for own in owned.values() for product in own), defaultdict(Counter)
+    lines = sorted((s["order_id"], s["order_item_id"], s["product_id"]) for s in past if s["order_id"] is not None)
+    for (order, _, one), (next_order, _, other) in pairwise(lines):
+        if order == next_order and one != other:
+            neighbours[one][other] += 1
+            neighbours[other][one] += 1
+
+    expected, all_buyers = [], buyers.total()
+    for user, own in owned.items():
+        shares = Counter()
+        for met in map(neighbours.__getitem__, own):
+            seen = met.total() + recommendations.UNSEEN_NEIGHBOURS
+            shares |= {product: meetings / seen for product, meetings in met.items()}
+        ranking = sorted(buyers.keys() - own, key=lambda one: (-(buyers[one] / all_buyers + shares[one]), one))
+        expected += [(user, place, product) for place, product in enumerate(ranking[:10], start=1)]
+    purchases = recommendations.dated_purchases(warehouse_tables(ENRICHED))
+    assert rows(recommendations.recommend(purchases, CUTOFF)) == Counter(expected)
+
+
 # Each model's output, without the columns that tell what really happened.
 PREDICTIONS = {
     "returns": lambda items: return_risk.return_risk(items, CUTOFF).drop("was_returned"),

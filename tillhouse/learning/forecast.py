@@ -12,8 +12,7 @@ from tillhouse.storage.scratch import materialize
 
 HORIZON_DAYS = 28
 
-# The trend and the weekday factors come from the longer span, the level from the shorter. Both are whole weeks.
-HISTORY_DAYS = 364
+# The trend and the weekday factors come from all earlier days. The trend runs through the mean of these last ones.
 LEVEL_DAYS = 28
 
 # A weekday's factor is averaged with this many ordinary weeks, which steadies young and small categories.
@@ -23,7 +22,7 @@ ORDINARY_WEEKS = 4
 def revenue_forecast(items: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast and actual revenue on each day from ``start`` on, for every category that had sold by then.
 
-    The items are added up per category and day first, so a category's window holds about a year of rows.
+    The items are added up per category and day first, so a category's window holds one row per day.
     """
     day = F.col("day")
     sales = materialize(
@@ -36,7 +35,7 @@ def revenue_forecast(items: DataFrame, start: date, horizon_days: int = HORIZON_
     calendar = (
         sales.where(day < 0)
         .groupBy("product_category")
-        .agg(F.greatest(F.min(day), F.lit(-HISTORY_DAYS)).alias("first_day"))
+        .agg(F.min(day).alias("first_day"))
         .withColumn("day", F.explode(F.sequence("first_day", F.lit(horizon_days - 1))))
     )
     days = (

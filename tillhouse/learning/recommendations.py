@@ -1,4 +1,7 @@
-"""Which products to offer each customer: those that sell with what they have, and otherwise the best sellers."""
+"""Which products to offer each customer: those that go into baskets next to theirs, and otherwise the best sellers.
+
+The model is a Markov chain over the items of each order, so it has at most two links per purchase.
+"""
 
 from datetime import date
 
@@ -8,56 +11,47 @@ from pyspark.sql import functions as F
 from tillhouse.models.enriched import sold
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import with_position
 from tillhouse.storage.scratch import materialize
 
 LIST_LENGTH = 10
 
-# A product leads to another if that one has at least this share of its co-purchases, with the given number of unseen
-# ones added so that a few coincidences do not count. The shares add up to less than 1, so a product has few leads.
-MIN_CONFIDENCE = 0.05
-UNSEEN_COPURCHASES = 20
+# Every product counts as having this many more neighbours than were seen, so that a coincidence weighs little.
+UNSEEN_NEIGHBOURS = 20
 
-# The best sellers tried for one customer are listed in pieces of this many, which different tasks work on.
+# The leads tried for one customer and product are listed in pieces of this many, which different tasks work on.
 RANKS_PER_PIECE = 10_000
 
 
 def dated_purchases(items: DataFrame) -> DataFrame:
     """The columns of the sold items that this module reads many times, stored."""
-    return materialize(
-        sold(items).where("order_date IS NOT NULL").select("user_id", "product_id", "order_id", "order_date")
-    )
+    columns = "user_id", "product_id", "order_id", "order_item_id", "order_date"
+    return materialize(sold(items).where("order_date IS NOT NULL").select(*columns))
 
 
 def recommend(purchases: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> DataFrame:
     """For everyone who bought before the cutoff, a ranked list of products that others had bought by then and they not.
 
-    A product's score is its share of all buyers, plus how strongly the customer's products lead to it on average. A
-    list is shorter than ``length`` only if no such product is left.
+    A product's score is its share of all buyers, plus the greatest share it has among the neighbours of any product
+    that the customer owns. Ties go to the smaller id. A list is shorter than ``length`` only if no product is left.
+
+    For a customer with n products, only the first ``n + length`` leads of each are tried. That changes no list: any
+    later lead stands behind at least ``length`` products that are new to the customer and score no less.
     """
     past = purchases.where(F.col("order_date") < cutoff)
     owned = materialize(past.select("user_id", "product_id").distinct())
-    owners = owned.groupBy("user_id").agg(F.count("*").alias("products"))
-    charts = _charts(owned)
-
-    led_to = (
-        lookup(owned, {"product_id": _leads(past, charts)}, spread_by="user_id")
-        .groupBy("user_id", F.col("lead").alias("product_id"), "popularity")
-        .agg(F.sum("confidence").alias("confidence"))
-    )
-    candidates = stack([led_to, _best_sellers(owners, charts, length), owned.withColumn("is_owned", F.lit(True))])
+    leads = _ranked_leads(past, owned)
+    tried = lookup(_positions_to_try(owned, leads, length), {"position": leads.drop("origin")}, spread_by="user_id")
     allowed = (
-        candidates.groupBy("user_id", "product_id")
-        .agg(*(F.max(column).alias(column) for column in ("popularity", "confidence", "is_owned")))
+        stack([tried, owned.withColumn("is_owned", F.lit(True))])
+        .groupBy("user_id", "product_id")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned IS NULL")
     )
-    score = F.col("popularity") + F.coalesce(F.col("confidence") / F.col("products"), F.lit(0))
     # Spark keeps each customer's best before the shuffle too, so no task gets all candidates of a huge account.
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy(score.desc(), "product_id"))
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
     return (
-        lookup(allowed, {"user_id": owners}, spread_by="product_id")
-        .withColumn("list_position", position)
+        allowed.withColumn("list_position", position)
         .where(F.col("list_position") <= length)
         .select("user_id", F.col("list_position").cast("bigint"), "product_id")
     )
@@ -77,33 +71,50 @@ def assess(lists: DataFrame, purchases: DataFrame, cutoff: date) -> DataFrame:
     return customers.agg(tested.alias("test_users"), hits.alias("hits"), F.try_divide(hits, tested).alias("hit_rate"))
 
 
-def _charts(owned: DataFrame) -> DataFrame:
-    """Every product's share of all buyers, and its position by that share."""
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popularity = F.col("buyers") / owned.agg(F.count("*")).scalar()
-    ranked = with_position(buyers, [F.desc("buyers"), F.asc("product_id")])
-    return materialize(ranked.select("product_id", "position", popularity.alias("popularity")))
+def _ranked_leads(past: DataFrame, owned: DataFrame) -> DataFrame:
+    """The ``score`` that owning an ``origin`` gives a ``product_id``, in consecutive ``position`` from the best down.
 
+    The null origin, which everyone owns, leads to every product by its popularity alone.
+    """
+    popularity = F.count("*") / owned.agg(F.count("*")).scalar()
+    charts = materialize(owned.groupBy("product_id").agg(popularity.alias("score")))
+    links = _neighbours(past)
+    totals = links.groupBy("origin").agg((F.sum("meetings") + UNSEEN_NEIGHBOURS).alias("neighbours"))
+    scored = lookup(
+        links.withColumn("link", F.xxhash64("origin", "product_id")), {"origin": totals, "product_id": charts}, "link"
+    ).select("origin", "product_id", (F.col("score") + F.col("meetings") / F.col("neighbours")).alias("score"))
+    ranked = with_position(stack([scored, charts]), [F.asc("origin"), F.desc("score"), F.asc("product_id")])
+    return materialize(ranked.drop("positions"))
 
-def _leads(past: DataFrame, charts: DataFrame) -> DataFrame:
-    """Rows of ``product_id``, a ``lead`` that sells with it, the ``confidence`` of that and the lead's popularity."""
-    lines = past.where("order_id IS NOT NULL").selectExpr("order_id AS basket", "product_id AS item").distinct()
-    links = materialize(repeated_pairs(materialize(lines))).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (product_id, lead)", "shared"
+
+def _neighbours(past: DataFrame) -> DataFrame:
+    """How often a ``product_id`` came just before or after an ``origin`` among the items of an order.
+
+    Items are numbered by a range sort and joined to the next number, since a window would gather a huge order.
+    """
+    lines = past.where("order_id IS NOT NULL").select("order_id", "order_item_id", "product_id")
+    numbered = with_position(lines, [F.asc("order_id"), F.asc("order_item_id")])
+    following = numbered.selectExpr("order_id", "position - 1 AS position", "product_id AS next_id")
+    pairs = numbered.join(following, ["order_id", "position"]).where("product_id <> next_id")
+    both_ways = pairs.selectExpr("stack(2, product_id, next_id, next_id, product_id) AS (origin, product_id)")
+    return materialize(both_ways.groupBy("origin", "product_id").agg(F.count("*").alias("meetings")))
+
+
+def _positions_to_try(owned: DataFrame, leads: DataFrame, length: int) -> DataFrame:
+    """Rows of ``user_id`` and the ``position`` of each lead that could enter their list."""
+    owners = owned.groupBy("user_id").agg(F.count("*").alias("products"))
+    lists = leads.groupBy("origin").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    of_owned = owned.selectExpr("user_id", "product_id AS origin", "xxhash64(user_id, product_id) AS purchase")
+    # Null sorts first, so the best sellers begin at position 1.
+    charts_end = lists.where("origin IS NULL").select("last").scalar()
+    spans = stack(
+        [
+            lookup(of_owned, {"user_id": owners, "origin": lists}, spread_by="purchase"),
+            owners.withColumns({"first": F.lit(1), "last": charts_end}),
+        ]
     )
-    totals = links.groupBy("product_id").agg((F.sum("shared") + UNSEEN_COPURCHASES).alias("copurchases"))
-    # A decimal adds up to the same sum in any order, so equal scores stay equal and the lists are reproducible.
-    confidence = (F.col("shared") / F.col("copurchases")).cast("decimal(8,7)")
-    strong = lookup(links, {"product_id": totals}, spread_by="lead").where(confidence >= MIN_CONFIDENCE)
-    charted = lookup(strong, {"lead": charts.withColumnRenamed("product_id", "lead")}, spread_by="product_id")
-    return materialize(charted.select("product_id", "lead", confidence.alias("confidence"), "popularity"))
-
-
-def _best_sellers(owners: DataFrame, charts: DataFrame, length: int) -> DataFrame:
-    """For a customer with n products, the first ``n + length`` of the charts: enough to hold ``length`` others."""
-    depth, start = F.col("products") + length, F.col("start")
-    pieces = owners.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PIECE))))
-    positions = pieces.repartition("user_id", "start").select(
-        "user_id", F.explode(F.sequence(start, F.least(start + RANKS_PER_PIECE - 1, depth))).alias("position")
+    start, end = F.col("start"), F.least("last", F.col("first") + F.col("products") + length - 1)
+    pieces = spans.withColumn("start", F.explode(F.sequence("first", end, F.lit(RANKS_PER_PIECE))))
+    return pieces.repartition("user_id", "start").select(
+        "user_id", F.explode(F.sequence(start, F.least(start + RANKS_PER_PIECE - 1, end))).alias("position")
     )
-    return lookup(positions, {"position": charts}, spread_by="user_id").drop("position")
