@@ -59,3 +59,11 @@ def physical_plan(frame):
 
 def _exact_part(row):
     return repr([value for value in row if not isinstance(value, float)])
+
+
+def scanned(frame):
+    """The files and the rows that the Parquet scans of a frame read. Plan it without adaptive execution."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(number).metrics() for number in range(leaves.size())]
+    return tuple(sum(scan.apply(name).value() for scan in metrics) for name in ("numFiles", "numOutputRows"))

@@ -84,3 +84,10 @@ def as_if_huge(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):
         yield
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plan without adaptive execution, so that the scans of a plan can be asked what they read."""
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield

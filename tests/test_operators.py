@@ -16,7 +16,7 @@ from tillhouse.functions.times import moment
 from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
 from tillhouse.operators.graph import connected_components, pagerank
 from tillhouse.operators.lookup import hot_keys, lookup
-from tillhouse.operators.merge import add_up, count_differences, upsert, upsert_tracking_changes
+from tillhouse.operators.merge import add_up, count_differences, near_keys, upsert, upsert_tracking_changes
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.versions import EXTRACTS_PER_MASK, apply_extracts, as_of
@@ -109,6 +109,13 @@ def test_add_up_takes_amounts_back_and_drops_emptied_keys(spark):
     assert rows(add_up(stored, batch, ["key"])) == bag((1, 1, late))
 
 
+@pytest.mark.parametrize("keys", [[], [None], [-(2**63), 0, 2**63 - 1, None], [n * n for n in range(100)]])
+def test_key_ranges_cover_every_key_and_leave_out_the_widest_gaps(spark, keys):
+    batch = make_frame(spark, "key bigint", [(key,) for key in keys])
+    stored = batch.union(make_frame(spark, "key bigint", [(-7,), (99 * 99 - 1,), (2**62,)]))
+    assert rows(stored.where(near_keys(batch, "key"))) == rows(batch)
+
+
 def test_positions_are_exact_although_equal_values_span_many_ranges(as_if_huge, facts):
     ranked = with_position(facts, [F.desc_nulls_last("key"), F.asc("id")])
     in_order = sorted(facts.collect(), key=lambda row: (row.key is None, -(row.key or 0), row.id))

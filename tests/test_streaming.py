@@ -3,17 +3,20 @@
 import random
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, bag, make_frame, rows
+from tests.compare import assert_matches_sql, bag, make_frame, rows, scanned
 from tests.conftest import side_by_side
-from tests.faults import FailingWarehouse
-from tests.shop import append_rows, item, odd_shop, write_shop
-from tillhouse.operators.merge import net
+from tests.faults import FailingWarehouse, on_disk
+from tests.shop import append_rows, item, odd_shop, order, product, user, write_shop
+from tillhouse.operators.merge import having_keys, net
 from tillhouse.plans.build import build
+from tillhouse.session import concurrently
 from tillhouse.settings import CLOSING_RUN
 from tillhouse.sources import Sources
+from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.scratch import Scratch
 from tillhouse.streaming import expected_sql, items, orders, sales
 from tillhouse.streaming.batches import Ledger, MicroBatch, Pace
@@ -32,7 +35,7 @@ JOBS = {
     "order-completeness": (
         orders.start_order_completeness,
         orders.ORDER_COMPLETENESS,
-        ("orders", "announcements", "last_loaded_at"),
+        ("orders", "announcements"),
         expected_sql.STREAM_ORDER_COMPLETENESS,
     ),
     "daily-revenue": (sales.start_daily_revenue, sales.DAILY_REVENUE, (), expected_sql.STREAM_DAILY_REVENUE),
@@ -114,3 +117,83 @@ def test_a_ledger_is_appended_to_once_per_batch_and_compacted_in_between(spark,
         assert rows(booking.changes) == bag((1, 7, -1), (12, 1, 1))
     assert folders[1][:1] == folders[0] and not set(folders[1]) & set(folders[2]) and folders[3] == folders[2]
     assert rows(ledger.settle(warehouse.table(ledger.spec).read())) == bag((10, 1), (11, 1), (12, 1))
+
+
+HISTORY_ROWS = 3000
+
+
+@pytest.fixture(scope="module")
+def small_load(request, spark, tmp_path_factory):
+    """Feeds a job a history and then six rows, of which one changes the oldest order, and counts the rows written."""
+    folder = tmp_path_factory.mktemp("loads")
+
+    def run(job):
+        start, spec, internal, sql = JOBS[job]
+        ids, tonight = range(1, HISTORY_ROWS + 1), {"loaded_at": "2025-12-31"}
+        source_dir = write_shop(
+            folder / job / "shop",
+            raw_order_items=[item(n, user_id=n, created_at=f"2025-0{1 + n % 6}-{10 + n % 17}") for n in ids],
+            **{"raw_orders": list(map(order, ids)), "raw_users": list(map(user, ids)), "raw_products": [product(1)]},
+        )
+        sources, warehouse = Sources(spark, source_dir), Warehouse(spark, folder / job / "warehouse")
+        build(sources, warehouse, CLOSING_RUN, select=["stg_users", "stg_products"])
+        start(sources, warehouse, Pace()).awaitTermination()
+        before = set(on_disk(warehouse.root).rglob("*.parquet"))
+
+        returned = {"status": "Returned", "created_at": "2025-06-30", **tonight}
+        append_rows(source_dir, "raw_order_items", [item(1, **returned), item(5000, **tonight), item(5001, **tonight)])
+        append_rows(source_dir, "raw_orders", [order(1, **returned), order(2, **tonight), order(5000, **tonight)])
+        start(sources, warehouse, Pace()).awaitTermination()
+        table = warehouse.table(spec)
+        for stored in (table.read(), spark.sql(table.as_sql())):
+            assert_matches_sql(stored.drop(*internal), sql, source_dir)
+        return sum(pq.read_metadata(new).num_rows for new in set(on_disk(warehouse.root).rglob("*.parquet")) - before)
+
+    with side_by_side(request, run) as result:
+        yield result
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_small_load_after_a_long_history_writes_a_few_rows(small_load, job):
+    assert 0 < small_load(job=job) <= 3 * 6
+
+
+def test_a_batch_reads_only_the_ranges_around_its_keys(spark, warehouse, fixed_plans, monkeypatch):
+    searched = []
+
+    def recording(stored, *others):
+        searched.append(stored)
+        return having_keys(stored, *others)
+
+    monkeypatch.setattr("tillhouse.streaming.batches.having_keys", recording)
+    ledger, target = Ledger("stock", ["key"], partial(net, key=["key"])), TableSpec("shop", "levels")
+    history = spark.range(800_000).selectExpr("id AS key", "1L AS amount")
+    with Scratch(spark) as scratch:
+        for batch_id, entries in enumerate([history, history.where("key IN (3, 799000, 799999)")]):
+            batch = MicroBatch(batch_id, warehouse, scratch, Pace())
+            batch.merge(target, batch.book(ledger, entries).after, ["key"])
+    assert len(searched) == 2 and all(3 <= scanned(stored)[1] < 80_000 for stored in searched)
+    assert rows(warehouse.table(target).read().where("amount > 1")) == bag((3, 2), (799_000, 2), (799_999, 2))
+
+
+def test_compaction_leaves_a_large_history_alone(spark, warehouse):
+    target, firsts = TableSpec("shop", "levels"), set()
+    with Scratch(spark) as scratch:
+        for batch_id, keys in enumerate([50_000, 1, 1, 1, 1]):
+            levels = spark.range(keys).selectExpr("id AS key", f"{batch_id} AS level")
+            MicroBatch(batch_id, warehouse, scratch, Pace(batches_per_compaction=3)).merge(target, levels, ["key"])
+            first, *later = warehouse.table(target).current().folders
+            firsts.add(first)
+    assert len(firsts) == 1 and len(later) == 2
+    assert rows(warehouse.table(target).read().groupBy("level").count()) == bag((0, 49_999), (4, 1))
+
+
+def test_monitors_started_together_leave_the_session_as_it_was(spark, odd_dir, tmp_path):
+    def run(name):
+        stream = items.start_load_monitor(Sources(spark, odd_dir), Warehouse(spark, tmp_path / name))
+        stream.awaitTermination()
+        return stream.recentProgress[0].stateOperators[0].numShufflePartitions
+
+    before = spark.conf.getAll
+    assert concurrently(spark, run, ["one", "other"]) == [items.MONITOR_STATE_PARTITIONS] * 2
+    assert spark.conf.getAll == before

@@ -4,12 +4,15 @@ All times are UTC and carry no zone. Nothing here converts to Spark's zoned time
 time zone of the session or of the machine.
 """
 
-from datetime import date, datetime
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month", "quarter", "year")
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -19,6 +22,11 @@ def moment(time: datetime | None) -> Column:
     return F.expr("CAST(NULL AS TIMESTAMP_NTZ)" if time is None else f"TIMESTAMP_NTZ '{time}'")
 
 
+def moments(times: Iterable[datetime]) -> Column:
+    """A literal array of times without a zone."""
+    return F.lit([time.isoformat() for time in times]).cast("array<timestamp_ntz>")
+
+
 def period_start(day: Column, grain: str) -> Column:
     """First day of the calendar period that holds ``day``. Weeks start on Monday."""
     if grain not in GRAINS:
@@ -26,6 +34,24 @@ def period_start(day: Column, grain: str) -> Column:
     return day if grain == "day" else F.trunc(day, grain)
 
 
+def period_end(day: Column, grain: str) -> Column:
+    """Last day of the calendar period that holds ``day``."""
+    start = period_start(day, grain)
+    if grain in MONTHS_IN:
+        return F.date_sub(F.add_months(start, MONTHS_IN[grain]), 1)
+    return F.date_add(start, 6) if grain == "week" else day
+
+
+def period_bounds(day: date, grain: str) -> tuple[date, date]:
+    """First and last day of the calendar period that holds a known day."""
+    if grain in MONTHS_IN:
+        first = day.month - (day.month - 1) % MONTHS_IN[grain]
+        last = first + MONTHS_IN[grain] - 1
+        return date(day.year, first, 1), date(day.year, last, monthrange(day.year, last)[1])
+    monday = day - timedelta(days=day.weekday())
+    return (monday, monday + timedelta(days=6)) if grain == "week" else (day, day)
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Number of full 24-hour periods from ``start`` to ``end``, cut toward zero."""
     return (end - start).cast("interval day").cast("bigint")

@@ -20,3 +20,8 @@ def labels(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: st
     """
     text = json.dumps(list(rows), default=lambda time: time.isoformat())
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The ``row_count`` of each frame, with its name in the column ``label``."""
+    return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in frames.items())

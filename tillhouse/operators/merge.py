@@ -2,16 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.times import moment
 
 CHANGED_AT = "changed_at"
 
+# A batch's keys are counted into this many equal cells, which are then joined into at most so many ranges.
+KEY_CELLS = 4096
+KEY_RANGES = 32
+
 # A way to merge: from some stored rows, a batch and the key columns to the rows that take the stored ones' place.
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -26,6 +33,41 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("old").join(others.select(*key).alias("new"), F.expr(_same(key)), "left_anti")
 
 
+def near_keys(batch: DataFrame, column: str) -> Column:
+    """A few ranges of a column that cover all its values in ``batch``, as a condition that reaches the Parquet scan.
+
+    Files, row groups and pages outside the ranges are skipped by their statistics. Whole numbers are split at their
+    widest gaps, so that one late row does not stretch a range over all of history. Dates and texts have a single one.
+    """
+    value, cell = F.col(column), F.lit(0)
+    if isinstance(batch.schema[column].dataType, IntegralType):
+        span = batch.agg(F.max(value).cast("double") - F.min(value).cast("double")).scalar()
+        cell = F.floor(value / (span / KEY_CELLS + 1))
+    cells = batch.select(value, cell.alias("_cell")).groupBy("_cell", value.isNull())
+    bounds = [row[-2:] for row in cells.agg(F.min(value), F.max(value)).collect()]
+    ranges = sorted(bound for bound in bounds if bound[0] is not None)
+
+    widest = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])[: KEY_RANGES - 1]
+    cuts = pairwise(sorted({0, *widest, len(ranges)}))
+    within = (value.between(ranges[start][0], ranges[end - 1][1]) for start, end in cuts)
+    return reduce(or_, within, value.isNull() & (len(ranges) < len(bounds)))
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The old rows with ``weight`` -1 and the new ones with +1."""
+    return after.selectExpr("*", "1L AS weight").unionByName(before.selectExpr("*", "-1L AS weight"))
+
+
+def cancel_out(changes: DataFrame) -> DataFrame:
+    """Add up the ``weight`` of equal rows, and leave out those that were taken back as often as they were added."""
+    return net(changes, [column for column in changes.columns if column != "weight"])
+
+
+def remaining_rows(changes: DataFrame) -> DataFrame:
+    """The rows that were added and not taken back."""
+    return cancel_out(changes).where("weight > 0").drop("weight")
+
+
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let the rows of ``batch`` replace the stored rows of their keys or be added. No key is deleted.
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import moment
+from tillhouse.functions.times import moment, moments
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
 
@@ -120,7 +120,7 @@ def _sightings(extracts: DataFrame, times: Sequence[datetime]) -> DataFrame:
     series of set bits becomes a sighting.
     """
     values = [column for column in extracts.columns if column != "extracted_at"]
-    schedule = F.lit([time.isoformat() for time in times]).cast("array<timestamp_ntz>")
+    schedule = moments(times)
     masks = (
         extracts.withColumn("_number", F.array_position(schedule, F.col("extracted_at")).cast("int") - 1)
         .groupBy(*values, F.expr(f"_number - _number % {EXTRACTS_PER_MASK} AS _offset"))

@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
+from tillhouse.plans.erased import without_erased
 from tillhouse.plans.tables import LAYERS, MODELS, Model, Tables, stored_tables
 from tillhouse.session import concurrently
 from tillhouse.settings import Run
@@ -62,7 +63,8 @@ def draft(warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_ref
     source, *others = map(tables, model.inputs)
 
     def transform(rows: DataFrame) -> DataFrame:
-        return model.rows(run, rows, *others)
+        made = model.rows(run, rows, *others)
+        return without_erased(warehouse, made) if model.layer == "staging" else made
 
     if full_refresh or table.current() is None:
         return table.draft(model.refresh.in_full(transform(source), run))

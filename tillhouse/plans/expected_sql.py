@@ -125,7 +125,7 @@ def _profile(name: str) -> str:
         ) USING (column_name)"""
 
 
-_INCREMENTAL = _kept_incrementally()
+INCREMENTAL_TABLES = _kept_incrementally()
 _LAYER_BY_LAYER = {
     **full_build(DECEMBER_RUN, "_december"),
     **{name: sql for name, sql in WAREHOUSE.items() if name.startswith("stg_")},
@@ -144,11 +144,11 @@ MART_PRODUCT_CATEGORY_RETURNS = with_tables(WAREHOUSE, "FROM mart_product_catego
 MART_CUSTOMER_LIFETIME_VALUE = with_tables(WAREHOUSE, "FROM customers")
 MART_CUSTOMER_LIFETIME_VALUE_60D = with_tables(full_build(replace(CLOSING_RUN, active_days=60)), f"FROM {CUSTOMERS}")
 
-INC_STG_ORDERS = with_tables(_INCREMENTAL, "FROM stg_orders_3")
-INC_STG_ORDER_ITEMS = with_tables(_INCREMENTAL, "FROM stg_order_items_3")
-INC_STG_USERS = with_tables(_INCREMENTAL, "FROM stg_users_3")
+INC_STG_ORDERS = with_tables(INCREMENTAL_TABLES, "FROM stg_orders_3")
+INC_STG_ORDER_ITEMS = with_tables(INCREMENTAL_TABLES, "FROM stg_order_items_3")
+INC_STG_USERS = with_tables(INCREMENTAL_TABLES, "FROM stg_users_3")
 INC_STG_ORDER_ITEMS_LOOKBACK = with_tables(_kept_incrementally(lookback_days=30), "FROM stg_order_items_3")
-INC_INT_ORDER_ITEMS_ENRICHED = with_tables(_INCREMENTAL, f"FROM {ENRICHED}_3")
+INC_INT_ORDER_ITEMS_ENRICHED = with_tables(INCREMENTAL_TABLES, f"FROM {ENRICHED}_3")
 MERGE_STG_PRODUCTS = _merged_from_full_builds("stg_products")
 INC_MART_ORDER_PERFORMANCE = _merged_from_full_builds("mart_order_performance")
 MERGE_MART_CUSTOMER_ACQUISITION = _merged_from_full_builds("mart_customer_acquisition")
@@ -164,7 +164,7 @@ WAREHOUSE_FULL_BUILD = with_tables(
     ),
 )
 WAREHOUSE_INCREMENTAL_RUNS = with_tables(
-    _INCREMENTAL, union_all(_run_size(name, number) for number in _RUNS for name in MODELS)
+    INCREMENTAL_TABLES, union_all(_run_size(name, number) for number in _RUNS for name in MODELS)
 )
 WAREHOUSE_LAYER_RUN = with_tables(
     _LAYER_BY_LAYER,
@@ -174,8 +174,8 @@ WAREHOUSE_LAYER_RUN = with_tables(
         for name in MODELS
     ),
 )
-WAREHOUSE_RESTART_AFTER_STOP = with_tables(_INCREMENTAL, f"SELECT * EXCLUDE (changed_at) FROM {CUSTOMERS}_3")
-WAREHOUSE_FULL_REFRESH = with_tables(WAREHOUSE | _INCREMENTAL, union_all(map(_drift, MODELS)))
+WAREHOUSE_RESTART_AFTER_STOP = with_tables(INCREMENTAL_TABLES, f"SELECT * EXCLUDE (changed_at) FROM {CUSTOMERS}_3")
+WAREHOUSE_FULL_REFRESH = with_tables(WAREHOUSE | INCREMENTAL_TABLES, union_all(map(_drift, MODELS)))
 WAREHOUSE_RUNS_BY_LOAD_TIME = with_tables(
     {name: sql for number, run in _RUNS.items() for name, sql in full_build(run, f"_{number}").items()},
     union_all(_rebuilt_size(name, number) for number in _RUNS for name in MODELS),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import moment
 from tillhouse.models.staging import WRITTEN_AT, Feed
 from tillhouse.plans.build import build, read_sources
+from tillhouse.plans.erased import without_erased
 from tillhouse.plans.tables import FEEDS, MODELS
 from tillhouse.session import concurrently
 from tillhouse.settings import Run
@@ -28,15 +29,15 @@ def follow_loads(sources: Sources, warehouse: Warehouse, run: Run) -> dict[str,
 
     def stage(name: str) -> Version:
         table, feed = warehouse.table(MODELS[name].spec), FEEDS[name]
-        return table.publish(_draft(table, feed, raw[feed.source], run), run.at)
+        return table.publish(_draft(warehouse, table, feed, raw[feed.source], run), run.at)
 
     staged = dict(zip(FEEDS, concurrently(warehouse.spark, stage, FEEDS)))
     return staged | build(sources, warehouse, run, select=MODELS.keys() - FEEDS.keys(), full_refresh=True)
 
 
-def _draft(table: Table, feed: Feed, raw: DataFrame, run: Run) -> Version:
+def _draft(warehouse: Warehouse, table: Table, feed: Feed, raw: DataFrame, run: Run) -> Version:
     def winners(rows: DataFrame) -> DataFrame:
-        return feed.pick(feed.clean(rows)).withColumn(WRITTEN_AT, moment(run.at))
+        return without_erased(warehouse, feed.pick(feed.clean(rows))).withColumn(WRITTEN_AT, moment(run.at))
 
     current = table.current()
     mark = table.latest("loaded_at") if current and "loaded_at" in current.columns.names else None

@@ -1,6 +1,6 @@
 """The nine warehouse tables: what each is built from, where it is stored and how it is kept up to date."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -46,6 +46,7 @@ class Model:
         control: A numeric column whose total is reported after a build, to reconcile with other systems.
         by_month_of: The time by which a table of events is partitioned. Dimensions and marts are far smaller, and
             nearly all their rows are read in every run.
+        month_column: A column with the first day of that month, by which readers can skip whole months.
     """
 
     name: str
@@ -56,11 +57,12 @@ class Model:
     refresh: Refresh
     control: str
     by_month_of: str | None = None
+    month_column: str | None = None
 
     @property
     def spec(self) -> TableSpec:
         """Where and how the table is stored."""
-        return TableSpec(LAYERS[self.layer], self.name, self.by_month_of)
+        return TableSpec(LAYERS[self.layer], self.name, self.by_month_of, month_column=self.month_column)
 
 
 def _staged(name: str, refresh: Refresh, control: str, by_month_of: str | None = None) -> Model:
@@ -98,6 +100,7 @@ MODELS = {
             refresh=NewRows("item_created_at", "item_created_at"),
             control="item_margin",
             by_month_of="item_created_at",
+            month_column="order_month",
         ),
         Model(
             "mart_order_performance",
@@ -139,6 +142,12 @@ MODELS = {
 }
 
 
+def with_inputs(names: Iterable[str]) -> set[str]:
+    """The named tables, and all warehouse tables from which they are built."""
+    models = [MODELS[name] for name in names if name in MODELS]
+    return {name for model in models for name in (model.name, *with_inputs(model.inputs))}
+
+
 def stored_tables(warehouse: Warehouse) -> Tables:
     """The stored tables. Each stays at the version it had when it was first asked for."""
     return cache(lambda name: warehouse.table(MODELS[name].spec).read())

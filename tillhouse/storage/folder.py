@@ -24,6 +24,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._file_system.getContentSummary(self._folder).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern. Only that name leaves the JVM, however many there are."""
         in_order = self._file_system.globStatus(self._child(pattern))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.merge import Combine, having_keys, upsert
+from tillhouse.operators.merge import Combine, having_keys, near_keys, remaining_rows, upsert
 from tillhouse.sources.schemas import PERSONAL_DATA
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import Scratch
@@ -35,6 +35,8 @@ NO_MONTH = 0
 # A merge that only adds rows to a month gives it one more folder. At this many, the month is rewritten as one.
 FOLDERS_PER_MONTH = 16
 
+_REMAINING_ROWS = "SELECT * EXCEPT (weight) FROM {changes} GROUP BY ALL HAVING sum(weight) > 0"
+
 
 class TableNotStoredError(Exception):
     """A table was asked for before any version of it was published."""
@@ -50,6 +52,8 @@ class TableSpec:
 
     ``by_month_of`` names a date or time column by whose calendar month a large table is partitioned. A merge then
     rewrites only the months that it changes, and a filter on the column skips other months by their file statistics.
+    If a ``month_column`` holds that month's first day, it is read from the folder names, so a filter on it does not
+    even open the files of other months.
 
     Rows are shuffled by month before they are written, so that no task opens a file in every month. Where a write
     holds just a few months anyway, as when they are those of the load, ``few_months_per_write`` saves that shuffle.
@@ -59,17 +63,26 @@ class TableSpec:
     name: str
     by_month_of: str | None = None
     few_months_per_write: bool = False
+    month_column: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns, its folders, and the run or micro-batch that made it."""
+    """One state of a table: its columns, its folders, and the run or micro-batch that made it.
+
+    Attributes:
+        is_changelog: The folders hold changes: rows with a ``weight`` of +1 where they were added and -1 where they
+            were taken back. The table is what remains, so a writer appends only what changes.
+        forgets_earlier: The versions before this one are no longer states of the table, as after an erasure.
+    """
 
     number: int
     columns: StructType
     folders: Sequence[str]
     run_at: datetime | None = None
     batch_id: int | None = None
+    is_changelog: bool = False
+    forgets_earlier: bool = False
 
     def months(self) -> set[int]:
         """The months, such as 202511, in which a partitioned table has rows."""
@@ -107,24 +120,38 @@ class Table:
         return Version.from_json(self._versions.read_text(name)) if name else None
 
     def versions(self) -> list[Version]:
-        """Every published version, oldest first."""
-        return [Version.from_json(self._versions.read_text(name)) for name in self._versions.names()]
+        """Every published version that is not forgotten, oldest first."""
+        kept = []
+        for name in reversed(self._versions.names()):
+            kept.append(Version.from_json(self._versions.read_text(name)))
+            if kept[-1].forgets_earlier:
+                break
+        return kept[::-1]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the current version, or of the given version, draft or part. Later writes do not affect them."""
         version = version or self._stored()
         if not version.folders:
             return self.spark.sql(self.as_sql(version))
-        return self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{name}" for name in version.folders))
+        paths = [f"{self.path}/{name}" for name in version.folders]
+        if self.spec.month_column in version.columns.names:
+            return self._read_by_month(version.columns, paths)
+        rows = self.spark.read.schema(version.columns).parquet(*paths)
+        return remaining_rows(rows) if version.is_changelog else rows
 
     def as_sql(self, version: Version | None = None) -> str:
         """A query for the same rows as :meth:`read`, which any Spark session can run without this library."""
         version = version or self._stored()
+        columns = ", ".join(f"`{name}`" for name in version.columns.names)
+        rows = f"SELECT {columns} FROM parquet.`{self.path}/{{{','.join(version.folders)}}}`"
         if not version.folders:
             nulls = (f"NULL::{field.dataType.simpleString()} AS `{field.name}`" for field in version.columns)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        columns = ", ".join(f"`{name}`" for name in version.columns.names)
-        return f"SELECT {columns} FROM parquet.`{self.path}/{{{','.join(version.folders)}}}`"
+            rows = f"SELECT {', '.join(nulls)} WHERE false"
+        return _REMAINING_ROWS.format(changes=f"({rows})") if version.is_changelog else rows
+
+    def folder_sizes(self, version: Version) -> list[int]:
+        """The bytes in each folder of a version."""
+        return [self._folder(name).size() for name in version.folders]
 
     def latest(self, column: str) -> datetime | date | None:
         """The greatest stored time in a column, if it has any. Of the partition column, only one month is read."""
@@ -184,14 +211,22 @@ class Table:
             raise TableNotStoredError(f"{self.spec.schema}.{self.spec.name} is not stored at {self.path}")
         return current
 
+    def _read_by_month(self, columns: StructType, paths: Sequence[str]) -> DataFrame:
+        """The months lie in the folders of different writes, which Spark must be told to take for one table."""
+        reader = self.spark.read.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        rows = reader.schema(StructType(list(columns)).add("month", "integer")).parquet(*paths)
+        first_day = f"if(month = {NO_MONTH}, NULL, make_date(int(month DIV 100), month % 100, 1))"
+        return rows.withColumn(self.spec.month_column, F.expr(first_day)).drop("month")
+
     def _part_holding(self, version: Version, batch: DataFrame, key: Sequence[str]) -> Version:
         """The months in which a key of ``batch`` occurs, and those that earlier merges left in too many folders.
 
-        The search reads only keys and times.
+        The search reads only keys and times, and only from the parts of files that lie near the batch's keys.
         """
         if self.spec.by_month_of is None:
             return version
-        months = having_keys(self.read(version), batch, key).select(self._month()).distinct()
+        candidates = self.read(version).where(near_keys(batch, key[0]))
+        months = having_keys(candidates, batch, key).select(self._month()).distinct()
         folders = Counter(map(_month_in, version.folders))
         scattered = {month for month in folders if folders[month] >= FOLDERS_PER_MONTH}
         return version.only({row.month for row in months.collect()} | scattered)

@@ -14,6 +14,7 @@ SNAPSHOTS_SCHEMA = "analytics_snapshots"
 STREAMING_SCHEMA = "analytics_streaming"
 QUALITY_SCHEMA = "analytics_quality"
 PREDICTIONS_SCHEMA = "analytics_predictions"
+GOVERNANCE_SCHEMA = "analytics_governance"
 
 
 class Warehouse:

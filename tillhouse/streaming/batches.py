@@ -1,21 +1,26 @@
 """Running a stream through a function of micro-batches, and applying each batch exactly once.
 
+A batch only appends: entries to the job's ledgers, and the rows that it adds or takes back to its table. Each append is
+sorted by key, so a later batch reads only the ranges around its own keys.
+
 After a stop, Spark delivers the unfinished batch again under the same id. Every version of a table carries the id of
 the batch that made it, so a repeated batch skips the tables it has reached and finishes the others.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import Combine, having_keys, upsert
-from tillhouse.storage import TableSpec, Version, Warehouse
+from tillhouse.operators.merge import Combine, cancel_out, changes_between, having_keys, near_keys, upsert
+from tillhouse.plans.erased import without_erased
+from tillhouse.storage import Table, TableSpec, Version, Warehouse
 from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
 
+Settle = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,7 +30,7 @@ class Pace:
         files_per_batch: The most source files in one micro-batch; the others wait for the next.
         interval: Keep running and look for files this often, as in ``"5 minutes"``. With ``None`` the job works off
             what has arrived and stops.
-        batches_per_compaction: How many micro-batches append to a :class:`Ledger` before it is rewritten.
+        batches_per_compaction: How many appends a table may consist of before the small ones are made one.
     """
 
     files_per_batch: int | None = None
@@ -35,7 +40,7 @@ class Pace:
 
 @dataclass(frozen=True)
 class Ledger:
-    """What a job remembers about each key. A batch only appends its entries, so it writes no more than it brings.
+    """What a job remembers about each key.
 
     ``settle`` folds entries into the rows that count, such as an id's winning row or a customer's totals. It must give
     the same result whether or not some of the entries were settled before.
@@ -43,7 +48,7 @@ class Ledger:
 
     name: str
     key: Sequence[str]
-    settle: Callable[[DataFrame], DataFrame]
+    settle: Settle
 
     @property
     def spec(self) -> TableSpec:
@@ -62,7 +67,7 @@ class Booking:
     @property
     def changes(self) -> DataFrame:
         """The old rows with ``weight`` -1 and the new ones with +1, so that totals can follow the ledger."""
-        return self.after.selectExpr("*", "1L AS weight").unionByName(self.before.selectExpr("*", "-1L AS weight"))
+        return changes_between(self.before, self.after)
 
 
 @dataclass(frozen=True)
@@ -75,35 +80,59 @@ class MicroBatch:
     pace: Pace
 
     def merge(self, target: TableSpec, rows: DataFrame, key: Sequence[str], combine: Combine = upsert) -> None:
-        """Merge and publish, unless an earlier attempt already did."""
+        """Combine rows with the stored ones of their keys and append what changes, unless an earlier attempt did."""
         table = self.warehouse.table(target)
-        if not self._made(table.current()):
-            table.publish(table.draft_merge(rows, key, combine), batch_id=self.id)
+        current = table.current()
+        if self._made(current):
+            return
+        if current is None:
+            changes = combine(rows.where("false"), rows, key).selectExpr("*", "1L AS weight")
+        else:
+            rows = self.scratch.materialize(rows)
+            before = self.scratch.materialize(_of_same_keys(table.read(current), rows, key))
+            changes = cancel_out(changes_between(before, combine(before, rows, key)))
+        self._append(table, changes, key, cancel_out, is_changelog=True)
 
     def book(self, ledger: Ledger, entries: DataFrame) -> Booking:
         """Append settled entries to a ledger, unless an earlier attempt already did, and tell what they change."""
         table = self.warehouse.table(ledger.spec)
         version = table.current()
         if not self._made(version):
-            if version and len(version.folders) >= self.pace.batches_per_compaction:
-                table.publish(table.draft(ledger.settle(table.read(version))), batch_id=version.batch_id)
-            version = table.publish(table.draft_append(entries), batch_id=self.id)
+            version = self._append(table, entries, ledger.key, ledger.settle)
 
         *earlier, latest = version.folders
         entries = table.read(replace(version, folders=[latest]))
         if not earlier:
             return Booking(entries, entries.where("false"), entries)
-        of_same_keys = having_keys(table.read(replace(version, folders=earlier)), entries, ledger.key)
-        before = self.scratch.materialize(ledger.settle(of_same_keys))
+        booked = table.read(replace(version, folders=earlier))
+        before = self.scratch.materialize(ledger.settle(_of_same_keys(booked, entries, ledger.key)))
         return Booking(entries, before, ledger.settle(before.unionByName(entries)))
 
+    def _append(
+        self, table: Table, entries: DataFrame, key: Sequence[str], settle: Settle, is_changelog: bool = False
+    ) -> Version:
+        current = table.current()
+        if current and len(current.folders) >= self.pace.batches_per_compaction:
+            newest = replace(current, folders=current.folders[-_worth_compacting(table.folder_sizes(current)) :])
+            compacted = table.draft(settle(table.read(replace(newest, is_changelog=False))).orderBy(*key), newest)
+            table.publish(replace(compacted, is_changelog=is_changelog), batch_id=current.batch_id)
+        appended = table.draft_append(entries.orderBy(*key))
+        return table.publish(replace(appended, is_changelog=is_changelog), batch_id=self.id)
+
     def _made(self, version: Version | None) -> bool:
         return version is not None and version.batch_id == self.id
 
 
-def filed_by_load(name: str, load_time: str = "loaded_at") -> TableSpec:
-    """A table of a streaming job, partitioned by load time, so that rows which no longer change are left alone."""
-    return TableSpec(STREAMING_SCHEMA, name, by_month_of=load_time, few_months_per_write=True)
+def _of_same_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return having_keys(stored.where(near_keys(rows, key[0])), rows, key)
+
+
+def _worth_compacting(sizes: Sequence[int]) -> int:
+    """How many of the newest folders to make one: all from the first that is no larger than those after it, or two.
+
+    So a long history is rewritten only once as much has been appended to it.
+    """
+    return next((len(sizes) - at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), 2)
 
 
 def start(
@@ -118,7 +147,7 @@ def start(
 
     def in_scratch_space(rows: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            apply_batch(rows, MicroBatch(batch_id, warehouse, scratch, pace))
+            apply_batch(without_erased(warehouse, rows), MicroBatch(batch_id, warehouse, scratch, pace))
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (
@@ -128,19 +157,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Give the streams started within this block so many state stores.
-
-    A stream keeps the session's number of shuffle partitions for life and commits each store in every micro-batch,
-    which on a large cluster would be thousands of stores for a few rows.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

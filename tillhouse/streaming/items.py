@@ -8,12 +8,13 @@ from tillhouse.models.staging import ITEMS, STATUSES
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import STREAMING_SCHEMA
-from tillhouse.streaming.batches import MicroBatch, Pace, start, state_partitions
+from tillhouse.streaming.batches import MicroBatch, Pace, start
 
-STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items", by_month_of="item_created_at")
+STAGED_ITEMS = TableSpec(STREAMING_SCHEMA, "live_order_items")
 LOAD_MONITOR = TableSpec(STREAMING_SCHEMA, "live_load_monitor")
 
-# Every task adds up its own rows per day first, so only those totals reach the state, however large the feed is.
+# Every task adds up its own rows per day first, so only those totals reach the state, however large the feed is. With
+# the session's number of partitions, a large cluster would commit thousands of state stores in every micro-batch.
 MONITOR_STATE_PARTITIONS = 2
 
 
@@ -37,9 +38,10 @@ def start_load_monitor(sources: Sources, warehouse: Warehouse, pace: Pace = Pace
         # Replacing rows is safe to repeat, and Spark needs a repeated batch to be read in order to restore its state.
         table.publish(table.draft_merge(changed_days, ["load_date"]), batch_id=batch.id)
 
-    report = load_report(sources.stream(ITEMS.source, pace.files_per_batch))
-    with state_partitions(warehouse.spark, MONITOR_STATE_PARTITIONS):
-        return start(report, warehouse, LOAD_MONITOR, apply_batch, pace, output_mode="update")
+    own_session = sources.spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", MONITOR_STATE_PARTITIONS)
+    report = load_report(Sources(own_session, sources.folder).stream(ITEMS.source, pace.files_per_batch))
+    return start(report, warehouse, LOAD_MONITOR, apply_batch, pace, output_mode="update")
 
 
 def load_report(raw_items: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import add_up, net
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
-from tillhouse.storage import Warehouse
-from tillhouse.streaming.batches import Ledger, MicroBatch, Pace, filed_by_load, start
+from tillhouse.storage import TableSpec, Warehouse
+from tillhouse.storage.warehouse import STREAMING_SCHEMA
+from tillhouse.streaming.batches import Ledger, MicroBatch, Pace, start
 
-ORDER_HISTORY = filed_by_load("live_order_history", "valid_from")
-ORDER_COMPLETENESS = filed_by_load("live_order_completeness", "last_loaded_at")
+ORDER_HISTORY = TableSpec(STREAMING_SCHEMA, "live_order_history")
+ORDER_COMPLETENESS = TableSpec(STREAMING_SCHEMA, "live_order_completeness")
 
 _ORDER_LOADS = Ledger("live_order_history_loads", ["order_id"], partial(ORDERS.pick, per=["loaded_at"]))
 
@@ -26,7 +27,7 @@ def start_order_history(sources: Sources, warehouse: Warehouse, pace: Pace = Pac
     """Keep a version of each order for every load that changed its status or fulfilment times.
 
     A late row can split or join versions anywhere in the past. So the job keeps each order's state at every load, and
-    derives the whole history anew for the orders in a batch.
+    derives the whole history anew for the orders in a batch. Only the versions that come out differently are written.
     """
 
     def apply_batch(raw: DataFrame, batch: MicroBatch) -> None:
@@ -72,13 +73,12 @@ def _count_differences(order_changes: DataFrame, item_changes: DataFrame) -> Dat
     """Per order id, the change in its order rows, in those that announce a number, in that number, and in its items."""
     of_orders = order_changes.selectExpr(
         "order_id",
-        "loaded_at",
         "weight AS orders",
         "if(item_count IS NULL, 0, weight) AS announcements",
         "weight * item_count AS announced_items",
     )
-    of_items = item_changes.selectExpr("order_id", "loaded_at", "weight AS received_items").dropna(subset="order_id")
-    return net(stack([of_orders, of_items]).withColumnRenamed("loaded_at", "last_loaded_at"), ["order_id"])
+    of_items = item_changes.selectExpr("order_id", "weight AS received_items").dropna(subset="order_id")
+    return net(stack([of_orders, of_items]), ["order_id"])
 
 
 def _add_and_match(stored: DataFrame, differences: DataFrame, key: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ A micro-batch only adds differences to stored totals. No customer's or day's ite
 costs no more for touching the guest account.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tillhouse.models.marts import describe_customers
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import add_up, having_keys, net
+from tillhouse.operators.merge import add_up, cancel_out, changes_between, having_keys, net
 from tillhouse.plans.tables import Tables, stored_tables
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
@@ -27,7 +28,7 @@ from tillhouse.streaming.batches import Ledger, MicroBatch, Pace, start
 DAILY_REVENUE = TableSpec(STREAMING_SCHEMA, "live_daily_revenue")
 CUSTOMER_VALUE = TableSpec(STREAMING_SCHEMA, "live_customer_value")
 
-_ORDERS = Ledger("live_customer_value_orders", ["user_id", "order_id"], partial(net, key=["user_id", "order_id"]))
+_ORDERS = Ledger("live_customer_value_orders", ["order_id", "user_id"], partial(net, key=["order_id", "user_id"]))
 _DAYS = Ledger("live_customer_value_days", ["user_id"], partial(net, key=["user_id", "order_date"]))
 _DAYS_SCHEMA = (
     "user_id bigint, order_date date, orders bigint, items bigint, priced_items bigint,"
@@ -53,7 +54,7 @@ def start_customer_value(sources: Sources, warehouse: Warehouse, run: Run, pace:
     Distinct orders and first and last dates cannot be corrected by a difference, so two more ledgers stand between the
     items and the mart. One counts the items of each customer's orders, and so tells when an order starts or stops
     counting. The other has each customer's totals per day, from which the customers in a batch are described anew.
-    Starting the job describes all customers once, which brings in new users and a new date.
+    All customers are described anew only if the job starts with other users or another date than before.
     """
     staged = stored_tables(warehouse)
     users, dimensions = staged("stg_users"), _dimensions(staged)
@@ -65,12 +66,25 @@ def start_customer_value(sources: Sources, warehouse: Warehouse, run: Run, pace:
         affected = having_keys(users, days.entries.select("user_id").distinct(), ["user_id"])
         batch.merge(CUSTOMER_VALUE, describe_customers(affected, _purchases(days.after), run), ["user_id"])
 
-    ledger = warehouse.table(_DAYS.spec)
-    booked = _DAYS.settle(ledger.read()) if ledger.current() else labels(warehouse.spark, [], _DAYS_SCHEMA)
-    warehouse.store(CUSTOMER_VALUE, describe_customers(users, _purchases(booked), run), run.at)
+    table, ledger = warehouse.table(CUSTOMER_VALUE), warehouse.table(_DAYS.spec)
+    if table.current() is None or _is_outdated(table.read(), users, run):
+        booked = _DAYS.settle(ledger.read()) if ledger.current() else labels(warehouse.spark, [], _DAYS_SCHEMA)
+        everyone = describe_customers(users, _purchases(booked), run).selectExpr("*", "1L AS weight")
+        table.publish(replace(table.draft(everyone.orderBy("user_id")), is_changelog=True), run.at)
     return start(_cleaned_items(sources, pace), warehouse, CUSTOMER_VALUE, apply_batch, pace)
 
 
+def _is_outdated(customers: DataFrame, users: DataFrame, run: Run) -> bool:
+    """Whether the users or the run's date would describe anyone differently, given the same purchases."""
+    purchases = customers.where("total_items > 0").selectExpr(
+        "user_id",
+        *("total_orders AS orders", "total_items AS items", "total_items AS priced_items"),
+        *("lifetime_value AS revenue", "lifetime_margin AS margin", "first_order_date", "last_order_date"),
+    )
+    changes = changes_between(customers, describe_customers(users, purchases, run))
+    return not cancel_out(changes.drop("avg_item_value")).isEmpty()
+
+
 def _cleaned_items(sources: Sources, pace: Pace) -> DataFrame:
     """Spark does not prune columns across the start of a micro-batch, so the stream has only those that are needed."""
     return ITEMS.without_milestones().clean(sources.stream(ITEMS.source, pace.files_per_batch))
