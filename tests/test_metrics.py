@@ -1,19 +1,22 @@
 """Metric requests beyond the ready-made ones, on sales small enough to add up by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tests.compare import bag, rows
+from tests.compare import bag, rows, scanned
 from tests.shop import item, product, user, write_shop
 from tillhouse.metrics import Between, MetricRequestError, accumulate, query_metrics
 from tillhouse.metrics.definitions import METRICS
-from tillhouse.plans.tables import CUSTOMERS, ENRICHED, derived_tables
+from tillhouse.plans.build import build
+from tillhouse.plans.tables import CUSTOMERS, ENRICHED, derived_tables, stored_tables, with_inputs
 from tillhouse.settings import CLOSING_RUN
 from tillhouse.sources import Sources
+from tillhouse.storage import Warehouse
 
-DECEMBER, JANUARY, FEBRUARY, APRIL = date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1), date(2025, 4, 1)
+DECEMBER = date(2024, 12, 1)
+JANUARY, FEBRUARY, MARCH, APRIL = (date(2025, month, 1) for month in range(1, 5))
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,86 @@ def test_a_day_is_compared_with_the_day_of_the_same_number(tables):
     assert rows(answer) == bag((date(2025, 2, 28), 10))
 
 
+@pytest.fixture(scope="module")
+def daily_sales(spark, tmp_path_factory):
+    """A stored warehouse with one sale on each day from January to June. Its price is 100 * month + day."""
+    days = [JANUARY + timedelta(days=number) for number in range(181)]
+    sales = [item(n, created_at=str(day), sale_price=f"{100 * day.month + day.day}") for n, day in enumerate(days)]
+    folder = tmp_path_factory.mktemp("daily")
+    sales.append(item(999, created_at=None))
+    shop = {"raw_order_items": sales, "raw_users": [user(1)], "raw_products": [product(1)]}
+    warehouse = Warehouse(spark, folder / "warehouse")
+    build(Sources(spark, write_shop(folder, **shop)), warehouse, CLOSING_RUN, select=with_inputs([ENRICHED]))
+    return stored_tables(warehouse)
+
+
+def sold_on(month, days):
+    return sum(100 * month + day for day in days)
+
+
+def compared(tables, **request):
+    return {row[:-2]: row[-2:] for row in query_metrics(tables, ["revenue", "prior_revenue"], **request).collect()}
+
+
+def test_a_day_has_the_same_counterpart_as_a_slice_and_as_a_filter(daily_sales):
+    by_day = compared(daily_sales, grain="day")
+    assert len(by_day) == 182 and by_day[None,] == (10, None) and by_day[date(2025, 1, 9),] == (109, None)
+    for day, prior in [(date(2025, 2, 28), 128), (date(2025, 3, 31), 228), (date(2025, 4, 30), 330)]:
+        filtered = compared(daily_sales, where={"order_day": str(day)})
+        assert by_day[day,] == filtered[()] == (100 * day.month + day.day, prior)
+
+
+def test_a_week_at_the_end_of_a_month_is_compared_with_seven_days(daily_sales):
+    monday, expected = date(2025, 3, 24), (sold_on(3, range(24, 31)), sold_on(2, range(24, 29)) + sold_on(3, [1, 2]))
+    assert compared(daily_sales, grain="week")[monday,] == expected
+    assert compared(daily_sales, where={"order_day__week": monday})[()] == expected
+    assert compared(daily_sales, where={"order_day": Between(monday, date(2025, 3, 30))})[()] == expected
+
+
+def test_the_mondays_of_a_month_are_compared_with_the_mondays_of_the_month_before(daily_sales):
+    june, expected = date(2025, 6, 1), (sold_on(6, [2, 9, 16, 23, 30]), sold_on(5, [5, 12, 19, 26]))
+    assert compared(daily_sales, grain="month", by=["order_day__day_of_week"])[june, 1] == expected
+    assert compared(daily_sales, where={"order_day__month": june, "order_day__day_of_week": 1})[()] == expected
+
+
+def test_whole_months_are_compared_as_wholes_and_a_part_with_as_many_days(daily_sales):
+    january, february, march = (sold_on(month, range(1, days + 1)) for month, days in [(1, 31), (2, 28), (3, 31)])
+    assert compared(daily_sales, where={"order_day": Between(FEBRUARY, date(2025, 2, 28))})[()] == (february, january)
+    assert compared(daily_sales, by=["order_day__month_of_year"])[2,] == (february, january)
+    assert compared(daily_sales, grain="month", where={"order_day": Between(MARCH, date(2025, 4, 10))}) == {
+        (MARCH,): (march, february),
+        (APRIL,): (sold_on(4, range(1, 11)), sold_on(3, range(1, 11))),
+    }
+
+
+@pytest.mark.parametrize(
+    ("metric", "where", "files_and_rows"),
+    [
+        ("revenue", {"order_day__month": MARCH}, (1, 31)),
+        ("revenue_mom_growth", {"order_day__month": MARCH}, (2, 28 + 31)),
+        ("orders", {"order_day__quarter": Between(date(2025, 1, 2))}, (3, 91)),
+        ("revenue", {"order_day__month": [JANUARY, APRIL, None]}, (3, 31 + 30 + 1)),
+    ],
+)
+def test_a_time_filter_scans_only_its_months_and_only_once(daily_sales, fixed_plans, metric, where, files_and_rows):
+    assert scanned(query_metrics(daily_sales, [metric], where=where)) == files_and_rows
+
+
+def test_requests_slice_and_filter_by_entities_together_with_dimensions(tables):
+    by_order = query_metrics(tables, ["revenue"], by=["order", "country"], where={"customer": 2, "product": [1, 7]})
+    assert rows(by_order) == bag((4, "Germany", 60), (6, "Germany", 20))
+    by_customer = query_metrics(tables, ["return_rate", "customer_lifetime_value"], by=["customer"])
+    assert rows(by_customer) == bag((1, 20, 46), (2, 0, 80), (3, None, 0))
+
+
+def test_a_channel_has_a_row_to_date_in_the_months_without_its_items(tables):
+    answer = accumulate(tables, ["revenue"], "month", by=["acquisition_channel"]).where("year(period_start) = 2025")
+    assert rows(answer) == bag(
+        *[(JANUARY, "Search", 40), (FEBRUARY, "Search", 40), (MARCH, "Search", 40), (APRIL, "Search", 40)],
+        *[(JANUARY, None, 0), (FEBRUARY, None, 60), (MARCH, None, 60), (APRIL, None, 80)],
+    )
+
+
 def test_filters_take_lists_nulls_and_customer_dimensions(tables):
     assert rows(query_metrics(tables, ["revenue"], where={"acquisition_channel": ["Email", None]})) == bag((80,))
     assert rows(query_metrics(tables, ["orders"], by=["age"], where={"age": Between(greatest=40)})) == bag(("30", 3))
@@ -60,7 +143,9 @@ def test_item_and_customer_metrics_line_up_on_null(tables):
 
 def test_metrics_to_date_restart_each_year_and_weight_their_rates(tables):
     answer = accumulate(tables, ["revenue", "return_rate"], "month")
-    assert rows(answer) == bag((DECEMBER, 5, 0), (JANUARY, 40, 0), (FEBRUARY, 100, 25), (APRIL, 120, Decimal("20")))
+    assert rows(answer) == bag(
+        (DECEMBER, 5, 0), (JANUARY, 40, 0), (FEBRUARY, 100, 25), (MARCH, 100, 25), (APRIL, 120, Decimal("20"))
+    )
     assert rows(accumulate(tables, ["revenue"], "year", within=None), "revenue") == bag((5,), (125,))
     with pytest.raises(MetricRequestError, match="order_count"):
         accumulate(tables, ["average_order_value"], "month")
@@ -75,6 +160,9 @@ def test_metrics_to_date_restart_each_year_and_weight_their_rates(tables):
         ({"metrics": ["revenue"], "grain": "decade"}, "unknown time grain"),
         ({"metrics": ["customer_lifetime_value"], "by": ["brand"]}, "item dimension"),
         ({"metrics": ["active_customer_count"], "where": {"order_day": JANUARY}}, "item dimension"),
+        ({"metrics": ["customer_lifetime_value"], "by": ["order"]}, "item dimension"),
+        ({"metrics": ["active_customer_count"], "where": {"product": 1}}, "item dimension"),
+        ({"metrics": ["revenue"], "where": {"order_day": "soon"}}, "takes dates"),
         ({"metrics": ["revenue_mom_growth"], "by": ["brand"]}, "needs a time grain"),
     ],
 )

@@ -1,5 +1,6 @@
 """Governed metrics: each is defined once, and computed on request for any slice."""
 
-from tillhouse.metrics.request import Between, MetricRequestError, accumulate, break_down, query_metrics
+from tillhouse.metrics.filters import Between
+from tillhouse.metrics.request import MetricRequestError, accumulate, break_down, query_metrics
 
 __all__ = ["Between", "MetricRequestError", "accumulate", "break_down", "query_metrics"]

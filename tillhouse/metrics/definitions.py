@@ -25,17 +25,24 @@ CATEGORICAL_DIMENSIONS = {
     CUSTOMERS: ("acquisition_channel", "country", "gender", "customer_status", "age"),
 }
 
+# The things that a table's rows belong to, and their ids. Requests slice and filter by them as by dimensions.
+ENTITIES = {
+    ENRICHED: {"order": "order_id", "customer": "user_id", "product": "product_id"},
+    CUSTOMERS: {"customer": "user_id"},
+}
+
 
 @dataclass(frozen=True)
 class TimeDimension:
-    """A table's time axis: its name in requests, and the date column behind it."""
+    """A table's time axis: its name in requests, the date column behind it, and the month by which it is stored."""
 
     name: str
     column: str
+    month_column: str | None = None
 
 
 TIME_DIMENSIONS = {
-    ENRICHED: TimeDimension("order_day", "order_date"),
+    ENRICHED: TimeDimension("order_day", "order_date", "order_month"),
     CUSTOMERS: TimeDimension("first_order_date", "first_order_date"),
 }
 

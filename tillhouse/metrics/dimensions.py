@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import GRAINS, period_start
-from tillhouse.metrics.definitions import CATEGORICAL_DIMENSIONS, TIME_DIMENSIONS
+from tillhouse.metrics.definitions import CATEGORICAL_DIMENSIONS, ENTITIES, TIME_DIMENSIONS
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED
 
 # Stands for the time dimension of whichever table a measure comes from.
@@ -34,7 +34,7 @@ class Dimension:
 
     @classmethod
     def named(cls, name: str, measured_table: str) -> "Dimension":
-        """The dimension ``brand``, ``order_day``, ``order_day__month`` or the like, for the measures of a table.
+        """The dimension ``brand``, ``product``, ``order_day__month`` or the like, for the measures of a table.
 
         An item has one customer, so item measures can use the customers' dimensions too. The reverse would count a
         customer once for each of their items, and is refused.
@@ -47,10 +47,24 @@ class Dimension:
                 return cls(table, TIME_DIMENSIONS[table].column, part or "day")
             if name in CATEGORICAL_DIMENSIONS[table]:
                 return cls(table, name)
-        if name in CATEGORICAL_DIMENSIONS[ENRICHED] or base == TIME_DIMENSIONS[ENRICHED].name:
+            if name in ENTITIES[table]:
+                return cls(table, ENTITIES[table][name])
+        if name in (*CATEGORICAL_DIMENSIONS[ENRICHED], *ENTITIES[ENRICHED]) or base == TIME_DIMENSIONS[ENRICHED].name:
             raise MetricRequestError(f"customer metrics cannot be sliced or filtered by the item dimension {name!r}")
         raise MetricRequestError(f"unknown dimension {name!r}; known: {', '.join(dimension_names())}")
 
+    @property
+    def is_entity(self) -> bool:
+        """Whether the values are ids, of which there may be nearly as many as rows."""
+        return self.column in ENTITIES[self.table].values()
+
+    @property
+    def label_type(self) -> str:
+        """The type in which the values are reported."""
+        if self.time_part:
+            return "date" if self.time_part in GRAINS else "int"
+        return "bigint" if self.is_entity else "string"
+
     def value(self) -> Column:
         """The value in its own type, which is what filters compare."""
         column = F.col(self.column)
@@ -60,10 +74,10 @@ class Dimension:
 
     def label(self) -> Column:
         """The value as it is reported."""
-        return self.value() if self.time_part else self.value().cast("string")
+        return self.value().cast(self.label_type)
 
 
 def dimension_names() -> list[str]:
-    """The names of all dimensions."""
-    categorical = {name for names in CATEGORICAL_DIMENSIONS.values() for name in names}
-    return sorted({PERIOD, *categorical, *(time.name for time in TIME_DIMENSIONS.values())})
+    """The names of all dimensions and entities."""
+    timeless = {name for names in (*CATEGORICAL_DIMENSIONS.values(), *ENTITIES.values()) for name in names}
+    return sorted({PERIOD, *timeless, *(time.name for time in TIME_DIMENSIONS.values())})

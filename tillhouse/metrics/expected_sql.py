@@ -124,8 +124,19 @@ METRIC_MOM_GROWTH_ONE_CHANNEL = _select(
     "SELECT order_month, revenue, prior_revenue, revenue_mom_growth FROM growth WHERE acquisition_channel = 'Email'"
 )
 METRIC_YEAR_TO_DATE_BY_CHANNEL = _select(f"""
-    SELECT m.order_month, m.acquisition_channel, {_REVENUE} AS revenue, {_ITEM_METRICS["margin_rate"]} AS margin_rate,
-        {_ITEM_METRICS["return_rate"]} AS return_rate
-    FROM monthly m JOIN items i ON i.acquisition_channel IS NOT DISTINCT FROM m.acquisition_channel
-        AND year(i.order_month) = year(m.order_month) AND i.order_month <= m.order_month
+    SELECT month AS order_month, channel AS acquisition_channel, coalesce({_REVENUE}, 0) AS revenue,
+        {percent(f"coalesce({_MARGIN}, 0)", _REVENUE)} AS margin_rate, {_ITEM_METRICS["return_rate"]} AS return_rate
+    FROM (
+        SELECT channel,
+            unnest((SELECT generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH) FROM items))::DATE
+                AS month
+        FROM (SELECT DISTINCT acquisition_channel AS channel FROM items WHERE order_month IS NOT NULL)
+    ) LEFT JOIN items i ON i.acquisition_channel IS NOT DISTINCT FROM channel
+        AND year(i.order_month) = year(month) AND i.order_month <= month
     GROUP BY 1, 2""")
+METRIC_BY_ENTITY = _select(
+    union_all(
+        f"SELECT '{entity}' AS entity, {column} AS entity_id, {_ITEM_COLUMNS} FROM items GROUP BY {column}"
+        for entity, column in (("order", "order_id"), ("customer", "user_id"), ("product", "product_id"))
+    )
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import GRAINS
-from tillhouse.metrics.definitions import CUSTOMER_MEASURES, ITEM_MEASURES, METRICS, timeless_metrics
+from tillhouse.metrics.definitions import CUSTOMER_MEASURES, ENTITIES, ITEM_MEASURES, METRICS, timeless_metrics
 from tillhouse.metrics.request import accumulate, break_down, metric_catalog, query_metrics
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, closing_tables
 
@@ -30,6 +30,13 @@ def metric_catalog_by_dimension(spark: SparkSession, source_dir: str) -> DataFra
     return metric_catalog(closing_tables(spark, source_dir))
 
 
+def metric_by_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The item metrics of every order, customer and product that has an item."""
+    metrics = timeless_metrics(ENRICHED)
+    answer = break_down(closing_tables(spark, source_dir), metrics, list(ENTITIES[ENRICHED]))
+    return answer.selectExpr("dimension_name AS entity", "bigint(dimension_value) AS entity_id", *metrics)
+
+
 def sem_measures_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The item measures for each day."""
     return query_metrics(closing_tables(spark, source_dir), list(ITEM_MEASURES), by=["order_day"])

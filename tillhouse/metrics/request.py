@@ -2,13 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents
-from tillhouse.functions.times import GRAINS, period_start
+from tillhouse.functions.money import MONEY, cents, total
+from tillhouse.functions.times import GRAINS, MONTHS_IN, period_start
+from tillhouse.metrics.comparison import SPAN_GRAINS, to_compared_days, with_month_before
 from tillhouse.metrics.definitions import (
     CATEGORICAL_DIMENSIONS,
     MEASURES,
@@ -18,21 +19,15 @@ from tillhouse.metrics.definitions import (
     timeless_metrics,
 )
 from tillhouse.metrics.dimensions import PERIOD, Dimension, MetricRequestError
+from tillhouse.metrics.filters import Filter, kept_days, scan_condition
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.tables import CUSTOMERS, Tables
+from tillhouse.plans.tables import CUSTOMERS, ENRICHED, Tables
+from tillhouse.storage.scratch import materialize
 
 Grouping = Callable[[DataFrame, dict[str, Dimension]], GroupedData]
 
 
-@dataclass(frozen=True)
-class Between:
-    """A filter for the values from ``least`` to ``greatest``, both included. A bound that is ``None`` is open."""
-
-    least: object = None
-    greatest: object = None
-
-
 def query_metrics(
     tables: Tables,
     metrics: Sequence[str],
@@ -44,11 +39,13 @@ def query_metrics(
 
     Null is a value of a dimension like any other. Without dimensions there is exactly one row. If item and customer
     metrics are asked for together, a slice that only one of the tables has shows null for the other's metrics.
+    :mod:`~tillhouse.metrics.comparison` tells with which days growth compares a slice.
 
     Args:
         tables: Where to find the enriched items and the customer mart.
         metrics: Names of metrics, or of the measures behind them.
-        by: Names of dimensions. A time dimension takes a grain or season as suffix, as in ``order_day__month``.
+        by: Names of dimensions, or of the entities ``order``, ``customer`` and ``product``. A time dimension takes a
+            grain or season as suffix, as in ``order_day__month``.
         grain: Adds a first column ``period_start``, at this grain, of each metric's own time dimension: the order date
             of an item, or the date of a customer's first order.
         where: For some dimensions, the value, list of values or :class:`Between` to keep. ``None`` keeps nulls.
@@ -74,11 +71,14 @@ def break_down(
     """
     if not by_each:
         raise MetricRequestError("a breakdown needs at least one dimension")
+    compares = any(MEASURES[name].months_back for name in _resolve(metrics)[1])
+    if compares and len(by_each) > 1 and any(Dimension.named(name, ENRICHED).time_part for name in by_each):
+        raise MetricRequestError("each time grain compares with other days, so ask for growth by one at a time")
 
     def by_one_at_a_time(rows: DataFrame, resolved: dict[str, Dimension]) -> GroupedData:
-        # Dates alone can share an array as they are, which saves formatting one for every row.
-        kind = "date" if all(dimension.time_part in GRAINS for dimension in resolved.values()) else "string"
-        values = F.array(*(resolved[name].label().cast(kind) for name in by_each))
+        # Values of one type can share an array as they are, which saves formatting them for every row.
+        kind, *other_kinds = {dimension.label_type for dimension in resolved.values()}
+        values = F.array(*(resolved[name].label().cast("string" if other_kinds else kind) for name in by_each))
         return rows.select("*", F.posexplode(values).alias("_dimension", "_value")).groupBy("_dimension", "_value")
 
     answer = _answer(tables, metrics, by_each, where or {}, by_one_at_a_time, ["_dimension", "_value"], fans_out=True)
@@ -100,23 +100,32 @@ def accumulate(
     """Like :func:`query_metrics`, but each period's row covers everything since the start of its year, or ``within``.
 
     With ``within=None`` it covers all earlier time. The measures are accumulated and the formulas applied afterwards,
-    so a rate to date is weighted rightly. Rows without a date belong to no period and are left out.
+    so a rate to date is weighted rightly. Every slice has a row in every period from the answer's first to its last,
+    with or without data, so that the slices always add up to the whole. Rows without a date are left out.
 
     Raises:
-        MetricRequestError: A metric needs a distinct count or a mean, which cannot be added up over periods.
+        MetricRequestError: A metric needs a distinct count, a mean or an earlier month, which cannot be accumulated.
     """
     if within is not None and within not in GRAINS:
         raise MetricRequestError(f"unknown time grain {within!r}; known: {', '.join(GRAINS)}")
     definitions, measures = _resolve(metrics)
-    refused = [measure for measure in measures if not MEASURES[measure].additive]
+    refused = [name for name in measures if not MEASURES[name].additive or MEASURES[name].months_back]
     if refused:
         raise MetricRequestError(f"these measures cannot be accumulated: {', '.join(refused)}")
-    periods = query_metrics(tables, measures, by, grain, where).where("period_start IS NOT NULL")
+    periods = materialize(query_metrics(tables, measures, by, grain, where).where("period_start IS NOT NULL"))
+    first, last = (periods.agg(bound("period_start")).scalar() for bound in (F.min, F.max))
+    step = F.expr(f"INTERVAL {MONTHS_IN[grain]} MONTH" if grain in MONTHS_IN else f"INTERVAL 1 {grain}")
+    slices = periods.select(*by, F.lit(True).alias("_listed")).distinct()
+    every_period = slices.withColumn("_periods", F.sequence(first, last, step)).select(
+        *slices.columns, F.explode("_periods").alias("period_start")
+    )
+
     restart = [period_start(F.col("period_start"), within)] if within else []
-    # The window has one row per period.
+    # The window has at most two rows per period: the calendar's, and one with data.
     so_far = Window.partitionBy(*by, *restart).orderBy("period_start")
-    running = {name: F.sum(name).over(so_far).cast(periods.schema[name].dataType) for name in measures}
-    return periods.withColumns(running).select("period_start", *by, *_values(definitions))
+    running = {name: F.zeroifnull(F.sum(name).over(so_far)).cast(periods.schema[name].dataType) for name in measures}
+    accumulated = stack([periods, every_period]).withColumns(running).where("_listed")
+    return accumulated.select("period_start", *by, *_values(definitions))
 
 
 def metric_catalog(tables: Tables) -> DataFrame:
@@ -142,39 +151,87 @@ def _answer(
 ) -> DataFrame:
     metrics, measures = _resolve(names)
     parts = []
-    for (table, months_back, _), of_origin in _by_origin(measures, fans_out).items():
+    for (table, _), of_origin in _by_origin(measures, fans_out).items():
         dimensions = {name: Dimension.named(name, table) for name in by}
-        filters = [(Dimension.named(name, table), wanted) for name, wanted in where.items()]
-        rows = _rows(tables, table, months_back, list(dimensions.values()), [dimension for dimension, _ in filters])
-        for dimension, wanted in filters:
-            rows = rows.where(_matches(dimension.value(), wanted))
-        aggregates = [MEASURES[measure].aggregate().alias(measure) for measure in of_origin]
-        parts.append(group(rows, dimensions).agg(F.lit(months_back == 0).alias("_occurs"), *aggregates))
+        filters = [Filter(Dimension.named(name, table), wanted) for name, wanted in where.items()]
+        if any(MEASURES[name].months_back for name in of_origin):
+            parts.append(_compared(tables, table, of_origin, dimensions, filters, group))
+            continue
+        rows, aggregates = _rows(tables, table, dimensions, filters), _aggregates(of_origin)
+        has_few_values = not any(dimension.is_entity for dimension in dimensions.values())
+        if fans_out and has_few_values and all(MEASURES[name].additive for name in of_origin):
+            # Only the totals of each combination of values need to fan out.
+            rows = rows.groupBy(*{dimension.column for dimension in dimensions.values()}).agg(*aggregates)
+            aggregates = [_added_up(rows, name, F.col(name)) for name in of_origin]
+        parts.append(group(rows, dimensions).agg(*aggregates))
 
     slices = parts[0]
     if len(parts) > 1:
         # Each part has at most one row per slice, so grouping their union lines them up, null labels included.
-        lined_up = [F.max(column).alias(column) for column in ("_occurs", *measures)]
-        slices = stack(parts).groupBy(*slice_columns).agg(*lined_up).where("_occurs")
+        slices = stack(parts).groupBy(*slice_columns).agg(*(F.max(name).alias(name) for name in measures))
     return slices.select(*slice_columns, *_values(metrics))
 
 
-def _by_origin(measures: Sequence[str], fans_out: bool) -> dict[tuple[str, int, str | None], list[str]]:
-    """The measures that share an aggregate: those of one table and one month.
+def _by_origin(measures: Sequence[str], fans_out: bool) -> dict[tuple[str, object], list[str]]:
+    """The measures that share an aggregate, by their table. Usually that is all of the table's.
 
-    For several distinct counts in one aggregate, Spark copies each row once per count. Where rows already fan out to
-    many slices, each of them gets a narrow aggregate of its own instead.
+    Where the additive measures are totalled in two steps, the others need an aggregate of their own. For several
+    distinct counts in one aggregate Spark copies each row once per count, so where rows fan out anyway, each gets one.
     """
-    counts = [name for name in measures if not MEASURES[name].additive]
-    apart = counts if fans_out and len(counts) > 1 else []
+    compared = {MEASURES[name].table for name in measures if MEASURES[name].months_back}
     origins = defaultdict(list)
     for name in measures:
-        measure = MEASURES[name]
-        origins[measure.table, measure.months_back, name if name in apart else None].append(name)
-        origins.setdefault((measure.table, 0, None), [])
+        table, additive = MEASURES[name].table, MEASURES[name].additive
+        apart = name if fans_out else table in compared
+        origins[table, not additive and apart].append(name)
     return origins
 
 
+def _compared(
+    tables: Tables,
+    table: str,
+    measures: Sequence[str],
+    dimensions: dict[str, Dimension],
+    filters: Sequence[Filter],
+    group: Grouping,
+) -> DataFrame:
+    """Additive measures in each slice and in the month before it. One scan totals them by day; the rest is on those."""
+    time = TIME_DIMENSIONS[table]
+    on_time = [one for one in filters if one.dimension.column == time.column]
+    sliced = {dimension.time_part for dimension in dimensions.values() if dimension.column == time.column}
+    filtered = {one.dimension.time_part for one in on_time}
+    if not (sliced | filtered) & SPAN_GRAINS.keys():
+        raise MetricRequestError(f"comparing with an earlier month needs a time grain or a filter on {time.name}")
+    # A filter on a grain makes spans by the ranges that it keeps, not by its grain.
+    grains = [grain for part, grain in SPAN_GRAINS.items() if part in sliced | (filtered - set(GRAINS))]
+
+    def by_true_weekday(dimension: Dimension) -> Dimension:
+        is_weekday = (dimension.column, dimension.time_part) == (time.column, "day_of_week")
+        return replace(dimension, column="true_day") if is_weekday else dimension
+
+    rows = _rows(tables, table, dimensions, filters, with_earlier=True)
+    daily = rows.groupBy(*{time.column, *(d.column for d in dimensions.values())}).agg(*_aggregates(measures))
+    dated = to_compared_days(daily, time.column, grains, kept_days(on_time))
+    for dimension, wanted in on_time:
+        dated = dated.where(Filter(by_true_weekday(dimension), wanted).condition())
+
+    months_back = F.col("months_back")
+    slices = group(dated, {name: by_true_weekday(dimension) for name, dimension in dimensions.items()}).agg(
+        F.min(months_back).alias("months_back"),
+        *(_added_up(daily, name, F.when(months_back == MEASURES[name].months_back, F.col(name))) for name in measures),
+    )
+    return slices.where(months_back == 0) if dimensions else slices
+
+
+def _aggregates(measures: Sequence[str]) -> list[Column]:
+    return [MEASURES[name].aggregate().alias(name) for name in measures]
+
+
+def _added_up(totals: DataFrame, name: str, value: Column) -> Column:
+    """The sum of an additive measure's totals. As over rows, a count of nothing is 0 and an amount of nothing null."""
+    return (total(value) if dict(totals.dtypes)[name] == MONEY else F.zeroifnull(F.sum(value))).alias(name)
+
+
 def _resolve(names: Sequence[str]) -> tuple[dict[str, Metric], list[str]]:
     """The named metrics, and the measures that they need."""
     if not names:
@@ -196,42 +253,24 @@ def _metric(name: str) -> Metric:
 
 
 def _rows(
-    tables: Tables, table: str, months_back: int, sliced: list[Dimension], filtered: list[Dimension]
+    tables: Tables, table: str, dimensions: dict[str, Dimension], filters: Sequence[Filter], with_earlier: bool = False
 ) -> DataFrame:
-    """The rows of a table, with the columns of the given dimensions and moved forward by ``months_back`` months."""
-    rows = tables(table)
-    if months_back:
-        rows = _moved_forward(rows, table, months_back, _grains(sliced, table), _grains(filtered, table))
-    of_customer = sorted({dimension.column for dimension in sliced + filtered if dimension.table != table})
-    if not of_customer:
-        return rows
-    customers = tables(CUSTOMERS).select("user_id", *of_customer)
-    return lookup(rows.drop(*of_customer), {"user_id": customers}, spread_by="order_item_id", how="left")
-
+    """The rows that pass the filters, with the columns of the dimensions.
 
-def _grains(dimensions: Sequence[Dimension], table: str) -> set[str]:
-    return {dimension.time_part for dimension in dimensions if dimension.table == table} & set(GRAINS)
-
-
-def _moved_forward(rows: DataFrame, table: str, months: int, sliced: set[str], filtered: set[str]) -> DataFrame:
-    """Date the rows some months later, so that they fall into the slice that is compared with them.
-
-    This comes before the filters: a request for March alone is still compared with February. Months are compared as
-    wholes, but single days with the day of the same number, so there 31 January has no counterpart.
+    With ``with_earlier``, filters on the table's own time only narrow the scan, to their days and the month before.
     """
-    time = TIME_DIMENSIONS[table]
-    if not sliced and not filtered:
-        raise MetricRequestError(f"comparing with an earlier month needs a time grain or a filter on {time.name}")
-    later = F.add_months(time.column, months)
-    if sliced & {"day", "week"}:
-        rows = rows.where(F.day(later) == F.day(time.column))
-    return rows.where(later.isNotNull()).withColumn(time.column, later)
-
-
-def _matches(value: Column, wanted: object) -> Column:
-    if isinstance(wanted, Between):
-        above = value.isNotNull() if wanted.least is None else value >= wanted.least
-        return above if wanted.greatest is None else above & (value <= wanted.greatest)
-    choices = list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]
-    listed = value.isin([choice for choice in choices if choice is not None])
-    return listed | value.isNull() if None in choices else listed
+    rows, time = tables(table), TIME_DIMENSIONS[table]
+    on_time = [one for one in filters if one.dimension.column == time.column]
+    if on_time:
+        ranges = kept_days(on_time)
+        rows = rows.where(scan_condition(time, on_time, map(with_month_before, ranges) if with_earlier else ranges))
+
+    needed = [*dimensions.values(), *(one.dimension for one in filters)]
+    of_customer = sorted({dimension.column for dimension in needed if dimension.table != table})
+    if of_customer:
+        customers = tables(CUSTOMERS).select("user_id", *of_customer)
+        rows = lookup(rows.drop(*of_customer), {"user_id": customers}, spread_by="order_item_id", how="left")
+    for one in filters:
+        if not (with_earlier and one in on_time):
+            rows = rows.where(one.condition())
+    return rows
