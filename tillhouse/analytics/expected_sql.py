@@ -114,10 +114,13 @@ LATE_ARRIVAL_PROFILE = _select(
         {percent("sum(count(*)) OVER (ORDER BY lag_days)", "sum(count(*)) OVER ()")} AS cumulative_pct
     FROM lags WHERE lag_days IS NOT NULL GROUP BY lag_days""",
     lags=f"""
-        SELECT i.sale_price, {whole_days("item_created_at", "max(r.loaded_at)")} AS lag_days
+        SELECT i.sale_price, {whole_days("item_created_at", "min(r.loaded_at)")} AS lag_days
         FROM stg_order_items i JOIN raw_order_items r ON r.id = order_item_id AND r.created_at = item_created_at
+        WHERE (i.order_id, i.user_id, i.product_id, item_status, i.sale_price, i.shipped_at, i.delivered_at,
+            i.returned_at) IS NOT DISTINCT FROM (r.order_id, r.user_id, r.product_id, {tidy("r.status")},
+            {cents("r.sale_price")}, r.shipped_at, r.delivered_at, r.returned_at)
         GROUP BY order_item_id, item_created_at, i.sale_price
-        HAVING max(r.loaded_at) > (SELECT min(loaded_at) FROM raw_order_items)""",
+        HAVING min(r.loaded_at) > (SELECT min(loaded_at) FROM raw_order_items)""",
 )
 
 REVENUE_RESTATEMENTS = _select(
@@ -142,15 +145,23 @@ REVENUE_RESTATEMENTS = _select(
         FROM judged GROUP BY 1, 2""",
 )
 
-DISCOUNT_BANDS_BY_CATEGORY = _select(f"""
-    SELECT product_category,
-        list_max(list_filter(range(0, 100, 10), lambda pct: 100 * sale_price <= (100 - pct) * retail_price))
+DISCOUNT_BANDS_BY_CATEGORY = _select(
+    f"""SELECT product_category, list_price IS NOT NULL AS covered,
+        list_max(list_filter(range(0, 100, 10), lambda pct: 100 * sale_price <= (100 - pct) * list_price))
             AS discount_from_pct,
         count(*) AS item_count, {percent(count_where("is_returned"), "count(*)")} AS return_rate,
         {cents("sum(if(is_returned, 0, sale_price))")} AS revenue,
-        {cents("sum(if(is_returned, 0, retail_price - sale_price))")} AS discount,
+        {cents("sum(if(is_returned, 0, 1) * (list_price - sale_price))")} AS discount,
         {cents("sum(if(is_returned, 0, item_margin))")} AS gross_margin
-    FROM items WHERE NOT is_cancelled AND sale_price > 0 AND retail_price > 0 GROUP BY 1, 2""")
+    FROM dated LEFT JOIN prices USING (product_id, extracted_at)
+    WHERE NOT is_cancelled AND sale_price > 0 GROUP BY 1, 2, 3""",
+    dated="""
+        FROM items ASOF LEFT JOIN (SELECT DISTINCT extracted_at FROM product_extracts)
+        ON extracted_at <= item_created_at""",
+    prices=f"""
+        SELECT DISTINCT id AS product_id, extracted_at, {cents("retail_price")} AS list_price
+        FROM product_extracts WHERE list_price > 0""",
+)
 
 CHANNEL_CONVERSION_MATURITY = _select(
     f"""SELECT acquisition_channel, horizon_days, count(*) AS mature_customers,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, estimates, revenue
+from tillhouse.history.snapshots import PRODUCTS, derived_history
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, closing_tables
 from tillhouse.settings import CLOSING_RUN
+from tillhouse.sources import Sources
 
 
 def top_customers_by_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def discount_bands_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, margin and returns of each category by the depth of the discount."""
-    return revenue.discount_bands(_items(spark, source_dir))
+    return revenue.discount_bands(_items(spark, source_dir), derived_history(Sources(spark, source_dir), PRODUCTS))
 
 
 def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:

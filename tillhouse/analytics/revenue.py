@@ -13,6 +13,7 @@ from tillhouse.models.staging import ITEMS
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import net
+from tillhouse.operators.versions import as_of
 
 OUTCOMES = ("superseded", "no_product", "no_user", "no_status", "cancelled", "returned", "revenue")
 
@@ -97,16 +98,19 @@ def return_rate_maturity(
 
 
 def late_arrivals(raw_items: DataFrame) -> DataFrame:
-    """How many full days after its creation each item's present state was loaded, to choose a lookback by.
+    """How many full days after its creation each item's present state was first loaded, to choose a lookback by.
 
-    ``cumulative_pct`` at a lag is the share of those states that a nightly load with such a lookback catches. The first
-    load brought all older rows at once, so it is left out.
+    ``cumulative_pct`` at a lag is the share of those states that a nightly load with such a lookback catches. Sending
+    an unchanged row again does not make it late. The first load brought all older rows at once, so it is left out.
     """
-    first_load = raw_items.agg(F.min("loaded_at")).scalar()
+    first_load, cleaned = raw_items.agg(F.min("loaded_at")).scalar(), ITEMS.clean(raw_items)
+    states = cleaned.groupBy(*cleaned.drop("loaded_at").columns).agg(
+        F.max("loaded_at").alias("loaded_at"), F.min("loaded_at").alias("arrived_at")
+    )
     histogram = (
-        ITEMS.pick(ITEMS.without_milestones().clean(raw_items))
-        .where((F.col("loaded_at") > first_load) & F.col("item_created_at").isNotNull())
-        .groupBy(whole_days(F.col("item_created_at"), F.col("loaded_at")).alias("lag_days"))
+        ITEMS.pick(states)
+        .where((F.col("arrived_at") > first_load) & F.col("item_created_at").isNotNull())
+        .groupBy(whole_days(F.col("item_created_at"), F.col("arrived_at")).alias("lag_days"))
         .agg(F.count("*").alias("item_count"), total_or_zero("sale_price").alias("amount"))
     )
     # The windows have one row per number of days.
@@ -139,23 +143,29 @@ def revenue_restatements(raw_items: DataFrame, products: DataFrame, users: DataF
     return changes.withColumn("reported_revenue", cents(reported))
 
 
-def discount_bands(items: DataFrame) -> DataFrame:
+def discount_bands(items: DataFrame, product_history: DataFrame) -> DataFrame:
     """What discounts cost in each category, in steps of ten percent off the list price, and how often they come back.
 
-    ``discount_from_pct`` is the lower end of the step, or null for items sold above the list price. Cancelled items and
-    those without a positive sale and list price are left out; the amounts are those of the items that were kept.
+    The list price is the one in force at the sale, so a later rise is no discount. ``discount_from_pct`` is the lower
+    end of the step, or null for items sold above that price. Items for which the history has no positive price at that
+    time are shown apart as not ``covered``, without step or discount. Cancelled items and those without a positive sale
+    price are left out; the amounts are those of the items that were kept.
     """
-    step = "if(sale_price <= retail_price, 10 * (10 * (retail_price - sale_price) DIV retail_price), NULL)"
-    kept, item_count = F.col("is_revenue_item"), F.count("*")
+    prices = product_history.select(
+        F.col("id").alias("product_id"), cents("retail_price").alias("list_price"), "valid_from", "valid_to"
+    ).where("list_price > 0")
+    paid = items.where("NOT is_cancelled AND sale_price > 0")
+    step = "if(sale_price <= list_price, 10 * (10 * (list_price - sale_price) DIV list_price), NULL)"
+    covered, kept, item_count = F.col("list_price").isNotNull(), F.col("is_revenue_item"), F.count("*")
     return (
-        items.where("NOT is_cancelled AND sale_price > 0 AND retail_price > 0")
-        .withColumn("discount", F.col("retail_price") - F.col("sale_price"))
-        .groupBy("product_category", F.expr(step).alias("discount_from_pct"))
+        as_of(paid, prices, "product_id", "item_created_at", spread_by="order_item_id")
+        .withColumns({"covered": covered, "discount": F.col("list_price") - F.col("sale_price")})
+        .groupBy("product_category", "covered", F.expr(step).alias("discount_from_pct"))
         .agg(
             item_count.alias("item_count"),
             percent(F.count_if("is_returned"), item_count).alias("return_rate"),
             total_if(kept, "sale_price").alias("revenue"),
-            total_if(kept, "discount").alias("discount"),
+            F.when(F.col("covered"), total_if(kept, "discount")).alias("discount"),
             total_if(kept, "item_margin").alias("gross_margin"),
         )
     )

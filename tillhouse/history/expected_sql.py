@@ -47,9 +47,11 @@ def _moved(one: str, other: str) -> str:
     return f"({' OR '.join(differs)})"
 
 
+HISTORIES = {name: _versions(snapshot) for name, snapshot in SNAPSHOTS.items()}
+
 _TABLES = {
     **WAREHOUSE,
-    **{name: _versions(snapshot) for name, snapshot in SNAPSHOTS.items()},
+    **HISTORIES,
     "open_orders": "FROM snp_orders WHERE valid_to IS NULL",
     "places": f"""
         SELECT id, {tidy("city")} AS city, {tidy("state")} AS state, {tidy("country")} AS country, valid_from, valid_to
@@ -133,19 +135,29 @@ SNAP_CUSTOMER_MOVES = _select(f"""
         count(DISTINCT v.id) AS customers
     FROM places v ASOF JOIN places earlier ON earlier.id = v.id AND earlier.valid_from < v.valid_from
     WHERE {_moved("v", "earlier")} GROUP BY 1, 2""")
-SNAP_ORDER_BACKLOG = _select(f"""
-    SELECT as_of, status, count(*) AS order_count
-    FROM (SELECT valid_from AS as_of FROM statuses UNION SELECT valid_to FROM statuses)
-    JOIN statuses v ON {_in_force("as_of")} GROUP BY 1, 2""")
+SNAP_ORDER_BACKLOG = f"""
+    SELECT extracted_at AS as_of, {tidy("status")} AS status, count(DISTINCT order_id) AS order_count
+    FROM order_extracts GROUP BY 1, 2"""
+
+
+def _sales_from(start: str, figure: str) -> str:
+    return f"""if({start} >= (SELECT min(order_date) FROM items) AND {start} + 28 <= DATE '2026-01-01',
+        (SELECT {figure} FROM sales WHERE product_id = id AND order_date BETWEEN {start} AND {start} + 27), NULL)"""
+
+
 SNAP_PRICE_CHANGE_RESPONSE = _select(f"""
-    SELECT id, changed_at, old_price, new_price, {count_where("order_date < changed_on")} AS items_before,
-        {count_where("order_date >= changed_on")} AS items_after,
-        {total_or_zero("if(order_date < changed_on, sale_price, 0)")} AS revenue_before,
-        {total_or_zero("if(order_date >= changed_on, sale_price, 0)")} AS revenue_after
+    SELECT *, {_sales_from("old_price_until::DATE - 28", "count(*)")} AS items_before,
+        {_sales_from("changed_at::DATE", "count(*)")} AS items_after,
+        {_sales_from("old_price_until::DATE - 28", total_or_zero("sale_price"))} AS revenue_before,
+        {_sales_from("changed_at::DATE", total_or_zero("sale_price"))} AS revenue_after
     FROM (
-        SELECT v.id, v.valid_from AS changed_at, v.valid_from::DATE AS changed_on, earlier.retail_price AS old_price,
-            v.retail_price AS new_price
-        FROM snp_products v ASOF JOIN snp_products earlier ON earlier.id = v.id AND earlier.valid_from < v.valid_from
-        WHERE old_price <> new_price
-    ) LEFT JOIN sales ON product_id = id AND order_date >= changed_on - 28 AND order_date < changed_on + 28
-    GROUP BY 1, 2, 3, 4""")
+        SELECT id, if(loaded > (SELECT min(loaded_at) FROM raw_products), loaded, old_seen) AS old_price_until,
+            coalesce(loaded, new_seen) AS changed_at, old_price, new_price
+        FROM (
+            SELECT *, (SELECT min(loaded_at) FROM raw_products r WHERE r.id = c.id AND r.retail_price = new_price
+                AND loaded_at > old_seen AND loaded_at <= new_seen) AS loaded
+            FROM (
+                SELECT id, lag(extracted_at) OVER seen AS old_seen, extracted_at AS new_seen,
+                    lag(retail_price) OVER seen AS old_price, retail_price AS new_price
+                FROM (SELECT DISTINCT id, extracted_at, retail_price FROM product_extracts)
+                WINDOW seen AS (PARTITION BY id ORDER BY extracted_at) QUALIFY old_price <> new_price) c))""")

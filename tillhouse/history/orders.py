@@ -1,5 +1,6 @@
 """Fulfilment and returns, from the order history. A window over one order holds at most one row per extract."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import percent
 from tillhouse.functions.text import tidy
-from tillhouse.functions.times import SECONDS_PER_DAY, moment, seconds_between, whole_days
+from tillhouse.functions.times import SECONDS_PER_DAY, moment, moments, seconds_between, whole_days
 from tillhouse.models.staging import STATUSES
 
 STUCK_AFTER_DAYS = 7
@@ -84,21 +85,15 @@ def time_in_status(history: DataFrame) -> DataFrame:
     )
 
 
-def backlog(history: DataFrame) -> DataFrame:
-    """How many orders stood in each status at each time at which an extract changed anything."""
-    moves = history.selectExpr(f"{_STATUS} AS status", "stack(2, valid_from, 1, valid_to, -1) AS (since, change)")
-    changes = moves.where("since IS NOT NULL").groupBy("status", "since").agg(F.sum("change").alias("change"))
-    # The windows have one row per status and extract.
-    in_order = Window.partitionBy("status").orderBy("since")
-    levels = changes.withColumns(
-        {
-            "order_count": F.sum("change").over(in_order),
-            "until": F.lead("since").over(in_order),
-            "times": F.collect_set("since").over(Window.partitionBy()),
-        }
+def backlog(history: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """How many orders stood in each status at each of the extract times, whether or not the extract changed any."""
+    stays = history.groupBy(F.expr(_STATUS).alias("status"), "valid_from", "valid_to").agg(F.count("*").alias("orders"))
+    # There is at most one stay for each status and pair of extracts.
+    held_at = F.filter(
+        moments(times), lambda time: (time >= F.col("valid_from")) & F.coalesce(time < F.col("valid_to"), F.lit(True))
     )
-    while_it_holds = "explode(filter(times, t -> t >= since AND (until IS NULL OR t < until))) AS as_of"
-    return levels.where("order_count > 0").selectExpr(while_it_holds, "status", "order_count")
+    standing = stays.withColumn("as_of", F.explode(held_at))
+    return standing.groupBy("as_of", "status").agg(F.sum("orders").alias("order_count"))
 
 
 def _open(history: DataFrame) -> DataFrame:

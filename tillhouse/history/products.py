@@ -1,12 +1,17 @@
 """Prices, costs and categories over time. A window over one product holds at most one row per extract."""
 
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, total, total_or_zero
+from tillhouse.functions.money import cents, total_if, total_or_zero
 from tillhouse.functions.text import tidy
+from tillhouse.functions.times import moments
 from tillhouse.models.enriched import sold
 from tillhouse.operators.versions import as_of
+from tillhouse.storage.scratch import materialize
 
 RESPONSE_DAYS = 28
 
@@ -36,31 +41,72 @@ def price_increases(history: DataFrame) -> DataFrame:
     )
 
 
-def price_change_response(history: DataFrame, items: DataFrame, days: int = RESPONSE_DAYS) -> DataFrame:
-    """Every change of a list price, with the product's sales in the days before it and in as many from its date on.
+def price_change_response(
+    history: DataFrame,
+    times: Sequence[datetime],
+    raw_products: DataFrame,
+    items: DataFrame,
+    today: date,
+    days: int = RESPONSE_DAYS,
+) -> DataFrame:
+    """Every change of a list price, with the product's sales in so many days at the old price and at the new one.
+
+    The days are those before ``old_price_until`` and those from ``changed_at`` on; see :func:`price_changes`. Sales are
+    null for days that have not all been observed, since they begin before the shop's first item or reach ``today``.
 
-    The date is that of the extract that first showed the new price. Items are added up per product and day before the
-    join, so a best seller brings no more rows to it than any product that sells daily.
+    Items are added up per product and day before the join, so a best seller brings no more rows to it than any product
+    that sells daily.
     """
-    changes = (
-        history.withColumn("old_price", F.lag("retail_price").over(_in_order()))
-        .where("retail_price <> old_price")
-        .selectExpr("id", "valid_from AS changed_at", "old_price", "retail_price AS new_price")
+    changes = price_changes(history, times, raw_products)
+    daily = items.groupBy("product_id", "order_date").agg(
+        F.count_if("is_revenue_item").alias("items"), total_if(F.col("is_revenue_item"), "sale_price").alias("revenue")
     )
-    daily = sold(items).groupBy("product_id", "order_date")
-    sales = daily.agg(F.count("*").alias("items"), total("sale_price").alias("revenue"))
-    day = F.datediff("order_date", F.col("changed_at").cast("date"))
-    before, after = day < 0, day >= 0
-    return (
-        changes.join(sales, (F.col("product_id") == F.col("id")) & day.between(-days, days - 1), "left")
+    sales = materialize(daily)
+    starts = {"before": F.date_sub(F.to_date("old_price_until"), days), "after": F.to_date("changed_at")}
+    inside = {side: F.datediff("order_date", start).between(0, days - 1) for side, start in starts.items()}
+    totals = (
+        changes.join(sales, (F.col("product_id") == F.col("id")) & (inside["before"] | inside["after"]), "left")
         .groupBy(*changes.columns)
         .agg(
-            F.sum(F.when(before, F.col("items")).otherwise(0)).alias("items_before"),
-            F.sum(F.when(after, F.col("items")).otherwise(0)).alias("items_after"),
-            total_or_zero(F.when(before, F.col("revenue"))).alias("revenue_before"),
-            total_or_zero(F.when(after, F.col("revenue"))).alias("revenue_after"),
+            *(F.sum(F.when(inside[side], F.col("items")).otherwise(0)).alias(f"items_{side}") for side in starts),
+            *(total_or_zero(F.when(inside[side], F.col("revenue"))).alias(f"revenue_{side}") for side in starts),
         )
     )
+    first_start, last_start = sales.agg(F.min("order_date")).scalar(), today - timedelta(days=days)
+    return totals.withColumns(
+        {
+            f"{figure}_{side}": F.when(start.between(first_start, last_start), F.col(f"{figure}_{side}"))
+            for figure in ("items", "revenue")
+            for side, start in starts.items()
+        }
+    )
+
+
+def price_changes(history: DataFrame, times: Sequence[datetime], raw_products: DataFrame) -> DataFrame:
+    """Every change of a list price between the extracts at the given ``times``, dated as closely as the sources allow.
+
+    If a nightly load brought the new price in between, that load is both ``old_price_until`` and ``changed_at``.
+    Otherwise they are the last extract with the old price and the first sighting of the new one. The very first load
+    brought everything older too, so it is only a sighting.
+    """
+    earlier = {"old_price": F.lag("retail_price").over(_in_order()), "old_end": F.lag("valid_to").over(_in_order())}
+    changes = (
+        history.withColumns(earlier)
+        .where("retail_price <> old_price")
+        .withColumn("old_seen_at", F.array_max(F.filter(moments(times), lambda time: time < F.col("old_end"))))
+        .selectExpr("id", "old_price", "retail_price AS new_price", "old_seen_at", "valid_from")
+    )
+    loads = raw_products.selectExpr("id AS loaded_id", "retail_price AS loaded_price", "loaded_at").distinct()
+    brings_it = "loaded_id = id AND loaded_price = new_price AND loaded_at > old_seen_at AND loaded_at <= valid_from"
+    dated = changes.join(loads, F.expr(brings_it), "left").groupBy(*changes.columns)
+    load, first_load = F.col("loaded_at"), raw_products.agg(F.min("loaded_at")).scalar()
+    return dated.agg(F.min("loaded_at").alias("loaded_at")).select(
+        "id",
+        F.when(load > first_load, load).otherwise(F.col("old_seen_at")).alias("old_price_until"),
+        F.coalesce(load, "valid_from").alias("changed_at"),
+        "old_price",
+        "new_price",
+    )
 
 
 def cost_at_sale(history: DataFrame, items: DataFrame) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.history import customers, orders, products
-from tillhouse.history.snapshots import ORDERS, PRODUCTS, USERS, Snapshot, catch_up, derived_history, run_snapshots
+from tillhouse.history.snapshots import (
+    ORDERS,
+    PRODUCTS,
+    USERS,
+    Snapshot,
+    catch_up,
+    derived_history,
+    extract_times,
+    run_snapshots,
+)
 from tillhouse.plans.tables import ENRICHED, closing_tables
 from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
 from tillhouse.sources import Sources
@@ -57,7 +66,8 @@ def snap_return_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snap_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of orders in each status, extract by extract."""
-    return orders.backlog(_derived(spark, source_dir, ORDERS))
+    times = extract_times(Sources(spark, source_dir).read(ORDERS.source))
+    return orders.backlog(_derived(spark, source_dir, ORDERS), times)
 
 
 def snap_price_history(spark: SparkSession, source_dir: str, product_id: int | None = None) -> DataFrame:
@@ -72,8 +82,9 @@ def snap_price_increases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snap_price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each product sold in the four weeks before and after a change of its list price."""
-    items = closing_tables(spark, source_dir)(ENRICHED)
-    return products.price_change_response(_derived(spark, source_dir, PRODUCTS), items)
+    tables = closing_tables(spark, source_dir)
+    history, times = _derived(spark, source_dir, PRODUCTS), extract_times(tables(PRODUCTS.source))
+    return products.price_change_response(history, times, tables("raw_products"), tables(ENRICHED), CLOSING_RUN.day)
 
 
 def snap_cost_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import moment
 from tillhouse.operators.frames import stack
 from tillhouse.operators.versions import apply_extracts, changes_per_run
+from tillhouse.plans.erased import without_erased
 from tillhouse.session import concurrently
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
@@ -22,12 +23,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A history: the extracts it is made from, their id, and the columns whose change opens a new version."""
+    """A history: its extracts, their id, the columns whose change opens a new version, and the customer's id."""
 
     name: str
     source: str
     key: str
     tracked: tuple[str, ...]
+    user_column: str | None = "user_id"
 
     @property
     def spec(self) -> TableSpec:
@@ -36,8 +38,8 @@ class Snapshot:
 
 
 ORDERS = Snapshot("snp_orders", "order_extracts", "order_id", ("status", "shipped_at", "delivered_at", "returned_at"))
-USERS = Snapshot("snp_users", "user_extracts", "id", ("city", "state", "country"))
-PRODUCTS = Snapshot("snp_products", "product_extracts", "id", ("name", "category", "cost", "retail_price"))
+USERS = Snapshot("snp_users", "user_extracts", "id", ("city", "state", "country"), user_column="id")
+PRODUCTS = Snapshot("snp_products", "product_extracts", "id", ("name", "category", "cost", "retail_price"), None)
 SNAPSHOTS = {snapshot.name: snapshot for snapshot in (ORDERS, USERS, PRODUCTS)}
 
 
@@ -107,5 +109,6 @@ def _apply(warehouse: Warehouse, snapshot: Snapshot, extracts: DataFrame, times:
     still_open = current and current.only([NO_MONTH])
     due = extracts.where(F.col("extracted_at").between(moment(first), moment(last)))
     versions = apply_extracts(still_open and table.read(still_open), due, times, snapshot.key, snapshot.tracked)
+    versions = without_erased(warehouse, versions, snapshot.user_column)
     table.publish(table.draft(versions, replacing=still_open), run_at=last)
     log.info("applied %d extracts to %s, up to %s", len(times), snapshot.name, last)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics import baskets, customers, estimates, revenue
 from tillhouse.history import customers as moves
 from tillhouse.history import orders, products
-from tillhouse.history.snapshots import SNAPSHOTS
+from tillhouse.history.snapshots import SNAPSHOTS, extract_times
 from tillhouse.metrics.request import metric_catalog
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS, Tables, stored_tables
 from tillhouse.quality.audits import TIMELINES
@@ -35,7 +35,7 @@ REPORTS: dict[str, Callable[[Tables, Run], DataFrame]] = {
     "restatements": lambda table, run: revenue.revenue_restatements(
         table("raw_order_items"), table("stg_products"), table("stg_users")
     ),
-    "discount-bands": lambda table, run: revenue.discount_bands(table(ENRICHED)),
+    "discount-bands": lambda table, run: revenue.discount_bands(table(ENRICHED), table("snp_products")),
     "status-matrix": lambda table, run: revenue.status_matrix(table("stg_order_items"), table("stg_orders")),
     "status-flags": lambda table, run: flags_by_status(table(ENRICHED)),
     "return-maturity": lambda table, run: revenue.return_rate_maturity(table(ENRICHED), run.at),
@@ -59,10 +59,12 @@ REPORTS: dict[str, Callable[[Tables, Run], DataFrame]] = {
     "stuck-orders": lambda table, run: orders.stuck_processing(table("snp_orders"), run.at),
     "time-in-status": lambda table, run: orders.time_in_status(table("snp_orders")),
     "return-lag": lambda table, run: orders.return_lag(table("snp_orders")),
-    "order-backlog": lambda table, run: orders.backlog(table("snp_orders")),
+    "order-backlog": lambda table, run: orders.backlog(table("snp_orders"), extract_times(table("order_extracts"))),
     "price-history": lambda table, run: products.price_history(table("snp_products")),
     "price-increases": lambda table, run: products.price_increases(table("snp_products")),
-    "price-response": lambda table, run: products.price_change_response(table("snp_products"), table(ENRICHED)),
+    "price-response": lambda table, run: products.price_change_response(
+        table("snp_products"), extract_times(table("product_extracts")), table("raw_products"), table(ENRICHED), run.day
+    ),
     "cost-at-sale": lambda table, run: products.cost_at_sale(table("snp_products"), table(ENRICHED)),
     "reclassification": lambda table, run: products.category_reclassification(table("snp_products"), table(ENRICHED)),
     "location-at-order": lambda table, run: moves.location_at_order(table("snp_users"), table("stg_orders")),
