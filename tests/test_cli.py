@@ -46,7 +46,13 @@ def test_the_exit_status_tells_whether_a_check_blocks(target, odd_dir):
 
 @pytest.mark.parametrize(
     ("arguments", "status", "stored"),
-    [("follow", 0, 9), ("release --merge", 1, 8), ("stream load-monitor --files-per-batch 1", 0, 1)],
+    [
+        ("follow", 0, 9),
+        ("release --merge", 1, 8),
+        ("quarantine", 0, 13),
+        ("scheduled", 1, 15),
+        ("stream load-monitor --files-per-batch 1", 0, 1),
+    ],
 )
 def test_commands_store_their_tables(spark, empty_dir, tmp_path, arguments, status, stored):
     """Without any revenue there is nothing to reconcile, so a release holds back the monthly mart."""
@@ -64,6 +70,7 @@ def test_commands_store_their_tables(spark, empty_dir, tmp_path, arguments, stat
         ("report stuck-orders", "days_waiting"),
         ("learn revenue-forecast", "absolute_error"),
         ("profile", "decimal(18,2)"),
+        ("document", "column_description"),
         ("register", "analytics_snapshots.snp_orders"),
         ("unused", "month=0"),
     ],

@@ -9,7 +9,7 @@ from tests.conftest import side_by_side
 
 
 def _stated_queries():
-    for package in ("plans", "history", "metrics", "quality", "analytics", "streaming"):
+    for package in ("plans", "history", "metrics", "quality", "analytics", "streaming", "governance"):
         queries, expected = (import_module(f"tillhouse.{package}.{module}") for module in ("queries", "expected_sql"))
         for name, sql in vars(expected).items():
             if name.isupper() and callable(getattr(queries, name.lower(), None)):
@@ -32,7 +32,7 @@ def comparison(request, spark, data_dir, odd_dir, empty_dir):
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 100
+    assert len(STATED) == 104
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "odd", "empty"])

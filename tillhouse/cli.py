@@ -11,8 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import GRAINS
+from tillhouse.governance.documentation import document_warehouse
+from tillhouse.governance.erasure import deleted_users, erase_customers
+from tillhouse.governance.schedule import scheduled_run
 from tillhouse.history.products import price_history
-from tillhouse.history.snapshots import PRODUCTS, run_snapshots
+from tillhouse.history.snapshots import PRODUCTS, USERS, run_snapshots
 from tillhouse.learning import jobs
 from tillhouse.metrics import Between, accumulate, query_metrics
 from tillhouse.metrics.definitions import METRICS
@@ -24,6 +27,7 @@ from tillhouse.plans.tables import LAYERS, stored_tables
 from tillhouse.quality.audits import personal_data_report
 from tillhouse.quality.checks import SEVERITIES
 from tillhouse.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, source_freshness
+from tillhouse.quality.quarantine import quarantine_build
 from tillhouse.quality.release import gated_build
 from tillhouse.quality.suite import check_warehouse, find_check
 from tillhouse.reports import REPORTS, run_report
@@ -90,6 +94,26 @@ class Job:
         self._deliver(release.report)
         return release.passed
 
+    def quarantine(self) -> None:
+        """Rebuild the warehouse from the rows that pass the checks, and set the others aside with their reasons."""
+        self._deliver(quarantine_build(self.sources, self.warehouse, self.run))
+
+    def scheduled(self) -> bool:
+        """Check freshness, update the histories and the warehouse, run every check, and log it all."""
+        report = scheduled_run(self.sources, self.warehouse, self.run)
+        self._deliver(report.steps.orderBy("step", "target"))
+        return report.passed
+
+    def erase(self) -> None:
+        """Erase customers from every stored table. The unused command then lists the folders left to remove."""
+        listed = self.options.users
+        users = self.spark.read.parquet(listed) if listed else deleted_users(self.sources.read(USERS.source))
+        self._deliver(erase_customers(self.warehouse, users, self.run).report)
+
+    def document(self) -> None:
+        """Store what every table and column means, what it is built from and which checks guard it."""
+        self._deliver(document_warehouse(self.warehouse, self.run))
+
     def check(self) -> bool:
         """Run every data check on the stored warehouse."""
         report = check_warehouse(self.warehouse, self.run, self.options.default_severity, self.options.select)
@@ -203,7 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--lookback-days", type=int, default=0, help="also reload so many days before the newest row")
     sub.add_argument("--drift", action="store_true", help="report the rows that changed instead of the table sizes")
 
-    add(Job.follow, "--source", "--target", "--loaded-through", "--active-days")
+    for command in (Job.follow, Job.scheduled, Job.quarantine):
+        add(command, "--source", "--target", "--loaded-through", "--active-days")
     add(Job.check, "--target", "--active-days", "--select", "--default-severity")
 
     sub = add(Job.release, "--source", "--target", "--loaded-through", "--active-days", "--default-severity")
@@ -214,6 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--model", help="the table, if several have a check of that name")
     sub.add_argument("--column", help="the column, if several have a check of that name")
 
+    whom = add(Job.erase, "--target", "--active-days").add_mutually_exclusive_group(required=True)
+    whom.add_argument("--users", help="Parquet table with the user_id of each customer to erase")
+    whom.add_argument("--source", help="folder of the source tables, to erase those whom its latest extract lacks")
+
     sub = add(Job.freshness, "--source")
     sub.add_argument("--warn-after-hours", type=float, default=WARN_AFTER_HOURS)
     sub.add_argument("--error-after-hours", type=float, default=ERROR_AFTER_HOURS)
@@ -244,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
 
     add(Job.sql, "--target").add_argument("statement")
-    for command in (Job.privacy, Job.profile, Job.register, Job.unused):
+    for command in (Job.document, Job.privacy, Job.profile, Job.register, Job.unused):
         add(command, "--target")
     return parser
 

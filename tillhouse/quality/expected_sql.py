@@ -3,15 +3,13 @@
 from tillhouse.functions.expected_sql import count_where, percent, ratio, timestamp, union_all, with_tables
 from tillhouse.history.expected_sql import SNP_ORDERS, SNP_PRODUCTS, SNP_USERS
 from tillhouse.history.snapshots import SNAPSHOTS, Snapshot
-from tillhouse.models.expected_sql import WAREHOUSE, full_build, staged_orders, staged_products, staged_users
+from tillhouse.models.expected_sql import WAREHOUSE, full_build, seen, staged_orders, staged_products, staged_users
 from tillhouse.models.staging import MILESTONES
 from tillhouse.plans import expected_sql as runs
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS
 from tillhouse.quality.audits import PERSONAL_TEXT
 from tillhouse.quality.suite import ACCEPTED_VALUES, FOREIGN_KEYS, REQUIRED_COLUMNS
-from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN
-
-_NOW = timestamp(CLOSING_RUN.at)
+from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN, Run
 
 _EXTRACTED_COLUMNS = {
     "stg_orders": ("user_id", "order_status", "item_count", "order_created_at", *MILESTONES),
@@ -69,13 +67,14 @@ def _status_checks(day: str) -> list[str]:
     ]
 
 
-def _freshness(table: str) -> str:
-    age = f"(epoch_us({_NOW}) - epoch_us(max(created_at)))::HUGEINT"
+def freshness(table: str, run: Run = CLOSING_RUN) -> str:
+    """The age and status of a raw table as a run sees it."""
+    age = f"(epoch_us({timestamp(run.at)}) - epoch_us(max(created_at)))::HUGEINT"
     return f"""
         SELECT '{table}' AS source_table, max(created_at) AS max_created_at, {ratio(age, "3600000000")} AS age_hours,
             CASE WHEN {age} IS NULL OR {age} > 72 * 3600000000 THEN 'error'
                 WHEN {age} > 24 * 3600000000 THEN 'warn' ELSE 'pass' END AS status
-        FROM {table}"""
+        FROM {seen(table, run)}"""
 
 
 def _decision(name: str, severity: str) -> str:
@@ -180,7 +179,7 @@ _RETURNS_WITHOUT_TIME = """
     SELECT order_item_id, item_status, returned_at, item_created_at FROM items
     WHERE is_returned AND returned_at IS NULL"""
 _FUTURE_ITEMS = f"""
-    SELECT order_item_id, order_id, item_created_at, {_NOW} AS checked_at FROM stg_order_items
+    SELECT order_item_id, order_id, item_created_at, {timestamp(CLOSING_RUN.at)} AS checked_at FROM stg_order_items
     WHERE item_created_at > checked_at"""
 _OVERPRICED_ITEMS = f"""
     SELECT order_item_id, product_id, product_name, sale_price, retail_price,
@@ -195,30 +194,71 @@ _BY_VIOLATION = (
     ("returned_not_in_revenue", ENRICHED, "FROM sales WHERE item_status = 'Returned'"),
     ("returned_has_date", ENRICHED, _RETURNS_WITHOUT_TIME),
     ("sale_price_bounds", ENRICHED, _OVERPRICED_ITEMS),
-    ("no_future_orders", "stg_order_items", _FUTURE_ITEMS),
     ("revenue_reconciliation", "mart_order_performance", _REVENUE_GAP),
 )
 
-_FAILURES = union_all(
-    [
+
+def graded_checks(run: Run) -> str:
+    """All checks with their severity and status, at the time of a run."""
+    now = timestamp(run.at)
+    future = ("no_future_orders", "stg_order_items", f"FROM stg_order_items WHERE item_created_at > {now}")
+    failures = [
         *(
             f"SELECT '{name}' AS check_name, model, column_name, failing_rows FROM ({sql})"
             for name, sql in _BY_COLUMN.items()
         ),
-        *(f"SELECT '{name}', '{model}', '', count(*) FROM ({sql})" for name, model, sql in _BY_VIOLATION),
-        *(f"SELECT check_name, '{CUSTOMERS}', '', failing_rows FROM ({sql})" for sql in _status_checks("2026-01-01")),
+        *(f"SELECT '{name}', '{model}', '', count(*) FROM ({sql})" for name, model, sql in (*_BY_VIOLATION, future)),
+        *(f"SELECT check_name, '{CUSTOMERS}', '', failing_rows FROM ({sql})" for sql in _status_checks(str(run.day))),
     ]
-)
+    return f"""
+        SELECT check_name, model, column_name,
+            if(check_name IN ('returned_has_date', 'sale_price_bounds'), 'warn', 'error') AS severity, failing_rows,
+            CASE WHEN failing_rows = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+        FROM ({union_all(failures)})"""
+
+
+def _rejected(model: str, *more: tuple[str, str, str]) -> str:
+    """A staging table's rows by each required column that they lack, and by each further check, column and failure."""
+    rules = [*(("not_null", column, f"{column} IS NULL") for column in REQUIRED_COLUMNS[model]), *more]
+    return union_all(
+        f"""SELECT '{model}' AS model, {MODELS[model].key} AS row_id, '{name}' AS check_name, '{column}' AS column_name
+        FROM {model} WHERE {fails}"""
+        for name, column, fails in rules
+    )
+
+
+def _negative(column: str) -> tuple[str, str, str]:
+    return "accepted_range", column, f"{column} < 0"
 
-_GRADED_CHECKS = f"""
-    SELECT check_name, model, column_name,
-        if(check_name IN ('returned_has_date', 'sale_price_bounds'), 'warn', 'error') AS severity, failing_rows,
-        CASE WHEN failing_rows = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
-    FROM ({_FAILURES})"""
 
+def _unknown_status(column: str) -> tuple[str, str, str]:
+    return "accepted_values", column, f"{column} NOT IN ('Cancelled', 'Complete', 'Processing', 'Returned', 'Shipped')"
+
+
+def _orphan(column: str, parent: str) -> tuple[str, str, str]:
+    kept = f"SELECT {column} FROM stg_{parent} EXCEPT SELECT row_id FROM bad_{parent}"
+    return "relationships", column, f"{column} IS NOT NULL AND {column} NOT IN ({kept})"
+
+
+_GRADED_CHECKS = graded_checks(CLOSING_RUN)
+
+_QUARANTINED = {
+    "bad_users": _rejected("stg_users"),
+    "bad_products": _rejected("stg_products", _negative("cost"), _negative("retail_price")),
+    "bad_orders": _rejected("stg_orders", _unknown_status("order_status"), _orphan("user_id", "users")),
+    "bad_items": _rejected(
+        "stg_order_items",
+        _unknown_status("item_status"),
+        _negative("sale_price"),
+        *(_orphan(f"{parent}_id", f"{parent}s") for parent in ("user", "product", "order")),
+        ("no_future_orders", "", f"item_created_at > {timestamp(CLOSING_RUN.at)}"),
+    ),
+}
+
+WAREHOUSE_QUARANTINE_BUILD = with_tables(WAREHOUSE | _QUARANTINED, union_all(f"FROM {name}" for name in _QUARANTINED))
 QUALITY_SUITE = with_tables(WAREHOUSE, _GRADED_CHECKS)
 SOURCE_FRESHNESS = union_all(
-    [*map(_freshness, ("raw_orders", "raw_order_items", "raw_users")), "SELECT 'raw_products', NULL, NULL, 'skipped'"]
+    [*map(freshness, ("raw_orders", "raw_order_items", "raw_users")), "SELECT 'raw_products', NULL, NULL, 'skipped'"]
 )
 DQ_UNIQUE = with_tables(WAREHOUSE, union_all([_BY_COLUMN["unique"], *(_repeats(*ids) for ids in _SOURCE_IDS.items())]))
 DQ_NOT_NULL = with_tables(WAREHOUSE, _BY_COLUMN["not_null"])

@@ -21,6 +21,7 @@ def source_freshness(
     checked_at: datetime,
     warn_after_hours: float = WARN_AFTER_HOURS,
     error_after_hours: float = ERROR_AFTER_HOURS,
+    loaded_through: datetime | None = None,
 ) -> DataFrame:
     """The age of the most recently created row of each raw table, and its status: ``pass``, ``warn`` or ``error``.
 
@@ -29,10 +30,8 @@ def source_freshness(
     if warn_after_hours > error_after_hours:
         raise ValueError("the warning cannot come later than the error")
     dated = [table for table, schema in RAW_SCHEMAS.items() if "created_at" in schema.names]
-    newest = stack(
-        sources.read(table).agg(F.lit(table).alias("source_table"), F.max("created_at").alias("max_created_at"))
-        for table in dated
-    )
+    latest = F.max("created_at").alias("max_created_at")
+    newest = stack(sources.read(name, loaded_through).agg(F.lit(name).alias("source_table"), latest) for name in dated)
     age = seconds_between(F.col("max_created_at"), moment(checked_at))
     warn_age, error_age = (Decimal(str(hours)) * SECONDS_PER_HOUR for hours in (warn_after_hours, error_after_hours))
     status = F.when(age <= warn_age, "pass").when(age <= error_age, "warn").otherwise("error")

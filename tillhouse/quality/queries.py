@@ -14,9 +14,10 @@ from tillhouse.history.snapshots import SNAPSHOTS, USERS, catch_up
 from tillhouse.operators.frames import stack
 from tillhouse.plans.build import update
 from tillhouse.plans.queries import replay
-from tillhouse.plans.tables import ENRICHED, MODELS, closing_tables, derived_tables, stored_tables
+from tillhouse.plans.tables import ENRICHED, MODELS, closing_tables, derived_tables, stored_tables, with_inputs
 from tillhouse.quality import audits, freshness, histories, suite
 from tillhouse.quality.checks import Unique, count_failures
+from tillhouse.quality.quarantine import quarantine_build, quarantine_reasons
 from tillhouse.quality.release import prepare, release
 from tillhouse.session import concurrently
 from tillhouse.settings import CLOSING_RUN, DECEMBER_RUN, MONTHLY_RUNS
@@ -40,6 +41,13 @@ def warehouse_gated_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack([release(warehouse, candidates, severity).report for severity in ("error", "warn")])
 
 
+def warehouse_quarantine_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from the sound rows, and list each row that was set aside with every check that it fails."""
+    warehouse = Warehouse.temporary(spark)
+    quarantine_build(Sources(spark, source_dir), warehouse, CLOSING_RUN)
+    return quarantine_reasons(warehouse)
+
+
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How old the newest row of each source is."""
     return freshness.source_freshness(Sources(spark, source_dir), CLOSING_RUN.at)
@@ -73,7 +81,9 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prices, counts and percentages that cannot be right."""
-    return count_failures(stored_tables(_built(spark, source_dir)), suite.ACCEPTED_RANGES).select(*_COUNTS)
+    needed = with_inputs(check.model for check in suite.ACCEPTED_RANGES)
+    warehouse = replay(Sources(spark, source_dir), [CLOSING_RUN], select=tuple(needed))
+    return count_failures(stored_tables(warehouse), suite.ACCEPTED_RANGES).select(*_COUNTS)
 
 
 def dq_revenue_flags(spark: SparkSession, source_dir: str) -> DataFrame:
