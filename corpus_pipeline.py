@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next stage. What a stage read
-    or stored on the way is removed as soon as its own result is written.
+    or stored on the way is removed as soon as its own result is written. Spark reads files in no particular order, so
+    the last result is returned with its order stated again.
     """
     results, written = Scratch(spark), []
     docs = read_table(spark, sf_dir, "documents")
@@ -76,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = results.materialize(stage(spark, docs, sf_dir))
         results.free(*written)
         written = [docs]
-    return docs
+    return docs.orderBy("position", "doc_id", "epoch")
 
 
 if __name__ == "__main__":
