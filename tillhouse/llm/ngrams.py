@@ -16,6 +16,7 @@ its count with another.
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tillhouse.storage.scratch import materialize
 
 KEY_BITS = 56
 
-# A task needs about 15 times a block's bytes of text in memory, and 60 bytes for each n-gram of a bucket.
+# A task needs about 12 times a block's bytes of text in memory, and 40 bytes for each n-gram of a bucket.
 BLOCK_BYTES = 12 << 20
 NGRAMS_PER_BUCKET = 4_000_000
 
@@ -66,7 +67,7 @@ def with_ngram_counts(
 
     # A block's list has one count for each of its distinct n-grams, so the block's size bounds it.
     by_block = joined.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("replies"))
-    answered = blocks.join(by_block.select("block", F.col("replies.counts").alias("elsewhere")), "block", "left")
+    answered = blocks.join(by_block.select("block", F.col("replies.counts").alias("totals")), "block", "left")
     fields = ", ".join(f"count_{n}: bigint" for n in range(1, order + 1))
     spread = answered.mapInArrow(
         partial(_spread_counts, order),
@@ -77,106 +78,142 @@ def with_ngram_counts(
 
 
 class _Block:
-    """A stored block, unpacked."""
+    """A stored block, unpacked. It is worked through in batches of documents wherever that saves an array per word."""
 
     def __init__(self, row: pa.StructScalar):
-        self.docs = row["docs"].values
+        self.number, self.docs = row["block"].as_py(), row["docs"].values
         self.lengths = self.docs.field("n_words").to_numpy()
+        self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
         self.is_counted = self.docs.field("counted").to_numpy(zero_copy_only=False)
-        self.doc = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
-        self._hashes = _unpack(row["vocabulary"]).view(np.uint64)[_unpack(row["words"])]
+        self._vocabulary = _unpack(row["vocabulary"]).view(np.uint64)
+        self._words = _unpack(row["words"]).astype(np.int32)
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each n up to ``order``: which words end an n-gram, and the keys of those n-grams.
+    def batches(self) -> Iterator[tuple[slice, slice]]:
+        """Ranges of documents, each with the range of its words."""
+        starts = np.flatnonzero(np.diff(self.bounds[:-1] // WORDS_PER_BATCH, prepend=-1)).tolist()
+        for start, end in pairwise([*starts, len(self.lengths)]):
+            yield slice(start, end), slice(self.bounds[start], self.bounds[end])
 
-        The upper bits of a key are n, so the keys of all orders together are sorted if those of each are.
+    def keys(self, n: int) -> np.ndarray:
+        """For each word, the key of the n-gram that ends in it, or -1 if its document has too few words before it.
+
+        The upper bits of a key tell n, so the keys of all orders together are sorted if those of each are.
         """
-        hashes, ends = self._hashes, np.ones(len(self.doc), bool)
-        follows = np.diff(self.doc, prepend=-1) == 0
-        for n in range(order):
-            if n:
+        keys = np.empty(len(self._words), np.int64)
+        for docs, words in self.batches():
+            hashes = last = self._vocabulary[self._words[words]]
+            for _ in range(n - 1):
                 earlier = np.roll(hashes, 1) * _MIXERS[0]
-                hashes, ends = ((earlier ^ earlier >> 32) + self._hashes) * _MIXERS[1], np.roll(ends, 1) & follows
-            yield ends, (hashes[ends] >> 64 - KEY_BITS).view(np.int64) + (n << KEY_BITS)
+                hashes = ((earlier ^ (earlier >> 32)) + last) * _MIXERS[1]
+            before = np.arange(words.start, words.stop) - np.repeat(self.bounds[docs], self.lengths[docs])
+            key = (hashes >> (64 - KEY_BITS)).view(np.int64) + ((n - 1) << KEY_BITS)
+            keys[words] = np.where(before >= n - 1, key, -1)
+        return keys
+
+    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of order n, ascending, and how often each occurs in the counted documents."""
+        keys = self.keys(n)
+        counted = keys if self.is_counted.all() else np.sort(keys[np.repeat(self.is_counted, self.lengths)])
+        keys.sort()
+        distinct = keys[_opens_run(keys) & (keys >= 0)]
+        return distinct, np.diff(np.searchsorted(counted, distinct), append=len(counted))
 
 
 def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in shard_ranges(batch["text"], block_bytes):
-            shard = to_shard(batch["text"][part])
-            docs = batch[part].select(["doc_id", "counted", "wanted"])
-            docs = docs.append_column("n_words", pa.array(np.diff(shard.bounds))).to_struct_array()
-            spellings = shard.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-            # Numbered by falling frequency, most words need only one byte.
-            by_frequency = np.argsort(-np.bincount(shard.words), kind="stable")
-            words = np.argsort(by_frequency)[shard.words]
-            packed = {"vocabulary": [_pack(hashes[by_frequency])], "words": [_pack(words)]}
-            yield pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(docs)], docs), **packed})
+            yield _to_block(batch[part])
+    # The worker goes on to steps that allocate through NumPy, which cannot reuse what Arrow holds on to.
+    pa.default_memory_pool().release_unused()
 
 
-def _explode(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their counts there. A bucket is a range of keys, which are packed as steps."""
-    width = -(-(order << KEY_BITS) // buckets)
-    for row in _rows(batches):
-        block = _Block(row)
-        keys, counts = map(np.concatenate, zip(*(_count(block, *ngrams) for ngrams in block.ngrams(order))))
-        starts = np.flatnonzero(np.diff(keys // width, prepend=-1))
-        yield pa.record_batch(
-            {
-                "bucket": keys[starts] // width,
-                "block": np.full(len(starts), row["block"].as_py()),
-                "keys": _pack_each(np.diff(part, prepend=0) for part in np.split(keys, starts)[1:]),
-                "counts": _pack_each(np.split(counts, starts)[1:]),
-            }
-        )
+def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+    shard = to_shard(batch["text"])
+    docs = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(shard.bounds))).to_struct_array()
+    spellings = shard.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+    # Numbered by falling frequency, most words need only one byte.
+    by_frequency = np.argsort(-np.bincount(shard.words), kind="stable")
+    packed = {"vocabulary": [_pack(hashes[by_frequency])], "words": [_pack(np.argsort(by_frequency)[shard.words])]}
+    return pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(docs)], docs), **packed})
 
 
-def _count(block: _Block, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and how often each occurs in the block's counted documents."""
-    flagged = np.sort(keys * 2 + block.is_counted[block.doc[ends]])
-    starts = np.flatnonzero(np.diff(flagged >> 1, prepend=-1))
-    return flagged[starts] >> 1, np.add.reduceat(flagged & 1, starts)
+def _explode(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and their counts there. A bucket is a range of keys, which are packed as steps."""
+    per_order = math.ceil(buckets / order)
+    for block in map(_Block, _rows(batches)):
+        for n in range(1, order + 1):
+            numbers = range((n - 1) * per_order, n * per_order)
+            keys, counts = block.counts(n)
+            starts = np.searchsorted(keys, [(number << KEY_BITS) // per_order for number in numbers])
+            parts = {number: slice(*ends) for number, ends in zip(numbers, pairwise([*starts, len(keys)]))}
+            parts = {number: part for number, part in parts.items() if part.start < part.stop}
+            yield pa.record_batch(
+                {
+                    "bucket": np.fromiter(parts, np.int64),
+                    "block": np.full(len(parts), block.number),
+                    "keys": _pack_each(np.diff(keys[part], prepend=0) for part in parts.values()),
+                    "counts": _pack_each(counts[part] for part in parts.values()),
+                }
+            )
 
 
 def _join_counts(bucket: pa.Table) -> pa.Table:
-    """For the n-grams of each block in a bucket, in their order: their counts in all the other blocks."""
-    keys = [np.cumsum(_unpack(steps)) for steps in bucket["keys"]]
-    counts = np.concatenate([_unpack(counts) for counts in bucket["counts"]])
-    _, entry = np.unique(np.concatenate(keys), return_inverse=True)
-    count_table = np.bincount(entry, counts).astype(np.int64)
-    elsewhere = np.split(count_table[entry] - counts, np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
-    return bucket.select(["block", "bucket"]).append_column("counts", _pack_each(elsewhere))
+    """For the n-grams of each block in a bucket, in their order: their counts in the whole corpus."""
+    entries = _number_keys(np.concatenate([np.cumsum(_unpack(steps)) for steps in bucket["keys"]]))
+    count_table, of_blocks = np.zeros(entries.max() + 1, np.int64), []
+    for counts in map(_unpack, bucket["counts"]):
+        of_block, entries = np.split(entries, [len(counts)])
+        count_table[of_block] += counts
+        of_blocks.append(of_block)
+    joined = _pack_each(count_table[of_block] for of_block in of_blocks)
+    return bucket.select(["block", "bucket"]).append_column("counts", joined)
 
 
 def _spread_counts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """At each occurrence: the n-gram's count in the other blocks, plus that in the other documents of this one."""
     for row in _rows(batches):
-        block = _Block(row)
-        elsewhere = np.concatenate([np.zeros(0, np.int64), *map(_unpack, row["elsewhere"].values or ())])
+        yield from _occurrences(_Block(row), row["totals"].values or (), order)
+
+
+def _occurrences(block: _Block, packed_totals: Iterable[pa.BinaryScalar], order: int) -> Iterator[pa.RecordBatch]:
+    """At each word: the totals of the n-grams that end in it, less their counts in the word's own document."""
+    entries, numbered = [], 0
+    for n in range(1, order + 1):
+        entries.append(_number_keys(block.keys(n), after=numbered))
+        numbered = entries[-1].max(initial=numbered)
+    totals = np.concatenate([[0], *map(_unpack, packed_totals)])
+
+    for docs, words in block.batches():
+        doc = np.repeat(np.arange(docs.start, docs.stop), block.lengths[docs])
         counts = {}
-        for n, (ends, keys) in enumerate(block.ngrams(order), start=1):
-            doc = block.doc[ends]
-            distinct, entry = np.unique(keys, return_inverse=True)
-            _, entry_in_doc = np.unique(entry * len(block.lengths) + doc, return_inverse=True)
-            in_block, in_doc = (np.bincount(group, block.is_counted[doc])[group] for group in (entry, entry_in_doc))
-            counts[f"count_{n}"] = np.zeros(len(ends), np.int64)
-            counts[f"count_{n}"][ends] = elsewhere[entry] + in_block - in_doc
-            elsewhere = elsewhere[len(distinct) :]
-
-        bounds = np.concatenate([[0], np.cumsum(block.lengths)])
-        docs = pa.record_batch(
+        for n, entry in enumerate(entries, start=1):
+            entry_in_doc = _number_keys(doc * len(totals) + entry[words])
+            own = np.bincount(entry_in_doc)[entry_in_doc] * (block.is_counted[doc] & (entry[words] > 0))
+            counts[f"count_{n}"] = totals[entry[words]] - own
+        offsets = block.bounds[docs.start : docs.stop + 1] - words.start
+        yield pa.record_batch(
             {
-                "block": np.full(len(block.docs), row["block"].as_py()),
-                "place": np.arange(len(block.docs)),
-                "doc_id": block.docs.field("doc_id"),
-                "own_words": block.lengths * block.is_counted,
-                "ngrams": pa.ListArray.from_arrays(bounds, pa.record_batch(counts).to_struct_array()),
+                "block": np.full(len(offsets) - 1, block.number),
+                "place": np.arange(docs.start, docs.stop),
+                "doc_id": block.docs.field("doc_id")[docs],
+                "own_words": block.lengths[docs] * block.is_counted[docs],
+                "ngrams": pa.ListArray.from_arrays(offsets, pa.record_batch(counts).to_struct_array()),
             }
-        )
-        wanted = np.flatnonzero(block.docs.field("wanted"))
-        for places in np.split(wanted, np.flatnonzero(np.diff(bounds[wanted] // WORDS_PER_BATCH)) + 1):
-            yield docs.take(places)
+        ).filter(block.docs.field("wanted")[docs])
+
+
+def _number_keys(keys: np.ndarray, after: int = 0) -> np.ndarray:
+    """For each key, its rank among the distinct ones, counted on from ``after``; 0 for -1. Sorts ``keys`` in place."""
+    by_key = np.argsort(keys).astype(np.int32)
+    keys.sort()
+    is_key = keys >= 0
+    numbers = np.empty_like(by_key)
+    numbers[by_key] = (np.cumsum(_opens_run(keys) & is_key, dtype=np.int32) + after) * is_key
+    return numbers
+
+
+def _opens_run(keys: np.ndarray) -> np.ndarray:
+    return np.append(True, keys[1:] != keys[:-1])[: len(keys)]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 # For each byte of UTF-8: A-Z in lower case, a blank for all other ASCII but letters and digits, and the rest as it is.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
+# Texts are split into words so many bytes at a time, which keeps the working copies small.
+_SPLIT_BYTES = 1 << 20
+
 
 class Shard(NamedTuple):
     """The words of several texts, end to end. Text ``i`` is ``words[bounds[i]:bounds[i + 1]]``."""
@@ -31,10 +34,11 @@ def shard_ranges(texts: pa.Array, shard_bytes: int) -> Iterator[slice]:
 
 def to_shard(texts: pa.Array) -> Shard:
     """Lower-case A-Z, and take as words the runs of ASCII letters, digits and characters beyond ASCII."""
-    # With a blank at each end, the first and last piece of every text are empty and all others are words.
-    blanked = [b" %b " % text.as_py().translate(_WORD_BYTES) for text in texts.cast(pa.large_binary())]
-    pieces = pc.ascii_split_whitespace(pa.array(blanked, pa.large_binary()).view(pa.large_string()))
-    is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    words = pieces.values.filter(is_word).dictionary_encode()
-    bounds = np.concatenate([[0], np.cumsum(is_word)])[pieces.offsets.to_numpy()]
-    return Shard(words.dictionary, words.indices.to_numpy(), bounds)
+    found, counts = [], [np.zeros(1, np.int64)]
+    for part in shard_ranges(texts, _SPLIT_BYTES):
+        blanked = [text.translate(_WORD_BYTES).strip() or None for text in texts[part].cast(pa.binary()).to_pylist()]
+        pieces = pc.ascii_split_whitespace(pa.array(blanked, pa.binary()).view(pa.string()))
+        found.append(pieces.values)
+        counts.append(np.diff(pieces.offsets))
+    words = pa.chunked_array(found, pa.string()).dictionary_encode().combine_chunks()
+    return Shard(words.dictionary, words.indices.to_numpy(), np.cumsum(np.concatenate(counts)))
