@@ -23,13 +23,14 @@ def brute_force(text, items, window):
     words, hit, longest = plain_words(text), set(), {}
     for item_id, item_text in items:
         item, name = plain_words(item_text), "" if item_id is None else str(item_id)
-        for doc_start, item_start in ((d, i) for i, first in enumerate(item) for d, word in enumerate(words) if word == first):
+        starts = ((d, i) for i, first in enumerate(item) for d, word in enumerate(words) if word == first)
+        for doc_start, item_start in starts:
             pairs = zip(words[doc_start : doc_start + len(item)], item[item_start:])
             length = [*(a == b for a, b in pairs), False].index(False)
             if length >= min(window, len(item)):
                 hit.update(range(doc_start, doc_start + length))
                 longest[name] = min((-length, doc_start, item_start), longest.get(name, (0,)))
-    matches = tuple((name, item_start, doc_start, -size) for name, (size, doc_start, item_start) in sorted(longest.items()))
+    matches = tuple((name, in_item, in_doc, -size) for name, (size, in_doc, in_item) in sorted(longest.items()))
     return len(words), len(hit), frozenset(hit), matches
 
 
@@ -64,8 +65,9 @@ def test_matches_equal_brute_force_on_texts_of_three_words(spark, sizes):
 def test_awkward_rows_equal_brute_force(spark):
     table = awkward_documents()
     end_of_long = " ".join(table[-7][1].split()[-12:])
-    items = [(1, end_of_long.upper().translate(str.maketrans("ÖÉÑ", "öéñ"))), (2, "two, words"), (10, prose("repeated", 10))]
-    found = find_contamination(with_clashes(documents(spark, table), "matches", "new"), make_frame(spark, BENCHMARK, items))
+    items = [(1, end_of_long.encode().upper().decode()), (2, "two, words"), (10, prose("repeated", 10))]
+    docs = with_clashes(documents(spark, table), "matches", "new")
+    found = find_contamination(docs, make_frame(spark, BENCHMARK, items))
     assert findings(found) == bag(*((doc_id, *brute_force(text, items, 10)) for doc_id, text, _ in table))
     assert rows(found.where("n_hit > 0"), "doc_id", "new") == bag((4, "mine"), (20, "mine"), (30, "mine"), (30, "mine"))
 

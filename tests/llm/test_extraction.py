@@ -43,7 +43,7 @@ def test_the_story_is_found_whole_and_alone(extracted, layout):
 
 
 def test_references_are_decoded_once_and_inline_tags_do_not_split_words():
-    html = "<p> R&amp;D &amp;lt; &#233;t&eacute;\n\t un<b>bro</b>ken <span class='ad'>buy</span>text<br>next &bogus;</p>"
+    html = "<p> R&amp;D &amp;lt; &#233;t&eacute;\n\t un<b>bro</b>ken <i class='ad'>buy</i>text<br>next &bogus;</p>"
     assert [line.text for line in page_lines(html)] == ["R&D &lt; été unbroken text", "next &bogus;"]
 
 

@@ -13,7 +13,10 @@ def count_ngrams(texts, order):
     """The n-grams of all orders. The empty one counts the words."""
     texts = map(plain_words, texts)
     return Counter(
-        tuple(words[end - n : end]) for words in texts for end in range(1, len(words) + 1) for n in range(min(order, end) + 1)
+        tuple(words[end - n : end])
+        for words in texts
+        for end in range(1, len(words) + 1)
+        for n in range(min(order, end) + 1)
     )
 
 
@@ -38,7 +41,8 @@ def test_each_step_of_backoff_by_hand(spark):
     (row,) = score_documents(numbered(spark, ["A b, c d a x"]), corpus).collect()
     factors = [2 / 8, 2 / 2, 1 / 2, 0.4 * 1 / 2, 0.4**2 * 2 / 8, 0.4**3 / 8]
     assert (row.n_words, row.n_unseen, row.n_backed_off) == (6, 1, 3)
-    assert (row.log_score, row.perplexity) == pytest.approx((math.log(math.prod(factors)), math.prod(factors) ** (-1 / 6)))
+    score = math.prod(factors)
+    assert (row.log_score, row.perplexity) == pytest.approx((math.log(score), score ** (-1 / 6)))
 
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(3, 10**7), (3, 500), (1, 5000), (5, 5000)])

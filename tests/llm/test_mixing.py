@@ -66,7 +66,8 @@ def skewed(spark):
 
 def test_each_source_ends_within_half_a_document_of_its_target(skewed):
     taken = F.sum(F.col("size") * F.size("positions"))
-    totals = standard_mix(skewed).groupBy("source", "source_size", "target").agg(taken, F.max(F.size("positions"))).collect()
+    sources = standard_mix(skewed).groupBy("source", "source_size", "target")
+    totals = sources.agg(taken, F.max(F.size("positions"))).collect()
     assert len(totals) == 6 and sum(row.target for row in totals) == pytest.approx(1.5 * sum(row[1] for row in totals))
     assert all(abs(taken - target) <= 200 and epochs <= 2 for _, _, target, taken, epochs in totals)
 
@@ -85,7 +86,8 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_partitions(spark, skewed):
 
 def test_a_hot_source_is_spread_over_all_tasks_and_the_run_is_range_sorted(as_if_huge, skewed):
     plan = standard_mix(skewed)
-    assert plan.groupBy(F.spark_partition_id()).agg(F.count("positions").alias("n")).agg(F.max("n")).first()[0] < 3000 / 4
+    per_task = plan.groupBy(F.spark_partition_id()).agg(F.count("positions")).collect()
+    assert max(count for _, count in per_task) < 3000 / 4
     assert "rangepartitioning(position" in physical_plan(training_order(plan))
 
 

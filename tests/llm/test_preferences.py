@@ -53,7 +53,8 @@ def test_prompts_and_completions_equal_brute_force_also_in_parts(spark, turns_pe
     endings = {number: turns(8) for number in openings}
     sides = {side: {n: openings[n] + turns(2) + endings[n] for n in openings} for side in ("chosen", "rejected")}
     result = formatted(spark, *map(turn_rows, sides.values()), template=SHORT, turns_per_part=turns_per_part)
-    pairs = {key: list(parts) for key, parts in groupby(result.orderBy("conv_id", "part").collect(), lambda row: row[0])}
+    in_order = result.orderBy("conv_id", "part").collect()
+    pairs = {conv_id: list(parts) for conv_id, parts in groupby(in_order, lambda row: row.conv_id)}
     assert pairs.keys() == openings.keys()
     for conv_id, parts in pairs.items():
         shared = commonprefix([side[conv_id] for side in sides.values()])
@@ -71,7 +72,8 @@ def test_awkward_pairs_have_defined_results(spark):
     both = [(1, *ask), (1, *ask), (3, *ask), (4, *ask), (4, None, None, None), (4, 0, "system", "s"), (None, *ask)]
     chosen = [*both, (2, *ask), (3, 1, "assistant", "a][user:b"), (4, 7, "assistant", long_text)]
     rejected = [*both, (3, 1, "assistant", "c"), (4, 1, "assistant", None)]
-    assert rows(formatted(spark, chosen, rejected, template=SHORT), "conv_id", "prompt", "chosen", "rejected", "status") == bag(
+    result = formatted(spark, chosen, rejected, template=SHORT)
+    assert rows(result, "conv_id", "prompt", "chosen", "rejected", "status") == bag(
         (1, "[user:q]", "", "", "no_difference"),
         (2, "", "[user:q]", "", "no_answer"),
         (3, "[user:q]", "[assistant:a][user:b]", "[assistant:c]", "forged_marker"),

@@ -52,7 +52,8 @@ def test_every_difference_of_up_to_two_bits_leaves_a_common_key(spark):
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
     flips = {1 << low | 1 << high for low in range(64) for high in range(64)}
     keys = defaultdict(set)
-    for value, key in fuzzy_keys(as_frame(spark, [signed(c ^ flip) for c in centres for flip in {0, *flips}])).collect():
+    prints = as_frame(spark, [signed(centre ^ flip) for centre in centres for flip in {0, *flips}])
+    for value, key in zip(*fuzzy_keys(prints).toArrow().to_pydict().values()):
         keys[value % 2**64].add(key)
     assert all(keys[centre] & keys[centre ^ flip] for centre in centres for flip in flips)
     assert not any(keys[a] & keys[b] for a, b in combinations(centres, 2))
@@ -62,7 +63,8 @@ def test_every_difference_of_up_to_two_bits_leaves_a_common_key(spark):
 @pytest.mark.parametrize(("max_distance", "crowded_above"), [(2, 10_000), (2, 16), (2, 1), (1, 4), (0, 16)])
 def test_links_connect_what_all_pairs_would_however_crowded_the_keys(spark, max_distance, crowded_above):
     rng = random.Random(8)
-    families = [(rng.getrandbits(64), rng.sample(range(64), loose), size) for loose, size in [(14, 400), *[(6, 6)] * 30]]
+    shapes = [(14, 400), *[(6, 6)] * 30]
+    families = [(rng.getrandbits(64), rng.sample(range(64), loose), size) for loose, size in shapes]
     prints = {
         signed(centre ^ sum(1 << bit for bit in rng.sample(loose, rng.randint(0, len(loose) // 2))))
         for centre, loose, size in families
@@ -83,7 +85,8 @@ def corpus():
     """The awkward rows, many exact copies and a family of near ones, and each row's group by brute force."""
     base = prose("family", 400).split()
     near = [(100 + n, " ".join([*base[: 10 * n], f"edit{n}", *base[10 * n + 1 :]]), "near") for n in range(40)]
-    table = awkward_documents() + near + [(doc_id, prose("copied", 50), "copies") for doc_id in (None, *range(200, 230))]
+    copies = [(doc_id, prose("copied", 50), "copies") for doc_id in (None, *range(200, 230))]
+    table = awkward_documents() + near + copies
     prints = [plain_fingerprint(text) for _, text, _ in table]
     groups = components(prints, all_links(set(prints), 2))
     assert max(map(len, groups.values())) > 5
@@ -115,7 +118,8 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_huge, corpus):
 
 
 def test_no_documents_give_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert near_duplicate_groups(nothing).collect() == drop_near_duplicates(nothing).collect() == []
 
 
 def test_a_distance_that_the_keys_would_miss_is_refused(spark):

@@ -44,7 +44,8 @@ def test_the_score_is_the_weight_of_the_hits_relative_to_the_length(spark):
     texts = [f"idiot {prose(1, 48)} scum", f"idiot {prose(1, 948)} scum", prose(1, 50)]
     scored = score_toxicity(numbered(spark, texts), LEXICON)
     log_odds = {0: -4 + 5, 1: -4 + 0.5, 2: -4}
-    assert by_id(scored, "toxicity") == pytest.approx({doc: 1 / (1 + math.exp(-odds)) for doc, odds in log_odds.items()})
+    expected = {doc: 1 / (1 + math.exp(-odds)) for doc, odds in log_odds.items()}
+    assert by_id(scored, "toxicity") == pytest.approx(expected)
     assert by_id(scored, "is_toxic") == {0: True, 1: False, 2: False}
 
 
@@ -67,13 +68,15 @@ def test_entries_and_exceptions_are_learned_and_hold_on_unlabelled_documents(spa
 
     def text(number):
         words = prose(number, rng.randint(60, 200)).split()
-        extra = rng.choices(insults, k=2 + len(words) // 60) if number % 8 == 0 else ["a grox tree"] * (number % 25 == 1)
+        harmless = ["a grox tree"] if number % 25 == 1 else []
+        extra = rng.choices(insults, k=2 + len(words) // 60) if number % 8 == 0 else harmless
         for phrase in extra:
             words.insert(rng.randrange(len(words)), phrase)
         return " ".join(words)
 
     docs = documents(spark, [(number, text(number), None) for number in range(800)] + [(None, None, None)])
-    labels = [(number, int(number % 8 == 0)) for number in range(600)] + [(0, 0), (0, 1), (700, None), (None, 1), (9999, 1)]
+    labels = [(number, int(number % 8 == 0)) for number in range(600)]
+    labels += [(0, 0), (0, 1), (700, None), (None, 1), (9999, 1)]
     lexicon = learn_lexicon(with_clashes(docs, "toxic", "folded"), make_frame(spark, LABELS, labels), max_examples=500)
     assert "a grox tree" in lexicon.exceptions
     flagged = score_toxicity(docs.where("doc_id >= 600"), lexicon).where("is_toxic")

@@ -32,9 +32,11 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_allow_wins_a_tie_and_unusable_rules_are_ignored(spark):
-    rules = [(BLOCK, "a.org", "/"), (ALLOW, "A.org", "/"), (BLOCK, "b.org", None), (BLOCK, None, "/"), (None, "c.org", "/")]
+    rules = [(BLOCK, "a.org", "/"), (ALLOW, "A.org", "/"), (BLOCK, "b.org", None)]
+    rules += [(BLOCK, None, "/"), (None, "c.org", "/")]
     judged = judge(spark, ["http://a.org/", "http://b.org", "http://c.org/"], rules + rules)
-    assert rows(judged, "page_id", "rule", "verdict") == bag((0, "a.org/", ALLOW), (1, "b.org", BLOCK), (2, None, ALLOW))
+    expected = bag((0, "a.org/", ALLOW), (1, "b.org", BLOCK), (2, None, ALLOW))
+    assert rows(judged, "page_id", "rule", "verdict") == expected
 
 
 def test_a_block_reaches_every_alias_that_no_rule_allows(spark, as_if_huge):
@@ -71,8 +73,9 @@ def test_canonical_links_and_refreshes_are_found_and_made_absolute(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns_are_carried(spark):
-    table = [(1, "http://a.net/es/", "")] * 2 + [(None, "http://b.org/", '<link rel=canonical href="http://a.net/es/">')]
-    pages = with_clashes(make_frame(spark, "page_id bigint, url string, html string", table), "verdict", "leader", "page")
+    mirror = (None, "http://b.org/", '<link rel=canonical href="http://a.net/es/">')
+    table = [(1, "http://a.net/es/", ""), (1, "http://a.net/es/", ""), mirror]
+    pages = with_clashes(make_frame(spark, "page_id bigint, url string, html string", table), "verdict", "leader")
     judged = filter_urls(pages, rule_table(spark, URL_RULES), declared_aliases(pages))
     assert rows(judged, "page_id", "leader", "verdict") == bag(*[(1, "mine", BLOCK)] * 2, (None, "mine", BLOCK))
 
