@@ -25,6 +25,8 @@ LAYOUTS = {
     "furniture inside": f'<main>{BODY}<div class="ad">{ASIDE}</div><form>Sign up <input></form><p hidden>Secret</p>'
     '<script>document.write("<p>no</p>")</script><style>p {}</style><!-- note --></main>',
     "all in a form": f"<form>{MENU}<main>{BODY}</main></form>",
+    "layout class": f'<div class="sidebar-layout"><main>{BODY}</main><div>{ASIDE}</div></div>',
+    "a div per paragraph": f"<div>Welcome</div><div>{BODY.replace('p>', 'div>')}</div><div>All rights</div>",
     "nothing else": BODY,
     "no end tags": f"<nav>{MENU}</nav><p class=notice>Cookies<h1>{STORY[0]}</h1><p><b>" + "<p>".join(STORY[1:]),
     "table layout": f"<table><tr><td>{MENU}</td><td>{BODY}</td></tr></table>",

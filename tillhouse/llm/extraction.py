@@ -8,11 +8,13 @@
 See Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios", WWW 2010.
 """
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.columns import per_value, whole_text
-from tillhouse.llm.page_lines import Line, page_lines
+from tillhouse.llm.page_lines import Line, Place, page_lines
 
 # A line with a greater share of its characters in links is taken for a menu, unless it stands within the content.
 MAX_LINK_SHARE = 0.5
@@ -43,7 +45,7 @@ def main_blocks(lines: list[Line], kernel: np.ndarray) -> list[str]:
     threshold = min(cluster_threshold(smoothed), np.minimum(smoothed, density).max())
     # A line next to the content borrows from it, so only those that are dense themselves tell where the content is.
     core = np.flatnonzero((smoothed >= threshold) & (density >= threshold))
-    containers = {lines[number].place.container for number in core}
+    containers = _content_containers(lines, [lines[number].place for number in core])
 
     def is_content(number: int, line: Line) -> bool:
         if line.place.furniture:
@@ -56,6 +58,16 @@ def main_blocks(lines: list[Line], kernel: np.ndarray) -> list[str]:
     return [line.text for number, line in enumerate(lines) if is_content(number, line)]
 
 
+def _content_containers(lines: list[Line], core: list[Place]) -> set[int]:
+    """The containers of the dense lines. Where paragraphs have one each, also their parent and its other such ones."""
+    sizes = Counter(line.place.container for line in lines)
+    wrapped = Counter(place.outer_container for place in core if sizes[place.container] == 1)
+    parents = {container for container, paragraphs in wrapped.items() if paragraphs > 1}
+    alone = (line.place for line in lines if sizes[line.place.container] == 1)
+    siblings = {place.container for place in alone if place.outer_container in parents}
+    return {place.container for place in core} | parents | siblings
+
+
 def text_to_tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters outside links per tag. It is zero in furniture, and outside the article if the page declares one."""
     ratios = np.array([(len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines])

@@ -5,6 +5,7 @@ Lines end where a browser would end them, not where the source does, so a minifi
 
 import re
 from collections import Counter
+from itertools import count
 from typing import NamedTuple
 
 from tillhouse.llm.markup import TolerantParser
@@ -52,6 +53,7 @@ class Place(NamedTuple):
 
     tag: str = ""
     container: int = 0
+    outer_container: int = 0
     unread: bool = False
     furniture: str = ""
     in_article: bool = False
@@ -78,7 +80,7 @@ class _LineParser(TolerantParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self._open, self._open_tags, self._containers = [Place()], Counter(), 0
+        self._open, self._open_tags, self._numbers = [Place()], Counter(), count(1)
         self._pieces, self._link_chars, self._tags, self._place = [], 0, 0, Place()
         self._in_link = False
 
@@ -124,22 +126,24 @@ class _LineParser(TolerantParser):
 
     def _enter(self, tag: str, attributes: dict) -> Place:
         outer = self._open[-1]
-        is_article = tag in ("article", "main") or attributes.get("role") == "main"
+        is_main = tag == "main" or attributes.get("role") == "main"
+        is_article = is_main or tag == "article"
         kind = _furniture_kind(tag, attributes)
-        # An article's own header holds its title, and some sites wrap the whole page in one form.
+        # An article's own header holds its title.
         kind = "" if kind == "header" and outer.in_article else kind
-        leaves_form = outer.furniture == "form" and (is_article or kind)
-        furniture = kind if leaves_form else outer.furniture or kind
+        # Some sites wrap the whole page in one form, or in an element with a class such as "sidebar-layout".
+        was_wrapper = is_main or (outer.furniture == "form" and (is_article or kind))
+        furniture = kind if was_wrapper else outer.furniture or kind
 
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         inline_furniture = kind != "" and tag not in BLOCKS
         unread = outer.unread or hidden or inline_furniture or tag in UNREAD
 
         # An article is one container, however it is divided inside.
-        container = outer.container
+        containers = outer.container, outer.outer_container
         if tag == "article" or (not outer.in_article and (is_article or tag in CONTAINERS)):
-            container = self._containers = self._containers + 1
-        return Place(tag, container, unread, furniture, outer.in_article or is_article)
+            containers = next(self._numbers), outer.container
+        return Place(tag, *containers, unread, furniture, outer.in_article or is_article)
 
 
 def _furniture_kind(tag: str, attributes: dict) -> str:
