@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total, total_or_zero
@@ -51,9 +51,12 @@ def revenue_forecast(items: DataFrame, start: date, horizon_days: int = HORIZON_
     factor = (in_ordinary_days + ORDINARY_WEEKS) / (F.count(observed).over(weekday) + ORDINARY_WEEKS)
     seasonal = days.withColumn("factor", F.when(factor > 0, factor).otherwise(1.0))
 
-    adjusted, recent = observed / F.col("factor"), day.between(-LEVEL_DAYS, -1)
-    level, level_day = (F.avg(F.when(recent, value)).over(category) for value in (adjusted, day))
-    trend = F.coalesce(F.regr_slope(adjusted, day).over(category), F.lit(0.0))
+    def recent_mean(value: Column) -> Column:
+        return F.avg(F.when(day.between(-LEVEL_DAYS, -1), value)).over(category)
+
+    # A mean of the single days' quotients would be too high wherever the weekdays differ.
+    level, level_day = recent_mean(observed) / recent_mean(F.col("factor")), recent_mean(day)
+    trend = F.coalesce(F.regr_slope(observed / F.col("factor"), day).over(category), F.lit(0.0))
     return seasonal.select(
         "product_category",
         F.date_add(F.lit(start), day).alias("forecast_date"),
