@@ -64,20 +64,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``.
+    """Apply the stages to the folder's ``documents``, and return the last one's rows in training order.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next stage. What a stage read
-    or stored on the way is removed as soon as its own result is written. Spark reads files in no particular order, so
-    the last result is returned with its order stated again.
+    Each stage reads the result of the one before it from Parquet under ``spark.checkpoint.dir``. What a stage read or
+    stored on the way is removed as soon as its own result is written.
     """
+    *filters, mix = (stage for _, stage in STAGES)
     results, written = Scratch(spark), []
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in filters:
         with scratch_scope(spark):
             docs = results.materialize(stage(spark, docs, sf_dir))
         results.free(*written)
         written = [docs]
-    return docs.orderBy("position", "doc_id", "epoch")
+    return mix(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
