@@ -48,6 +48,7 @@ def erase_customers(warehouse: Warehouse, users: DataFrame, run: Run) -> Erasure
 
     The ids are recorded first, so that no later load brings them back and a stopped erasure can simply be repeated.
     Tables that have a customer column forget their earlier versions. Erasing the same users again changes no table.
+    A table has one writer at a time, so let the streams finish their batch and stop first.
     """
     known = {name: source.spec for name, source in (MODELS | SNAPSHOTS).items()}
     tables = {table.spec.name: warehouse.table(known.get(table.spec.name, table.spec)) for table in warehouse.tables()}
