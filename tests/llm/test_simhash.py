@@ -10,6 +10,7 @@ from tests.compare import bag, make_frame, rows
 from tests.llm.corpus import awkward_documents, documents, numbered, prose, with_clashes
 from tillhouse.llm.golay import corrections
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint, fuzzy_keys, near_duplicate_groups, near_links
+from tillhouse.storage.scratch import materialize
 
 
 def signed(value):
@@ -40,7 +41,8 @@ def all_links(prints, max_distance):
 
 
 def as_frame(spark, prints):
-    return make_frame(spark, "fingerprint bigint", [(value,) for value in prints])
+    """Stored, as the operator's are. On rows inside the plan, Spark would build the decoding table for each of them."""
+    return materialize(make_frame(spark, "fingerprint bigint", [(value,) for value in prints]))
 
 
 def test_a_word_has_one_codeword_nearby_or_six():

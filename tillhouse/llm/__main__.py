@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillhouse.llm import queries
+from tillhouse.llm.preferences import SIDES, format_preferences
 from tillhouse.session import create_session
 from tillhouse.storage.scratch import scratch_scope
 
@@ -19,6 +20,7 @@ JOBS = {
     "language-model": queries.language_model_scores,
     "tokens": queries.token_counts,
     "mix": queries.source_mix,
+    "preferences": lambda spark, folder: format_preferences(*(queries.read_table(spark, folder, s) for s in SIDES)),
 }
 
 
