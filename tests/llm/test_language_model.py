@@ -6,6 +6,7 @@ import pytest
 from tests.compare import bag, rows
 from tests.llm.corpus import awkward_documents, by_id, documents, numbered, prose, with_clashes
 from tests.llm.test_decontamination import plain_words
+from tillhouse.llm.count_tables import Layout
 from tillhouse.llm.language_model import score_documents
 
 
@@ -45,20 +46,28 @@ def test_each_step_of_backoff_by_hand(spark):
     assert (row.log_score, row.perplexity) == pytest.approx((math.log(score), score ** (-1 / 6)))
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(3, 10**7), (3, 500), (1, 5000), (5, 5000)])
-def test_scores_by_all_other_documents_equal_brute_force(spark, order, block_bytes):
+def test_teams_keep_the_parts_of_a_sender_few_at_any_size():
+    assert [Layout().splits(words) for words in (0, 10**8, 16 * 10**12)] == [[1], [25], [2000, 2000]]
+
+
+@pytest.mark.parametrize(
+    ("order", "layout"),
+    [(3, Layout()), (3, Layout(500, 3000)), (1, Layout(5000, 3000, fan_out=5)), (5, Layout(500, 3000, fan_out=3))],
+    ids=["one bucket", "many buckets", "teams", "teams of teams"],
+)
+def test_scores_by_all_other_documents_equal_brute_force(spark, order, layout):
     shared = prose("a passage in a third of the documents", 30)
     table = awkward_documents() + [(100 + n, f"{prose(n, 40)} {shared * (n % 3 == 0)}", None) for n in range(60)]
     counts = count_ngrams([text for _, text, _ in table], order)
     docs = with_clashes(documents(spark, table), "block", "counted", "n_words")
     expected = ((doc_id, *brute_force(text, counts, count_ngrams([text], order), order)) for doc_id, text, _ in table)
-    assert scores(score_documents(docs, order=order, block_bytes=block_bytes)) == bag(*expected)
+    assert scores(score_documents(docs, order=order, layout=layout)) == bag(*expected)
 
 
 def test_scores_by_another_corpus_equal_brute_force(spark, as_if_huge):
     corpus, texts = [prose(n, 300) for n in range(30)] + [None], [prose(n, 80) for n in range(25, 35)] * 2
     counts = count_ngrams(corpus, 3)
-    scored = score_documents(numbered(spark, texts), numbered(spark, corpus), block_bytes=3000)
+    scored = score_documents(numbered(spark, texts), numbered(spark, corpus), layout=Layout(3000, 1000))
     assert scores(scored) == bag(*((n, *brute_force(text, counts, Counter(), 3)) for n, text in enumerate(texts)))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.ngrams import BLOCK_BYTES, with_ngram_counts
+from tillhouse.llm.count_tables import Layout
+from tillhouse.llm.ngrams import with_ngram_counts
 
 ORDER = 3
 BACKOFF = 0.4
@@ -21,7 +22,7 @@ def score_documents(
     order: int = ORDER,
     backoff: float = BACKOFF,
     text: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_unseen``, ``n_backed_off``, ``log_score`` and ``perplexity``.
 
@@ -41,7 +42,7 @@ def score_documents(
     texts = _texts(docs, F.col("doc_id"), text, counted=corpus is None, wanted=True)
     if corpus is not None:
         texts = texts.union(_texts(corpus, F.lit(None), text, counted=True, wanted=False))
-    counted = with_ngram_counts(texts, order, block_bytes)
+    counted = with_ngram_counts(texts, order, layout)
 
     # The count of an n-gram's context is that of the shorter n-gram which ends one word earlier.
     contexts = F.slice(F.array_prepend("ngrams", F.lit(None)), 1, F.size("ngrams"))

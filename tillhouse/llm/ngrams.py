@@ -4,37 +4,40 @@ As one Spark row each, the n-grams of three orders would fill a shuffle with ten
 relations here are column-packed: a row holds the compressed columns of many n-grams, and Spark partitions the rows.
 
 1. Documents are gathered in *blocks* and stored as word numbers.
-2. Each block is exploded into its n-grams, which are counted within the block and partitioned by hash into *buckets*.
-   However frequent an n-gram is, its bucket gets it once per block.
-3. In each bucket, the sums by n-gram are its partition of the count table, to which the blocks' n-grams are joined.
+2. Each block is exploded into its n-grams, which are counted within the block. However frequent an n-gram is, it is
+   shuffled once per block.
+3. The n-grams are joined to the hash-partitioned table of their counts in all blocks; see :mod:`.count_tables`.
 4. The counts are joined back to their blocks, and spread over the n-grams' occurrences.
 
 An n-gram is known by a hash of :data:`KEY_BITS` bits. Among a million million distinct ones, about one in 70,000 shares
 its count with another.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tillhouse.llm.count_tables import (
+    KEY_BITS,
+    PARTS,
+    Layout,
+    deal_out,
+    join_totals,
+    number_keys,
+    opens_run,
+    pack,
+    to_parts,
+    unpack,
+)
 from tillhouse.llm.shards import shard_ranges, to_shard
-from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
-KEY_BITS = 56
-
-# A task needs about 12 times a block's bytes of text in memory, and 40 bytes for each n-gram of a bucket.
-BLOCK_BYTES = 12 << 20
-NGRAMS_PER_BUCKET = 4_000_000
-
 # A block's occurrences are handed to Spark in batches of about this many.
 WORDS_PER_BATCH = 100_000
 
@@ -42,9 +45,7 @@ WORDS_PER_BATCH = 100_000
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-def with_ngram_counts(
-    texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, ngrams_per_bucket: int = NGRAMS_PER_BUCKET
-) -> DataFrame:
+def with_ngram_counts(texts: DataFrame, order: int, layout: Layout = Layout()) -> DataFrame:
     """For each word of each document, how often the n-grams that end in it occur in all *other* counted documents.
 
     ``texts`` has ``doc_id``, a ``text`` that is not null, and two flags: whether the row is ``counted``, and whether
@@ -54,20 +55,24 @@ def with_ngram_counts(
     """
     id_type = texts.schema["doc_id"].dataType.simpleString()
     described = f"docs array<struct<doc_id: {id_type}, counted: boolean, wanted: boolean, n_words: bigint>>"
-    blocks = texts.mapInArrow(partial(_to_blocks, block_bytes), f"{described}, vocabulary binary, words binary")
+    to_blocks = partial(_to_blocks, layout.block_bytes)
+    blocks = texts.mapInArrow(to_blocks, f"{described}, vocabulary binary, words binary, turn bigint")
     # Blocks are stored, because both their readers must see the same ones even if a task is retried.
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    sizes = blocks.select(F.inline("docs")).agg(F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words"))))
-    all_words, counted_words = (total or 0 for total in sizes.first())
+    blocks = materialize(blocks.withColumn("task", F.spark_partition_id()))
+    sizes = blocks.select("task", "turn", F.inline("docs")).agg(
+        F.max("task") + 1, F.max("turn") + 1, F.sum("n_words"), F.sum(F.when(F.col("counted"), F.col("n_words")))
+    )
+    tasks, turns, all_words, counted_words = (total or 0 for total in sizes.first())
+    blocks = blocks.withColumn("block", (F.col("turn") * tasks + F.col("task")).cast("int")).drop("task", "turn")
 
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(order * all_words / ngrams_per_bucket))
-    explode = partial(_explode, order, buckets)
-    exploded = blocks.mapInArrow(explode, "bucket bigint, block bigint, keys binary, counts binary")
-    joined = exploded.groupBy("bucket").applyInArrow(_join_counts, "block bigint, bucket bigint, counts binary")
+    splits = layout.splits(all_words)
+    exploded = blocks.mapInArrow(partial(_explode, order, splits[0]), PARTS)
+    joined = join_totals(exploded, order, splits).withColumnRenamed("sender", "block")
 
     # A block's list has one count for each of its distinct n-grams, so the block's size bounds it.
-    by_block = joined.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("replies"))
-    answered = blocks.join(by_block.select("block", F.col("replies.counts").alias("totals")), "block", "left")
+    in_key_order = F.sort_array(F.collect_list(F.struct("bucket", "totals")))["totals"].alias("totals")
+    totals = deal_out(joined, "block", tasks * turns).groupBy("block").agg(in_key_order)
+    answered = deal_out(blocks, "block", tasks * turns).join(totals.hint("merge"), "block", "left")
     fields = ", ".join(f"count_{n}: bigint" for n in range(1, order + 1))
     spread = answered.mapInArrow(
         partial(_spread_counts, order),
@@ -85,8 +90,8 @@ class _Block:
         self.lengths = self.docs.field("n_words").to_numpy()
         self.bounds = np.concatenate([[0], np.cumsum(self.lengths)])
         self.is_counted = self.docs.field("counted").to_numpy(zero_copy_only=False)
-        self._vocabulary = _unpack(row["vocabulary"]).view(np.uint64)
-        self._words = _unpack(row["words"]).astype(np.int32)
+        self._vocabulary = unpack(row["vocabulary"]).view(np.uint64)
+        self._words = unpack(row["words"]).astype(np.int32)
 
     def batches(self) -> Iterator[tuple[slice, slice]]:
         """Ranges of documents, each with the range of its words."""
@@ -115,14 +120,14 @@ class _Block:
         keys = self.keys(n)
         counted = keys if self.is_counted.all() else np.sort(keys[np.repeat(self.is_counted, self.lengths)])
         keys.sort()
-        distinct = keys[_opens_run(keys) & (keys >= 0)]
+        distinct = keys[opens_run(keys) & (keys >= 0)]
         return distinct, np.diff(np.searchsorted(counted, distinct), append=len(counted))
 
 
 def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in shard_ranges(batch["text"], block_bytes):
-            yield _to_block(batch[part])
+    """One row per block, numbered by its ``turn`` within the task."""
+    for turn, docs in enumerate(batch[part] for batch in batches for part in shard_ranges(batch["text"], block_bytes)):
+        yield _to_block(docs).append_column("turn", pa.array([turn]))
     # The worker goes on to steps that allocate through NumPy, which cannot reuse what Arrow holds on to.
     pa.default_memory_pool().release_unused()
 
@@ -134,40 +139,15 @@ def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
     # Numbered by falling frequency, most words need only one byte.
     by_frequency = np.argsort(-np.bincount(shard.words), kind="stable")
-    packed = {"vocabulary": [_pack(hashes[by_frequency])], "words": [_pack(np.argsort(by_frequency)[shard.words])]}
+    packed = {"vocabulary": [pack(hashes[by_frequency])], "words": [pack(np.argsort(by_frequency)[shard.words])]}
     return pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(docs)], docs), **packed})
 
 
-def _explode(order: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their counts there. A bucket is a range of keys, which are packed as steps."""
-    per_order = math.ceil(buckets / order)
+def _explode(order: int, per_table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and their counts there, as parts of the count table of their order."""
     for block in map(_Block, _rows(batches)):
         for n in range(1, order + 1):
-            numbers = range((n - 1) * per_order, n * per_order)
-            keys, counts = block.counts(n)
-            starts = np.searchsorted(keys, [(number << KEY_BITS) // per_order for number in numbers])
-            parts = {number: slice(*ends) for number, ends in zip(numbers, pairwise([*starts, len(keys)]))}
-            parts = {number: part for number, part in parts.items() if part.start < part.stop}
-            yield pa.record_batch(
-                {
-                    "bucket": np.fromiter(parts, np.int64),
-                    "block": np.full(len(parts), block.number),
-                    "keys": _pack_each(np.diff(keys[part], prepend=0) for part in parts.values()),
-                    "counts": _pack_each(counts[part] for part in parts.values()),
-                }
-            )
-
-
-def _join_counts(bucket: pa.Table) -> pa.Table:
-    """For the n-grams of each block in a bucket, in their order: their counts in the whole corpus."""
-    entries = _number_keys(np.concatenate([np.cumsum(_unpack(steps)) for steps in bucket["keys"]]))
-    count_table, of_blocks = np.zeros(entries.max() + 1, np.int64), []
-    for counts in map(_unpack, bucket["counts"]):
-        of_block, entries = np.split(entries, [len(counts)])
-        count_table[of_block] += counts
-        of_blocks.append(of_block)
-    joined = _pack_each(count_table[of_block] for of_block in of_blocks)
-    return bucket.select(["block", "bucket"]).append_column("counts", joined)
+            yield to_parts(block.number, *block.counts(n), range((n - 1) * per_table, n * per_table), per_table)
 
 
 def _spread_counts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,15 +159,15 @@ def _occurrences(block: _Block, packed_totals: Iterable[pa.BinaryScalar], order:
     """At each word: the totals of the n-grams that end in it, less their counts in the word's own document."""
     entries, numbered = [], 0
     for n in range(1, order + 1):
-        entries.append(_number_keys(block.keys(n), after=numbered))
+        entries.append(number_keys(block.keys(n), after=numbered))
         numbered = entries[-1].max(initial=numbered)
-    totals = np.concatenate([[0], *map(_unpack, packed_totals)])
+    totals = np.concatenate([[0], *map(unpack, packed_totals)])
 
     for docs, words in block.batches():
         doc = np.repeat(np.arange(docs.start, docs.stop), block.lengths[docs])
         counts = {}
         for n, entry in enumerate(entries, start=1):
-            entry_in_doc = _number_keys(doc * len(totals) + entry[words])
+            entry_in_doc = number_keys(doc * len(totals) + entry[words])
             own = np.bincount(entry_in_doc)[entry_in_doc] * (block.is_counted[doc] & (entry[words] > 0))
             counts[f"count_{n}"] = totals[entry[words]] - own
         offsets = block.bounds[docs.start : docs.stop + 1] - words.start
@@ -202,34 +182,5 @@ def _occurrences(block: _Block, packed_totals: Iterable[pa.BinaryScalar], order:
         ).filter(block.docs.field("wanted")[docs])
 
 
-def _number_keys(keys: np.ndarray, after: int = 0) -> np.ndarray:
-    """For each key, its rank among the distinct ones, counted on from ``after``; 0 for -1. Sorts ``keys`` in place."""
-    by_key = np.argsort(keys).astype(np.int32)
-    keys.sort()
-    is_key = keys >= 0
-    numbers = np.empty_like(by_key)
-    numbers[by_key] = (np.cumsum(_opens_run(keys) & is_key, dtype=np.int32) + after) * is_key
-    return numbers
-
-
-def _opens_run(keys: np.ndarray) -> np.ndarray:
-    return np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, with their first bytes together, then their second, and so on."""
-    planes = numbers.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), level=1)
-
-
-def _pack_each(parts: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array(map(_pack, parts), pa.binary())
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
