@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.compare import bag, make_frame, rows
+from tests.compare import bag, make_frame, physical_plan, rows
 from tests.llm.corpus import awkward_documents, documents, numbered, prose, with_clashes
 from tillhouse.llm.golay import corrections
 from tillhouse.llm.simhash import drop_near_duplicates, fingerprint, fuzzy_keys, near_duplicate_groups, near_links
@@ -119,6 +119,11 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_huge, corpus):
     assert Counter(row[0] for row in kept_rows.elements()) == Counter(least_ids(table, groups).values())
 
 
+def test_the_texts_are_shuffled_once(spark, as_if_huge):
+    plan = physical_plan(drop_near_duplicates(materialize(numbered(spark, ["one text", "and another"]))))
+    assert plan.count("Exchange hashpartitioning(identity") == 2, "once for the documents, and once for those that stay"
+
+
 def test_no_documents_give_no_groups(spark):
     nothing = documents(spark, [])
     assert near_duplicate_groups(nothing).collect() == drop_near_duplicates(nothing).collect() == []

@@ -55,9 +55,10 @@ def drop_near_duplicates(
 
     Between rows that share that id, a hash of the text decides. If the texts are equal too, any one of them stays.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(text).alias("text_hash"))
-    prints = docs.select("doc_id", identity.alias("identity"), fingerprint(text, shingle_words).alias("fingerprint"))
-    staying = _with_least_in_group(prints, F.col("identity"), max_distance).where("identity = least").select("identity")
+    identity = F.concat_ws(" ", "doc_id", F.xxhash64(text))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", identity.alias("identity"))
+    prints = docs.select("doc_id", rank.alias("rank"), fingerprint(text, shingle_words).alias("fingerprint"))
+    staying = _with_least_in_group(prints, F.col("rank"), max_distance).where("rank = least").select("rank.identity")
     # Spark thins out repeated rows before the shuffle, which the join then shares.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     single = set_aside(docs, identity=identity).withColumn("copy", copy).where("copy = 1")
