@@ -1,7 +1,7 @@
 """Counting the tokens of a byte-pair vocabulary without producing them: initial symbols minus merges."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -13,6 +13,15 @@ from tillhouse.llm.columns import per_value, whole_text
 # How SentencePiece writes a blank.
 BLANK = "▁"
 
+# Ways to cut a text into words, finest first: at blanks and around Latin letters, at blanks, and not at all. A cut
+# changes no count if no piece of the vocabulary spans it, and the shorter the words, the more often they recur.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD_PATTERNS = (
+    f"{BLANK}*+(?:[{_LATIN}]+|[^{_LATIN}{BLANK}]+)|{BLANK}+",
+    f"{BLANK}*+[^{BLANK}]+|{BLANK}+",
+    "(?s).+",
+)
+
 # A task remembers the counts of this many words, each of at most so many characters, and then starts afresh.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
@@ -32,32 +41,28 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
     return docs.withColumn("n_tokens", count(whole_text(text)))
 
 
-def count_merges(symbols: Sequence[str], ranks: Mapping[str, float]) -> int:
+def count_merges(word: str, ranks: Mapping[str, float]) -> int:
     """Merge the adjacent pair of lowest rank, the leftmost among equals, until none has a rank; count the merges.
 
-    The symbols form a doubly linked list, and the pairs wait in a heap. A merge leaves the pairs that it spoils in the
-    heap, to be skipped when they come up, so n symbols cost n log n.
+    The symbols, known by where they start, form a doubly linked list, and the pairs wait in a heap. A merge leaves the
+    pairs that it spoils in the heap, to be skipped when they come up, so n characters cost n log n.
     """
-    symbols = [*symbols, ""]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    pairs = map(str.__add__, symbols, symbols[1:-1])
-    heap = [(ranks[pair], left, pair) for left, pair in enumerate(pairs) if pair in ranks]
+    size, merges = len(word), 0
+    before, after = list(range(-1, size)), list(range(1, size + 2))
+    heap = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := word[at : at + 2]) in ranks]
     heapify(heap)
-    merges = 0
     while heap:
-        _, left, pair = heappop(heap)
+        _, left, end = heappop(heap)
         right = after[left]
-        if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != pair:
+        if after[right] != end:
             continue
         merges += 1
-        symbols[left], symbols[right] = pair, ""
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        # The empty symbol at the end of the list also serves as the one before its start.
-        if symbols[previous] and (wider := symbols[previous] + pair) in ranks:
-            heappush(heap, (ranks[wider], previous, wider))
-        if symbols[following] and (wider := pair + symbols[following]) in ranks:
-            heappush(heap, (ranks[wider], left, wider))
+        # The right symbol leaves the list. Linked to the end of the word, it heads no pair any more.
+        after[left], before[end], after[right] = end, left, size
+        if left and (pair := word[before[left] : end]) in ranks:
+            heappush(heap, (ranks[pair], before[left], end))
+        if end < size and (pair := word[left : after[end]]) in ranks:
+            heappush(heap, (ranks[pair], left, after[end]))
     return merges
 
 
@@ -69,9 +74,9 @@ class TokenCounter(dict):
         special_kinds = model.is_control, model.is_unknown, model.is_byte
         ordinary = (i for i in range(len(model)) if not any(is_special(i) for is_special in special_kinds))
         self._ranks = {model.id_to_piece(i): -model.get_score(i) for i in ordinary}
-        # A text may be cut wherever no piece can span the cut: usually before blanks and around line breaks.
-        spans_words = any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self._ranks)
-        self._words = re.compile("(?s).+" if spans_words else f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n").findall
+        self._characters = {piece for piece in self._ranks if len(piece) == 1}
+        cuts = map(re.compile, _WORD_PATTERNS)
+        self._words = next(cut for cut in cuts if all(map(cut.fullmatch, self._ranks))).findall
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
@@ -79,7 +84,9 @@ class TokenCounter(dict):
 
     def __missing__(self, word: str) -> int:
         # A character outside the vocabulary starts as its bytes, which merge with nothing.
-        initial = sum(1 if character in self._ranks else len(character.encode()) for character in word)
+        initial = len(word)
+        if not self._characters.issuperset(word):
+            initial = sum(1 if character in self._characters else len(character.encode()) for character in word)
         tokens = initial - count_merges(word, self._ranks)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
