@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import bag, make_frame, rows
 from tests.llm.corpus import with_clashes
-from tillhouse.llm.preferences import Template, format_preferences
+from tillhouse.llm.preferences import Template, format_preferences, format_sided_turns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 SHORT = Template(start="[", after_role=":", end="]", separator="")
@@ -81,5 +81,29 @@ def test_awkward_pairs_have_defined_results(spark):
     )
 
 
+@pytest.mark.parametrize("number", [0, None])
+def test_a_long_conversation_is_cut_although_all_its_turns_have_one_number(spark, number):
+    tied = [(1, number, "user", f"q{n}") for n in range(50)] * 2
+    sides = [*tied, (1, 5, "assistant", "yes")], [*tied, (1, 9, "assistant", "no")]
+    parts = formatted(spark, *sides, template=SHORT, turns_per_part=8).orderBy("part").collect()
+    (whole,) = formatted(spark, *sides, template=SHORT).collect()
+    assert [part.prompt_turns for part in parts] == [8] * 6 + [2]
+    assert {part.status for part in parts} == {whole.status} == {"ok"}
+    for column in ("prompt", "chosen", "rejected"):
+        assert "".join(part[column] for part in parts) == whole[column]
+
+
+def test_both_sides_may_share_a_table_and_number_their_turns_as_they_like(spark):
+    table = [
+        *[(1, 0, "user", "q", "chosen"), (1, 1, "assistant", "a", "chosen")],
+        *[(1, 5_000, "user", "q", "rejected"), (1, 90_000, "assistant", "b", "rejected")],
+        *[(1, 2, "assistant", "c", "draft"), (2, 0, "user", "q", None)],
+    ]
+    result = format_sided_turns(make_frame(spark, f"{TURNS}, side string", table), SHORT)
+    assert rows(result, "conv_id", "part", "prompt", "chosen", "rejected", "status") == bag(
+        (1, 0, "[user:q]", "[assistant:a]", "[assistant:b]", "ok")
+    )
+
+
 def test_no_turns_give_no_pairs(spark):
     assert formatted(spark, [], []).collect() == []

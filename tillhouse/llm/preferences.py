@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ranking import with_position
 from tillhouse.storage.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
-# A conversation is gathered in parts of this many turn numbers, so that an endless one is spread over rows and tasks.
+# A conversation is gathered in parts of this many turns, so that an endless one is spread over rows and tasks.
 TURNS_PER_PART = 1024
 
+# What a pair's status is told from. Each holds for the pair if it holds for any of its parts.
+_FINDINGS = ("differs", "chosen_answers", "rejected_answers", "forged")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -39,61 +43,102 @@ def format_preferences(
     ``rejected``) and mask (``chosen_mask``, ``rejected_mask``): spans of code points from ``start`` up to but not
     including ``end``. The prompt followed by a completion is that side's whole conversation.
 
-    Turns are numbered from 0. A pair has one row, part 0, unless its numbers reach ``turns_per_part``. Each column is
-    then continued in the following parts. ``status`` is "ok" for a row to train on, or else the first of these:
+    Turn numbers only give the order; they may have gaps, and differ between the sides. A pair has one row, part 0,
+    unless a side has more than ``turns_per_part`` turns. Each column is then continued in the following parts.
+    ``status`` is the same in all parts: "ok" for a pair to train on, or else the first of these:
 
     - "no_difference": both completions are empty.
     - "no_answer": a completion has no turn of the assistant, as when one side lacks the conversation.
     - "forged_marker": a role or text contains the template's ``start`` or ``end``, and could pass for another turn.
 
-    A repeated row counts once. Turns with the same number are all kept, in the order of role and text, and turns
-    without a number come first. A null text is empty and a null role is ``missing_role``. Rows with a null ``conv_id``
-    belong to no conversation and are left out, as are all other columns.
+    A repeated row counts once. Turns with the same number are all kept, in the order of their role and a hash of their
+    text, and turns without a number come first. A null text is empty and a null role is ``missing_role``. Rows with a
+    null ``conv_id`` belong to no conversation and are left out, as are all other columns.
     """
-    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    part = F.greatest(F.floor(F.col("turn.number") / turns_per_part), F.lit(0)).alias("part")
-    gathered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
-    parts = materialize(turns.groupBy("conv_id", part).agg(*gathered).withColumns(_comparison()))
+    first, second = (
+        turns.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return format_sided_turns(first.union(second), template, turns_per_part)
 
-    # Once the sides have parted, no later turn is prompt, even if they agree again. First parts need no join for that.
-    forks = parts.where("differs").groupBy("conv_id").agg(F.min("part").alias("fork"))
-    later = lookup(parts.where("part > 0"), {"conv_id": forks}, spread_by="part", how="left")
-    later = later.withColumn("shared", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared")))
-    parts = parts.where("part = 0").unionByName(later.drop("fork"))
 
-    rest = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in SIDES}
-    formatted = parts.select(
-        "conv_id",
-        "part",
-        F.col("shared").cast("long").alias("prompt_turns"),
-        _render(F.slice("chosen", 1, F.col("shared")), template).alias("prompt"),
-        *(_render(rest[side], template).alias(side) for side in SIDES),
-        *(_mask(rest[side], template).alias(f"{side}_mask") for side in SIDES),
-        F.exists(F.concat(*SIDES), lambda turn: _has_marker(turn, template)).alias("forged"),
+def format_sided_turns(
+    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Like :func:`format_preferences`, for one table whose ``side`` is "chosen" or "rejected"; others are left out.
+
+    The texts of a pair that fits one part are shuffled once and never stored.
+    """
+    text = F.coalesce("text", F.lit(""))
+    turn = F.struct(
+        F.col("turn").alias("number"),
+        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
+        F.xxhash64(text).alias("digest"),
+        text.alias("text"),
     )
+    turns = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES))
+    turns = turns.select("conv_id", "side", turn.alias("turn"))
+
+    is_long = F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)) > turns_per_part
+    long_pairs = materialize(turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long"))
+    short = lookup(turns, {"conv_id": long_pairs}, spread_by="turn", how="left").where("is_long IS NULL")
+    long = lookup(turns, {"conv_id": long_pairs.drop("is_long")}, spread_by="turn")
+
+    whole = _format(_gather(short.withColumn("part", F.lit(0).cast("long"))), template)
+    formatted = whole.unionByName(_format_in_parts(_with_part(long, turns_per_part), template))
     status = (
-        F.when(F.concat(*SIDES) == "", "no_difference")
-        .when(F.least(*(F.size(f"{side}_mask") for side in SIDES)) == 0, "no_answer")
+        F.when(~F.col("differs"), "no_difference")
+        .when(~(F.col("chosen_answers") & F.col("rejected_answers")), "no_answer")
         .when(F.col("forged"), "forged_marker")
         .otherwise("ok")
     )
-    return formatted.withColumn("status", status).drop("forged")
+    return formatted.withColumn("status", status).drop(*_FINDINGS)
 
 
-def _turns(rows: DataFrame, side: str, template: Template) -> DataFrame:
-    turn = F.struct(
-        F.col("turn").alias("number"),
-        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    return rows.where("conv_id IS NOT NULL").select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct turns with their ``part``. A range sort counts them, so no task sees a whole conversation."""
+    order = [F.col(name) for name in ("conv_id", "side", "turn.number", "turn.role", "turn.digest")]
+    ranked = with_position(turns.distinct(), order)
+    firsts = ranked.groupBy("conv_id").pivot("side", list(SIDES)).agg(F.min("position"))
+    first = F.when(F.col("side") == "chosen", F.col("chosen")).otherwise(F.col("rejected"))
+    part = F.floor((F.col("position") - first) / turns_per_part).alias("part")
+    return lookup(ranked, {"conv_id": firsts}, spread_by="position").select(*turns.columns, part)
 
 
-def _comparison() -> dict[str, Column]:
-    """With how many ``shared`` turns both sides begin, and whether anything ``differs`` after them."""
+def _gather(turns: DataFrame) -> DataFrame:
+    """Per part: each side's turns in order, with how many ``shared`` ones both begin, and whether any ``differs``."""
+    in_order = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
     alike = F.zip_with(*SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     shared = F.array_position(F.array_append(alike, False), False) - 1
-    return {"shared": shared.cast("int"), "differs": F.array_contains(alike, False)}
+    compared = {"shared": shared.cast("int"), "differs": F.array_contains(alike, False)}
+    return turns.groupBy("conv_id", "part").agg(*in_order).withColumns(compared)
+
+
+def _format_in_parts(turns: DataFrame, template: Template) -> DataFrame:
+    """Format pairs of several parts. Once the sides have parted, no later turn is prompt, even if they agree again."""
+    parts = materialize(_gather(turns))
+    forks = parts.where("differs").groupBy("conv_id").agg(F.min("part").alias("fork"))
+    parts = lookup(parts, {"conv_id": forks}, spread_by="part", how="left")
+    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared"))
+    formatted = materialize(_format(parts.withColumn("shared", shared), template))
+    of_pair = formatted.groupBy("conv_id").agg(*(F.bool_or(name).alias(name) for name in _FINDINGS))
+    return lookup(formatted.drop(*_FINDINGS), {"conv_id": of_pair}, spread_by="part")
+
+
+def _format(parts: DataFrame, template: Template) -> DataFrame:
+    """Each part's prompt, completions and masks, and its :data:`_FINDINGS`."""
+    rest = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in SIDES}
+    return parts.select(
+        "conv_id",
+        "part",
+        F.col("shared").cast("long").alias("prompt_turns"),
+        _render(F.slice("chosen", 1, F.col("shared")), template).alias("prompt"),
+        *(_render(rest[side], template).alias(side) for side in SIDES),
+        *(_mask(rest[side], template).alias(f"{side}_mask") for side in SIDES),
+        "differs",
+        *(F.array_contains(rest[side]["role"], template.trained_role).alias(f"{side}_answers") for side in SIDES),
+        F.exists(F.concat(*SIDES), lambda turn: _has_marker(turn, template)).alias("forged"),
+    )
 
 
 def _head(turn: Column, template: Template) -> Column:
