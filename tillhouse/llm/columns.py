@@ -56,8 +56,14 @@ def per_value(prepare: Callable[[], Callable], result_type: str) -> Callable[[Co
 
 def in_batches(apply: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Callable:
     """A column function on Arrow batches that Spark evaluates once for each row."""
+
+    def apply_and_release(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from apply(batches)
+        # The worker outlives the task, and what Arrow keeps in reserve would count against the executor's later steps.
+        pa.default_memory_pool().release_unused()
+
     # Unless it is marked so, Spark copies the call into a filter on its result and does the work twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return F.arrow_udf(apply_and_release, result_type).asNondeterministic()
 
 
 def arrow_type(spark_type: str) -> pa.DataType:

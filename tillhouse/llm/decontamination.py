@@ -24,8 +24,10 @@ from tillhouse.storage.scratch import Scratch
 
 WINDOW = 10
 
-# Sorting a shard takes about 20 times its bytes of memory. Every shard costs one search for each benchmark word.
-SHARD_BYTES = 4 << 20
+# Sorting a shard takes about 20 times its bytes of memory, but every shard costs one search for each benchmark word. So
+# a shard is this many times as large as the benchmark, within these bounds. No result depends on it.
+SHARD_TO_BENCHMARK = 16
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 1 << 20, 4 << 20
 
 # A benchmark is sent to the executors in blocks of about this size, with one pass over the documents for each.
 BLOCK_BYTES = 16 << 20
@@ -49,7 +51,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW,
     text: str = "text",
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int = MAX_SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add where each document repeats ``window`` or more words of a benchmark item, or all of a shorter item.
@@ -103,8 +105,9 @@ def _search(block: Broadcast, window: int, shard_bytes: int) -> Column:
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         items, item_ids = to_shard(block.value["text"].combine_chunks()), block.value["id"].to_pylist()
+        size = min(max(SHARD_TO_BENCHMARK * block.value["text"].nbytes, MIN_SHARD_BYTES), shard_bytes)
         for texts in batches:
-            shards = (to_shard(texts[part]) for part in shard_ranges(texts, shard_bytes))
+            shards = (to_shard(texts[part]) for part in shard_ranges(texts, size))
             yield pa.array([row for shard in shards for row in _findings(shard, items, item_ids, window)], result_type)
 
     return in_batches(search, _FINDINGS)("text")
