@@ -2,17 +2,25 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 
 from tests.compare import bag, make_frame, rows
-from tests.llm.corpus import awkward_documents, by_id, documents, numbered, prose, with_clashes
+from tests.llm.corpus import SYLLABLES, awkward_documents, by_id, documents, numbered, prose, with_clashes
 from tillhouse.llm.folding import folded_words
 from tillhouse.llm.lexicon import learn_lexicon
 from tillhouse.llm.toxicity import Lexicon, Matcher, score_toxicity
 
 LEXICON = Lexicon({"idiot*": 3.0, "scum": 2.0, "loser": 2.0, "shut up": 1.0}, ("pond scum", "idiot-proof"), bias=-4.0)
 LABELS = "doc_id bigint, toxic int"
+RARE_WORDS = ["y" + "".join(parts) for parts in product(SYLLABLES, repeat=3)][:3_200]
+
+
+def learned(spark, examples):
+    """The lexicon for pairs of a text and its label."""
+    labels = [(number, int(toxic)) for number, (_, toxic) in enumerate(examples)]
+    return learn_lexicon(numbered(spark, [text for text, _ in examples]), make_frame(spark, LABELS, labels))
 
 
 @pytest.mark.parametrize(
@@ -86,3 +94,27 @@ def test_entries_and_exceptions_are_learned_and_hold_on_unlabelled_documents(spa
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1), (1, 1)]])
 def test_nothing_is_learned_without_examples_of_both_kinds(spark, labels):
     assert learn_lexicon(numbered(spark, ["a b c", "a b d"]), make_frame(spark, LABELS, labels)) == Lexicon({})
+
+
+def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_crowd_out_the_insults(spark):
+    insults = ["grox", "wexyq", "jorwyx"]
+
+    def example(number):
+        toxic = number % 8 == 0
+        return prose(number, 150) + f" {insults[number % 3]}" * 3 * toxic, toxic
+
+    long = " ".join(RARE_WORDS) + " grox" * 60
+    copies = [(long + f" {number}" * (number % 2), True) for number in range(120)]
+    lexicon = learned(spark, [*map(example, range(240)), *copies])
+    assert set(insults) <= set(lexicon.weights)
+    texts, toxic = zip(*map(example, range(240, 360)))
+    assert by_id(score_toxicity(numbered(spark, texts), lexicon), "is_toxic") == dict(enumerate(toxic))
+
+
+def test_a_rare_insult_is_weighed_behind_thousands_of_more_frequent_candidates(spark):
+    wordy = [(" ".join(random.Random(seed).sample(RARE_WORDS, len(RARE_WORDS))), True) for seed in range(3)]
+    insulting = [(f"grox {prose(seed, 20)} grox", True) for seed in ("one", "other")]
+    lexicon = learned(spark, [*wordy, *insulting, *((prose(seed, 300), False) for seed in range(300))])
+    assert "grox" in lexicon.weights
+    unseen = numbered(spark, [f"grox {prose('new', 20)} grox", prose("new", 20)])
+    assert by_id(score_toxicity(unseen, lexicon), "is_toxic") == {0: True, 1: False}

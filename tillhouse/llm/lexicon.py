@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import per_value, whole_text
 from tillhouse.llm.folding import folded_words
+from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.toxicity import Lexicon, Matcher, per_100_words
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import materialize, scratch_scope
 
 STEM_LENGTHS = range(4, 9)
 
@@ -26,35 +27,33 @@ STEPS = 600
 MIN_WEIGHT = 0.05
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_entries: int = 3_000, text: str = "text"
-) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, text: str = "text") -> Lexicon:
     """Learn entries, weights and exceptions from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
     Spark finds the words and stems that are much more frequent in toxic documents. A sparse logistic regression with
-    weights of at least zero then keeps those that explain the labels, which rids the lexicon of words that merely stand
-    in a much-copied toxic text. Phrases in which an entry keeps turning up in clean documents become exceptions.
+    weights of at least zero weighs all of them and keeps those that explain the labels. Phrases in which an entry keeps
+    turning up in clean documents become exceptions. In every step, exact and near copies with the same label count as
+    one document, so a much-copied text neither promotes its own words nor makes those of other texts look rare.
 
     Labels that are null, or whose id is null or has no document, are ignored. Of contradicting labels the toxic one
     counts. Without a toxic example the lexicon is empty.
 
     Args:
-        max_examples: The fit uses at most this many labelled documents, chosen by a hash of their id.
-        max_entries: At most this many candidates are weighed, and as many exceptions kept. With ``max_examples`` it
-            bounds the table of counts that leaves the cluster.
+        max_examples: The fit uses at most this many labelled documents, chosen by a hash of their id. The table of
+            counts that leaves the cluster has one cell for each of them and each candidate in it.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with scratch_scope(docs.sparkSession):
         chosen = F.broadcast(_sample(labels, max_examples))
         fold = per_value(lambda: lambda value: " ".join(folded_words(value)), "string")
         labelled = docs.select("doc_id", whole_text(text).alias("text")).join(chosen, "doc_id")
-        examples = scratch.materialize(labelled.select("doc_id", "toxic", fold("text").alias("folded")))
+        examples = _without_copies(labelled.select("doc_id", "toxic", fold("text").alias("folded")))
 
-        candidates = Lexicon(dict.fromkeys(_candidates(examples, max_entries), 1.0))
+        candidates = Lexicon(dict.fromkeys(_candidates(examples), 1.0))
         if not candidates.weights:
             return candidates
-        hits = scratch.materialize(_hits(examples, candidates))
+        hits = materialize(_hits(examples, candidates))
         weights, bias = _fit_weights(hits)
-        return Lexicon(weights, _exceptions(hits.where(F.col("entry").isin(*weights)), max_entries), bias)
+        return Lexicon(weights, _exceptions(hits.where(F.col("entry").isin(*weights))), bias)
 
 
 def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
@@ -65,8 +64,22 @@ def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
     return likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(draw, "doc_id").limit(max_examples)
 
 
-def _candidates(examples: DataFrame, max_entries: int) -> list[str]:
-    """The words and stems whose excess in toxic documents is most telling. A document counts each word once."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """For each group of near copies and each label in it, the example with the least ``doc_id``.
+
+    Both labels of a group stay, since the few words in which its texts differ may be what makes one of them toxic.
+    """
+    # Ids may repeat, so the rows get numbers of their own, which are fixed once they are stored.
+    numbered = materialize(examples.withColumn("number", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(numbered.select(F.col("number").alias("doc_id"), "folded"), text="folded")
+    grouped = numbered.join(F.broadcast(groups.select(F.col("doc_id").alias("number"), "component_id")), "number")
+    first = F.min_by("number", F.struct("doc_id", F.xxhash64("folded"))).alias("number")
+    staying = materialize(grouped.groupBy("component_id", "toxic").agg(first).select("number"))
+    return numbered.join(F.broadcast(staying), "number", "left_semi").drop("number")
+
+
+def _candidates(examples: DataFrame) -> list[str]:
+    """All words and stems that are much more frequent in toxic documents. A document counts each word once."""
     words = examples.select("toxic", F.array_distinct(F.split("folded", " ")).alias("words"))
     sizes = dict(words.groupBy("toxic").agg(F.sum(F.size("words"))).collect())
     by_word = _count_by_label(words.select("toxic", F.explode("words").alias("word")), "word")
@@ -83,7 +96,7 @@ def _candidates(examples: DataFrame, max_entries: int) -> list[str]:
     )
     ratio = F.col("in_toxic") / (F.col("in_clean") + 1) * (sizes.get(False, 0) / sizes.get(True, 1))
     frequent = by_entry.where((F.col("in_toxic") >= MIN_TOXIC_DOCUMENTS) & (ratio >= MIN_FREQUENCY_RATIO))
-    return [row.entry for row in frequent.orderBy(F.desc(F.col("in_toxic") * F.log(ratio)), "entry").take(max_entries)]
+    return sorted(frequent.select("entry").toArrow()["entry"].to_pylist())
 
 
 def _hits(examples: DataFrame, candidates: Lexicon) -> DataFrame:
@@ -122,12 +135,12 @@ def _fit_weights(hits: DataFrame) -> tuple[dict[str, float], float]:
     return {name: weight for name, weight in zip(entries, weights) if weight >= MIN_WEIGHT}, bias
 
 
-def _exceptions(hits: DataFrame, max_exceptions: int) -> tuple[str, ...]:
+def _exceptions(hits: DataFrame) -> tuple[str, ...]:
     """The phrases around an entry that belong to clean documents."""
     phrases = hits.where(F.col("phrase").contains(" ")).select("phrase", "doc_id", "toxic").distinct()
     needed = F.greatest(F.lit(MIN_CLEAN_DOCUMENTS), 2 * F.col("in_toxic"))
     harmless = _count_by_label(phrases, "phrase").where(F.col("in_clean") >= needed)
-    return tuple(row.phrase for row in harmless.orderBy(F.desc("in_clean"), "phrase").take(max_exceptions))
+    return tuple(sorted(harmless.select("phrase").toArrow()["phrase"].to_pylist()))
 
 
 def _count_by_label(rows: DataFrame, key: str) -> DataFrame:
