@@ -118,3 +118,20 @@ def test_a_rare_insult_is_weighed_behind_thousands_of_more_frequent_candidates(s
     assert "grox" in lexicon.weights
     unseen = numbered(spark, [f"grox {prose('new', 20)} grox", prose("new", 20)])
     assert by_id(score_toxicity(unseen, lexicon), "is_toxic") == {0: True, 1: False}
+
+
+def test_recall_holds_in_each_language_when_a_short_toxic_text_fills_a_third_of_the_rows(spark):
+    stems = ["grox", "wexyq", "jorwyx"]
+
+    # Each made-up language has one insulting stem with many endings, which some of its clean texts use once.
+    def example(number):
+        toxic = number % 8 == 0
+        endings = random.Random(number).sample(RARE_WORDS, 5 if toxic else int(number % 4 == 1))
+        return " ".join([prose(number, 120), *(stems[number % 3] + ending[1:] for ending in endings)]), toxic
+
+    short, _ = example(0)
+    copies = [(short + f" {number}" * (number % 2), True) for number in range(240)]
+    lexicon = learned(spark, [*map(example, range(480)), *copies])
+    held_out = documents(spark, [(number, example(number)[0], stems[number % 3]) for number in range(480, 720)])
+    flagged = score_toxicity(held_out, lexicon).where("is_toxic")
+    assert rows(flagged, "source", "doc_id") == bag(*((stems[number % 3], number) for number in range(480, 720, 8)))
