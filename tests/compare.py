@@ -1,6 +1,6 @@
 """Making small DataFrames, and comparing them with expected rows and with DuckDB SQL."""
 
-from collections import Counter
+from collections import Counter, namedtuple
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,8 @@ from tillhouse.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
+Shuffle = namedtuple("Shuffle", "rows bytes partitions")
+
 
 def make_frame(spark, schema, table_rows):
     """A DataFrame of tuples. Arrow puts them into the plan, so no Python worker has to start."""
@@ -67,3 +69,16 @@ def scanned(frame):
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = [leaves.apply(number).metrics() for number in range(leaves.size())]
     return tuple(sum(scan.apply(name).value() for scan in metrics) for name in ("numFiles", "numOutputRows"))
+
+
+def shuffles(frame):
+    """The rows, bytes and partitions of each shuffle that a frame makes. Plan it without adaptive execution."""
+    frame.collect()
+    found, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            written = (step.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+            found.append(Shuffle(*written, step.numPartitions()))
+    return found

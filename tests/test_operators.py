@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import bag, make_frame, physical_plan, rows
+from tests.compare import bag, make_frame, physical_plan, rows, shuffles
 from tests.conftest import configured
 from tests.shop import at
 from tillhouse.functions.times import moment
@@ -212,3 +212,20 @@ def test_a_long_backfill_equals_applying_the_extracts_one_by_one(spark):
     extracts = make_frame(spark, "id bigint, value string, note bigint, extracted_at timestamp_ntz", sightings)
     history = apply_extracts(None, extracts, times, "id", ["value"])
     assert rows(history, "id", "value", "note", "valid_from", "valid_to") == bag(*expected)
+
+
+def test_comparing_two_states_does_not_shuffle_their_values(spark, fixed_plans):
+    old = spark.range(100).selectExpr("id", "repeat('a', 2000) AS note")
+    new = old.selectExpr("id", "if(id < 10, concat(note, 'b'), note) AS note")
+    differences = count_differences(old, new, ["id"])
+    assert sum(shuffle.bytes for shuffle in shuffles(differences)) < 200 * 64
+    assert rows(differences) == bag((0, 0, 10, 90))
+
+
+def test_a_value_that_only_moves_to_another_place_is_a_change(spark):
+    schema = "id int, first string, second string, list array<int>"
+    old = [(1, "a", None, []), (2, "ab", "c", []), (3, "", "", []), (4, "", "", [1, None]), (None, None, None, None)]
+    new = [(1, None, "a", []), (2, "a", "bc", []), (3, "", None, []), (4, "", "", [None, 1]), (None, None, None, None)]
+    before, after = (make_frame(spark, schema, state) for state in (old, new))
+    assert rows(count_differences(before, after, ["id"])) == bag((0, 0, 4, 1))
+    assert rows(count_differences(before, after.select("id"), ["id"])) == bag((0, 0, 0, 5))

@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
+from pyspark.sql.types import AtomicType, IntegralType, NumericType, StructField
 
 from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.times import moment
@@ -116,10 +116,15 @@ def net(entries: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def count_differences(old: DataFrame, new: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:
-    """One row that counts the added, removed, changed and unchanged keys, going by the columns of ``new``."""
+    """One row that counts the added, removed, changed and unchanged keys, going by the columns of ``new``.
+
+    Each row is shuffled as its key and a 96-bit digest of its values, however wide it is. Keys are matched exactly; a
+    change would go unseen only if both states of that same key had the same digest.
+    """
+    before, after = (_digested(side, key, ignoring) for side in (_conform(old, new), new))
     was, remains = F.col("old._present").isNotNull(), F.col("new._present").isNotNull()
-    same = F.expr(_same([column for column in new.columns if column not in ignoring]))
-    return _pair(_conform(old, new), new, key).agg(
+    same = F.expr(_same(after.columns))
+    return _pair(before, after, key).agg(
         F.count_if(~was).alias("added_rows"),
         F.count_if(~remains).alias("removed_rows"),
         F.count_if(was & remains & ~same).alias("changed_rows"),
@@ -153,6 +158,18 @@ def _conform(rows: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def _digested(rows: DataFrame, key: Sequence[str], ignoring: Sequence[str]) -> DataFrame:
+    """The key, two unrelated hashes of the plain values, and the nested values as they are.
+
+    Spark's hashes skip nulls, so each value is preceded by whether it is null. Within a nested value that is not done.
+    """
+    values = [field for field in rows.schema if field.name not in (*key, *ignoring)]
+    plain = [F.col(f"`{field.name}`") for field in values if isinstance(field.dataType, AtomicType)]
+    nested = [f"`{field.name}`" for field in values if not isinstance(field.dataType, AtomicType)]
+    parts = [part for value in plain for part in (value.isNull(), value)] or [F.lit(0)]
+    return rows.select(*key, *nested, F.xxhash64(*parts).alias("_xxhash"), F.hash(*parts).alias("_murmur"))
+
+
 def _pair(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key on either side; ``_present`` is null on the side that lacks it."""
     marked_old, marked_new = (side.withColumn("_present", F.lit(True)) for side in (old, new))
