@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import bag, make_frame, rows
+from tests.conftest import configured
 from tests.faults import on_disk
 from tests.shop import at
 from tillhouse.storage import PersonalDataError, TableNotStoredError, TableSpec
@@ -48,6 +49,16 @@ def test_a_month_that_only_gains_rows_is_not_rewritten_until_it_is_scattered(spa
     assert rows(table.read()) == bag(*FIRST_ROWS, (5, JANUARY), (6, JANUARY), (7, JANUARY))
 
 
+def test_a_large_write_stays_in_its_tasks_and_a_small_one_is_gathered_by_month(spark, table):
+    events = spark.range(0, 400, 1, 4).selectExpr("id", f"TIMESTAMP_NTZ '{JANUARY}' AS created_at")
+    for threshold, files in (("1k", 4), ("1m", 1)):
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            draft = table.draft(events)
+        (folder,) = draft.folders
+        assert len(list(on_disk(f"{table.path}/{folder}").glob("*.parquet"))) == files
+        assert rows(table.read(draft)) == rows(events)
+
+
 def test_changed_columns_reach_every_month_even_with_an_empty_batch(spark, table):
     table.publish(table.draft_merge(make_frame(spark, f"{SCHEMA}, note string", []), ["id"]))
     assert rows(table.read()) == bag(*((*row, None) for row in FIRST_ROWS))

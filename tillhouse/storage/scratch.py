@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.folder import TemporaryFolder
 
+# Of all Parquet files that are written. They come out smaller than with Spark's default.
+COMPRESSION = "zstd"
+
 
 class Scratch(TemporaryFolder):
     """A folder of its own under ``spark.checkpoint.dir``."""
@@ -26,7 +29,7 @@ class Scratch(TemporaryFolder):
         the true size of the result, and lets later steps read only the columns they need.
         """
         name = uuid4().hex
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}", compression=COMPRESSION)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{name}")
         self._names[stored] = name
         return stored

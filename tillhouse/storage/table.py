@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.operators.merge import Combine, having_keys, near_keys, remaining_rows, upsert
 from tillhouse.sources.schemas import PERSONAL_DATA
 from tillhouse.storage.folder import Folder
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.scratch import COMPRESSION, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,9 @@ class TableSpec:
     If a ``month_column`` holds that month's first day, it is read from the folder names, so a filter on it does not
     even open the files of other months.
 
-    Rows are shuffled by month before they are written, so that no task opens a file in every month. Where a write
-    holds just a few months anyway, as when they are those of the load, ``few_months_per_write`` saves that shuffle.
+    A large write is not shuffled: each task writes one file for every month that it holds. A small one is gathered by
+    month first, so that it leaves few files. Where a write holds just a few months anyway, as when they are those of
+    the load, ``few_months_per_write`` saves that shuffle too.
     """
 
     schema: str
@@ -234,12 +236,13 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         write = uuid4().hex
         if self.spec.by_month_of is None:
-            rows.write.parquet(f"{self.path}/{write}")
+            rows.write.parquet(f"{self.path}/{write}", compression=COMPRESSION)
             return [write]
         dated = rows.select("*", self._month())
-        # Unlike repartitioning, rebalancing splits a busy month over many tasks.
-        by_month = dated if self.spec.few_months_per_write else dated.hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(f"{self.path}/{write}")
+        if not self.spec.few_months_per_write and fits_broadcast(rows):
+            # Unlike repartitioning, rebalancing splits a busy month over many tasks.
+            dated = dated.hint("rebalance", "month")
+        dated.write.partitionBy("month").parquet(f"{self.path}/{write}", compression=COMPRESSION)
         return [f"{write}/{month}" for month in self._folder(write).names()]
 
     def _month(self) -> Column:
