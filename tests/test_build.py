@@ -12,6 +12,7 @@ from tests.compare import bag, rows
 from tests.conftest import side_by_side
 from tests.faults import FailingWarehouse, Stopped, copy_of, on_disk
 from tests.shop import append_rows, at, item, product, user, write_shop
+from tillhouse.models.enriched import enrich
 from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.merge import CHANGED_AT
 from tillhouse.plans.audit import current_versions
@@ -85,6 +86,36 @@ def test_following_the_loads_heals_a_merged_warehouse_and_keeps_it_equal_to_a_fu
     assert contents(followed, without=stamps) == contents(rebuilt, without=stamps)
 
 
+@pytest.mark.parametrize(("stopped", "joined_again"), [(False, {2, 3, 4, 5, 6, 7}), (True, {1, 2, 3, 4, 5, 6, 7})])
+def test_following_joins_only_touched_items_unless_a_run_stopped(spark, tmp_path, monkeypatch, stopped, joined_again):
+    november, december, last = ({"loaded_at": day} for day in ("2025-11-15", "2025-12-15", "2025-12-20"))
+    items = [item(1), item(2, user_id=2), item(3, product_id=2), item(4, user_id=3), item(5), item(6, **november)]
+    users = [user(1), user(2), user(8, **november), user(2, country="Peru", **december), user(3, **december)]
+    products = [product(1), product(2), product(8, **november), product(2, cost="7", **december)]
+    folder = write_shop(
+        tmp_path / "shop",
+        raw_order_items=[*items, item(5, user_id=None, **december), item(7, **last)],
+        raw_users=[*users, user(9, **last)],
+        raw_products=[*products, product(9, **last)],
+    )
+    sources, followed, joined = Sources(spark, folder), Warehouse(spark, tmp_path / "followed"), set()
+    follow_loads(sources, followed, DECEMBER_RUN)
+    if stopped:
+        failing = FailingWarehouse(spark, followed.root, before=lambda name, _: name == ENRICHED)
+        with pytest.raises(Stopped):
+            follow_loads(sources, failing, CLOSING_RUN)
+
+    def watched(staged, *others):
+        joined.update(row.order_item_id for row in staged.collect())
+        return enrich(staged, *others)
+
+    expected = derived_tables(sources, CLOSING_RUN)(ENRICHED)
+    monkeypatch.setattr("tillhouse.plans.tables.enrich", watched)
+    follow_loads(sources, followed, CLOSING_RUN)
+    assert joined == joined_again
+    assert rows(stored_tables(followed)(ENRICHED)) == rows(expected)
+
+
 @pytest.fixture(scope="module")
 def restart(request, spark, odd_dir, tmp_path_factory):
     """Copies of December's warehouse, each taken through a closing run that stops before it publishes some table."""

@@ -21,6 +21,9 @@ LEAST_PROFILED = 3
 # Salts are hashed to partitions. With only one for each, some partitions would get several and others none.
 SALTS_PER_PARTITION = 8
 
+# A set of keys is broadcast as a bitmap of at most this many 64-bit words, however many keys there are.
+BITMAP_WORDS = 2**20
+
 
 def lookup(
     facts: DataFrame,
@@ -58,6 +61,26 @@ def lookup(
     return facts
 
 
+def flag_possible_matches(facts: DataFrame, keys: Mapping[str, DataFrame], flag: str) -> DataFrame:
+    """Add the column ``flag``, which is true for every fact with one of the given keys, and for a few others.
+
+    Keys are hashed into a bitmap of bounded size, so the facts never move. The more keys there are, the more other
+    facts are flagged too. Facts that agree in the key columns always get the same flag, in whatever table they are.
+
+    Args:
+        keys: For each key column of the facts, rows with a column of the same name and type.
+    """
+    facts = facts.withColumn(flag, F.lit(False))
+    for key, wanted in keys.items():
+        word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {BITMAP_WORDS})")
+        bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+        bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        found = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+        joined = facts.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        facts = joined.withColumn(flag, F.col(flag) | found).drop("_word", "_bits")
+    return facts
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

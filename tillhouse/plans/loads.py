@@ -1,18 +1,23 @@
 """Keeping the warehouse equal to a full build without reading the raw history again.
 
 A high-water mark on the creation time misses late rows, cancellations and returns. The load time has no such gap,
-because every row, however old, arrives with a new one. The price is that everything after staging is rebuilt: one new
-cost or address changes items of any age.
+because every row, however old, arrives with a new one. The price is that everything after staging is rewritten: one new
+cost or address changes items of any age. But only the items that the new loads touch are joined again.
 """
 
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.models.staging import WRITTEN_AT, Feed
+from tillhouse.operators.lookup import flag_possible_matches
 from tillhouse.plans.build import build, read_sources
 from tillhouse.plans.erased import without_erased
-from tillhouse.plans.tables import FEEDS, MODELS
+from tillhouse.plans.tables import ENRICHED, FEEDS, MODELS, stored_tables
 from tillhouse.session import concurrently
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
@@ -20,27 +25,60 @@ from tillhouse.storage import Table, Version, Warehouse
 
 
 def follow_loads(sources: Sources, warehouse: Warehouse, run: Run) -> dict[str, Version]:
-    """Merge the new loads into staging, rebuild the later layers from it, and return the published versions.
+    """Merge the new loads into staging, bring the later layers in line, and return the published versions.
 
     The staging tables also keep ``loaded_at``, by which later arrivals are ranked against the stored rows. One that
     lacks it was kept by creation time and may have drifted, so it is rebuilt. A stopped run can simply be repeated.
     """
     raw = read_sources(sources, MODELS.values(), run)
+    tables = {name: warehouse.table(MODELS[name].spec) for name in FEEDS}
+    marks = dict(zip(FEEDS, concurrently(warehouse.spark, _newest_load, tables.values())))
+    model = MODELS[ENRICHED]
+    facts = warehouse.table(model.spec)
+    # After a stopped run or another job's write, the facts may lack more than the new loads.
+    current = facts.current()
+    in_step = current is not None and current.built_from == _input_versions(warehouse)
 
     def stage(name: str) -> Version:
-        table, feed = warehouse.table(MODELS[name].spec), FEEDS[name]
-        return table.publish(_draft(warehouse, table, feed, raw[feed.source], run), run.at)
+        table, feed = tables[name], FEEDS[name]
+        return table.publish(_draft(warehouse, table, feed, raw[feed.source], marks[name], run), run.at)
+
+    published = dict(zip(FEEDS, concurrently(warehouse.spark, stage, FEEDS)))
+    if in_step and all(marks[name] for name in model.inputs):
+        rows = _patched_facts(warehouse, marks, run)
+    else:
+        rows = model.rows(run, *map(stored_tables(warehouse), model.inputs))
+    published[ENRICHED] = facts.publish(replace(facts.draft(rows), built_from=_input_versions(warehouse)), run.at)
+    return published | build(sources, warehouse, run, select=["marts"], full_refresh=True)
+
+
+def _input_versions(warehouse: Warehouse) -> dict[str, int]:
+    versions = {name: warehouse.table(MODELS[name].spec).current() for name in MODELS[ENRICHED].inputs}
+    return {name: version.number for name, version in versions.items() if version}
+
+
+def _patched_facts(warehouse: Warehouse, marks: Mapping[str, datetime], run: Run) -> DataFrame:
+    """The stored facts, with those made anew whose item, product or customer was loaded at or after its mark."""
+    model, stored = MODELS[ENRICHED], stored_tables(warehouse)
+    loaded = {FEEDS[name].key: stored(name).where(F.col("loaded_at") >= moment(marks[name])) for name in model.inputs}
 
-    staged = dict(zip(FEEDS, concurrently(warehouse.spark, stage, FEEDS)))
-    return staged | build(sources, warehouse, run, select=MODELS.keys() - FEEDS.keys(), full_refresh=True)
+    def part(rows: DataFrame, touched: bool) -> DataFrame:
+        return flag_possible_matches(rows, loaded, "_touched").where(F.col("_touched") == touched).drop("_touched")
 
+    items, *dimensions = map(stored, model.inputs)
+    kept = part(stored(ENRICHED), touched=False).withColumn(WRITTEN_AT, moment(run.at))
+    return model.rows(run, part(items, touched=True), *dimensions).unionByName(kept)
 
-def _draft(warehouse: Warehouse, table: Table, feed: Feed, raw: DataFrame, run: Run) -> Version:
+
+def _newest_load(table: Table) -> datetime | None:
+    current = table.current()
+    return table.latest("loaded_at") if current and "loaded_at" in current.columns.names else None
+
+
+def _draft(warehouse: Warehouse, table: Table, feed: Feed, raw: DataFrame, mark: datetime | None, run: Run) -> Version:
     def winners(rows: DataFrame) -> DataFrame:
         return without_erased(warehouse, feed.pick(feed.clean(rows))).withColumn(WRITTEN_AT, moment(run.at))
 
-    current = table.current()
-    mark = table.latest("loaded_at") if current and "loaded_at" in current.columns.names else None
     if mark is None:
         return table.draft(winners(raw))
     # The newest stored load is read again, in case it was still being written during the last run.

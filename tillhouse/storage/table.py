@@ -13,7 +13,7 @@ a job that dies leaves the last published version intact.
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from uuid import uuid4
@@ -76,6 +76,7 @@ class Version:
         is_changelog: The folders hold changes: rows with a ``weight`` of +1 where they were added and -1 where they
             were taken back. The table is what remains, so a writer appends only what changes.
         forgets_earlier: The versions before this one are no longer states of the table, as after an erasure.
+        built_from: The numbers of the versions of other tables, if a full build from those gives just these rows.
     """
 
     number: int
@@ -85,6 +86,7 @@ class Version:
     batch_id: int | None = None
     is_changelog: bool = False
     forgets_earlier: bool = False
+    built_from: Mapping[str, int] | None = None
 
     def months(self) -> set[int]:
         """The months, such as 202511, in which a partitioned table has rows."""
