@@ -15,7 +15,7 @@ from tests.shop import at
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedupe import Precedence, first_by_minimum, first_by_ranking
 from tillhouse.operators.graph import connected_components, pagerank
-from tillhouse.operators.lookup import hot_keys, lookup
+from tillhouse.operators.lookup import hot_keys, lookup, tasks_for
 from tillhouse.operators.merge import add_up, count_differences, near_keys, upsert, upsert_tracking_changes
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import with_position
@@ -229,3 +229,13 @@ def test_a_value_that_only_moves_to_another_place_is_a_change(spark):
     before, after = (make_frame(spark, schema, state) for state in (old, new))
     assert rows(count_differences(before, after, ["id"])) == bag((0, 0, 4, 1))
     assert rows(count_differences(before, after.select("id"), ["id"])) == bag((0, 0, 0, 5))
+
+
+def test_a_lookup_that_widens_its_rows_is_not_merged_into_few_tasks(spark):
+    facts = spark.range(10_000).selectExpr("id", "id % 100 AS key")
+    dimensions = {"key": spark.range(100).selectExpr("id AS key", "repeat('a', 100) AS note")}
+    tasks = spark.sparkContext.defaultParallelism + 1
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": tasks}):
+        joined = lookup(facts, dimensions, "id", tasks=tasks_for(facts, bytes_per_task=8))
+        assert joined.rdd.getNumPartitions() == tasks
+        assert rows(joined) == rows(lookup(facts, dimensions, "id"))

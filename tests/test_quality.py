@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import bag, make_frame, rows
+from tests.compare import bag, make_frame, rows, shuffles
 from tests.faults import copy_of
 from tests.shop import append_rows, at, item, order, product, user, write_shop
 from tillhouse.history.snapshots import SNAPSHOTS
@@ -14,7 +14,7 @@ from tillhouse.plans.audit import current_versions
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, stored_tables
 from tillhouse.quality import suite
 from tillhouse.quality.audits import no_personal_data
-from tillhouse.quality.checks import count_failures
+from tillhouse.quality.checks import ForeignKey, Unique, count_failures
 from tillhouse.quality.freshness import source_freshness
 from tillhouse.quality.histories import history_integrity
 from tillhouse.quality.release import gated_build
@@ -140,3 +140,17 @@ def test_faults_in_a_history_are_found(spark):
     faults = {"ends_after_start": 1, "no_overlap": 2, "opens_on_change": 1}
     expected = ((rule, name, len(versions), count) for name in SNAPSHOTS for rule, count in faults.items())
     assert rows(history_integrity(history)) == bag(*expected)
+
+
+def test_only_ids_near_a_failure_are_counted_one_by_one(spark, fixed_plans):
+    faults = make_frame(spark, "id bigint", [(-1,), (63,), (63,), (5000,), (2**63 - 1,), (-(2**63),), (None,), (None,)])
+    tables = {"parents": spark.range(-5000, 5000), "children": spark.range(-5000, 5000).union(faults)}
+    checks = [Unique(model=name, column="id") for name in tables]
+    checks.append(ForeignKey(model="children", column="id", parent="parents"))
+    counted = count_failures(tables.get, checks)
+    assert sum(shuffle.rows for shuffle in shuffles(counted)) < 1000
+    assert rows(counted, "check_name", "model", "checked_rows", "failing_rows", "failing_values") == bag(
+        ("unique", "parents", 10_000, 0, 0),
+        ("unique", "children", 10_006, 3, 2),
+        ("relationships", "children", 10_006, 3, 3),
+    )

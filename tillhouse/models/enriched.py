@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.times import moment
 from tillhouse.models.staging import WRITTEN_AT
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, tasks_for
 
 PRODUCT_COLUMNS = ("product_name", "product_category", "brand", "department", "cost", "retail_price")
 USER_COLUMNS = ("acquisition_channel", "country", "city", "state", "gender", "age", "user_created_at")
 
+# The stored items that one task enriches, about half a million. It sorts them by month before it writes them.
+ITEM_BYTES_PER_TASK = 12 * 2**20
+
 # The one definition of an item's dates, margin and outcome. An item is revenue unless it was cancelled or returned, so
 # a status nobody has seen before counts as revenue until it is classified here. A null status gives three null flags.
 DERIVED_COLUMNS = {
@@ -34,7 +37,7 @@ def enrich(items: DataFrame, products: DataFrame, users: DataFrame, run_at: date
     }
     derived = (f"{sql} AS {name}" for name, sql in DERIVED_COLUMNS.items())
     return (
-        lookup(items, dimensions, spread_by="order_item_id")
+        lookup(items, dimensions, spread_by="order_item_id", tasks=tasks_for(items, ITEM_BYTES_PER_TASK))
         .selectExpr(*items.columns, *PRODUCT_COLUMNS, *USER_COLUMNS, *derived)
         .withColumn(WRITTEN_AT, moment(run_at))
     )

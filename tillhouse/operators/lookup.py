@@ -31,6 +31,7 @@ def lookup(
     spread_by: str,
     how: str = "inner",
     condition: str = "true",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each fact the columns of its row in every dimension.
 
@@ -46,6 +47,8 @@ def lookup(
             its hash, so a retried task sends every row where the first attempt did.
         how: ``"inner"`` drops the facts without a match and ``"left"`` keeps them.
         condition: A further SQL condition that a matching row must meet.
+        tasks: Into how many partitions the last shuffle goes, if there is one. Adaptive execution sizes tasks by what
+            they read, which makes them too large where the join widens the rows several times over.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is 'inner' or 'left', not {how!r}")
@@ -57,6 +60,9 @@ def lookup(
         if key in shuffled:
             facts, dimension = _salt(facts, dimension, key, hot[key], spread_by)
             matches += " AND _fact_salt = _dimension_salt"
+            if tasks and key == shuffled[-1]:
+                facts = facts.repartition(tasks, key, "_fact_salt")
+                dimension = dimension.repartition(tasks, "_key", "_dimension_salt")
         facts = facts.join(dimension, F.expr(matches), how).drop("_key", "_fact_salt", "_dimension_salt")
     return facts
 
@@ -87,6 +93,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def tasks_for(facts: DataFrame, bytes_per_task: int) -> int | None:
+    """How many tasks the largest table behind the facts needs, if its size is known and one per core is too few."""
+    spark, leaves = facts.sparkSession, facts._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = max(leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    known = size < spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tasks = math.ceil(size / bytes_per_task)
+    return min(tasks, shuffle_partitions(spark)) if known and tasks > spark.sparkContext.defaultParallelism else None
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: str) -> dict[str, dict[object, float]]:
     """For each key column, its hot values and how many shuffle partitions the facts of each would fill.
 

@@ -1,4 +1,4 @@
-"""The kinds of data checks, and counting the failures of any number of them in one Spark query."""
+"""The kinds of data checks, and counting the failures of any number of them together."""
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, total
 from tillhouse.operators.frames import labels, stack
 from tillhouse.plans.tables import Tables
+from tillhouse.storage.scratch import materialize
 
 SEVERITIES = ("error", "warn")
 
 _ANY_NUMBER = str(2**62)
 
+# Names a block of values. Were two to share a name, a sound one would merely be counted value by value as well.
+_BLOCK = "xxhash64(check_id, word, text)"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Check(ABC):
@@ -155,7 +159,8 @@ def accepted_range(model: str, column: str, least: int, greatest: int | None = N
 def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with ``checked_rows``, ``failing_rows`` and, for value checks, ``failing_values``.
 
-    A table is scanned once for all its row checks and once for its value checks, which all share one shuffle.
+    A table is scanned once for all its row checks and once for its value checks, which all share one shuffle. Those
+    screen the values in blocks right away, and only blocks that may hold a failure are read again and counted by value.
     """
     if not checks:
         raise ValueError("there is nothing to check")
@@ -205,17 +210,40 @@ def _count_row_failures(table: DataFrame, checks: dict[int, RowCheck]) -> DataFr
 
 
 def _count_value_failures(tables: Tables, checks: dict[int, ValueCheck]) -> DataFrame:
+    screened = materialize(_screen(_evidence(tables, checks)))
+    checked, doubtful = screened.drop("doubtful"), screened.where("doubtful IS NOT NULL")
+    in_doubt = {row.check_id: checks[row.check_id] for row in doubtful.select("check_id").distinct().collect()}
+    if not in_doubt:
+        return checked
+    evidence = _evidence(tables, in_doubt).join(doubtful.select("doubtful"), F.expr(f"{_BLOCK} = doubtful"), "semi")
+    per_value = _failures_per_value(evidence, ["check_id", "number", "text"])
+    return stack([checked, per_value.selectExpr("check_id", "failing_rows", "int(failing_rows > 0) AS failing_values")])
+
+
+def _screen(evidence: DataFrame) -> DataFrame:
+    """The ``checked_rows`` of each ``doubtful`` block, and in one more row per check those of all its sound blocks.
+
+    A block is one text, or 64 consecutive numbers with a bit for each, so that ids are not shuffled one by one. It is
+    sound if all its values may occur any number of times, or if all may occur and none occurs twice.
+    """
+
+    def values_with(condition: str) -> str:
+        return f"bit_or(if({condition}, shiftleft(1L, int(coalesce(number, 0) & 63)), 0))"
+
+    seen, allowed, unlimited = map(values_with, ("rows > 0", "allowed > 0", f"allowed = {_ANY_NUMBER}"))
+    sound = f"({seen} & ~{unlimited}) = 0 OR (({seen} & ~{allowed}) = 0 AND sum(rows) = bit_count({seen}))"
+    blocks = evidence.groupBy("check_id", "word", "text").agg(F.sum("rows").alias("rows"), F.expr(sound).alias("sound"))
+    doubtful = F.expr(f"if(sound, NULL, {_BLOCK})").alias("doubtful")
+    return blocks.groupBy("check_id", doubtful).agg(F.sum("rows").alias("checked_rows"))
+
+
+def _evidence(tables: Tables, checks: dict[int, ValueCheck]) -> DataFrame:
     by_table = defaultdict(list)
     for check_id, check in checks.items():
         for piece in check.evidence():
             by_table[piece.table].append((check_id, check.column, piece))
     evidence = stack(_gather(tables(name), pieces) for name, pieces in by_table.items())
-    per_value = _failures_per_value(evidence, ["check_id", "number", "text"])
-    return per_value.groupBy("check_id").agg(
-        F.sum("rows").alias("checked_rows"),
-        F.sum("failing_rows").alias("failing_rows"),
-        F.count_if(F.col("failing_rows") > 0).alias("failing_values"),
-    )
+    return evidence.withColumn("word", F.shiftright("number", 6))
 
 
 def _gather(table: DataFrame, pieces: Sequence[tuple[int, str, Evidence]]) -> DataFrame:
