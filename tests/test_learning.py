@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import make_frame, rows, run_sql
+from tests.compare import make_frame, rows, run_sql, shuffles
 from tests.conftest import side_by_side
 from tillhouse.learning import forecast, jobs, lapse, recommendations, return_risk
 from tillhouse.learning.segments import value_segments
@@ -193,6 +193,19 @@ def test_offers_equal_a_ranking_of_all_products_with_nothing_pruned(tables_of, t
     assert rows(recommendations.recommend(purchases, CUTOFF)) == Counter(expected)
 
 
+def test_more_candidates_make_more_tasks_and_the_same_offers(spark, fixed_plans, monkeypatch):
+    purchases = spark.range(600).selectExpr(
+        *("if(id < 200, 0, id DIV 4) AS user_id", "id * 7 % 211 AS product_id", "id DIV 4 AS order_id"),
+        *("id AS order_item_id", "DATE '2024-01-01' AS order_date"),
+    )
+    expected = rows(recommendations.recommend(purchases, CUTOFF))
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 20, raising=False)
+    offers = recommendations.recommend(purchases, CUTOFF)
+    largest = max(shuffles(offers))
+    assert largest.rows <= 20 * largest.partitions
+    assert rows(offers) == expected and expected.total() == 101 * 10
+
+
 # Each model's output, without the columns that tell what really happened.
 PREDICTIONS = {
     "returns": lambda items: return_risk.return_risk(items, CUTOFF).drop("was_returned"),

@@ -3,6 +3,7 @@
 The model is a Markov chain over the items of each order, so it has at most two links per purchase.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -19,8 +20,14 @@ LIST_LENGTH = 10
 # Every product counts as having this many more neighbours than were seen, so that a coincidence weighs little.
 UNSEEN_NEIGHBOURS = 20
 
-# The leads tried for one customer and product are listed in pieces of this many, which different tasks work on.
-RANKS_PER_PIECE = 10_000
+# Consecutive leads are joined to the customers in pages of this many.
+LEADS_PER_PAGE = 32
+
+# About this many candidates are ranked by one task. More candidates make more tasks, not larger ones.
+CANDIDATES_PER_TASK = 500_000
+
+# The candidates of a customer who owns more products than this are spread over all tasks.
+LARGE_ACCOUNT = 100
 
 
 def dated_purchases(items: DataFrame) -> DataFrame:
@@ -41,10 +48,9 @@ def recommend(purchases: DataFrame, cutoff: date, length: int = LIST_LENGTH) ->
     past = purchases.where(F.col("order_date") < cutoff)
     owned = materialize(past.select("user_id", "product_id").distinct())
     leads = _ranked_leads(past, owned)
-    tried = lookup(_positions_to_try(owned, leads, length), {"position": leads.drop("origin")}, spread_by="user_id")
     allowed = (
-        stack([tried, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("user_id", "product_id")
+        _candidates(materialize(_spans_to_try(owned, leads, length)), leads)
+        .groupBy("user_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned IS NULL")
     )
@@ -100,21 +106,51 @@ def _neighbours(past: DataFrame) -> DataFrame:
     return materialize(both_ways.groupBy("origin", "product_id").agg(F.count("*").alias("meetings")))
 
 
-def _positions_to_try(owned: DataFrame, leads: DataFrame, length: int) -> DataFrame:
-    """Rows of ``user_id`` and the ``position`` of each lead that could enter their list."""
+def _spans_to_try(owned: DataFrame, leads: DataFrame, length: int) -> DataFrame:
+    """For each ``user_id`` and owned ``origin``, the ``first`` and ``last`` lead that could enter their list, if any.
+
+    Every customer has one more row, which is not ``is_owned``, for the best sellers.
+    """
     owners = owned.groupBy("user_id").agg(F.count("*").alias("products"))
     lists = leads.groupBy("origin").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    of_owned = owned.selectExpr("user_id", "product_id AS origin", "xxhash64(user_id, product_id) AS purchase")
+    of_owned = owned.selectExpr(
+        "user_id", "product_id AS origin", "true AS is_owned", "xxhash64(user_id, product_id) AS purchase"
+    )
     # Null sorts first, so the best sellers begin at position 1.
     charts_end = lists.where("origin IS NULL").select("last").scalar()
     spans = stack(
         [
-            lookup(of_owned, {"user_id": owners, "origin": lists}, spread_by="purchase"),
+            lookup(of_owned, {"user_id": owners, "origin": lists}, spread_by="purchase", how="left"),
             owners.withColumns({"first": F.lit(1), "last": charts_end}),
         ]
     )
-    start, end = F.col("start"), F.least("last", F.col("first") + F.col("products") + length - 1)
-    pieces = spans.withColumn("start", F.explode(F.sequence("first", end, F.lit(RANKS_PER_PIECE))))
-    return pieces.repartition("user_id", "start").select(
-        "user_id", F.explode(F.sequence(start, F.least(start + RANKS_PER_PIECE - 1, end))).alias("position")
+    reach = F.col("first") + F.col("products") + length - 1
+    last = F.when(reach.isNotNull(), F.least("last", reach)).alias("last")
+    is_large = F.col("user_id").isNull() | (F.col("products") > LARGE_ACCOUNT)
+    return spans.select("user_id", "origin", "is_owned", "first", last, is_large.alias("is_large"))
+
+
+def _candidates(spans: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each customer's leads and own products, in as many partitions as it takes to keep them of a bounded size.
+
+    The leads are joined in pages and unfolded only on their way into that shuffle, by just as many tasks.
+    An ordinary customer stays together; a large account is cut by product, which ``part`` then repeats.
+    """
+    (count,) = spans.selectExpr("zeroifnull(sum(last - first + 1)) + count(is_owned)").first()
+    partitions = max(spans.sparkSession.sparkContext.defaultParallelism, math.ceil(count / CANDIDATES_PER_TASK))
+    pages = leads.groupBy(F.expr(f"position DIV {LEADS_PER_PAGE} AS page")).agg(
+        F.collect_list(F.struct("position", "product_id", "score")).alias("leads")
+    )
+    wanted = spans.where("last IS NOT NULL").selectExpr(
+        *("user_id", "is_large", "first", "last", "xxhash64(user_id, first) AS span"),
+        f"explode(sequence(first DIV {LEADS_PER_PAGE}, last DIV {LEADS_PER_PAGE})) AS page",
+    )
+    tried = (
+        lookup(wanted, {"page": pages}, spread_by="span", tasks=partitions)
+        .select("user_id", "is_large", "first", "last", F.inline("leads"))
+        .where("position BETWEEN first AND last")
+        .select("user_id", "is_large", "product_id", "score")
     )
+    own = spans.where("is_owned").selectExpr("user_id", "is_large", "origin AS product_id", "is_owned")
+    candidates = stack([tried, own]).withColumn("part", F.when(F.col("is_large"), F.col("product_id")))
+    return candidates.drop("is_large").repartition(partitions, "user_id", "part")
