@@ -1,11 +1,12 @@
 """The scheduled run, quarantine, erasure and documentation, on shops small enough to follow by hand."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 
 from tests.compare import bag, make_frame, rows
-from tests.faults import on_disk
+from tests.faults import FailingWarehouse, on_disk
 from tests.shop import append_rows, at, item, order, product, user, write_shop
 from tillhouse.governance.erasure import deleted_users, erase_customers
 from tillhouse.governance.queries import warehouse_documentation
@@ -42,6 +43,17 @@ def test_warnings_pass_a_run_stale_sources_fail_it_and_repeating_it_doubles_noth
         assert rows(warehouse.table(log).read(), "run_at") == {(CLOSING_RUN.at,): count, (at("2026-01-05"),): count}
 
 
+def test_the_build_does_not_wait_for_the_histories(spark, empty_dir, tmp_path):
+    both_under_way = Barrier(2, timeout=120)
+
+    def meet(name, version):
+        if name in (ORDERS.name, "stg_orders"):
+            both_under_way.wait()
+
+    report = scheduled_run(Sources(spark, empty_dir), FailingWarehouse(spark, tmp_path, before=meet), CLOSING_RUN)
+    assert rows(report.steps, "step") == {("freshness",): 4, ("snapshot",): 3, ("build",): 9, ("check",): 9}
+
+
 def test_a_quarantined_customer_takes_their_orders_and_items_along(spark, warehouse, tmp_path):
     first_load = [item(1, created_at=None), item(2, user_id=2), item(3, order_id=1), item(4, order_id=None)]
     spoiled = item(3, order_id=1, sale_price="-1", status="Fraud", loaded_at="2025-08-01")

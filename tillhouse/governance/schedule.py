@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def scheduled_run(sources: Sources, warehouse: Warehouse, run: Run) -> RunReport
     ages = source_freshness(sources, run.at, loaded_through=run.loaded_through)
     freshness = seen.join(ages.selectExpr("source_table AS target", "status"), "target")
 
-    concurrently(sources.spark, lambda one: catch_up(sources, warehouse, one, run.loaded_through), SNAPSHOTS.values())
-    build(sources, warehouse, run)
+    # The histories and the build share no table, so each uses the cores that the other leaves idle.
+    histories = [partial(catch_up, sources, warehouse, one, run.loaded_through) for one in SNAPSHOTS.values()]
+    concurrently(sources.spark, lambda job: job(), [partial(build, sources, warehouse, run), *histories])
     results = check_warehouse(warehouse, run).results
 
     def stored(tables: dict) -> DataFrame:
