@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import bag, make_frame, rows
 from tests.faults import FailingWarehouse, on_disk
+from tests.scans import recorded_scans
 from tests.shop import append_rows, at, item, order, product, user, write_shop
 from tillhouse.governance.erasure import deleted_users, erase_customers
 from tillhouse.governance.queries import warehouse_documentation
@@ -43,6 +44,21 @@ def test_warnings_pass_a_run_stale_sources_fail_it_and_repeating_it_doubles_noth
         assert rows(warehouse.table(log).read(), "run_at") == {(CLOSING_RUN.at,): count, (at("2026-01-05"),): count}
 
 
+def test_a_run_is_checked_and_logged_from_one_scan_of_each_table(spark, warehouse, tmp_path, monkeypatch):
+    items = [item(1), item(1), item(2, order_id=1, status=None, created_at=None), item(3, order_id=None, user_id=None)]
+    shop = {"raw_order_items": items, "raw_orders": [order(1)], "raw_users": [user(1)], "raw_products": [product(1)]}
+    sources = Sources(spark, write_shop(tmp_path / "shop", **shop))
+    build(sources, warehouse, CLOSING_RUN)
+    monkeypatch.setattr("tillhouse.governance.schedule.build", lambda *arguments: None)
+    with recorded_scans() as scans:
+        report = scheduled_run(sources, warehouse, CLOSING_RUN)
+    assert rows(report.steps, "step", "target", "row_count") >= bag(
+        ("freshness", "raw_order_items", 4), ("build", "stg_order_items", 3), ("check", "stg_order_items", 3)
+    )
+    tables = [*shop, "stg_orders", "stg_order_items", "stg_users", "stg_products", ENRICHED, CUSTOMERS]
+    assert {name: len(scans(name)) for name in tables} == dict.fromkeys(tables, 1)
+
+
 def test_the_build_does_not_wait_for_the_histories(spark, empty_dir, tmp_path):
     both_under_way = Barrier(2, timeout=120)
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag, make_frame, rows, shuffles
 from tests.faults import copy_of
+from tests.scans import recorded_scans
 from tests.shop import append_rows, at, item, order, product, user, write_shop
 from tillhouse.history.snapshots import SNAPSHOTS
 from tillhouse.plans.audit import current_versions
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, stored_tables
 from tillhouse.quality import suite
 from tillhouse.quality.audits import no_personal_data
-from tillhouse.quality.checks import ForeignKey, Unique, count_failures
+from tillhouse.quality.checks import AcceptedValues, ForeignKey, Unique, accepted_range, count_failures, not_null
 from tillhouse.quality.freshness import source_freshness
 from tillhouse.quality.histories import history_integrity
 from tillhouse.quality.release import gated_build
@@ -154,3 +155,28 @@ def test_only_ids_near_a_failure_are_counted_one_by_one(spark, fixed_plans):
         ("unique", "children", 10_006, 3, 2),
         ("relationships", "children", 10_006, 3, 3),
     )
+
+
+def test_only_a_table_with_repeated_failing_ids_is_scanned_twice(spark, tmp_path):
+    contents = {
+        "parents": [(1, "a", 5), (2, "x", -1), (3, "x", None), (None, None, None), (None, "", 0)],
+        "children": [(1, "a", 1), (1, "a", 1), (4, "b", 1), (4, None, -2), (900, "", 1), (900, "", 1), (None, "c", 1)],
+        "empty": [],
+    }
+    for name, content in contents.items():
+        make_frame(spark, "id bigint, kind string, price bigint", content).write.parquet(str(tmp_path / name))
+    checks = [Unique(model="parents", column="id"), AcceptedValues(model="parents", column="kind", accepted=("a",))]
+    checks += [ForeignKey(model=name, column="id", parent="parents") for name in ("children", "empty")]
+    checks += [Unique(model="children", column="kind")]
+    checks += [check for name in contents for check in (not_null(name, "id"), accepted_range(name, "price", 0))]
+    with recorded_scans() as scans:
+        counted = rows(count_failures(lambda name: spark.read.parquet(str(tmp_path / name)), checks).drop("severity"))
+    assert counted == bag(
+        *[("unique", "parents", "id", 3, 0, 0), ("unique", "children", "kind", 6, 2, 2)],
+        ("accepted_values", "parents", "kind", 4, 3, 2),
+        *[("relationships", "children", "id", 6, 4, 2), ("relationships", "empty", "id", 0, 0, 0)],
+        *[("not_null", "parents", "id", 5, 2, 0), ("accepted_range", "parents", "price", 3, 1, 0)],
+        *[("not_null", "children", "id", 7, 1, 0), ("accepted_range", "children", "price", 7, 1, 0)],
+        *[("not_null", "empty", "id", 0, 0, 0), ("accepted_range", "empty", "price", 0, 0, 0)],
+    )
+    assert {name: len(scans(name)) for name in contents} == {"parents": 1, "children": 2, "empty": 1}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.history.snapshots import SNAPSHOTS, catch_up
-from tillhouse.operators.frames import row_counts, stack
+from tillhouse.operators.frames import labels, row_counts, stack
 from tillhouse.plans.build import build
 from tillhouse.plans.tables import MODELS
 from tillhouse.quality.freshness import source_freshness
@@ -17,7 +17,6 @@ from tillhouse.quality.suite import check_warehouse
 from tillhouse.session import concurrently
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
-from tillhouse.sources.schemas import RAW_SCHEMAS
 from tillhouse.storage import TableSpec, Warehouse
 from tillhouse.storage.warehouse import QUALITY_SCHEMA
 
@@ -41,24 +40,25 @@ def scheduled_run(sources: Sources, warehouse: Warehouse, run: Run) -> RunReport
     The log has a ``status`` and a ``row_count`` for each ``step`` and ``target``. The count is of the source rows seen,
     the versions or rows stored, or the rows that fail checks. Repeating a run replaces its rows in both logs.
     """
-    seen = row_counts({name: sources.read(name, run.loaded_through) for name in RAW_SCHEMAS}, "target")
-    ages = source_freshness(sources, run.at, loaded_through=run.loaded_through)
-    freshness = seen.join(ages.selectExpr("source_table AS target", "status"), "target")
+    ages = source_freshness(sources, run.at, loaded_through=run.loaded_through, count_rows=True)
+    freshness = ages.selectExpr("source_table AS target", "status", "row_count")
 
     # The histories and the build share no table, so each uses the cores that the other leaves idle.
     histories = [partial(catch_up, sources, warehouse, one, run.loaded_through) for one in SNAPSHOTS.values()]
     concurrently(sources.spark, lambda job: job(), [partial(build, sources, warehouse, run), *histories])
-    results = check_warehouse(warehouse, run).results
+    quality = check_warehouse(warehouse, run)
+    results = quality.results
 
-    def stored(tables: dict) -> DataFrame:
-        counts = row_counts({name: warehouse.table(table.spec).read() for name, table in tables.items()}, "target")
-        return counts.withColumn("status", F.lit("pass"))
+    versions = row_counts({name: warehouse.table(one.spec).read() for name, one in SNAPSHOTS.items()}, "target")
+    sizes = ({"target": name, "status": "pass", "row_count": quality.table_rows[name]} for name in MODELS)
+    snapshots = versions.withColumn("status", F.lit("pass"))
+    built = labels(warehouse.spark, sizes, "target string, status string, row_count bigint")
 
     worst = F.expr("CASE WHEN some(status = 'fail') THEN 'fail' WHEN some(status = 'warn') THEN 'warn' ELSE 'pass' END")
     checks = results.groupBy(F.col("model").alias("target")).agg(
         worst.alias("status"), F.sum("failing_rows").alias("row_count")
     )
-    steps = {"freshness": freshness, "snapshot": stored(SNAPSHOTS), "build": stored(MODELS), "check": checks}
+    steps = {"freshness": freshness, "snapshot": snapshots, "build": built, "check": checks}
     lines = stack(rows.withColumn("step", F.lit(step)) for step, rows in steps.items())
 
     _add_to_log(warehouse, CHECK_LOG, results, run)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ SEVERITIES = ("error", "warn")
 
 _ANY_NUMBER = str(2**62)
 
-# Names a block of values. Were two to share a name, a sound one would merely be counted value by value as well.
-_BLOCK = "xxhash64(check_id, word, text)"
+# A value's bit in its block, which is one text or 64 consecutive numbers.
+_BIT = "shiftleft(1L, int(coalesce(number, 0) & 63))"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -159,8 +159,8 @@ def accepted_range(model: str, column: str, least: int, greatest: int | None = N
 def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with ``checked_rows``, ``failing_rows`` and, for value checks, ``failing_values``.
 
-    A table is scanned once for all its row checks and once for its value checks, which all share one shuffle. Those
-    screen the values in blocks right away, and only blocks that may hold a failure are read again and counted by value.
+    A table is scanned once for all its row checks and value checks. The value checks share one shuffle and screen the
+    values in blocks right away. A table is read again only if the failures in some block have to be counted by value.
     """
     if not checks:
         raise ValueError("there is nothing to check")
@@ -172,9 +172,11 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             value_checks[check_id] = check
         else:
             counts.append(check.violations(tables).selectExpr(f"{check_id} AS check_id", "count(*) AS failing_rows"))
+    screened = {piece.table for check in value_checks.values() for piece in check.evidence()}
+    alongside = {model: row_checks.pop(model) for model in sorted(screened & set(row_checks))}
     counts += [_count_row_failures(tables(model), of_model) for model, of_model in row_checks.items()]
     if value_checks:
-        counts.append(_count_value_failures(tables, value_checks))
+        counts.append(_count_value_failures(tables, value_checks, alongside))
 
     lines = labels(
         counts[0].sparkSession,
@@ -201,48 +203,99 @@ def grade(failures: DataFrame, default_severity: str = "error") -> DataFrame:
     )
 
 
-def _count_row_failures(table: DataFrame, checks: dict[int, RowCheck]) -> DataFrame:
+def _count_row_failures(table: DataFrame, checks: dict[int, RowCheck], weight: str = "1") -> DataFrame:
+    def rows_with(condition: str) -> str:
+        return f"sum(if({condition}, {weight}, 0))"
+
     results = ", ".join(
-        f"struct({at} AS check_id, count_if({c.applies}) AS checked_rows, count_if({c.violated}) AS failing_rows)"
+        f"struct({at} AS check_id, {rows_with(c.applies)} AS checked_rows, {rows_with(c.violated)} AS failing_rows)"
         for at, c in checks.items()
     )
     return table.selectExpr(f"array({results}) AS results").select(F.inline("results"))
 
 
-def _count_value_failures(tables: Tables, checks: dict[int, ValueCheck]) -> DataFrame:
-    screened = materialize(_screen(_evidence(tables, checks)))
-    checked, doubtful = screened.drop("doubtful"), screened.where("doubtful IS NOT NULL")
-    in_doubt = {row.check_id: checks[row.check_id] for row in doubtful.select("check_id").distinct().collect()}
-    if not in_doubt:
-        return checked
-    evidence = _evidence(tables, in_doubt).join(doubtful.select("doubtful"), F.expr(f"{_BLOCK} = doubtful"), "semi")
-    per_value = _failures_per_value(evidence, ["check_id", "number", "text"])
-    return stack([checked, per_value.selectExpr("check_id", "failing_rows", "int(failing_rows > 0) AS failing_values")])
+def _count_value_failures(
+    tables: Tables, checks: dict[int, ValueCheck], alongside: dict[str, dict[int, RowCheck]]
+) -> DataFrame:
+    """The counts of the value checks, and from the same scans those of the row checks ``alongside``.
+
+    A row's outcomes in its table's row checks are tallied like one more value, under a negative ``check_id``.
+    """
+    pieces = [(at, check.column, piece) for at, check in checks.items() for piece in check.evidence()]
+    outcomes, on_outcomes = [], {}
+    for number, (model, of_model) in enumerate(alongside.items(), 1):
+        outcomes.append((-number, _outcomes(of_model), Evidence(model)))
+        on_outcomes |= _on_outcomes(of_model, -number)
+    screened = materialize(_screen(_evidence(tables, pieces + outcomes)))
+
+    values = screened.where("check_id >= 0")
+    counts = [values.select("check_id", "checked_rows", "failing_rows", "failing_values")]
+    if alongside:
+        counts.append(_count_row_failures(screened.where("check_id < 0"), on_outcomes, weight="checked_rows"))
+    doubtful = values.where("limited IS NOT NULL")
+    in_doubt = {row.check_id for row in doubtful.select("check_id").distinct().collect()}
+    if in_doubt:
+        # What a parent table allows is already left out of a block's limited values.
+        again = [(at, column, piece) for at, column, piece in pieces if at in in_doubt and piece.allowed != _ANY_NUMBER]
+        counts.append(_count_by_value(_evidence(tables, again), doubtful))
+    return stack(counts)
+
+
+def _outcomes(checks: dict[int, RowCheck]) -> str:
+    """SQL for a text with one letter per check: a row has (f)ailed it, has (p)assed it or was (s)kipped."""
+    letters = (f"CASE WHEN {c.violated} THEN 'f' WHEN {c.applies} THEN 'p' ELSE 's' END" for c in checks.values())
+    return f"concat({', '.join(letters)})"
+
+
+def _on_outcomes(checks: dict[int, RowCheck], check_id: int) -> dict[int, RowCheck]:
+    """The same checks as conditions on the texts of :func:`_outcomes` that were tallied under ``check_id``."""
+    letters = {at: f"substr(text, {place}, 1)" for place, at in enumerate(checks, 1)}
+    return {
+        at: replace(check, applies=f"check_id = {check_id} AND {letters[at]} <> 's'", fails=f"{letters[at]} = 'f'")
+        for at, check in checks.items()
+    }
 
 
 def _screen(evidence: DataFrame) -> DataFrame:
-    """The ``checked_rows`` of each ``doubtful`` block, and in one more row per check those of all its sound blocks.
+    """A row for each doubtful block and each text of outcomes, and one more per check for all its settled blocks.
 
-    A block is one text, or 64 consecutive numbers with a bit for each, so that ids are not shuffled one by one. It is
-    sound if all its values may occur any number of times, or if all may occur and none occurs twice.
+    A block is one text, or 64 consecutive numbers with a bit for each, so that ids are not shuffled one by one. Its
+    failures are settled if all its values may occur any number of times, if none may occur, or if none occurs twice.
+    Of a doubtful block, the bits of the ``limited`` values are kept: only those can fail.
     """
 
     def values_with(condition: str) -> str:
-        return f"bit_or(if({condition}, shiftleft(1L, int(coalesce(number, 0) & 63)), 0))"
+        return f"bit_or(if({condition}, {_BIT}, 0))"
 
     seen, allowed, unlimited = map(values_with, ("rows > 0", "allowed > 0", f"allowed = {_ANY_NUMBER}"))
-    sound = f"({seen} & ~{unlimited}) = 0 OR (({seen} & ~{allowed}) = 0 AND sum(rows) = bit_count({seen}))"
-    blocks = evidence.groupBy("check_id", "word", "text").agg(F.sum("rows").alias("rows"), F.expr(sound).alias("sound"))
-    doubtful = F.expr(f"if(sound, NULL, {_BLOCK})").alias("doubtful")
-    return blocks.groupBy("check_id", doubtful).agg(F.sum("rows").alias("checked_rows"))
+    blocks = evidence.groupBy("check_id", "word", "text").agg(
+        F.sum("rows").alias("checked_rows"),
+        F.expr(seen).alias("seen"),
+        F.expr(f"{seen} & ~{unlimited}").alias("limited"),
+        F.expr(f"{seen} & ~{allowed}").alias("forbidden"),
+    )
+    settled = F.expr("check_id >= 0 AND (limited = 0 OR forbidden = seen OR checked_rows = bit_count(seen))")
+    failing_rows = F.expr("if(forbidden = seen, checked_rows, bit_count(forbidden))")
+    unsettled = (F.when(~settled, F.col(column)).alias(column) for column in ("word", "text", "limited"))
+    return blocks.groupBy("check_id", *unsettled).agg(
+        F.sum("checked_rows").alias("checked_rows"),
+        F.sum(F.when(settled, failing_rows)).alias("failing_rows"),
+        F.sum(F.when(settled, F.bit_count("forbidden"))).alias("failing_values"),
+    )
+
 
+def _count_by_value(evidence: DataFrame, doubtful: DataFrame) -> DataFrame:
+    blocks = doubtful.selectExpr("check_id AS _check_id", "word AS _word", "text AS _text", "limited")
+    in_doubt = f"check_id = _check_id AND word <=> _word AND text <=> _text AND (limited & {_BIT}) <> 0"
+    per_value = _failures_per_value(evidence.join(blocks, F.expr(in_doubt), "semi"), ["check_id", "number", "text"])
+    return per_value.selectExpr("check_id", "failing_rows", "int(failing_rows > 0) AS failing_values")
 
-def _evidence(tables: Tables, checks: dict[int, ValueCheck]) -> DataFrame:
+
+def _evidence(tables: Tables, pieces: Sequence[tuple[int, str, Evidence]]) -> DataFrame:
     by_table = defaultdict(list)
-    for check_id, check in checks.items():
-        for piece in check.evidence():
-            by_table[piece.table].append((check_id, check.column, piece))
-    evidence = stack(_gather(tables(name), pieces) for name, pieces in by_table.items())
+    for check_id, column, piece in pieces:
+        by_table[piece.table].append((check_id, column, piece))
+    evidence = stack(_gather(tables(name), of_table) for name, of_table in by_table.items())
     return evidence.withColumn("word", F.shiftright("number", 6))
 
 
@@ -250,7 +303,7 @@ def _gather(table: DataFrame, pieces: Sequence[tuple[int, str, Evidence]]) -> Da
     """All evidence from one table. Ids, which are most of the values, go through the shuffle as numbers."""
     types, entries = dict(table.dtypes), []
     for check_id, column, piece in pieces:
-        number, text = (column, "NULL") if types[column] == "bigint" else ("NULL", column)
+        number, text = (column, "NULL") if types.get(column) == "bigint" else ("NULL", column)
         entries.append(f"{check_id}, bigint({number}), string({text}), {piece.rows}, bigint({piece.allowed})")
     gathered = table.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
     return gathered.toDF("check_id", "number", "text", "rows", "allowed").dropna("all", subset=["number", "text"])

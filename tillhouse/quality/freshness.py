@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents
 from tillhouse.functions.times import SECONDS_PER_HOUR, moment, seconds_between
-from tillhouse.operators.frames import labels, stack
+from tillhouse.operators.frames import labels, row_counts, stack
 from tillhouse.sources import Sources
 from tillhouse.sources.schemas import RAW_SCHEMAS
 
@@ -22,22 +22,29 @@ def source_freshness(
     warn_after_hours: float = WARN_AFTER_HOURS,
     error_after_hours: float = ERROR_AFTER_HOURS,
     loaded_through: datetime | None = None,
+    count_rows: bool = False,
 ) -> DataFrame:
     """The age of the most recently created row of each raw table, and its status: ``pass``, ``warn`` or ``error``.
 
     A table in which no row has a creation time is an error. The catalog has no such column and is ``skipped``.
+    With ``count_rows``, the same scan gives each table's ``row_count``.
     """
     if warn_after_hours > error_after_hours:
         raise ValueError("the warning cannot come later than the error")
     dated = [table for table, schema in RAW_SCHEMAS.items() if "created_at" in schema.names]
-    latest = F.max("created_at").alias("max_created_at")
-    newest = stack(sources.read(name, loaded_through).agg(F.lit(name).alias("source_table"), latest) for name in dated)
+    undated = [table for table in RAW_SCHEMAS if table not in dated]
+    seen = F.max("created_at").alias("max_created_at"), F.count("*").alias("row_count")
+    newest = stack(sources.read(name, loaded_through).agg(F.lit(name).alias("source_table"), *seen) for name in dated)
     age = seconds_between(F.col("max_created_at"), moment(checked_at))
     warn_age, error_age = (Decimal(str(hours)) * SECONDS_PER_HOUR for hours in (warn_after_hours, error_after_hours))
     status = F.when(age <= warn_age, "pass").when(age <= error_age, "warn").otherwise("error")
+    aged = newest.withColumns({"age_hours": cents(age / SECONDS_PER_HOUR), "status": status})
+    if count_rows:
+        counted = row_counts({name: sources.read(name, loaded_through) for name in undated}, "source_table")
+        return stack([aged, counted.withColumn("status", F.lit("skipped"))])
     skipped = labels(
         sources.spark,
-        ({"source_table": table, "status": "skipped"} for table in RAW_SCHEMAS if table not in dated),
+        ({"source_table": table, "status": "skipped"} for table in undated),
         "source_table string, status string",
     )
-    return stack([newest.withColumns({"age_hours": cents(age / SECONDS_PER_HOUR), "status": status}), skipped])
+    return stack([aged.drop("row_count"), skipped])

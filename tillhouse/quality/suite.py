@@ -27,6 +27,7 @@ from tillhouse.quality.checks import (
 )
 from tillhouse.settings import Run
 from tillhouse.storage import TableSpec, Warehouse
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import QUALITY_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -216,11 +217,12 @@ def flags_by_status(items: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The result of every check, and how many failed and warned."""
+    """The result of every check, how many failed and warned, and how many rows each checked table has."""
 
     results: DataFrame
     failed_checks: int
     warned_checks: int
+    table_rows: dict[str, int]
 
     @property
     def passed(self) -> bool:
@@ -234,10 +236,12 @@ def check_warehouse(
     """Run every check on the selected layers or tables, whatever the others find, and store the results."""
     selected = {model.name for model in selected_models(select)}
     checks = [check for check in warehouse_checks(run) if check.model in selected]
-    graded = grade(count_failures(stored_tables(warehouse), checks), default_severity)
-    results = warehouse.store(CHECK_RESULTS, graded, run.at)
+    failures = materialize(count_failures(stored_tables(warehouse), checks))
+    results = warehouse.store(CHECK_RESULTS, grade(failures, default_severity), run.at)
     tally = Counter(check.status for check in results.select("status").collect())
-    report = QualityReport(results, tally["fail"], tally["warn"])
+    # Every table has a required column, whose check looks at all its rows.
+    table_rows = {check.model: check.checked_rows for check in failures.where("check_name = 'not_null'").collect()}
+    report = QualityReport(results, tally["fail"], tally["warn"], table_rows)
     log.log(
         logging.INFO if report.passed else logging.ERROR,
         "%d checks passed, %d warned and %d failed",
