@@ -1,5 +1,6 @@
 """The warehouse build: what it refuses, what it leaves alone, and what a restart makes of a stopped run."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,11 +12,12 @@ import pytest
 from tests.compare import bag, rows
 from tests.conftest import side_by_side
 from tests.faults import FailingWarehouse, Stopped, copy_of, on_disk
+from tests.scans import recorded_scans
 from tests.shop import append_rows, at, item, product, user, write_shop
 from tillhouse.models.enriched import enrich
 from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.merge import CHANGED_AT
-from tillhouse.plans.audit import current_versions
+from tillhouse.plans.audit import current_versions, drift
 from tillhouse.plans.build import build, update
 from tillhouse.plans.loads import follow_loads
 from tillhouse.plans.tables import CUSTOMERS, ENRICHED, MODELS, derived_tables, stored_tables
@@ -62,6 +64,56 @@ def test_only_a_lookback_catches_late_rows_and_changes(spark, warehouse, tmp_pat
     assert list(current_versions(warehouse)) == ["stg_order_items"]
 
 
+@pytest.mark.parametrize(
+    ("lookback_days", "months", "ids"),
+    [(0, {"202511", "202512"}, {1, 2, 3, 5, 6}), (30, {"202510", "202511", "202512"}, {1, 2, 3, 4, 5, 6})],
+)
+def test_new_facts_come_from_the_recent_staged_months_only(spark, warehouse, tmp_path, lookback_days, months, ids):
+    first = [item(1, created_at="2024-12-31"), item(2, created_at="2025-11-20"), item(3, created_at=None)]
+    later = [item(4, created_at="2025-10-31"), item(5, created_at="2025-11-30"), item(7, created_at=None)]
+    later += [item(6, created_at="2025-12-01")] * 2
+    items = first + [row | {"loaded_at": "2025-12-15"} for row in later]
+    folder = write_shop(tmp_path / "shop", raw_order_items=items, raw_users=[user(1)], raw_products=[product(1)])
+    sources, staging = Sources(spark, folder), MODELS[ENRICHED].inputs
+    build(sources, warehouse, DECEMBER_RUN, select=[*staging, ENRICHED])
+    build(sources, warehouse, CLOSING_RUN, select=["stg_order_items"], full_refresh=True)
+    with recorded_scans() as scans:
+        build(sources, warehouse, replace(CLOSING_RUN, lookback_days=lookback_days), select=[ENRICHED])
+    assert rows(stored_tables(warehouse)(ENRICHED), "order_item_id") == bag(*zip(ids))
+    assert set(re.findall(r"month=(\d+)", str(scans("stg_order_items")))) == months
+
+
+def test_both_customer_marts_come_from_one_scan_and_stale_customers_count_in_no_channel(spark, warehouse, tmp_path):
+    items = [item(1), item(1), item(2, order_id=None, user_id=2), item(3, user_id=3, sale_price=None)]
+    users = [user(1), user(1), user(2), user(3, traffic_source=None), user(4, traffic_source="")]
+    shop = {"raw_order_items": [*items, item(4, user_id=None)], "raw_products": [product(1)]}
+    both = ["mart_customer_acquisition", CUSTOMERS]
+    for name, registered in (("earlier", [*users, user(5)]), ("later", users)):
+        sources = Sources(spark, write_shop(tmp_path / name, raw_users=registered, **shop))
+        build(sources, warehouse, CLOSING_RUN, select=["staging", ENRICHED], full_refresh=True)
+        with recorded_scans() as scans:
+            build(sources, warehouse, CLOSING_RUN, select=both)
+    channels, customers = map(stored_tables(warehouse), both)
+    figures = ("registered_customers", "purchasing_customers", "total_orders", "total_revenue", "total_margin")
+    assert rows(channels, "acquisition_channel", *figures) == bag(
+        ("Search", 2, 1, 1, 20, 12), (None, 1, 1, 1, 0, 0), ("", 1, 0, 0, 0, 0)
+    )
+    assert rows(customers, "user_id", "lifetime_value") == bag((1, 10), (2, 10), (3, 0), (4, 0), (5, 0))
+    assert len(scans(ENRICHED)) == len(scans("stg_users")) == 1
+
+
+def test_drift_is_counted_once_however_often_it_is_read(spark, warehouse, tmp_path):
+    late = {"loaded_at": "2025-12-15"}
+    users = [user(1), user(2, country=None), user(2, country=None), user(1, country=None, **late), user(3, **late)]
+    sources = Sources(spark, write_shop(tmp_path / "shop", raw_users=users))
+    old = build(sources, warehouse, DECEMBER_RUN, select=["stg_users"])
+    new = build(sources, warehouse, CLOSING_RUN, select=["stg_users", "stg_orders"], full_refresh=True)
+    with recorded_scans() as scans:
+        report = drift(warehouse, old, new)
+        assert rows(report) == rows(report) == bag(("stg_users", 1, 0, 1, 1), ("stg_orders", 0, 0, 0, 0))
+    assert len(scans("stg_users")) == 2
+
+
 def test_the_oldest_refreshed_month_is_compared_across_a_gap_and_older_months_stay(spark, warehouse, tmp_path):
     sales = [item(1, created_at="2025-02-10"), item(2, created_at="2025-08-10"), item(3, created_at="2025-11-10")]
     folder = write_shop(tmp_path / "shop", raw_order_items=sales, raw_users=[user(1)], raw_products=[product(1)])

@@ -34,23 +34,22 @@ def order_performance(items: DataFrame) -> DataFrame:
     )
 
 
-def customer_acquisition(items: DataFrame, users: DataFrame) -> DataFrame:
-    """Registrations, conversion, revenue and margin per channel. A customer's channel is the one they registered by."""
-    registered, buyers = F.count("*"), F.count_if(F.col("orders") > 0)
-    orders, revenue = F.coalesce(F.sum("orders"), F.lit(0)), total_or_zero("revenue")
-    return (
-        users.join(purchases_per_customer(items), "user_id", "left")
-        .groupBy("acquisition_channel")
-        .agg(
-            registered.alias("registered_customers"),
-            buyers.alias("purchasing_customers"),
-            percent(buyers, registered).alias("conversion_rate_pct"),
-            orders.alias("total_orders"),
-            revenue.alias("total_revenue"),
-            total_or_zero("margin").alias("total_margin"),
-            ratio(revenue, buyers).alias("revenue_per_buyer"),
-            ratio(revenue, orders).alias("avg_order_value"),
-        )
+def customer_acquisition(customers: DataFrame) -> DataFrame:
+    """Registrations, conversion, revenue and margin per channel, from the rows of :func:`customer_lifetime_value`.
+
+    A customer's channel is the one they registered by.
+    """
+    registered, buyers = F.count("*"), F.count_if(F.col("total_orders") > 0)
+    orders, revenue = F.coalesce(F.sum("total_orders"), F.lit(0)), total_or_zero("lifetime_value")
+    return customers.groupBy("acquisition_channel").agg(
+        registered.alias("registered_customers"),
+        buyers.alias("purchasing_customers"),
+        percent(buyers, registered).alias("conversion_rate_pct"),
+        orders.alias("total_orders"),
+        revenue.alias("total_revenue"),
+        total_or_zero("lifetime_margin").alias("total_margin"),
+        ratio(revenue, buyers).alias("revenue_per_buyer"),
+        ratio(revenue, orders).alias("avg_order_value"),
     )
 
 

@@ -9,6 +9,7 @@ from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.merge import CHANGED_AT, count_differences
 from tillhouse.plans.tables import MODELS
+from tillhouse.session import concurrently
 from tillhouse.storage import Table, Version, Warehouse
 
 
@@ -59,16 +60,19 @@ def drift(warehouse: Warehouse, old: Mapping[str, Version], new: Mapping[str, Ve
 
     Run across a full refresh, it shows how far late rows and missed changes had taken the merged tables from the
     truth. The stamps that tell when a row was written do not count as a change.
+
+    Each table is compared right away in a job of its own, so reading the report scans no table again.
     """
 
-    def differences(name: str) -> DataFrame:
+    def differences(name: str) -> dict[str, object]:
         table = warehouse.table(MODELS[name].spec)
         after = table.read(new[name])
         before = table.read(old[name]) if name in old else after.where("false")
         counts = count_differences(before, after, [MODELS[name].key], ignoring=[WRITTEN_AT, CHANGED_AT])
-        return counts.select(F.lit(name).alias("model"), "*")
+        return {"model": name, **counts.first().asDict()}
 
-    return stack(map(differences, new))
+    schema = "model string, added_rows bigint, removed_rows bigint, changed_rows bigint, unchanged_rows bigint"
+    return labels(warehouse.spark, concurrently(warehouse.spark, differences, new), schema)
 
 
 def column_profile(warehouse: Warehouse) -> DataFrame:

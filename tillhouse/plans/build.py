@@ -5,7 +5,8 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.erased import without_erased
-from tillhouse.plans.tables import LAYERS, MODELS, Model, Tables, stored_tables
+from tillhouse.plans.refresh import Input
+from tillhouse.plans.tables import LAYERS, MODELS, Model, Tables, sharing_customers, stored_tables
 from tillhouse.session import concurrently
 from tillhouse.settings import Run
 from tillhouse.sources import Sources
@@ -45,20 +46,32 @@ def build(
     def tables(name: str) -> DataFrame:
         return raw[name] if name in raw else stored(name)
 
+    def updated(model: Model) -> Version:
+        return update(warehouse, model, tables, run, full_refresh, from_stored=True)
+
     versions = {}
     for layer in in_layers(models):
-        published = concurrently(warehouse.spark, lambda m: update(warehouse, m, tables, run, full_refresh), layer)
+        with sharing_customers(layer, tables, run) as due:
+            published = concurrently(warehouse.spark, updated, due)
         versions.update(zip((model.name for model in layer), published))
     return versions
 
 
-def update(warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_refresh: bool = False) -> Version:
+def update(
+    warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_refresh: bool = False, from_stored: bool = False
+) -> Version:
     """Bring one table up to date from the given inputs."""
-    return warehouse.table(model.spec).publish(draft(warehouse, model, tables, run, full_refresh), run.at)
+    return warehouse.table(model.spec).publish(draft(warehouse, model, tables, run, full_refresh, from_stored), run.at)
+
 
+def draft(
+    warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_refresh: bool = False, from_stored: bool = False
+) -> Version:
+    """Write the next version of one table without showing it to readers.
 
-def draft(warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_refresh: bool = False) -> Version:
-    """Write the next version of one table without showing it to readers."""
+    Args:
+        from_stored: ``tables`` gives this warehouse's published tables, so a merge may open only the months it needs.
+    """
     table = warehouse.table(model.spec)
     source, *others = map(tables, model.inputs)
 
@@ -68,7 +81,9 @@ def draft(warehouse: Warehouse, model: Model, tables: Tables, run: Run, full_ref
 
     if full_refresh or table.current() is None:
         return table.draft(model.refresh.in_full(transform(source), run))
-    return model.refresh.draft(table, model.key, source, transform, run)
+    upstream = MODELS.get(model.inputs[0])
+    stored = warehouse.table(upstream.spec) if from_stored and upstream else None
+    return model.refresh.draft(table, model.key, Input(source, stored), transform, run)
 
 
 def selected_models(select: Collection[str]) -> list[Model]:

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,21 @@ from tillhouse.storage.scratch import Scratch
 Transform = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Input:
+    """The rows among which a rule chooses, and the stored table whose current rows they are, if there is one."""
+
+    rows: DataFrame
+    table: Table | None = None
+
+    def after(self, column: str, time: datetime) -> DataFrame:
+        """The rows with a later time in ``column``. If it partitions the table, earlier months are not opened."""
+        rows = self.rows
+        if self.table and self.table.spec.by_month_of == column:
+            rows = self.table.read(self.table.current().since(time))
+        return rows.where(F.col(column) > moment(time))
+
+
 class Refresh(ABC):
     """A rule chooses the input rows to work on, has ``transform`` turn them into table rows, and merges those."""
 
@@ -26,7 +41,7 @@ class Refresh(ABC):
         return rows
 
     @abstractmethod
-    def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
+    def draft(self, table: Table, key: str, source: Input, transform: Transform, run: Run) -> Version:
         """The next version of a table that is already stored."""
 
 
@@ -34,18 +49,19 @@ class Refresh(ABC):
 class NewRows(Refresh):
     """Take the input rows created after the newest stored one, less the run's lookback.
 
-    The mark reaches the Parquet scan as a literal filter. Creation times do not move when a row changes, so late rows
-    and changes older than the lookback are missed until a full refresh.
+    Spark skips no Parquet data by a time without a zone, so a stored input is narrowed by its month folders. Creation
+    times do not move when a row changes, so late rows and changes older than the lookback are missed until a full
+    refresh.
     """
 
     source_column: str
     stored_column: str
 
-    def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
-        mark = table.latest(self.stored_column)
+    def draft(self, table: Table, key: str, source: Input, transform: Transform, run: Run) -> Version:
+        mark, rows = table.latest(self.stored_column), source.rows
         if mark is not None:
-            source = source.where(F.col(self.source_column) > moment(mark - timedelta(days=run.lookback_days)))
-        return table.draft_merge(transform(source), [key])
+            rows = source.after(self.source_column, mark - timedelta(days=run.lookback_days))
+        return table.draft_merge(transform(rows), [key])
 
 
 @dataclass(frozen=True)
@@ -54,17 +70,17 @@ class RecentMonths(Refresh):
 
     months: int
 
-    def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
+    def draft(self, table: Table, key: str, source: Input, transform: Transform, run: Run) -> Version:
         newest = table.latest(key)
         if newest is None:
-            return table.draft_merge(transform(source), [key])
+            return table.draft_merge(transform(source.rows), [key])
         month, start = F.col(key), F.add_months(F.lit(newest), -self.months)
         with Scratch(table.spark) as scratch:
             # The oldest rewritten month is compared with its predecessor, so one month more is read. Only if that
             # month had no sales can the predecessor lie anywhere in the past.
-            candidates = scratch.materialize(transform(source.where(month >= F.add_months(start, -1))))
+            candidates = scratch.materialize(transform(source.rows.where(month >= F.add_months(start, -1))))
             if candidates.where(month < start).isEmpty():
-                candidates = scratch.materialize(transform(source))
+                candidates = scratch.materialize(transform(source.rows))
             return table.draft(upsert(table.read(), candidates.where(month >= start), [key]))
 
 
@@ -75,5 +91,5 @@ class Recompute(Refresh):
     def in_full(self, rows: DataFrame, run: Run) -> DataFrame:
         return rows.withColumn(CHANGED_AT, moment(run.at))
 
-    def draft(self, table: Table, key: str, source: DataFrame, transform: Transform, run: Run) -> Version:
-        return table.draft(upsert_tracking_changes(table.read(), transform(source), [key], run.at, [WRITTEN_AT]))
+    def draft(self, table: Table, key: str, source: Input, transform: Transform, run: Run) -> Version:
+        return table.draft(upsert_tracking_changes(table.read(), transform(source.rows), [key], run.at, [WRITTEN_AT]))

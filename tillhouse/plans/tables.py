@@ -1,7 +1,8 @@
 """The nine warehouse tables: what each is built from, where it is stored and how it is kept up to date."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tillhouse.session import concurrently
 from tillhouse.settings import CLOSING_RUN, Run
 from tillhouse.sources import Sources
 from tillhouse.storage import TableSpec, Warehouse
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch, materialize
 from tillhouse.storage.warehouse import MARTS_SCHEMA, STAGING_SCHEMA
 
 # Gives the rows of a table by its name. Checks, metrics and reports take one, and so work on stored tables,
@@ -25,6 +26,7 @@ LAYERS = {"staging": STAGING_SCHEMA, "intermediate": STAGING_SCHEMA, "marts": MA
 
 ENRICHED = "int_order_items_enriched"
 CUSTOMERS = "mart_customer_lifetime_value"
+CHANNELS = "mart_customer_acquisition"
 
 # The feed behind each staging table.
 FEEDS = {
@@ -112,11 +114,11 @@ MODELS = {
             control="gross_revenue",
         ),
         Model(
-            "mart_customer_acquisition",
+            CHANNELS,
             "marts",
             key="acquisition_channel",
             inputs=(ENRICHED, "stg_users"),
-            rows=lambda run, items, users: marts.customer_acquisition(items, users),
+            rows=lambda run, items, users: marts.customer_acquisition(marts.customer_lifetime_value(items, users, run)),
             refresh=Recompute(),
             control="total_revenue",
         ),
@@ -148,6 +150,26 @@ def with_inputs(names: Iterable[str]) -> set[str]:
     return {name for model in models for name in (model.name, *with_inputs(model.inputs))}
 
 
+@contextmanager
+def sharing_customers(models: Sequence[Model], tables: Tables, run: Run) -> Iterator[Sequence[Model]]:
+    """The models to build within the block. If both marts that need them are there, the customers are computed once.
+
+    The channels add up these fresh rows rather than the stored customer mart, in which merges leave stale keys.
+    """
+    if not {CUSTOMERS, CHANNELS} <= {model.name for model in models}:
+        yield models
+        return
+
+    def giving(model: Model, rows: DataFrame) -> Model:
+        return replace(model, rows=lambda run, *inputs: rows)
+
+    customers = MODELS[CUSTOMERS].rows(run, *map(tables, MODELS[CUSTOMERS].inputs))
+    with Scratch(customers.sparkSession) as scratch:
+        customers = scratch.materialize(customers)
+        shared = {CUSTOMERS: customers, CHANNELS: marts.customer_acquisition(customers)}
+        yield [giving(model, shared[model.name]) if model.name in shared else model for model in models]
+
+
 def stored_tables(warehouse: Warehouse) -> Tables:
     """The stored tables. Each stays at the version it had when it was first asked for."""
     return cache(lambda name: warehouse.table(MODELS[name].spec).read())

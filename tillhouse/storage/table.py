@@ -96,6 +96,10 @@ class Version:
         """The part of a partitioned table that lies in the given months."""
         return replace(self, folders=[folder for folder in self.folders if _month_in(folder) in months])
 
+    def since(self, time: datetime) -> "Version":
+        """The part of a partitioned table that lies in the month of ``time`` or later."""
+        return self.only({month for month in self.months() if month >= 100 * time.year + time.month})
+
     def to_json(self) -> str:
         """The text of this version's file."""
         run_at = self.run_at and self.run_at.isoformat()
