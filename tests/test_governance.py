@@ -144,6 +144,33 @@ def test_an_erased_customer_is_in_no_state_of_any_table_and_is_never_loaded_agai
     assert rows(warehouse.table(STAGED_ITEMS).read(), "order_item_id") == bag((1,), (3,))
 
 
+def test_an_erasure_searches_rewrites_and_totals_a_table_once_and_restates_a_stale_mart(spark, warehouse, tmp_path):
+    gone = [item(2, user_id=2), item(2, user_id=2), item(3, user_id=2, created_at=None, sale_price=None)]
+    orders = [order(1, created_at="2025-01-01"), order(2, user_id=2), order(2, user_id=2), order(3, user_id=None)]
+    folder = write_shop(
+        tmp_path / "shop",
+        raw_order_items=[item(1), *gone, item(4, user_id=None)],
+        **{"raw_orders": orders, "raw_users": [user(1), user(2, traffic_source=None)], "raw_products": [product(1)]},
+        order_extracts=[row | {"extracted_at": "2025-12-01"} for row in orders],
+    )
+    build(Sources(spark, folder), warehouse, CLOSING_RUN)
+    for snapshot in (USERS, ORDERS):
+        catch_up(Sources(spark, folder), warehouse, snapshot)
+    a_day_later = replace(CLOSING_RUN, at=at("2026-01-02"))
+    with recorded_scans() as scans:
+        users = make_frame(spark, "user_id bigint", [(2,), (2,), (None,), (99,)])
+        report = rows(erase_customers(warehouse, users, a_day_later).report)
+    assert report == bag(
+        *[("stg_orders", 2, 1, 0, 2), ("stg_order_items", 2, 2, 0, 20), ("stg_users", 1, 1, 0, 30)],
+        *[("stg_products", 1, 0, 0, 4), (ENRICHED, 1, 2, 0, 6), (CUSTOMERS, 1, 1, 1, 10)],
+        *[("mart_order_performance", 1, 1, 1, 10), ("mart_customer_acquisition", 1, 1, 0, 10)],
+        *[("mart_product_category_returns", 1, 0, 1, 10), ("snp_orders", 2, 1, 0, None), ("snp_users", 0, 0, 0, None)],
+    )
+    assert rows(stored_tables(warehouse)(CUSTOMERS), "user_id", "customer_tenure_days") == bag((1, 215))
+    expected = {"stg_orders": 3, "stg_order_items": 3, "snp_orders": 3, "stg_products": 1}
+    assert {name: len(scans(name)) for name in expected} == expected
+
+
 @pytest.fixture(scope="module")
 def documentation(spark, odd_dir):
     return {(row.model, row.column_name): row for row in warehouse_documentation(spark, odd_dir).collect()}

Count erased rows while finding them in warehouse_erase_customers

Symptom: An erasure probed, searched and rewrote each table, then read it three more times and joined its two states to report what had gone.
Evidence: On the large input, the report alone read 10.3 million rows in 51 stages and shuffled 148 MB, and the list of erased ids was copied and profiled five times.
Fix: One search per table gives the months to rewrite and the rows removed, each mart is compared once, the two customer marts share their totals, and one scan gives a table's count and control total.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2847 -> 2037 s, shuffle 5.60 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 5.96 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8550 -> 6069 s, shuffle 42.48 -> 30.86 GB, spill 0.00 -> 0.00 GB, read 39.91 -> 24.31 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2877 -> 1967 s, shuffle 6.27 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 6.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,16 +3,15 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.history.snapshots import SNAPSHOTS
-from tillhouse.models.staging import WRITTEN_AT
 from tillhouse.operators.frames import stack
-from tillhouse.operators.merge import CHANGED_AT, count_differences, having_keys, without_keys
+from tillhouse.operators.merge import count_differences, having_keys, near_keys, without_keys
 from tillhouse.plans.build import selected_models
 from tillhouse.plans.erased import ERASED_USERS
-from tillhouse.plans.tables import MODELS, Model, stored_tables
+from tillhouse.plans.tables import MODELS, Model, sharing_customers, stored_tables
 from tillhouse.session import concurrently
 from tillhouse.settings import Run
 from tillhouse.storage import Table, Version, Warehouse
@@ -20,8 +19,6 @@ from tillhouse.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_STAMPS = (WRITTEN_AT, CHANGED_AT)
-
 
 @dataclass(frozen=True)
 class Erasure:
@@ -37,6 +34,14 @@ class Erasure:
     obsolete_folders: list[str]
 
 
+@dataclass(frozen=True)
+class _Change:
+    """How a table differs from its state before the erasure."""
+
+    removed_rows: int = 0
+    changed_rows: int = 0
+
+
 def deleted_users(user_extracts: DataFrame) -> DataFrame:
     """The ``user_id`` of everyone who was in some extract but is not in the latest."""
     last_seen = user_extracts.groupBy(F.col("id").alias("user_id")).agg(F.max("extracted_at").alias("last_seen"))
@@ -57,13 +62,20 @@ def erase_customers(warehouse: Warehouse, users: DataFrame, run: Run) -> Erasure
 
     columns = {name: SNAPSHOTS[name].user_column if name in SNAPSHOTS else "user_id" for name in tables}
     personal = [name for name, column in columns.items() if column in before[name].columns.names]
-    concurrently(warehouse.spark, lambda name: _remove(tables[name], erased.toDF(columns[name])), personal)
+    near = near_keys(erased, "erased_id")
+    removed = concurrently(warehouse.spark, lambda name: _remove(tables[name], columns[name], erased, near), personal)
+    changes = dict.fromkeys(tables, _Change()) | dict(zip(personal, removed))
+
+    def restate(mart: Model) -> tuple[str, _Change]:
+        return mart.name, _restate(warehouse, mart, run, before[mart.name], changes[mart.name])
+
     marts = [model for model in selected_models(["marts"]) if model.name in tables]
-    concurrently(warehouse.spark, lambda mart: _restate(warehouse, mart, run), marts)
+    with sharing_customers(marts, stored_tables(warehouse), run) as due:
+        changes.update(concurrently(warehouse.spark, restate, due))
 
     obsolete = [folder for name in personal for folder in tables[name].unused_folders()]
     log.info("erased customers from %d tables; %d folders await removal", len(personal), len(obsolete))
-    return Erasure(stack(_compare(tables[name], before[name]) for name in known if name in tables), obsolete)
+    return Erasure(stack(_compare(tables[name], changes[name]) for name in known if name in tables), obsolete)
 
 
 def _record(warehouse: Warehouse, users: DataFrame, run: Run) -> DataFrame:
@@ -75,42 +87,51 @@ def _record(warehouse: Warehouse, users: DataFrame, run: Run) -> DataFrame:
     return table.read()
 
 
-def _remove(table: Table, erased: DataFrame) -> None:
-    """Rewrite the months, or the table, with rows of the erased, and leave the result as the table's only state."""
-    current = table.current()
+def _remove(table: Table, column: str, erased: DataFrame, near: Column) -> _Change:
+    """Rewrite the months, or the table, with rows of the erased, and leave the result as the table's only state.
+
+    One search of the rows ``near`` an ``erased_id`` tells whether any rows go, from which months, and how many.
+    """
+    current, keys = table.current(), erased.toDF(column)
     stored = table.read(replace(current, is_changelog=False))
-    if having_keys(stored, erased, erased.columns).isEmpty():
+    candidates = stored.withColumnRenamed(column, "erased_id").where(near)
+    found = table.rows_per_month(having_keys(candidates, erased, ["erased_id"]))
+    if not found:
         if len(table.versions()) == 1:
-            return
+            return _Change()
         draft = replace(current, number=current.number + 1)
     elif table.spec.by_month_of:
-        draft = table.draft_merge(erased, erased.columns, without_keys)
+        draft = table.draft_merge(keys, [column], without_keys, months=found)
     else:
-        draft = table.draft(without_keys(stored, erased, erased.columns))
+        draft = table.draft(without_keys(stored, keys, [column]))
     draft = replace(draft, is_changelog=current.is_changelog, forgets_earlier=True)
     table.publish(draft, current.run_at, current.batch_id)
+    return _Change(removed_rows=sum(found.values()))
 
 
-def _restate(warehouse: Warehouse, mart: Model, run: Run) -> None:
-    """Replace a mart by what the remaining rows give, unless it is that already."""
+def _restate(warehouse: Warehouse, mart: Model, run: Run, before: Version, so_far: _Change) -> _Change:
+    """Replace a mart by what the remaining rows give, unless it is that already.
+
+    It is that already if those rows differ from its state ``before`` only by the erased rows that it has lost so far.
+    """
     table = warehouse.table(mart.spec)
     with Scratch(warehouse.spark) as scratch:
         rows = scratch.materialize(mart.rows(run, *map(stored_tables(warehouse), mart.inputs)))
-        added, removed, changed, _ = count_differences(table.read(), rows, [mart.key]).first()
-        if added or removed or changed:
+        added, removed, changed, _ = count_differences(table.read(before), rows, [mart.key]).first()
+        if added or changed or removed > so_far.removed_rows:
             table.publish(replace(table.draft(mart.refresh.in_full(rows, run)), forgets_earlier=True), run.at)
+    return _Change(removed, changed)
 
 
-def _compare(table: Table, before: Version) -> DataFrame:
-    name, rows = table.spec.name, table.read()
-    key = [MODELS[name].key] if name in MODELS else [SNAPSHOTS[name].key, "valid_from"]
-    control = F.lit(None)
+def _compare(table: Table, change: _Change) -> DataFrame:
+    """A table's line in the report: what its files hold now, and how that differs from before."""
+    name, control = table.spec.name, F.lit(None)
     if name in MODELS:
-        control = rows.agg(F.zeroifnull(F.sum(F.col(MODELS[name].control).cast("decimal(28,2)")))).scalar()
-    return count_differences(table.read(before), rows, key, ignoring=_STAMPS).select(
+        control = F.zeroifnull(F.sum(F.col(MODELS[name].control).cast("decimal(28,2)")))
+    return table.read().agg(
         F.lit(name).alias("model"),
-        F.expr("added_rows + changed_rows + unchanged_rows AS row_count"),
-        "removed_rows",
-        "changed_rows",
+        F.count("*").alias("row_count"),
+        F.lit(change.removed_rows).cast("bigint").alias("removed_rows"),
+        F.lit(change.changed_rows).cast("bigint").alias("changed_rows"),
         control.cast("decimal(38,2)").alias("control_total"),
     )

@@ -168,6 +168,11 @@ class Table:
             version = version.only(sorted(version.months() - {NO_MONTH})[-1:])
         return self.read(version).agg(F.max(column)).first()[0]
 
+    def rows_per_month(self, rows: DataFrame) -> dict[int, int]:
+        """How many of the given rows lie in each month. Those of a table without partitions have :data:`NO_MONTH`."""
+        month = self._month() if self.spec.by_month_of else F.lit(NO_MONTH).alias("month")
+        return dict(rows.select(month).groupBy("month").count().collect())
+
     def draft(self, rows: DataFrame, replacing: Version | None = None) -> Version:
         """Write ``rows`` to take the place of the whole table, or of a part of its current version."""
         personal = [column for column in rows.columns if column.lower() in PERSONAL_DATA]
@@ -183,19 +188,24 @@ class Table:
         current = self.current()
         return self.draft(rows, replacing=current and replace(current, folders=[]))
 
-    def draft_merge(self, batch: DataFrame, key: Sequence[str], combine: Combine = upsert) -> Version:
+    def draft_merge(
+        self, batch: DataFrame, key: Sequence[str], combine: Combine = upsert, months: Collection[int] | None = None
+    ) -> Version:
         """Merge ``batch`` by key, rewriting only the months that hold one of its keys.
 
         ``combine(stored, batch, key)`` gets the rows of those months and returns the rows that take their place. If it
         changes the table's columns, all months are rewritten, so that a dropped column is really gone.
+
+        If the batch is stored already and the ``months`` of its keys are known, it is neither copied nor searched for.
         """
         current = self.current()
         if current is None:
             return self.draft(combine(batch.where("false"), batch, key))
         with Scratch(self.spark) as scratch:
-            batch, no_rows = scratch.materialize(batch), self.read(replace(current, folders=[]))
+            batch = scratch.materialize(batch) if months is None else batch
+            no_rows = self.read(replace(current, folders=[]))
             same_columns = combine(no_rows, batch, key).dtypes == no_rows.dtypes
-            part = self._part_holding(current, batch, key) if same_columns else current
+            part = self._part_holding(current, batch, key, months) if same_columns else current
             return self.draft(combine(self.read(part), batch, key), replacing=part)
 
     def publish(self, draft: Version, run_at: datetime | None = None, batch_id: int | None = None) -> Version:
@@ -226,18 +236,22 @@ class Table:
         first_day = f"if(month = {NO_MONTH}, NULL, make_date(int(month DIV 100), month % 100, 1))"
         return rows.withColumn(self.spec.month_column, F.expr(first_day)).drop("month")
 
-    def _part_holding(self, version: Version, batch: DataFrame, key: Sequence[str]) -> Version:
+    def _part_holding(
+        self, version: Version, batch: DataFrame, key: Sequence[str], months: Collection[int] | None
+    ) -> Version:
         """The months in which a key of ``batch`` occurs, and those that earlier merges left in too many folders.
 
         The search reads only keys and times, and only from the parts of files that lie near the batch's keys.
         """
         if self.spec.by_month_of is None:
             return version
-        candidates = self.read(version).where(near_keys(batch, key[0]))
-        months = having_keys(candidates, batch, key).select(self._month()).distinct()
+        if months is None:
+            candidates = self.read(version).where(near_keys(batch, key[0]))
+            found = having_keys(candidates, batch, key).select(self._month()).distinct()
+            months = [row.month for row in found.collect()]
         folders = Counter(map(_month_in, version.folders))
         scattered = {month for month in folders if folders[month] >= FOLDERS_PER_MONTH}
-        return version.only({row.month for row in months.collect()} | scattered)
+        return version.only({*months, *scattered})
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = uuid4().hex
